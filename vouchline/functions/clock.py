@@ -59,7 +59,7 @@ def month_start(time: Column | str) -> Column:
 
 def seconds_between(start: Column | str, end: Column | str) -> Column:
     """Whole seconds from ``start`` to ``end``, rounded down also when negative."""
-    return F.floor((_column(end) - _column(start)).cast("decimal(18,6)"))
+    return F.floor((_column(end) - _column(start)).cast("decimal(18,6)")).cast("long")
 
 
 def time_slot(time: Column | str, width: timedelta) -> Column:

@@ -17,15 +17,28 @@ from vouchline.functions import rules
 from vouchline.functions.choices import smallest
 from vouchline.functions.clock import moment
 from vouchline.functions.text import full_name, normalize_email
-from vouchline.operators.relational import first_per_key, lookup, top_per_key
+from vouchline.operators.relational import first_per_key, lookup, top_per_key, union_all
 from vouchline.operators.terms import FROZEN_AS, newest_terms
 from vouchline.settings import Run
 from vouchline.sources.schemas import PARTICIPANTS
 from vouchline.sources.tables import Tables
 
+INPUTS = (
+    "first_trips",
+    "trips",
+    "agencies",
+    "regions",
+    "drivers",
+    "users",
+    "applications",
+    "region_config",
+    "participants",
+)
+
 # Which of an applicant's candidates is enrolled.
 PRECEDENCE = list(dict.fromkeys(["first_do_local_dttm", "godfather_id", *PARTICIPANTS.names]))
-# The part of that order which tells apart the loads of one trip within one region.
+# The parts of that order which tell apart the holders of one email, and the loads of one trip within one region.
+REFERRER_PRECEDENCE = ("godfather_id", "godfather_fullname")
 LOAD_PRECEDENCE = ("first_do_journey_id", "timezone", "first_do_agency_id")
 
 
@@ -71,11 +84,15 @@ def candidates(tables: Tables, run: Run) -> DataFrame:
 def referrals(tables: Tables, run: Run, dated: Column, load_precedence: Sequence[str] = LOAD_PRECEDENCE) -> DataFrame:
     """One row per ``first_trips`` row and region of its trip, with the best load, referrer and terms.
 
-    ``combinations`` says how many loads, referrers and tied terms the row stands for. The applicant's own emails
-    are still to be checked, by ``with_applicant_email`` or ``count_candidates``.
+    Loads inside and outside the lookback are kept apart by ``is_recent``. ``combinations`` says how many loads,
+    referrers and tied terms the row stands for. The applicant's own emails are still to be checked, by
+    ``with_applicant_email`` or ``count_candidates``.
     """
-    loads = _best(_trip_loads(tables, dated), ["sk_journey", "first_do_region_id"], load_precedence, "loads")
-    referrers = _best(eligible_referrers(tables.users), ["applicant_code"], ["godfather_id", "godfather_fullname"], "holders")
+    reported = tables.first_trips.select("sk_journey").distinct()
+    first_loads = lookup(_trip_loads(tables, dated), reported, "sk_journey", "left_semi")
+    first_loads = first_loads.withColumn("is_recent", rules.in_lookback(run))
+    loads = _best(first_loads, ["sk_journey", "first_do_region_id", "is_recent"], load_precedence, "loads")
+    referrers = _best(eligible_referrers(tables.users), ["applicant_code"], REFERRER_PRECEDENCE, "holders")
     terms = _best(_offered_terms(tables, run), ["first_do_region_id"], list(FROZEN_AS.values()), "ties")
     placed = lookup(_sign_ups(tables).join(loads, "sk_journey"), terms, "first_do_region_id")
     return (
@@ -85,13 +102,17 @@ def referrals(tables: Tables, run: Run, dated: Column, load_precedence: Sequence
     )
 
 
+def accounts_of(referred: DataFrame, users: DataFrame) -> DataFrame:
+    """The ``users`` rows of the applicants in ``referred``, which are all that the steps below look at."""
+    return lookup(users, referred.selectExpr("applicant_id AS id_user").distinct(), "id_user", "left_semi")
+
+
 def with_applicant_email(referred: DataFrame, users: DataFrame) -> DataFrame:
     """Add the applicant's email and drop self-referrals.
 
     The smallest email other than the code wins, and that is always one of the account's two smallest.
     """
-    emails = _emails(users).join(referred.select("applicant_id"), "applicant_id", "left_semi").distinct()
-    contenders = top_per_key(emails, "applicant_id", ["applicant_email"], 2).drop("place")
+    contenders = top_per_key(_emails(users).distinct(), "applicant_id", ["applicant_email"], 2).drop("place")
     return lookup(referred, contenders, "applicant_id").where(rules.not_self_referral())
 
 
@@ -102,17 +123,31 @@ def new_participants(referred: DataFrame, users: DataFrame, participants: DataFr
 
 
 def count_candidates(referred: DataFrame, users: DataFrame) -> DataFrame:
-    """Per region, the number of rows that ``candidates`` would list for ``referred``."""
-    emails = _emails(users).groupBy("applicant_id", F.col("applicant_email").alias("applicant_code")).count()
+    """Add ``candidates``: how many rows the function of that name would list for each row of ``referred``."""
+    emails = _emails(users).dropna().groupBy("applicant_id", F.col("applicant_email").alias("applicant_code")).count()
     accounts = emails.groupBy("applicant_id").agg(F.sum("count").alias("user_rows"))
     own_code = emails.withColumnRenamed("count", "self_rows")
+    counted = lookup(lookup(referred, accounts, "applicant_id"), own_code, ["applicant_id", "applicant_code"], "left")
+    return counted.selectExpr(*referred.columns, "combinations * (user_rows - coalesce(self_rows, 0)) AS candidates")
+
+
+def region_counts(tables: Tables, run: Run, referred: DataFrame, before: DataFrame, enrolled: DataFrame) -> DataFrame:
+    """Per region with terms: applicants ``enrolled``, and candidates skipped because ``before`` holds them."""
+    skipped = count_candidates(already_enrolled(referred, before), tables.users).drop("applicant_id")
     return (
-        lookup(lookup(referred, accounts, "applicant_id"), own_code, ["applicant_id", "applicant_code"], "left")
-        .groupBy("first_do_region_id")
-        .agg(F.expr("sum(combinations * (user_rows - coalesce(self_rows, 0))) AS candidates"))
+        union_all(_offered_terms(tables, run).select("first_do_region_id"), enrolled, skipped)
+        .groupBy(F.col("first_do_region_id").alias("region_id"))
+        .agg(F.count("applicant_id").alias("new_applicants"), F.zeroifnull(F.sum("candidates")).alias("duplicates"))
     )
 
 
+def total_counts(per_region: DataFrame, before: DataFrame) -> DataFrame:
+    """One row: the applicants who were active before the run, and the sums of ``region_counts``."""
+    active = before.where(rules.is_active()).agg(F.count_distinct("applicant_id").alias("active_before"))
+    totals = [F.zeroifnull(F.sum(name)).alias(name) for name in ("active_before", "new_applicants", "duplicates")]
+    return union_all(active, per_region).agg(*totals)
+
+
 def participant_rows(matches: DataFrame, run: Run) -> DataFrame:
     """Start the clock: set the deadline, zero the counters and stamp the row."""
     as_of = moment(run.as_of)
@@ -165,9 +200,7 @@ def _sign_ups(tables: Tables) -> DataFrame:
 
 
 def _emails(users: DataFrame) -> DataFrame:
-    return users.where("ds_email IS NOT NULL").select(
-        F.col("id_user").alias("applicant_id"), normalize_email("ds_email").alias("applicant_email")
-    )
+    return users.select(F.col("id_user").alias("applicant_id"), normalize_email("ds_email").alias("applicant_email"))
 
 
 def _offered_terms(tables: Tables, run: Run) -> DataFrame:

@@ -10,7 +10,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vouchline.functions.clock import duration, time_slot
+from vouchline.functions.clock import duration, seconds_between, time_slot
 from vouchline.operators.relational import Keys, Order, key_list, sort_order
 
 TIME_BLOCK = timedelta(minutes=10)
@@ -70,18 +70,51 @@ def _scan(
     return blocked.join(carry_in, block_key).withColumns(totals).drop("block", *carried.values())
 
 
-def label_runs(rows: DataFrame, key: str, time: str, gap: timedelta) -> DataFrame:
-    """Add ``run_no``, which is shared by a key's rows as long as each follows the last within ``gap``.
+def with_gaps(rows: DataFrame, key: str, time: str, ties: str) -> DataFrame:
+    """Add ``gap_before`` and ``gap_after``: the seconds to the key's neighbouring rows, null at either end."""
+    across = Window.partitionBy(key).orderBy("block")
+    within = Window.partitionBy(key, "block").orderBy(time, ties)
+    blocked = rows.withColumn("block", time_block(time))
+    borders = blocked.groupBy(key, "block").agg(
+        F.lag(F.max(time)).over(across).alias("before_block"), F.lead(F.min(time)).over(across).alias("after_block")
+    )
+    gaps = {
+        "gap_before": seconds_between(F.coalesce(F.lag(time).over(within), "before_block"), time),
+        "gap_after": seconds_between(time, F.coalesce(F.lead(time).over(within), "after_block")),
+    }
+    return blocked.join(borders, [key, "block"]).withColumns(gaps).drop("block", "before_block", "after_block")
+
 
-    Time is cut into slots as wide as the gap. A run cannot break inside a slot, so only the first and last time of
-    each slot go through the per-key window.
+def summarize_runs(rows: DataFrame, key: str, time: str, gap: timedelta, **values: Column) -> DataFrame:
+    """One row per run, which lasts as long as each of a key's rows follows the one before within ``gap``.
+
+    The columns are the key, ``first_<time>``, ``last_<time>`` and the sum of each of ``values``.
     """
-    slotted = rows.withColumn("slot", time_slot(time, gap))
+    return (
+        _slots(rows, key, time, gap, values)
+        .groupBy(key, "run_no")
+        .agg(
+            F.min("opens").alias(f"first_{time}"),
+            F.max("closes").alias(f"last_{time}"),
+            *(F.sum(name).alias(name) for name in values),
+        )
+        .drop("run_no")
+    )
+
+
+def label_runs(rows: DataFrame, key: str, time: str, gap: timedelta) -> DataFrame:
+    """Add ``run_no``, the number of the row's run within its key, for measures that are not sums."""
+    runs = _slots(rows, key, time, gap, {}).select(key, "slot", "run_no")
+    return rows.withColumn("slot", time_slot(time, gap)).join(runs, [key, "slot"]).drop("slot")
+
+
+def _slots(rows: DataFrame, key: str, time: str, gap: timedelta, values: Mapping[str, Column]) -> DataFrame:
+    """Cut time into slots as wide as the gap. No run breaks inside a slot, so one row can stand for all of its rows."""
     in_order = Window.partitionBy(key).orderBy("slot")
     breaks = F.col("opens") - F.lag("closes").over(in_order) > duration(gap)
-    runs = (
-        slotted.groupBy(key, "slot")
-        .agg(F.min(time).alias("opens"), F.max(time).alias("closes"))
-        .select(key, "slot", F.count_if(breaks).over(in_order).alias("run_no"))
+    sums = (F.sum(value).alias(name) for name, value in values.items())
+    return (
+        rows.groupBy(key, time_slot(time, gap).alias("slot"))
+        .agg(F.min(time).alias("opens"), F.max(time).alias("closes"), *sums)
+        .withColumn("run_no", F.count_if(breaks).over(in_order))
     )
-    return slotted.join(runs, [key, "slot"]).drop("slot")

@@ -2,9 +2,10 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from datetime import date, datetime
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from vouchline.sources.schemas import conform
@@ -34,10 +35,9 @@ class Database:
     def read_table(self, spark: SparkSession, table: str, declared: StructType, split_by: str | None = None) -> DataFrame:
         """A table, checked against ``declared``.
 
-        ``split_by`` names a number, date or time column. Its range is then divided among parallel connections.
+        ``split_by`` names a whole number, date or time column. Its range is then divided among parallel connections.
         """
-        slices = self._slices(spark, table, split_by) if split_by else {}
-        return conform(self._load(spark, table, **slices), declared, table)
+        return conform(self._load(spark, table, self._slices(spark, table, split_by) if split_by else None), declared, table)
 
     def read_query(self, spark: SparkSession, query: str, declared: StructType, split_by: str | None = None) -> DataFrame:
         """The result of a query that the database runs, read like a table."""
@@ -53,25 +53,27 @@ class Database:
     def append(self, rows: DataFrame, table: str) -> None:
         self._save(rows, table, "append")
 
-    def _settings(self, table: str) -> dict[str, str]:
-        return {**self.options, "url": self.url, "dbtable": table, "preferTimestampNTZ": "true"}
-
-    def _load(self, spark: SparkSession, table: str, **options: str | int) -> DataFrame:
-        return spark.read.format("jdbc").option("fetchsize", ROWS_PER_CALL).load(**self._settings(table), **options)
+    def _load(self, spark: SparkSession, table: str, slices: list[str] | None = None) -> DataFrame:
+        properties = {"fetchsize": str(ROWS_PER_CALL), "preferTimestampNTZ": "true", **self.options}
+        return spark.read.jdbc(self.url, table, predicates=slices, properties=properties)
 
     def _save(self, rows: DataFrame, table: str, mode: str) -> None:
-        writer = rows.write.format("jdbc").options(batchsize=ROWS_PER_CALL, numPartitions=self.connections)
-        writer.save(mode=mode, **self._settings(table))
+        properties = {"batchsize": str(ROWS_PER_CALL), "numPartitions": str(self.connections), **self.options}
+        rows.write.jdbc(self.url, table, mode, properties)
 
-    def _slices(self, spark: SparkSession, table: str, column: str) -> dict[str, str | int]:
+    def _slices(self, spark: SparkSession, table: str, column: str) -> list[str] | None:
+        """One condition per connection. Spark's own ``partitionColumn`` does not take timestamps without a zone."""
         name = self.quote(column)
-        ends = self._load(spark, f"(SELECT MIN({name}) AS lowest, MAX({name}) AS highest FROM {table}) ends")
-        lowest, highest = ends.select([F.col(end).cast("string") for end in ends.columns]).first()
-        if lowest is None:
-            return {}
-        return {
-            "partitionColumn": column,
-            "lowerBound": lowest,
-            "upperBound": highest,
-            "numPartitions": self.connections,
-        }
+        low, high = self._load(spark, f"(SELECT MIN({name}) AS lowest, MAX({name}) AS highest FROM {table}) ends").first()
+        if low is None or self.connections == 1:
+            return None
+        cuts = [_literal(low + (high - low) * step // self.connections) for step in range(1, self.connections)]
+        inner = [f"{name} >= {lower} AND {name} < {upper}" for lower, upper in pairwise(cuts)]
+        return [f"{name} < {cuts[0]} OR {name} IS NULL", *inner, f"{name} >= {cuts[-1]}"]
+
+
+def _literal(value: int | date | datetime) -> str:
+    """A value in JDBC's escape syntax, which every database accepts."""
+    if isinstance(value, datetime):
+        return f"{{ts '{value:%Y-%m-%d %H:%M:%S}'}}"
+    return f"{{d '{value}'}}" if isinstance(value, date) else str(value)

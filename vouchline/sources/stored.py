@@ -60,9 +60,9 @@ class StoredTable:
         """The table now, or as it stood before the first write labelled ``before``. Later writes don't affect it."""
         return self._load(self._visible(before))
 
-    def written(self, label: str) -> DataFrame:
-        """The rows written under ``label``."""
-        return self._load([commit for commit in self._commits() if commit.label == label])
+    def written(self, *labels: str) -> DataFrame:
+        """The rows written under any of ``labels``."""
+        return self._load([commit for commit in self._commits() if commit.label in labels])
 
     def initialize(self, rows: DataFrame) -> None:
         """Give the table its first contents, unless it has some."""
@@ -147,8 +147,8 @@ class KeyedTable(StoredTable):
         """The stored rows whose key occurs in ``wanted``."""
         return self._live(self._newest(self._load(self._visible(before)).join(wanted, self.key, "left_semi")))
 
-    def written(self, label: str) -> DataFrame:
-        return self._live(super().written(label))
+    def written(self, *labels: str) -> DataFrame:
+        return self._live(super().written(*labels))
 
     def replace(self, rows: DataFrame, label: str = "full") -> None:
         super().replace(self._stamped(rows), label)

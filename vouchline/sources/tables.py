@@ -24,14 +24,15 @@ def locations(folder: str | PathLike, **elsewhere: Location) -> dict[str, Locati
 class Tables:
     """The input tables as attributes: ``tables.trips``, ``tables.participants`` and so on.
 
-    ``source`` is a folder of Parquet tables or a mapping such as ``locations`` builds. A table is opened on first
-    use and checked against its declared schema.
+    ``source`` is a folder of Parquet tables or a mapping such as ``locations`` builds. Every table is checked against
+    its declared schema: the ``needed`` ones at once and side by side, the others on first use.
     """
 
-    def __init__(self, spark: SparkSession, source: Source):
+    def __init__(self, spark: SparkSession, source: Source, *needed: str):
         self.spark = spark
         self._locations = dict(source) if isinstance(source, Mapping) else locations(source)
         self._opened: dict[str, DataFrame] = {}
+        self.require(needed)
 
     def __getattr__(self, name: str) -> DataFrame:
         if name not in INPUTS:
@@ -42,10 +43,9 @@ class Tables:
             self._opened[name] = conform(rows, INPUTS[name], name)
         return self._opened[name]
 
-    def require(self, names: Iterable[str]) -> "Tables":
+    def require(self, names: Iterable[str]) -> None:
         """Open these tables now, so that a ``SchemaMismatch`` stops a job before it writes anything."""
         concurrently(self.spark, *(partial(getattr, self, name) for name in sorted(set(names) - self._opened.keys())))
-        return self
 
     def replacing(self, **tables: DataFrame) -> "Tables":
         """The same inputs with some tables swapped."""
