@@ -63,8 +63,11 @@ def seconds_between(start: Column | str, end: Column | str) -> Column:
 
 
 def time_slot(time: Column | str, width: timedelta) -> Column:
-    """The number of the slot of ``width``, a whole number of seconds, in which ``time`` falls."""
-    return F.floor(seconds_between(moment(EPOCH), time) / width.total_seconds())
+    """The number of the slot of ``width`` in which ``time`` falls, 0 for null.
+
+    Because it is never null, joining on it adds no filter that Spark would push down and evaluate on every input row.
+    """
+    return F.zeroifnull(F.call_function("div", _column(time) - moment(datetime.min), duration(width)))
 
 
 def as_instant(utc_time: Column | str) -> Column:

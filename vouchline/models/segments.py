@@ -29,7 +29,7 @@ SEGMENT_MODEL = schema(feature=TEXT, scale=DOUBLE, centres=ArrayType(DOUBLE))
 
 SEEDS = (1, 2, 3)
 DRIVERS_PER_TASK = 1_000_000
-MIN_TASKS = 4
+MIN_TASKS = 8
 DECIMALS = 6
 
 

@@ -9,8 +9,9 @@ from vouchline.functions import rules
 from vouchline.functions.choices import first_true
 from vouchline.functions.clock import day_of
 from vouchline.models.logistic import train_and_score
+from vouchline.operators.dimensions import hot_keys
 from vouchline.operators.relational import lookup
-from vouchline.operators.sequences import with_gaps
+from vouchline.operators.sequences import time_block, with_gaps
 from vouchline.operators.trips import completed, pricing_verdicts
 from vouchline.plans.store import ProgramStore
 from vouchline.settings import DEFAULT_RUN, Run
@@ -34,7 +35,7 @@ FEATURES = {
 def examples(tables: Tables, run: Run) -> DataFrame:
     """One row per completed trip with its gaps, its driver's habits, ``split`` and ``label``."""
     # A trip without a driver is its own account, so that such trips are not taken for one very busy driver's.
-    account = F.expr("struct(min(fk_driver_id), if(count(fk_driver_id) = 0, sk_journey, NULL)) AS account")
+    account = F.expr("coalesce(min(fk_driver_id), xxhash64(sk_journey)) AS account")
     trips = materialize(
         completed(tables.trips, tables.end_states)
         .where("tm_start_utc_at IS NOT NULL")
@@ -46,9 +47,10 @@ def examples(tables: Tables, run: Run) -> DataFrame:
         F.count_if("is_alerted").alias("alerted_trips"),
         F.expr("count(*) / (date_diff(date(max(start)), date(min(start))) + 1) AS trips_a_day"),
     )
+    block = F.when(F.col("account").isin(hot_keys(trips, "account")), time_block("start")).otherwise(0)
     splits = {"open": "label IS NULL", "train": day_of("start") < run.today - HELD_OUT}
     return (
-        lookup(with_gaps(trips, "account", "start", ties="sk_journey"), habits, "account")
+        lookup(with_gaps(trips, "account", "start", "sk_journey", block), habits, "account")
         .join(pricing_verdicts(tables.trip_totals).withColumnRenamed("is_strange", "label"), "sk_journey", "left")
         .withColumn("split", first_true(splits, otherwise="test"))
         .drop("account", "start")

@@ -67,7 +67,7 @@ def eligible_referrers(users: DataFrame) -> DataFrame:
 
 def first_trip_details(tables: Tables, dated: Column) -> DataFrame:
     """First trips whose ``trips`` row passes ``dated``, with place, applicant and invitation code."""
-    return _sign_ups(tables).join(_trip_loads(tables, dated), "sk_journey").join(_emails(tables.users), "applicant_id")
+    return _sign_ups(tables, _trip_loads(tables, dated)).join(_emails(tables.users), "applicant_id")
 
 
 def match_referrers(details: DataFrame, users: DataFrame) -> DataFrame:
@@ -94,7 +94,7 @@ def referrals(tables: Tables, run: Run, dated: Column, load_precedence: Sequence
     loads = _best(first_loads, ["sk_journey", "first_do_region_id", "is_recent"], load_precedence, "loads")
     referrers = _best(eligible_referrers(tables.users), ["applicant_code"], REFERRER_PRECEDENCE, "holders")
     terms = _best(_offered_terms(tables, run), ["first_do_region_id"], list(FROZEN_AS.values()), "ties")
-    placed = lookup(_sign_ups(tables).join(loads, "sk_journey"), terms, "first_do_region_id")
+    placed = lookup(_sign_ups(tables, loads), terms, "first_do_region_id")
     return (
         lookup(placed, referrers, "applicant_code")
         .withColumn("combinations", F.expr("loads * holders * ties"))
@@ -185,12 +185,13 @@ def _trip_loads(tables: Tables, dated: Column) -> DataFrame:
     )
 
 
-def _sign_ups(tables: Tables) -> DataFrame:
+def _sign_ups(tables: Tables, loads: DataFrame) -> DataFrame:
     return (
-        tables.first_trips.join(tables.drivers, F.expr("fk_driver_id = sk_driver"))
+        tables.first_trips.join(loads, "sk_journey")
+        .join(tables.drivers, F.expr("fk_driver_id = sk_driver"))
         .join(tables.applications, F.expr("fk_applicant_id = sk_applicantdetail"))
         .select(
-            "sk_journey",
+            *loads.columns,
             F.col("tm_start_local_at").alias("first_do_local_dttm"),
             F.col("id_driver").alias("applicant_id"),
             full_name().alias("applicant_fullname"),

@@ -66,11 +66,12 @@ def cohort_documents(participants: DataFrame, cohort: Cohort) -> DataFrame:
     Document 0 always exists, so an empty cohort is exported as an empty list.
     """
     needed = F.greatest(F.ceil(F.count("*") / cohort.ids_per_document), F.lit(1))
-    document_no = F.pmod(F.xxhash64("applicant_id"), participants.agg(needed).scalar())
+    ids = enrolled_ids(participants)
+    document_no = F.pmod(F.xxhash64("applicant_id"), ids.agg(needed).scalar())
     placeholder = participants.sparkSession.range(1, numPartitions=1).toDF("document_no")
     header = [name for name in COHORT_DOCUMENTS.names if name not in ("ids", "document_no")]
     return (
-        union_all(enrolled_ids(participants).withColumn("document_no", document_no), placeholder)
+        union_all(ids.withColumn("document_no", document_no), placeholder)
         .groupBy("document_no")
         .agg(F.sort_array(F.collect_list("applicant_id")).alias("ids"))
         .withColumns({name: F.lit(getattr(cohort, name)) for name in header})

@@ -17,14 +17,14 @@ from vouchline.operators.relational import lookup, union_all
 from vouchline.operators.sequences import running_sums, time_block
 from vouchline.operators.trips import FLAT_TRIPS, completed, driven_by, flatten, in_regions, local_start
 from vouchline.settings import Run, Version
-from vouchline.sources.schemas import PARTICIPANTS, TEXT, schema
+from vouchline.sources.schemas import PARTICIPANTS, TEXT, TIME, schema
 from vouchline.sources.tables import Tables
 
 INPUTS = {
     Version.V1: ("participants", "trips", "drivers", "end_states", "regions"),
     Version.V2: ("participants", "trips", "drivers", "end_states", "regions", "trip_totals"),
 }
-STAGED_TRIPS = schema(FLAT_TRIPS, time_zone=TEXT)
+STAGED_TRIPS = schema(FLAT_TRIPS, time_zone=TEXT, first_deadline=TIME, last_deadline=TIME)
 
 TICK = timedelta(microseconds=1)
 LARGEST_COUNT = 2**31 - 1
@@ -62,16 +62,17 @@ def alert_tallies(tables: Tables, participants: DataFrame) -> DataFrame:
 
 
 def stage_trips(tables: Tables, participants: DataFrame) -> DataFrame:
-    """Running participants' completed trips up to the end of their deadline's date in UTC, one row per price."""
+    """Running participants' completed trips up to the end of their deadline's date in UTC, one row per price.
+
+    The rows carry their zone and deadlines, so counting them takes no further join.
+    """
     totals = tables.trip_totals.select("fk_journey_id", "ds_pricing_source")
-    return _priced_trips(tables, participants, totals).withColumnRenamed("applicant_id", "driver_id").select(STAGED_TRIPS.names)
+    return _priced_trips(tables, participants, totals).select(STAGED_TRIPS.names)
 
 
-def staged_tallies(staged: DataFrame, participants: DataFrame) -> DataFrame:
+def staged_tallies(staged: DataFrame) -> DataFrame:
     """Version 2: the staged trips, suspicious if they were priced as strange."""
-    spans = deadline_spans(participants.where(rules.is_running()))
-    trips = lookup(staged.withColumnRenamed("driver_id", "applicant_id"), spans, "applicant_id")
-    return _pricing_tallies(trips, F.lit(1))
+    return _pricing_tallies(staged, F.lit(1))
 
 
 def pricing_tallies(tables: Tables, participants: DataFrame) -> DataFrame:
@@ -103,7 +104,7 @@ def count_trips(tables: Tables, participants: DataFrame, version: Version, stage
     if version == Version.V1:
         tallies = alert_tallies(tables, participants)
     else:
-        tallies = pricing_tallies(tables, participants) if staged is None else staged_tallies(staged, participants)
+        tallies = pricing_tallies(tables, participants) if staged is None else staged_tallies(staged)
     return count_before_deadlines(participants.where(is_refreshed(version)), tallies)
 
 
@@ -169,6 +170,7 @@ def _priced_trips(tables: Tables, participants: DataFrame, totals: DataFrame) ->
 def _pricing_tallies(trips: DataFrame, weight: Column) -> DataFrame:
     usable = (F.col("end_state") == rules.COMPLETED_END_STATE) & F.col("time_zone").isNotNull()
     in_time = trips.where(usable & _starts_before("start_at", "last_deadline"))
+    in_time = in_time.withColumnRenamed("driver_id", "applicant_id")
     # Staging cuts by UTC date, so west of Greenwich a trip on the deadline's last evening does not count.
     counts_from = F.greatest(_first_deadline_after("start_at"), day_start("start_at"))
     return _tallies(in_time, counts_from, F.col("journey_id").isNotNull(), rules.is_priced_strange(), weight)

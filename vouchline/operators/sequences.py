@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vouchline.functions.clock import duration, seconds_between, time_slot
-from vouchline.operators.relational import Keys, Order, key_list, sort_order
+from vouchline.operators.relational import Keys, Order, key_list, sort_order, top_per_key
 
 TIME_BLOCK = timedelta(minutes=10)
 HASH_BLOCK_BITS = 14
@@ -45,6 +45,13 @@ def number_rows(rows: DataFrame, keys: Keys, order: Order, block: Column, name:
     return running_sums(rows, keys, order, block, **{name: F.lit(1)})
 
 
+def number_first_rows(rows: DataFrame, keys: Keys, order: Order, block: Column, places: int) -> DataFrame:
+    """``top_per_key`` for any number of places, also beyond those for which Spark limits each input partition."""
+    if places < int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        return top_per_key(rows, keys, order, places)
+    return number_rows(rows, keys, order, block, "place").where(F.col("place") <= places)
+
+
 def _scan(
     rows: DataFrame,
     keys: Keys,
@@ -70,11 +77,11 @@ def _scan(
     return blocked.join(carry_in, block_key).withColumns(totals).drop("block", *carried.values())
 
 
-def with_gaps(rows: DataFrame, key: str, time: str, ties: str) -> DataFrame:
+def with_gaps(rows: DataFrame, key: str, time: str, ties: str, block: Column) -> DataFrame:
     """Add ``gap_before`` and ``gap_after``: the seconds to the key's neighbouring rows, null at either end."""
     across = Window.partitionBy(key).orderBy("block")
     within = Window.partitionBy(key, "block").orderBy(time, ties)
-    blocked = rows.withColumn("block", time_block(time))
+    blocked = rows.withColumn("block", block)
     borders = blocked.groupBy(key, "block").agg(
         F.lag(F.max(time)).over(across).alias("before_block"), F.lead(F.min(time)).over(across).alias("after_block")
     )

@@ -16,27 +16,32 @@ def one_edit_apart(left: DataFrame, typed: str, right: DataFrame, known: str) ->
     typed_halves = _halves(left, typed, length_changes="-1, 0, 1")
     known_halves = _halves(right, known, length_changes="0")
 
-    replaced = f"xxhash64(at, {_without(typed)})"
-    left_out = f"xxhash64(at, {typed})"
-    added = f"xxhash64(0, {_without(typed)})"
+    # The position deleted from each text, 0 for none, if a character was replaced, left out or added.
+    cuts = "stack(3, at, at, 0, at, at, 0) AS (typed_cut, known_cut)"
+    typed_rest, known_rest = _without(typed, "typed_cut"), _without(known, "known_cut")
     typed_edits = (
         _sharing_a_half(typed_halves, known_halves)
         .selectExpr("*", f"explode(sequence(1, length({typed}) + 1)) AS at")
-        .selectExpr(*left.columns, f"explode(array({replaced}, {left_out}, {added})) AS edit")
+        .selectExpr(*left.columns, cuts)
+        .selectExpr("*", f"xxhash64({typed_rest}) AS rest")
     )
     known_edits = (
         _sharing_a_half(known_halves, typed_halves)
-        .selectExpr("*", f"explode(sequence(0, length({known}))) AS at")
-        .selectExpr(*right.columns, f"xxhash64(at, {_without(known)}) AS edit")
+        .selectExpr("*", f"explode(sequence(0, length({known}))) AS known_cut")
+        .selectExpr("*", f"xxhash64({known_rest}) AS rest")
     )
     # Spark's size estimates ignore explode, so without the hint it might broadcast far more than it expects.
-    matches = typed_edits.join(known_edits.hint("shuffle_merge"), "edit").drop("edit").distinct()
-    return matches.where(F.levenshtein(typed, known, 1) == 1)
+    return (
+        typed_edits.join(known_edits.hint("shuffle_merge"), ["rest", "known_cut"])
+        .where(f"{typed} != {known} AND {typed_rest} = {known_rest}")
+        .select(*left.columns, *right.columns)
+        .distinct()
+    )
 
 
-def _without(text: str) -> str:
-    """SQL for ``text`` without its character number ``at``; number 0 leaves it whole."""
-    return f"concat(left({text}, at - 1), substring({text}, at + 1))"
+def _without(text: str, position: str) -> str:
+    """SQL for ``text`` without its character at ``position``; position 0 leaves it whole."""
+    return f"concat(left({text}, {position} - 1), substring({text}, {position} + 1))"
 
 
 def _halves(rows: DataFrame, text: str, length_changes: str) -> DataFrame:

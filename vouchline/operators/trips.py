@@ -1,24 +1,33 @@
 """Trips joined to the warehouse's dimensions.
 
-No join here is hinted. Spark broadcasts a dimension when its measured size allows, and otherwise shuffles both sides,
-in which case adaptive execution splits the partition of a hot driver or region.
+Regions and end states are a few rows, which Spark sees from their files and broadcasts. Drivers grow with the data,
+so that join measures them first and turns to salting when they are too many.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vouchline.functions import rules
-from vouchline.functions.choices import sort_key
-from vouchline.functions.clock import EPOCH, known_zone, moment, to_local
-from vouchline.operators.relational import lookup, union_all
+from vouchline.functions.choices import first_true
+from vouchline.functions.clock import known_zone, to_local
+from vouchline.operators.dimensions import join_dimension
+from vouchline.operators.relational import first_per_key, lookup, union_all
 from vouchline.sources.schemas import TEXT, TIME, TRIPS, schema
+from vouchline.sources.scratch import materialize, materialize_and_measure
 from vouchline.sources.tables import Tables
 
 FLAT_TRIPS = schema(journey_id=TEXT, driver_id=TEXT, end_state=TEXT, start_at=TIME, region_id=TEXT, ds_pricing_source=TEXT)
 REGION_ZONES = schema(region_id=TEXT, time_zone=TEXT)
 CURRENT_TRIPS = schema(TRIPS, first_loaded_at=TIME)
 
-FLAT_NAMES = {"id_journey": "journey_id", "ds_end_state": "end_state", "tm_start_utc_at": "start_at"}
+FLAT_NAMES = {
+    "id_journey": "journey_id",
+    "applicant_id": "driver_id",
+    "ds_end_state": "end_state",
+    "tm_start_utc_at": "start_at",
+}
+# Room for a number, a timestamp or a region id in a broadcast row, with its share of the hash table.
+BYTES_PER_COLUMN = 32
 
 
 def completed(trips: DataFrame, end_states: DataFrame) -> DataFrame:
@@ -48,13 +57,19 @@ def local_start() -> Column:
     return to_local("tm_start_utc_at", "time_zone")
 
 
-def driven_by(trips: DataFrame, drivers: DataFrame, people: DataFrame) -> DataFrame:
-    """The trips of ``people``, who have one row per ``applicant_id``, with their columns added.
+def driver_keys(drivers: DataFrame) -> DataFrame:
+    """Each ``fk_driver_id`` with the ``applicant_id`` that the program knows its owner by."""
+    return drivers.selectExpr("sk_driver AS fk_driver_id", "id_driver AS applicant_id")
 
-    People are resolved to driver keys first, so the trips, by far the largest side, meet a single join.
+
+def driven_by(trips: DataFrame, drivers: DataFrame, people: DataFrame | None = None) -> DataFrame:
+    """The trips of any known driver, or of ``people``, with ``applicant_id`` and the people's other columns added.
+
+    People have one row per applicant. They are resolved to driver keys first, so the trips, by far the largest side, meet a single join.
     """
-    keyed = lookup(drivers.selectExpr("sk_driver", "id_driver AS applicant_id"), people, "applicant_id")
-    return trips.join(keyed, F.expr("fk_driver_id = sk_driver")).drop("sk_driver")
+    keyed = driver_keys(drivers) if people is None else lookup(driver_keys(drivers), people, "applicant_id")
+    size_bound = drivers.agg(F.sum(F.octet_length("id_driver") + BYTES_PER_COLUMN * len(keyed.columns))).first()[0]
+    return join_dimension(trips, keyed, "fk_driver_id", size_bound or 0, spread=F.xxhash64("sk_journey"))
 
 
 def pricing_verdicts(trip_totals: DataFrame) -> DataFrame:
@@ -80,24 +95,34 @@ def valid_trips(tables: Tables, people: DataFrame) -> DataFrame:
     )
 
 
-def distinct_trips_per_group(trips: DataFrame, members: DataFrame, group: str, **counts: Column) -> DataFrame:
-    """Per ``group``, how many distinct trips of its member applicants meet each condition in ``counts``.
+def distinct_trips_per_group(tables: Tables, members: DataFrame, group: str, with_pricing: bool = False) -> DataFrame:
+    """Per ``group``, the distinct ``completed_trips`` of its member applicants and, if asked, their ``strange_trips``.
 
-    ``trips`` has ``sk_journey`` and ``applicant_id``; the conditions must agree on all rows of a trip. ``members``
-    holds distinct pairs of group and applicant. Trips with one applicant, which is nearly all, are counted before
-    the join, so a busy driver's trips are not copied to each of their groups.
+    ``members`` holds distinct pairs of group and ``applicant_id``. A trip with one driver key, which is nearly every
+    trip, is counted for that key before any join, so a busy driver's trips are never copied to each of their groups.
+    Only trips whose loads name different drivers are followed one by one.
     """
-    credits = trips.select("sk_journey", "applicant_id", *(test.alias(name) for name, test in counts.items())).distinct()
-    per_trip = credits.groupBy("sk_journey", *counts).agg(
-        F.count("*").alias("applicants"), F.min("applicant_id").alias("applicant_id")
+    loads = completed(tables.trips, tables.end_states).where("fk_driver_id IS NOT NULL").select("sk_journey", "fk_driver_id")
+    evidence = loads.withColumn("is_strange", F.lit(False))
+    if with_pricing:
+        verdicts = tables.trip_totals.where(rules.is_priced_strange())
+        evidence = union_all(evidence, verdicts.selectExpr("fk_journey_id AS sk_journey", "true AS is_strange"))
+    counted, found = materialize_and_measure(
+        evidence.groupBy("sk_journey")
+        .agg(F.min("fk_driver_id").alias("low"), F.max("fk_driver_id").alias("high"), F.bool_or("is_strange").alias("strange"))
+        .where("low IS NOT NULL")
+        .groupBy(F.expr("if(low = high, low, NULL) AS fk_driver_id"), F.expr("if(low < high, sk_journey, NULL) AS sk_journey"))
+        .agg(F.count("*").alias("completed_trips"), F.count_if("strange").alias("strange_trips")),
+        contested=F.count("sk_journey"),
     )
-    tally = [F.count_if(name).alias(name) for name in counts]
-    sole = per_trip.where("applicants = 1").groupBy("applicant_id").agg(*tally)
-    contested = per_trip.where("applicants > 1").select("sk_journey")
-    shared = lookup(credits, contested, "sk_journey", "left_semi").join(members, "applicant_id")
-    shared = shared.select(group, "sk_journey", *counts).distinct().groupBy(group).agg(*tally)
-    both = union_all(lookup(members, sole, "applicant_id").select(shared.columns), shared)
-    return both.groupBy(group).agg(*(F.sum(name).alias(name) for name in counts))
+    sums = [F.sum(name).alias(name) for name in ("completed_trips", "strange_trips")]
+    owners = driver_keys(tables.drivers)
+    credited = lookup(members, counted.join(owners, "fk_driver_id").groupBy("applicant_id").agg(*sums), "applicant_id")
+    if found["contested"]:
+        contested = materialize(counted.where("sk_journey IS NOT NULL").drop("fk_driver_id"))
+        claims = loads.join(contested, "sk_journey").distinct().join(owners, "fk_driver_id").drop("fk_driver_id")
+        credited = union_all(credited, claims.distinct().join(members, "applicant_id").drop("applicant_id").distinct())
+    return credited.groupBy(group).agg(*sums)
 
 
 def region_zones(regions: DataFrame) -> DataFrame:
@@ -113,9 +138,9 @@ def flatten(trips: DataFrame, totals: DataFrame, tables: Tables) -> DataFrame:
 
 def flat_trips(tables: Tables) -> DataFrame:
     """Every trip that has a driver, an outcome, a region and a price, under its business ids."""
-    drivers = tables.drivers.selectExpr("sk_driver AS fk_driver_id", "id_driver AS driver_id")
+    driven = driven_by(tables.trips, tables.drivers)
     totals = tables.trip_totals.select("fk_journey_id", "ds_pricing_source")
-    return flatten(tables.trips.join(drivers, "fk_driver_id"), totals, tables).select(FLAT_TRIPS.names)
+    return flatten(driven, totals, tables).select(FLAT_TRIPS.names)
 
 
 def merge_loads(stored: DataFrame, arrived: DataFrame) -> DataFrame:
@@ -128,17 +153,11 @@ def merge_loads(stored: DataFrame, arrived: DataFrame) -> DataFrame:
         stored.withColumn("is_stored", F.lit(True)),
         arrived.withColumns({"first_loaded_at": F.col("tm_loaded_utc_at"), "is_stored": F.lit(False)}),
     )
-    age = moment(EPOCH) - F.col("tm_loaded_utc_at")
-    contender = F.struct(age, sort_key(*TRIPS.names[1:]).alias("trip"), F.expr("NOT is_stored AS is_fresh"))
-    merged = versions.groupBy("sk_journey").agg(
-        F.min(contender).alias("winner"),
+    order = [F.desc("tm_loaded_utc_at"), *TRIPS.names, F.desc("is_stored")]
+    winners = first_per_key(versions.drop("first_loaded_at"), "sk_journey", order)
+    history = versions.groupBy("sk_journey").agg(
         F.min("first_loaded_at").alias("first_loaded_at"),
-        F.expr("min(first_loaded_at) FILTER (WHERE is_stored) AS stored_since"),
-    )
-    return merged.selectExpr(
-        "sk_journey",
-        *(f"winner.trip.{name}" for name in TRIPS.names[1:]),
-        "first_loaded_at",
-        """CASE WHEN stored_since IS NULL THEN 'inserted'
-                WHEN winner.is_fresh OR first_loaded_at < stored_since THEN 'replaced' END AS change""",
+        F.expr("min(if(is_stored, first_loaded_at, NULL)) AS stored_since"),
     )
+    changes = {"inserted": "stored_since IS NULL", "replaced": "NOT is_stored OR first_loaded_at < stored_since"}
+    return winners.join(history, "sk_journey").select(*CURRENT_TRIPS.names, first_true(changes).alias("change"))

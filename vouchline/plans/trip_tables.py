@@ -15,8 +15,8 @@ from vouchline.settings import DEFAULT_RUN, Run
 from vouchline.sources.delimited import read_extract
 from vouchline.sources.literals import few_rows, no_rows
 from vouchline.sources.schemas import DATE, LONG, TRIPS, schema
-from vouchline.sources.scratch import materialize
-from vouchline.sources.stored import KeyedTable
+from vouchline.sources.scratch import materialize, materialize_and_measure
+from vouchline.sources.stored import KeyedTable, StoredTable
 from vouchline.sources.tables import Source, Tables
 
 log = logging.getLogger(__name__)
@@ -51,6 +51,11 @@ def current_trips(store: ProgramStore) -> KeyedTable:
     return store.keyed_table("current_trips", CURRENT_TRIPS, "sk_journey")
 
 
+def merge_log(store: ProgramStore) -> StoredTable:
+    """How many trips each merge of a load date inserted and replaced."""
+    return store.table("merge_log", MERGE_LOG)
+
+
 def merge_trips(table: KeyedTable, arrived: DataFrame, label: str) -> dict[str, int]:
     """Upsert new and corrected trips, writing only the rows that change. Returns how many of each there were."""
     changes = merge_loads(table.read_keys(arrived), arrived).where("change IS NOT NULL")
@@ -62,12 +67,12 @@ def merge_trips(table: KeyedTable, arrived: DataFrame, label: str) -> dict[str,
 
 def merge_load_dates(store: ProgramStore, trips: DataFrame, load_dates: list[date]) -> None:
     """Merge the rows loaded on each date in turn, and report what each date changed."""
-    table, merge_log = current_trips(store), store.table("merge_log", MERGE_LOG)
     for load_date in load_dates:
         label = f"loaded-{load_date}"
-        counts = merge_trips(table, trips.where(day_of("tm_loaded_utc_at") == load_date), label)
-        log.info("trips loaded on %s: %d inserted, %d replaced", load_date, counts["inserted"], counts["replaced"])
-        merge_log.append(few_rows(store.spark, [(load_date, counts["inserted"], counts["replaced"])], MERGE_LOG), label)
+        counts = merge_trips(current_trips(store), trips.where(day_of("tm_loaded_utc_at") == load_date), label)
+        entry = (load_date, counts["inserted"], counts["replaced"])
+        log.info("trips loaded on %s: %d inserted, %d replaced", *entry)
+        merge_log(store).append(few_rows(store.spark, [entry], MERGE_LOG), label)
 
 
 def trip_upsert(spark: SparkSession, source: Source, run: Run = DEFAULT_RUN, store_dir: str | None = None) -> DataFrame:
@@ -75,10 +80,10 @@ def trip_upsert(spark: SparkSession, source: Source, run: Run = DEFAULT_RUN, sto
     trips, store = Tables(spark, source).trips, ProgramStore(spark, store_dir)
     load_date = day_of("tm_loaded_utc_at")
     older, recent = trips.where(load_date < run.lookback_start), trips.where(load_date >= run.lookback_start)
-    load_dates, _ = concurrently(
+    (recent, found), _ = concurrently(
         spark,
-        lambda: recent.agg(F.sort_array(F.collect_set(load_date))).first()[0],
+        lambda: materialize_and_measure(recent, load_dates=F.collect_set(load_date)),
         lambda: current_trips(store).initialize(merge_loads(no_rows(spark, CURRENT_TRIPS), older)),
     )
-    merge_load_dates(store, trips, load_dates)
+    merge_load_dates(store, recent, sorted(found["load_dates"]))
     return current_trips(store).read()

@@ -10,7 +10,6 @@ from vouchline.operators.enrollment import enrolled_ids
 from vouchline.operators.relational import flag_members
 from vouchline.operators.sequences import summarize_runs
 from vouchline.operators.trips import completed, distinct_trips_per_group, driven_by, in_regions, strange_trips
-from vouchline.sources.scratch import materialize
 from vouchline.sources.tables import Source, Tables
 
 BURST_GAP = timedelta(minutes=5)
@@ -56,16 +55,14 @@ def trip_bursts(spark: SparkSession, source: Source, gap: timedelta = BURST_GAP,
     return summarize_runs(trips, "applicant_id", "start", gap, **sums).where(F.col("trip_count") >= at_least)
 
 
-def suspicious_referrers(spark: SparkSession, source: Source, z_limit: float = 3, min_recruits: int = 2) -> DataFrame:
+def suspicious_referrers(spark: SparkSession, source: Source, z_limit: float = 3.0, min_recruits: int = 2) -> DataFrame:
     """Each referrer's share of strangely priced trips, tested against the share among all recruits' trips."""
     tables = Tables(spark, source, "participants", "drivers", "trips", "end_states", "trip_totals")
     referrals = tables.participants.select("godfather_id", "applicant_id").distinct()
-    trips = driven_by(completed(tables.trips, tables.end_states), tables.drivers, enrolled_ids(tables.participants))
-    judged = flag_members(trips, strange_trips(tables.trip_totals), "sk_journey", "strange")
-    counts = distinct_trips_per_group(judged, referrals, "godfather_id", completed_trips=F.lit(True), strange_trips=F.col("strange"))
+    counts = distinct_trips_per_group(tables, referrals, "godfather_id", with_pricing=True)
     recruits = referrals.groupBy("godfather_id").agg(F.count("*").alias("recruits"))
-    referrers = materialize(recruits.join(counts, "godfather_id", "left").fillna(0))
-    overall = referrers.selectExpr("try_divide(sum(strange_trips), sum(completed_trips))").scalar()
+    referrers = recruits.join(counts, "godfather_id", "left").fillna(0)
+    overall = counts.selectExpr("try_divide(sum(strange_trips), sum(completed_trips))").scalar()
     return (
         referrers.withColumn("p", overall)
         .selectExpr(

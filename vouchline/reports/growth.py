@@ -11,9 +11,8 @@ from vouchline.functions.choices import smallest
 from vouchline.functions.clock import day_of, week_start
 from vouchline.operators import progress
 from vouchline.operators.bonuses import program_payments
-from vouchline.operators.enrollment import enrolled_ids
 from vouchline.operators.relational import first_per_key, flag_members, top_per_key
-from vouchline.operators.trips import completed, distinct_trips_per_group, driven_by, valid_trips
+from vouchline.operators.trips import completed, distinct_trips_per_group, driven_by, driver_keys, valid_trips
 from vouchline.settings import DEFAULT_RUN, Run, Version
 from vouchline.sources.tables import Source, Tables
 
@@ -78,9 +77,9 @@ def referred_retention(spark: SparkSession, source: Source) -> DataFrame:
     tables = Tables(spark, source, *DRIVING)
     dated = completed(tables.trips, tables.end_states).where("dt_start_local_at IS NOT NULL")
     key_weeks = dated.select("fk_driver_id", week_start("dt_start_local_at").alias("week")).distinct()
-    drivers = tables.drivers.selectExpr("sk_driver AS fk_driver_id", "id_driver AS applicant_id")
+    drivers = flag_members(driver_keys(tables.drivers), tables.participants, "applicant_id", "referred")
     driver_weeks = (
-        key_weeks.join(flag_members(drivers, tables.participants, "applicant_id", "referred"), "fk_driver_id")
+        key_weeks.join(drivers, "fk_driver_id")
         .select("applicant_id", "referred", "week")
         .distinct()
         .withColumn("cohort_week", F.min("week").over(Window.partitionBy("applicant_id")))
@@ -127,13 +126,12 @@ def cost_per_trip(spark: SparkSession, source: Source) -> DataFrame:
     """Bonus money spent in each region, per driver recruited there and per trip that those drivers completed."""
     tables = Tables(spark, source, "bonus_requests", *DRIVING)
     members = tables.participants.selectExpr("first_do_region_id AS region_id", "applicant_id").distinct()
-    trips = driven_by(completed(tables.trips, tables.end_states), tables.drivers, enrolled_ids(tables.participants))
     return (
         program_payments(tables.bonus_requests)
         .groupBy("region_id", "currency", "currency_factor")
         .agg(F.sum("amount").alias("spent"))
         .join(members.groupBy("region_id").agg(F.count("*").alias("recruits")), "region_id", "left")
-        .join(distinct_trips_per_group(trips, members, "region_id", completed_trips=F.lit(True)), "region_id", "left")
+        .join(distinct_trips_per_group(tables, members, "region_id").drop("strange_trips"), "region_id", "left")
         .fillna(0, ["spent", "recruits", "completed_trips"])
         .selectExpr("*", "try_divide(spent, recruits) AS spent_per_recruit", "try_divide(spent, completed_trips) AS spent_per_trip")
     )

@@ -10,7 +10,7 @@ from vouchline.functions.choices import first_true
 from vouchline.functions.clock import day_of, duration, seconds_between, shift_days
 from vouchline.operators import progress
 from vouchline.operators.relational import first_per_key, lookup, union_all
-from vouchline.operators.sequences import number_rows, time_block
+from vouchline.operators.sequences import number_first_rows, time_block
 from vouchline.operators.trips import valid_trips
 from vouchline.settings import DEFAULT_RUN, Run, Version
 from vouchline.sources.scratch import materialize
@@ -132,10 +132,11 @@ def time_to_target(spark: SparkSession, source: Source) -> DataFrame:
     tables = Tables(spark, source, *progress.INPUTS[Version.V2])
     goals = tables.participants.where("dateline_dttm IS NOT NULL AND conditions_required_do >= 1").select(*GOAL)
     trips = valid_trips(tables, goals.select("applicant_id").distinct())
-    numbered = number_rows(trips, "applicant_id", ["local_start", "sk_journey"], time_block("local_start"), "trip_no")
+    highest_target = goals.agg(F.max("conditions_required_do")).first()[0] or 1
+    numbered = number_first_rows(trips, "applicant_id", ["local_start", "sk_journey"], time_block("local_start"), highest_target)
     totals = trips.groupBy("applicant_id").agg(F.count("local_start").alias("valid_trips"))
-    wanted = goals.distinct().withColumn("trip_no", F.col("conditions_required_do").cast("long"))
-    return lookup(wanted.join(numbered, ["applicant_id", "trip_no"], "left"), totals, "applicant_id", "left").selectExpr(
+    wanted = goals.distinct().withColumn("place", F.col("conditions_required_do"))
+    return lookup(wanted.join(numbered, ["applicant_id", "place"], "left"), totals, "applicant_id", "left").selectExpr(
         *GOAL,
         "coalesce(valid_trips, 0) AS valid_trips",
         "sk_journey AS deciding_trip",

@@ -6,8 +6,6 @@ from pyspark.sql import functions as F
 from vouchline.functions.choices import first_true
 from vouchline.operators.relational import first_per_key, union_all
 from vouchline.operators.trips import completed
-from vouchline.sources.literals import few_rows
-from vouchline.sources.schemas import TEXT, schema
 from vouchline.sources.tables import Source, Tables
 
 # Each link, from the (table, column) that refers to the (table, column) referred to.
@@ -22,43 +20,30 @@ LINKS = {
     "driver_user": (("drivers", "id_driver"), ("users", "id_user")),
     "driver_application": (("drivers", "fk_applicant_id"), ("applications", "sk_applicantdetail")),
 }
+MEASURES = {
+    "source_rows": "sources",
+    "null_rows": "if(sources_key IS NULL, sources, 0)",
+    "orphan_rows": "if(sources_key IS NOT NULL AND targets IS NULL, sources, 0)",
+    "multiplied_rows": "if(targets > 1, sources, 0)",
+    "matched_pairs": "sources * targets",
+}
 
 
 def warehouse_integrity(spark: SparkSession, source: Source) -> DataFrame:
     """For each link between tables, how many rows a join along it would drop or multiply.
 
-    The joins are never run. Both ends are counted per key, all links in one shuffle, and the counts are multiplied.
+    The joins themselves are never run: both ends are counted per key, and the counts are multiplied.
     """
-    ends: dict[str, list[tuple[str, str, bool]]] = {}
-    for link, (origin, target) in LINKS.items():
-        for (table, column), is_source in ((origin, True), (target, False)):
-            ends.setdefault(table, []).append((link, column, is_source))
-    tables = Tables(spark, source, *ends)
-    per_key = (
-        union_all(*(_link_keys(getattr(tables, table), its_ends) for table, its_ends in ends.items()))
-        .groupBy("link", "number", "text")
-        .agg(F.count_if("is_source").alias("sources"), F.expr("count_if(NOT is_source) AS targets"))
-        .withColumn("has_key", F.expr("number IS NOT NULL OR text IS NOT NULL"))
-    )
-    measures = {
-        "source_rows": "sources",
-        "null_rows": "if(has_key, 0, sources)",
-        "orphan_rows": "if(has_key AND targets = 0, sources, 0)",
-        "multiplied_rows": "if(has_key AND targets > 1, sources, 0)",
-        "matched_pairs": "if(has_key, sources * targets, 0)",
-    }
-    every_link = few_rows(spark, [(link,) for link in LINKS], schema(link=TEXT))
-    sums = (F.expr(f"coalesce(sum({rows}), 0) AS {name}") for name, rows in measures.items())
-    return union_all(per_key, every_link).groupBy("link").agg(*sums)
+    tables = Tables(spark, source, *(table for ends in LINKS.values() for table, _ in ends))
+
+    def rows_per_key(table: str, column: str, name: str) -> DataFrame:
+        return getattr(tables, table).groupBy(column).count().toDF(f"{name}_key", name)
 
+    def measure(link: str, origin: tuple[str, str], target: tuple[str, str]) -> DataFrame:
+        keys = rows_per_key(*origin, "sources").join(rows_per_key(*target, "targets"), F.expr("sources_key = targets_key"), "left")
+        return keys.selectExpr(f"'{link}' AS link", *(f"coalesce(sum({rows}), 0) AS {name}" for name, rows in MEASURES.items()))
 
-def _link_keys(table: DataFrame, ends: list[tuple[str, str, bool]]) -> DataFrame:
-    """One row per row of ``table`` and link that starts or ends in it, with the key as ``number`` or ``text``."""
-    entries = []
-    for link, column, is_source in ends:
-        key = f"bigint(NULL), {column}" if table.schema[column].dataType == TEXT else f"{column}, string(NULL)"
-        entries.append(f"'{link}', {key}, {is_source}")
-    return table.selectExpr(f"stack({len(entries)}, {', '.join(entries)}) AS (link, number, text, is_source)")
+    return union_all(*(measure(link, *ends) for link, ends in LINKS.items()))
 
 
 def first_trip_audit(spark: SparkSession, source: Source) -> DataFrame:

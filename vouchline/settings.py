@@ -1,8 +1,10 @@
 """What a caller decides about a run: its time, the version of the rules and the identifiers of outside services."""
 
+import tomllib
 from dataclasses import dataclass, replace
-from datetime import date, datetime, timedelta
+from datetime import UTC, date, datetime, timedelta
 from enum import StrEnum
+from pathlib import Path
 
 DEFAULT_AS_OF = datetime(2024, 4, 5, 6)
 
@@ -38,7 +40,7 @@ class Cohort:
 
 @dataclass(frozen=True)
 class Run:
-    """One run of the program. No job reads the clock: ``as_of`` is its present, so any run can be repeated.
+    """One run of the program. No batch job reads the clock: ``as_of`` is its present, so any run can be repeated.
 
     Attributes:
         as_of: The run's time in UTC, without a zone. It also identifies the run when a job is restarted.
@@ -79,9 +81,20 @@ class Run:
         """The same run under another version of the rules."""
         return replace(self, version=version)
 
+    def now(self) -> "Run":
+        """The same settings at the present time, for streams that never stop."""
+        return replace(self, as_of=datetime.now(UTC).replace(tzinfo=None))
+
     def label(self, job: str) -> str:
         """The name under which ``job`` commits this run's writes."""
         return f"{job}-{self.as_of:%Y%m%dT%H%M%S}"
 
 
 DEFAULT_RUN = Run()
+
+
+def load_run(as_of: datetime, version: Version, settings_file: str | None = None) -> Run:
+    """A run whose other fields come from a TOML file, where ``campaigns`` and ``cohort`` are tables."""
+    settings = tomllib.loads(Path(settings_file).read_text(encoding="utf-8")) if settings_file else {}
+    campaigns, cohort = Campaigns(**settings.pop("campaigns", {})), Cohort(**settings.pop("cohort", {}))
+    return Run(as_of, version, campaigns=campaigns, cohort=cohort, **settings)

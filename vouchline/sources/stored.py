@@ -144,8 +144,15 @@ class KeyedTable(StoredTable):
         return self._live(untouched.unionByName(self._newest(changes)))
 
     def read_keys(self, wanted: DataFrame, before: str | None = None) -> DataFrame:
-        """The stored rows whose key occurs in ``wanted``."""
-        return self._live(self._newest(self._load(self._visible(before)).join(wanted, self.key, "left_semi")))
+        """The stored rows whose key occurs in ``wanted``.
+
+        Rows outside the range of the wanted keys are dropped at the scan. Where keys grow with time, as warehouse
+        keys do, a recent batch thus skips the files of all older history.
+        """
+        lead = self.key[0]
+        in_range = F.col(lead).between(wanted.agg(F.min(lead)).scalar(), wanted.agg(F.max(lead)).scalar())
+        nearby = self._load(self._visible(before)).where(in_range)
+        return self._live(self._newest(nearby.join(wanted.select(self.key).distinct(), self.key, "left_semi")))
 
     def written(self, *labels: str) -> DataFrame:
         return self._live(super().written(*labels))

@@ -47,6 +47,10 @@ class Tables:
         """Open these tables now, so that a ``SchemaMismatch`` stops a job before it writes anything."""
         concurrently(self.spark, *(partial(getattr, self, name) for name in sorted(set(names) - self._opened.keys())))
 
+    def reopened(self) -> "Tables":
+        """The tables in use with their files listed afresh, for a stream that outlasts a warehouse load."""
+        return Tables(self.spark, self._locations, *self._opened)
+
     def replacing(self, **tables: DataFrame) -> "Tables":
         """The same inputs with some tables swapped."""
         return Tables(self.spark, {**self._locations, **self._opened, **tables})

@@ -1,6 +1,7 @@
 """Continuous counterparts of the daily jobs, on Structured Streaming.
 
-Every module has a ``start`` function that takes streaming DataFrames, from any source, and a store. Progress is kept
-in the store too, so a stream that is started again resumes where it stopped and neither loses nor repeats a row.
-The ``backfill`` functions play a stored table through a stream in order of arrival.
+Every module has a ``start`` function that takes streaming DataFrames, from any source, and a store, and returns the
+queries that it started. Their progress is kept in the store too, so a stream that is started again resumes where it
+stopped and neither loses nor repeats a row. The ``backfill`` functions play a stored table through a stream in
+order of arrival.
 """

@@ -62,7 +62,7 @@ def backfill_hourly_activity(
     """Stream the warehouse's trips through the monitor and return the counts per region and hour."""
     tables, store = Tables(spark, source, "trips", "regions", "end_states"), ProgramStore(spark, store_dir)
     deliveries = feeds.in_arrival_order(tables.trips, "tm_loaded_utc_at", batches)
-    feeds.replay(deliveries, lambda trips: start(trips, tables, store))
+    feeds.replay(deliveries, store, "activity", lambda trips: start(trips, tables, store))
     return hourly_activity(store)
 
 

@@ -19,23 +19,25 @@ def enrollments(store: ProgramStore) -> KeyedTable:
     return store.keyed_table("enrollments", PARTICIPANTS, "applicant_id")
 
 
-def start(first_trips: DataFrame, tables: Tables, store: ProgramStore, run: Run, every: str | None = None) -> StreamingQuery:
+def start(first_trips: DataFrame, tables: Tables, store: ProgramStore, run: Run, every: str | None = None) -> list[StreamingQuery]:
     """Upsert each new applicant's best candidate so far, and notify the referrer the first time.
 
-    A candidate replaces the stored one only if it takes precedence, so the order of arrival does not matter.
+    A candidate replaces the stored one only if it takes precedence, so the order of arrival does not matter. A stream
+    that keeps running reads the other tables anew for each batch and stamps rows with the present time.
     """
     table = enrollments(store)
 
     def enroll(batch: DataFrame, label: str) -> None:
-        referred = enrollment.referrals(tables.replacing(first_trips=batch), run, dated=F.lit(True))
-        contenders = enrollment.new_participants(referred, tables.users, tables.participants, run)
+        inputs, stamped = (tables.reopened(), run.now()) if every else (tables, run)
+        referred = enrollment.referrals(inputs.replacing(first_trips=batch), stamped, dated=F.lit(True))
+        contenders = enrollment.new_participants(referred, inputs.users, inputs.participants, stamped)
         precedence = sort_key(*enrollment.PRECEDENCE)
         held = table.read().select("applicant_id", precedence.alias("held"))
         winners = contenders.join(held, "applicant_id", "left").where(F.isnull("held") | (precedence < F.col("held")))
         table.append_once(winners, label)
         store.enrollment_outbox.append_new(enrollment_triggers(table.written(label), run.campaigns), "event_key", label)
 
-    return feeds.for_each_batch(first_trips, store, "enrollment", every, enroll).start()
+    return [feeds.for_each_batch(first_trips, store, "enrollment", every, enroll).start()]
 
 
 def backfill_enrollment(
@@ -48,7 +50,7 @@ def backfill_enrollment(
     """Stream all first trips, of any date, through enrollment and return the applicants that this enrolls."""
     tables, store = Tables(spark, source, *enrollment.INPUTS), ProgramStore(spark, store_dir)
     deliveries = feeds.in_arrival_order(tables.first_trips, "sk_journey", batches)
-    feeds.replay(deliveries, lambda first_trips: [start(first_trips, tables, store, run)])
+    feeds.replay(deliveries, store, "enrollment", lambda first_trips: start(first_trips, tables, store, run))
     return (
         enrollments(store)
         .read()

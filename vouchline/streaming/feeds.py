@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from vouchline.functions.clock import duration
 from vouchline.plans.store import ProgramStore
-from vouchline.sources.scratch import new_folder
+from vouchline.sources.stored import StoredTable
 
 LATE_AFTER = timedelta(hours=48)
 # How far a feed may stray from the order of its load times before a watermark drops rows.
@@ -24,23 +24,19 @@ STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.join.stateFormatVersion": "3",
+    # Updated counts are written at once, so a batch that only forgets old state can wait for the next data.
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 
 
-class Feed:
-    """A folder of Parquet files with a declared schema. Without ``folder``, a fresh shared one is taken."""
+def read_feed(spark: SparkSession, folder: str, declared: StructType) -> DataFrame:
+    """The Parquet files in ``folder`` and below, present and future, as a stream."""
+    return spark.readStream.schema(declared).parquet(str(folder), recursiveFileLookup=True)
 
-    def __init__(self, spark: SparkSession, declared: StructType, folder: str | None = None):
-        self.spark = spark
-        self.schema = declared
-        self.folder = str(folder or new_folder(spark, "feed"))
 
-    def stream(self) -> DataFrame:
-        return self.spark.readStream.schema(self.schema).parquet(self.folder)
-
-    def deliver(self, rows: DataFrame) -> None:
-        rows.select(self.schema.names).write.mode("append").parquet(self.folder)
+def backfill_feed(store: ProgramStore, name: str, declared: StructType) -> StoredTable:
+    """A feed inside the store. Its deliveries are labelled, so a backfill that is run again delivers nothing twice."""
+    return store.table(f"feeds/{name}", declared)
 
 
 def is_late() -> Column:
@@ -48,17 +44,18 @@ def is_late() -> Column:
     return F.col("tm_loaded_utc_at") - F.col("tm_start_utc_at") > duration(LATE_AFTER)
 
 
-def writer(stream: DataFrame, store: ProgramStore, name: str, every: str | None) -> DataStreamWriter:
-    """A writer that runs a batch ``every`` so often, such as "1 minute", or else stops once it has caught up."""
-    trigger = {"processingTime": every} if every else {"availableNow": True}
-    return stream.writeStream.option("checkpointLocation", f"{store.folder}/progress/{name}").trigger(**trigger)
-
-
 def for_each_batch(
     stream: DataFrame, store: ProgramStore, name: str, every: str | None, handle: Callable[[DataFrame, str], None]
 ) -> DataStreamWriter:
-    """A writer that calls ``handle(rows, label)``. A batch that is run again after a failure keeps its label."""
-    return writer(stream, store, name, every).foreachBatch(lambda rows, number: handle(rows, f"{name}-{number}"))
+    """A writer that calls ``handle(rows, label)``. A batch that is run again after a failure keeps its label.
+
+    It runs a batch ``every`` so often, such as "1 minute", or else stops once it has caught up.
+    """
+    return (
+        stream.writeStream.option("checkpointLocation", f"{store.folder}/checkpoints/{name}")
+        .trigger(**({"processingTime": every} if every else {"availableNow": True}))
+        .foreachBatch(lambda rows, number: handle(rows, f"{name}-{number}"))
+    )
 
 
 @contextmanager
@@ -96,12 +93,14 @@ def in_arrival_order(history: DataFrame, arrival: str, count: int) -> list[DataF
     return [history.where(part) for part in arrival_ranges(history, arrival, count)]
 
 
-def replay(deliveries: Sequence[DataFrame], start: Callable[[DataFrame], Sequence[StreamingQuery]]) -> None:
-    """Put each delivery into a fresh feed in turn, and have the streams that ``start`` starts catch up on it."""
-    feed = Feed(deliveries[0].sparkSession, deliveries[0].schema)
-    for rows in deliveries:
-        feed.deliver(rows)
-        finish(start(feed.stream()))
+def replay(
+    deliveries: Sequence[DataFrame], store: ProgramStore, name: str, start: Callable[[DataFrame], Sequence[StreamingQuery]]
+) -> None:
+    """Put each delivery into the backfill feed ``name`` in turn, and have the streams of ``start`` catch up on it."""
+    feed = backfill_feed(store, name, deliveries[0].schema)
+    for number, rows in enumerate(deliveries):
+        feed.append_once(rows, f"delivery-{number}")
+        finish(start(read_feed(store.spark, feed.folder, feed.schema)))
 
 
 def finish(queries: Sequence[StreamingQuery]) -> None:

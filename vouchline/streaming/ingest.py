@@ -28,7 +28,7 @@ def unusable_trips(store: ProgramStore) -> StoredTable:
     return store.table("unusable_trips", LANDED_TRIPS)
 
 
-def start(trips: DataFrame, store: ProgramStore, every: str | None = None) -> StreamingQuery:
+def start(trips: DataFrame, store: ProgramStore, every: str | None = None) -> list[StreamingQuery]:
     """Append usable trips to one table and the others to a quarantine, dropping redelivered copies.
 
     A copy has its original's load date, so it is looked for among the stored rows of those dates only. Unlike
@@ -49,7 +49,7 @@ def start(trips: DataFrame, store: ProgramStore, every: str | None = None) -> St
             partial(append_unseen, unusable_trips(store), rows.where("status != 'accepted'")),
         )
 
-    return feeds.for_each_batch(trips.select(TRIPS.names), store, "ingest", every, land).start()
+    return [feeds.for_each_batch(trips.select(TRIPS.names), store, "ingest", every, land).start()]
 
 
 def backfill_trip_ingest(
@@ -58,5 +58,5 @@ def backfill_trip_ingest(
     """Stream the warehouse's trips into the landing tables, and return both with each row's ``status``."""
     store = ProgramStore(spark, store_dir)
     deliveries = feeds.in_arrival_order(Tables(spark, source).trips, "tm_loaded_utc_at", batches)
-    feeds.replay(deliveries, lambda trips: [start(trips, store)])
+    feeds.replay(deliveries, store, "ingest", lambda trips: start(trips, store))
     return union_all(accepted_trips(store).read(), unusable_trips(store).read()).drop("load_date")

@@ -11,17 +11,18 @@ from vouchline.sources.tables import Tables
 from vouchline.streaming import feeds
 
 
-def start(participants: DataFrame, tables: Tables, store: ProgramStore, run: Run, every: str | None = None) -> StreamingQuery:
+def start(participants: DataFrame, tables: Tables, store: ProgramStore, run: Run, every: str | None = None) -> list[StreamingQuery]:
     """Book each batch like the payment job does.
 
-    The ledger itself is the memory of what was paid, so a row may be delivered again at any time.
+    The ledger itself is the memory of what was paid, so a row may be delivered again at any time. A stream that keeps
+    running dates its payments by the clock.
     """
     store.ledger.initialize(tables.bonus_requests)
 
     def pay(batch: DataFrame, label: str) -> None:
-        book(owed_legs(batch, run), store, run, label)
+        book(owed_legs(batch, run.now() if every else run), store, run, label)
 
-    return feeds.for_each_batch(participants, store, "ledger", every, pay).start()
+    return [feeds.for_each_batch(participants, store, "ledger", every, pay).start()]
 
 
 def streamed_payments(store: ProgramStore) -> DataFrame:

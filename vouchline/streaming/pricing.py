@@ -1,22 +1,31 @@
-"""Pairing completed trips with their pricing rows, which arrive on a feed of their own."""
+"""Pairing completed trips with their pricing rows, which arrive on a feed of their own.
+
+Nearly every price arrives in the same batch as its trip. A stream-stream join would still write both rows to the
+state store and delete them again, one by one, which costs far more than the join. Here each batch is an ordinary join,
+and only the rows of the last hours are carried over to the next.
+"""
 
 from datetime import datetime, timedelta
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from vouchline.functions import rules
-from vouchline.functions.clock import as_instant, duration, time_slot
+from vouchline.functions.clock import duration, moment, time_slot
 from vouchline.operators.relational import union_all
 from vouchline.plans.store import ProgramStore
 from vouchline.session import concurrently
-from vouchline.sources.literals import few_rows
-from vouchline.sources.schemas import BOOLEAN, LONG, TEXT, TIME, TRIP_TOTALS, TRIPS, schema
+from vouchline.sources.literals import no_rows
+from vouchline.sources.schemas import BOOLEAN, LONG, TEXT, TIME, schema
+from vouchline.sources.stored import StoredTable
 from vouchline.sources.tables import Source, Tables
 from vouchline.streaming import feeds
 
+PRICING_WINDOW = timedelta(hours=6)
+
+ARRIVALS = schema(sk_journey=LONG, loaded_at=TIME, is_trip=BOOLEAN, fk_driver_id=LONG, ds_pricing_source=TEXT)
 PRICED_TRIPS = schema(
     sk_journey=LONG,
     fk_driver_id=LONG,
@@ -26,75 +35,90 @@ PRICED_TRIPS = schema(
     priced=BOOLEAN,
     suspicious=BOOLEAN,
 )
-PRICING_WINDOW = timedelta(hours=6)
-END_OF_FEED = datetime(9999, 1, 1)
 
 
-def priced_trips(store: ProgramStore) -> DataFrame:
-    return store.spark.read.schema(PRICED_TRIPS).parquet(f"{store.folder}/priced_trips")
+def priced_trips(store: ProgramStore) -> StoredTable:
+    return store.table("priced_trips", PRICED_TRIPS)
+
+
+def start(trips: DataFrame, trip_totals: DataFrame, store: ProgramStore, every: str | None = None) -> list[StreamingQuery]:
+    """Append each pair when its second row arrives, and a trip as unpriced once both feeds have passed its window."""
+    results, waiting = priced_trips(store), _waiting(store)
+
+    def pair(batch: DataFrame, label: str) -> None:
+        rows = union_all(batch.withColumn("is_new", F.lit(True)), waiting.read(before=label))
+        complete_until = moment(_complete_until(rows))
+        overdue = F.col("loaded_at") + duration(PRICING_WINDOW) < complete_until
+        results.append_once(_settled(rows, overdue), label)
+        # A waiting trip may be a window old, and the price that shows it to be paired a window older still.
+        spent = F.col("loaded_at") + duration(2 * PRICING_WINDOW) < complete_until
+        waiting.replace(rows.where(~F.when(F.col("is_trip"), overdue).otherwise(spent)), label)
+
+    finished = trips.where(F.col("fk_end_state_id") == rules.COMPLETED_END_STATE_KEY)
+    arrivals = union_all(
+        finished.selectExpr("sk_journey", "tm_loaded_utc_at AS loaded_at", "true AS is_trip", "fk_driver_id"),
+        trip_totals.selectExpr("fk_journey_id AS sk_journey", "tm_loaded_utc_at AS loaded_at", "false AS is_trip", "ds_pricing_source"),
+    )
+    return [feeds.for_each_batch(arrivals, store, "pricing", every, pair).start()]
+
+
+def close(store: ProgramStore) -> None:
+    """Once both feeds have ended for good, report the trips that are still waiting for a price."""
+    waiting = _waiting(store)
+    rows = waiting.read().withColumn("is_new", F.lit(False))
+    priced_trips(store).append_once(_settled(rows, overdue=F.lit(True)), "closed")
+    waiting.replace(no_rows(store.spark, ARRIVALS), "closed")
+
+
+def backfill_trip_pricing(
+    spark: SparkSession, source: Source, store_dir: str | None = None, batches: int = feeds.BACKFILL_BATCHES
+) -> DataFrame:
+    """Stream the warehouse's trips and prices to their end, and return the pairs and the trips left unpriced."""
+    tables, store = Tables(spark, source, "trips", "trip_totals"), ProgramStore(spark, store_dir)
+    histories = {"pricing_trips": tables.trips, "pricing_totals": tables.trip_totals}
+    both = {feeds.backfill_feed(store, name, rows.schema): rows for name, rows in histories.items()}
+    for number, part in enumerate(feeds.arrival_ranges(tables.trips, "tm_loaded_utc_at", batches)):
+        concurrently(spark, *(partial(feed.append_once, rows.where(part), f"delivery-{number}") for feed, rows in both.items()))
+        trips, totals = (feeds.read_feed(spark, feed.folder, feed.schema) for feed in both)
+        feeds.finish(start(trips, totals, store))
+    close(store)
+    return priced_trips(store).read()
 
 
-def pair_with_pricing(trips: DataFrame, totals: DataFrame) -> DataFrame:
-    """Each completed trip with every price loaded within the window around it, or once as unpriced.
+def _waiting(store: ProgramStore) -> StoredTable:
+    return store.table("awaiting_pricing", ARRIVALS)
 
-    Watermarks on the load times let Spark forget rows and report a trip as unpriced when its window has passed. The
-    join key includes a time slot, so even rows that share one trip key meet only their neighbours in time.
+
+def _complete_until(rows: DataFrame) -> datetime:
+    """The load time before which neither feed will deliver anything more."""
+    newest = rows.selectExpr("max(if(is_trip, loaded_at, NULL))", "max(if(is_trip, NULL, loaded_at))").first()
+    return min(newest) - feeds.DISORDER if all(newest) else datetime.min
+
+
+def _settled(rows: DataFrame, overdue: Column) -> DataFrame:
+    """The pairs that include a new row, and the ``overdue`` trips that have no price at all.
+
+    The join key includes a time slot, so even rows that all share one trip key meet only their neighbours in time.
     """
-    window, slot_width = duration(PRICING_WINDOW), 2 * PRICING_WINDOW
-    patience = f"{int(feeds.DISORDER.total_seconds())} seconds"
-    loaded = F.col("tm_loaded_utc_at")
-    finished = trips.where(F.col("fk_end_state_id") == rules.COMPLETED_END_STATE_KEY).select(
+    loaded, window, slot_width = F.col("loaded_at"), duration(PRICING_WINDOW), 2 * PRICING_WINDOW
+    trips = rows.where("is_trip").select(
         "sk_journey",
         "fk_driver_id",
         loaded.alias("trip_loaded_at"),
-        as_instant(loaded).alias("trip_time"),
+        F.col("is_new").alias("is_new_trip"),
+        overdue.alias("is_overdue"),
         time_slot(loaded, slot_width).alias("trip_slot"),
     )
-    prices = totals.select(
-        "fk_journey_id",
+    prices = rows.where("NOT is_trip").select(
+        F.col("sk_journey").alias("fk_journey_id"),
         "ds_pricing_source",
         loaded.alias("totals_loaded_at"),
-        as_instant(loaded).alias("price_time"),
+        F.col("is_new").alias("is_new_price"),
         F.explode(F.array(time_slot(loaded - window, slot_width), time_slot(loaded + window, slot_width))).alias("slot"),
     )
-    in_window = F.col("price_time").between(F.col("trip_time") - window, F.col("trip_time") + window)
-    matches = F.expr("sk_journey = fk_journey_id AND trip_slot = slot") & in_window
+    in_window = F.abs(F.col("totals_loaded_at") - F.col("trip_loaded_at")) <= window
     return (
-        finished.withWatermark("trip_time", patience)
-        .join(prices.withWatermark("price_time", patience), matches, "left")
+        trips.join(prices, F.expr("sk_journey = fk_journey_id AND trip_slot = slot") & in_window, "left")
         .withColumns({"priced": F.isnotnull("fk_journey_id"), "suspicious": rules.is_priced_strange()})
-        .select(PRICED_TRIPS.names)
+        .where("if(priced, is_new_trip OR is_new_price, is_overdue)")
     )
-
-
-def start(trips: DataFrame, totals: DataFrame, store: ProgramStore, every: str | None = None) -> StreamingQuery:
-    """Append the pairs to a Parquet table, exactly once."""
-    with feeds.disk_backed_state(store.spark):
-        pairs = feeds.writer(pair_with_pricing(trips, totals), store, "pricing", every)
-        return pairs.start(f"{store.folder}/priced_trips", "parquet")
-
-
-def end_markers(spark: SparkSession) -> tuple[DataFrame, DataFrame]:
-    """The last row of each feed, for when both have ended for good.
-
-    They move the watermarks past every real row, which releases the trips still waiting for a price. They match
-    nothing and never come out themselves.
-    """
-    trip = few_rows(spark, [(-1, rules.COMPLETED_END_STATE_KEY, END_OF_FEED)], schema(sk_journey=LONG, fk_end_state_id=LONG, tm_loaded_utc_at=TIME))
-    price = few_rows(spark, [(-2, None, END_OF_FEED)], TRIP_TOTALS)
-    return trip, price
-
-
-def backfill_trip_pricing(
-    spark: SparkSession, source: Source, store_dir: str | None = None, batches: int = feeds.BACKFILL_BATCHES
-) -> DataFrame:
-    """Stream the warehouse's trips and prices to their end, and return the pairs and the trips left unpriced."""
-    tables, store = Tables(spark, source, "trips", "trip_totals"), ProgramStore(spark, store_dir)
-    parts = feeds.arrival_ranges(tables.trips, "tm_loaded_utc_at", batches)
-    deliveries = [(tables.trips.where(part), tables.trip_totals.where(part)) for part in parts]
-    deliveries[-1] = tuple(map(union_all, deliveries[-1], end_markers(spark)))
-    trip_feed, price_feed = feeds.Feed(spark, TRIPS), feeds.Feed(spark, TRIP_TOTALS)
-    for trips, prices in deliveries:
-        concurrently(spark, partial(trip_feed.deliver, trips), partial(price_feed.deliver, prices))
-        feeds.finish([start(trip_feed.stream(), price_feed.stream(), store)])
-    return priced_trips(store)

@@ -1,6 +1,6 @@
 """Keeping active participants' trip counts current as trips and their corrections arrive."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -16,6 +16,8 @@ from vouchline.sources.stored import KeyedTable
 from vouchline.sources.tables import Source, Tables
 from vouchline.streaming import feeds
 
+STREAM = "progress"
+GOAL = ["applicant_id", "dateline_dttm"]
 LIVE_PROGRESS = schema(applicant_id=TEXT, dateline_dttm=TIME, valid_trips=LONG, suspicious_trips=LONG)
 
 
@@ -28,14 +30,29 @@ def counted_trips(store: ProgramStore) -> KeyedTable:
     return store.keyed_table("counted_trips", CURRENT_TRIPS, "sk_journey")
 
 
-def start(trips: DataFrame, tables: Tables, store: ProgramStore, every: str | None = None) -> StreamingQuery:
-    """Adjust the counts by each batch's changes: a trip's new load is added and the load it replaces taken back.
+def follow_active_participants(tables: Tables, store: ProgramStore) -> None:
+    """Make the active applicants the ones whose trips are counted. Call it while the stream is not running.
 
-    Only the trips and applicants that a batch touches are written.
+    Newcomers and those whose deadline moved are counted from the trips streamed so far; retired applicants go.
     """
+    counts, counted = live_progress(store), counted_trips(store)
     spans = progress.deadline_spans(tables.participants.where(rules.is_active()))
+    goals, followed = spans.selectExpr("applicant_id", "last_deadline AS dateline_dttm"), counts.read()
+    joining = goals.join(followed, GOAL, "left_anti")
+    # A batch that stopped between its two writes is left out here, because the stream will apply it when it resumes.
+    unapplied = next((label for label in counted.labels() - counts.labels() if label.startswith(STREAM)), None)
+    so_far = _gains(counted.read(before=unapplied).withColumn("sign", F.lit(1)), tables, joining)
+    counts.append(_summed(joining, so_far), "roster", remove=followed.join(goals, "applicant_id", "left_anti"))
+
+
+def start(trips: DataFrame, tables: Tables, store: ProgramStore, every: str | None = None) -> list[StreamingQuery]:
+    """Adjust the followed applicants' counts: a trip's new load is added and the load it replaces taken back.
+
+    Only the trips and applicants that a batch touches are written.
+    """
     counts, counted = live_progress(store), counted_trips(store)
-    counts.initialize(spans.selectExpr("applicant_id", "last_deadline AS dateline_dttm", "0L AS valid_trips", "0L AS suspicious_trips"))
+    if not counts.labels():
+        follow_active_participants(tables, store)
 
     def adjust(batch: DataFrame, label: str) -> None:
         if not counted.has(label):
@@ -43,15 +60,11 @@ def start(trips: DataFrame, tables: Tables, store: ProgramStore, every: str | No
         added = counted.written(label)
         replaced = counted.read_keys(added, before=label)
         changes = union_all(added.withColumn("sign", F.lit(1)), replaced.withColumn("sign", F.lit(-1)))
-        gains = (
-            progress.qualifying_trips(changes, tables, spans)
-            .groupBy("applicant_id")
-            .agg(F.expr("sum(if(is_alerted, 0, sign)) AS valid"), F.expr("sum(if(is_alerted, sign, 0)) AS suspicious"))
-        )
-        adjusted = {"valid_trips": F.expr("valid_trips + valid"), "suspicious_trips": F.expr("suspicious_trips + suspicious")}
-        counts.append_once(counts.read().join(gains, "applicant_id").withColumns(adjusted), label)
+        followed = counts.read()
+        gains = _gains(changes, tables, followed).withColumn("is_touched", F.lit(True))
+        counts.append_once(_summed(followed, gains, F.max("is_touched").alias("is_touched")).where("is_touched"), label)
 
-    return feeds.for_each_batch(trips, store, "progress", every, adjust).start()
+    return [feeds.for_each_batch(trips, store, STREAM, every, adjust).start()]
 
 
 def backfill_progress(
@@ -60,5 +73,21 @@ def backfill_progress(
     """Stream the warehouse's trips through the live counts and return each active applicant's."""
     tables, store = Tables(spark, source, *progress.INPUTS[Version.V1]), ProgramStore(spark, store_dir)
     deliveries = feeds.in_arrival_order(tables.trips, "tm_loaded_utc_at", batches)
-    feeds.replay(deliveries, lambda trips: [start(trips, tables, store)])
+    feeds.replay(deliveries, store, STREAM, lambda trips: start(trips, tables, store))
     return live_progress(store).read()
+
+
+def _gains(changes: DataFrame, tables: Tables, goals: DataFrame) -> DataFrame:
+    """What each trip in ``changes`` adds to its applicant's counts, or takes from them if its ``sign`` is negative."""
+    spans = goals.selectExpr("applicant_id", "dateline_dttm AS last_deadline")
+    return progress.qualifying_trips(changes, tables, spans).selectExpr(
+        "applicant_id",
+        "last_deadline AS dateline_dttm",
+        "if(is_alerted, 0L, sign) AS valid_trips",
+        "if(is_alerted, sign, 0L) AS suspicious_trips",
+    )
+
+
+def _summed(counts: DataFrame, gains: DataFrame, *also: Column) -> DataFrame:
+    sums = (F.zeroifnull(F.sum(name)).alias(name) for name in ("valid_trips", "suspicious_trips"))
+    return union_all(counts, gains).groupBy(*GOAL).agg(*sums, *also)

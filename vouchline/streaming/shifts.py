@@ -43,12 +43,13 @@ def group_into_shifts(starts: DataFrame) -> DataFrame:
     )
 
 
-def start(trips: DataFrame, tables: Tables, store: ProgramStore, every: str | None = None) -> StreamingQuery:
+def start(trips: DataFrame, tables: Tables, store: ProgramStore, every: str | None = None) -> list[StreamingQuery]:
     """Keep the shifts current. A trip that arrives out of order can extend a shift or merge two."""
     starts, shifts = store.table("shift_trip_starts", TRIP_STARTS), driver_shifts(store)
 
     def regroup(batch: DataFrame, label: str) -> None:
-        starts.append_once(driven_by(batch, tables.drivers, enrolled_ids(tables.participants)), label)
+        inputs = tables.reopened() if every else tables
+        starts.append_once(driven_by(batch, inputs.drivers, enrolled_ids(inputs.participants)), label)
         arrived = starts.written(label).groupBy("applicant_id").agg(F.min("tm_start_utc_at").alias("since"))
         within_reach = F.col("last_start") >= F.col("since") - duration(LONGEST_BREAK)
         reopened = lookup(shifts.read(), arrived, "applicant_id").where(within_reach)
@@ -61,7 +62,7 @@ def start(trips: DataFrame, tables: Tables, store: ProgramStore, every: str | No
         if not shifts.has(label):
             shifts.append(group_into_shifts(affected), label, remove=reopened)
 
-    return feeds.for_each_batch(trips.where(~feeds.is_late()), store, "shifts", every, regroup).start()
+    return [feeds.for_each_batch(trips.where(~feeds.is_late()), store, "shifts", every, regroup).start()]
 
 
 def backfill_driver_shifts(
@@ -70,5 +71,5 @@ def backfill_driver_shifts(
     """Stream the warehouse's trips into shifts and return them, those still open included."""
     tables, store = Tables(spark, source, "trips", "drivers", "participants"), ProgramStore(spark, store_dir)
     deliveries = feeds.in_arrival_order(tables.trips, "tm_loaded_utc_at", batches)
-    feeds.replay(deliveries, lambda trips: [start(trips, tables, store)])
+    feeds.replay(deliveries, store, "shifts", lambda trips: start(trips, tables, store))
     return driver_shifts(store).read()
