@@ -66,7 +66,14 @@ def driver(key: int, name: str, **other) -> dict:
 
 
 def user(name: str, **other) -> dict:
-    return {"id_user": name, "ds_email": f"{name}@example.com", "ds_name": name, "ds_surname": "Doe", "fk_company_id": 1, **other}
+    return {
+        "id_user": name,
+        "ds_email": f"{name}@example.com",
+        "ds_name": name,
+        "ds_surname": "Doe",
+        "fk_company_id": 1,
+        **other,
+    }
 
 
 def application(key: int, code: str | None) -> dict:
@@ -125,7 +132,9 @@ def newcomers(*people: tuple[str, str | None, datetime]) -> dict[str, list[dict]
         "users": [user("gil"), *(user(name) for _, name, _, _ in numbered)],
         "applications": [application(key, code) for key, _, code, _ in numbered],
         "trips": [trip(key, key, start) for key, _, _, start in numbered],
-        "first_trips": [{"sk_journey": key, "fk_driver_id": key, "tm_start_local_at": start} for key, _, _, start in numbered],
+        "first_trips": [
+            {"sk_journey": key, "fk_driver_id": key, "tm_start_local_at": start} for key, _, _, start in numbered
+        ],
         "region_config": [terms()],
     }
 
@@ -176,13 +185,15 @@ def in_order(rows) -> list[tuple]:
     return sorted(rows, key=lambda row: [(value is None, value) for value in row])
 
 
-def assert_matches_sql(result: DataFrame, folder: Path, statement: str) -> None:
+def assert_matches_sql(result: DataFrame, folder: Path, statement: str) -> int:
+    """Returns the number of rows compared."""
     columns, expected = in_duckdb(folder, statement)
     actual = rows_of(result)
     assert result.columns == columns
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
     for got, wanted in zip(actual, in_order(expected), strict=True):
         assert got == wanted or all(map(_agree, got, wanted)), f"{got} instead of {wanted}"
+    return len(actual)
 
 
 def _agree(got, wanted) -> bool:

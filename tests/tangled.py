@@ -11,7 +11,7 @@ from tests.support import AS_OF, DAY, HOUR, MINUTE, at
 from vouchline.sources.schemas import INPUTS
 
 # Underscores let different pairs of people share one bonus id.
-PEOPLE = ["a", "a_b", "b", "b_c", "c", "Ñ", "z" * 130, "😀", "￮", *(f"p{number}" for number in range(21))]
+PEOPLE = ["a", "a_b", "b", "b_c", "c", "Ñ", "z" * 130, "😀", "￮", *(f"p{number}" for number in range(51))]
 NAMES = ["Ana", "", " Bo ", 'Cy "C", Jr.', "back\\slash", "two\nlines", "李", "\\N"]
 EMAILS = ["ana@x.io", " ANA@x.io ", "bo@x.io", "bó@x.io", "BÓ@x.io", "cy@x.io", "di@x.io", "😀@x.io", "", " ", "@"]
 CODES = [*EMAILS, "an@x.io", "anna@x.io", "ba@x.io", "cy@x.io\t", "yc@x.io", "😎@x.io", "@@", "promo"]
@@ -42,7 +42,8 @@ def tangled_tables(seed: int) -> dict[str, list[dict]]:
 
     def time():
         day = pick([at("03-10 02:30"), *(AS_OF - days * DAY for days in (0, 1, 2, 4, 5, 7, 9, 10, 16, 23))])
-        return day + pick([0, 0, 0, -11, -4, 2, 14]) * HOUR + pick([0, 0, 5, 10]) * MINUTE + pick([0, 0, 0, 1, -1]) * MICROSECOND
+        hour = day + pick([0, 0, 0, -11, -4, 2, 14]) * HOUR
+        return hour + pick([0, 0, 5, 10]) * MINUTE + pick([0, 0, 0, 1, -1]) * MICROSECOND
 
     def delay():
         return pick([0, 1, 1, 6, 48, 96, 200, -100]) * HOUR + pick([0, 0, 1]) * MICROSECOND
@@ -54,40 +55,68 @@ def tangled_tables(seed: int) -> dict[str, list[dict]]:
         return [pick(["EUR", "EUR", "JPY"]), pick([100, 100, 1, 0]), pick(["T", "T", "T", "", "t" * 256])]
 
     def trip():
-        start, driver_key = time(), pick([1, rng.randrange(-1, 42), rng.randrange(42)])
+        start, driver_key = time(), pick([1, rng.randrange(-1, 20), rng.randrange(82)])
         place = [pick([1, 2, 2, -1]), rng.randrange(9), pick([4, 4, 4, 4, 9, 1, 6, -1])]
         return [rng.randrange(500), pick(NAMES), driver_key, *place, start.date(), start, pick(ALERTS), start + delay()]
 
     def participant():
         start, weeks = time(), pick([1, 2])
         deadline = pick([time(), time() + 3 * DAY, start + (7 * weeks + 1) * DAY])
-        who = [pick(PEOPLE[:18]), pick(EMAILS), pick(NAMES), pick(NAMES), start, deadline, pick(REGIONS), pick(ZONES)]
-        referral = ["agency", pick(EMAILS), pick(PEOPLE[: pick([5, 22])]), pick([-1, 0, 2, 9]), pick(STATES)]
+        who = [
+            pick(PEOPLE[: pick([8, 36, 36])]),
+            pick(EMAILS),
+            pick(NAMES),
+            pick(NAMES),
+            start,
+            deadline,
+            pick(REGIONS),
+            pick(ZONES),
+        ]
+        referral = ["agency", pick(EMAILS), pick(PEOPLE[: pick([5, 40])]), pick([-1, 0, 2, 9]), pick(STATES)]
         stamps = [pick([None, None, "paid"]), pick([AS_OF, time()]), pick([AS_OF, time()]), time()]
         return [*who, *referral, weeks, pick([0, 1, 3, 20]), *money(), *stamps, pick([0, 1]), *currency(), pick(NAMES)]
 
     def payment(key):
         row = pick(participants)
         bonus_id = f"{row[10]}_{row[0]}{pick(['_referrer', '_referred', 'Xreferred'])}"
-        booking = [time().date() - pick([0, 100]) * DAY, pick(NAMES), pick(NAMES), pick(["referral"] * 4 + ["Referral"])]
-        return [key, bonus_id, pick([*REGIONS, "gone"]), "UTC", pick(PEOPLE[:6]), money()[0], *currency(), *booking, time()]
+        booking = [
+            time().date() - pick([0, 100]) * DAY,
+            pick(NAMES),
+            pick(NAMES),
+            pick(["referral"] * 4 + ["Referral"]),
+        ]
+        return [
+            key,
+            bonus_id,
+            pick([*REGIONS, "gone"]),
+            "UTC",
+            pick(PEOPLE[:6]),
+            money()[0],
+            *currency(),
+            *booking,
+            time(),
+        ]
 
     def price(of):
         loaded = of[-1] + pick([0, 6, -6, 30]) * HOUR + pick([0, 0, 1, -1]) * MICROSECOND
         return [of[0], pick(["meter"] * 6 + ["strange_journey", "Strange_Journey"]), loaded]
 
+    def user():
+        email = pick(EMAILS) if rng.random() < 0.3 else f"{rng.randrange(150)}@y.io"
+        return [pick(PEOPLE), email, pick(NAMES), pick(NAMES), pick([1, 2, -1])]
+
     def terms():
         created = pick([at("01-01"), at("01-01"), time(), AS_OF + DAY])
         return [pick([*REGIONS, "NORTH"]), pick([1, 3]), pick([1, 2]), *money(), *currency(), created]
 
     trips = [trip() for _ in range(900)]
-    participants = [participant() for _ in range(70)]
+    participants = [participant() for _ in range(100)]
     values = {
         "trips": trips,
         "trip_totals": [price(pick(trips)) for _ in range(700)],
-        "first_trips": [[pick(trips)[0], rng.randrange(42), pick([time(), at("04-02")])] for _ in range(120)],
-        "drivers": [[key, pick(PEOPLE), pick(NAMES), pick(NAMES), rng.randrange(42)] for key in range(40)],
-        "users": [[pick(PEOPLE), pick([pick(EMAILS), f"{rng.randrange(30)}@y.io"]), pick(NAMES), pick(NAMES), pick([1, 2, -1])] for _ in range(60)],
+        "first_trips": [[pick(trips)[0], rng.randrange(82), pick([time(), at("04-02")])] for _ in range(200)],
+        "drivers": [[key, pick(PEOPLE), pick(NAMES), pick(NAMES), rng.randrange(42)] for key in range(80)],
+        "users": [user() for _ in range(100)],
         "applications": [[key, pick([pick(CODES), pick(EMAILS)])] for key in range(40)],
         "regions": [[key, REGIONS[key % 4], ZONES[key % 7]] for key in range(8)],
         "agencies": [[1, "one"], [2, "two"]],

@@ -7,7 +7,6 @@ from tests.support import (
     DAY,
     LIMA,
     SECOND,
-    V1,
     V2,
     at,
     frame,
@@ -61,7 +60,14 @@ def test_lookback_covers_the_days_before_the_run(tables):
 
 
 def test_only_another_drivers_email_is_a_referral(spark, source):
-    codes = {"a": None, "b": "nobody@example.com", "c": "c@example.com", "d": "rider@example.com", "e": f"{GIL}\t", "f": GIL}
+    codes = {
+        "a": None,
+        "b": "nobody@example.com",
+        "c": "c@example.com",
+        "d": "rider@example.com",
+        "e": f"{GIL}\t",
+        "f": GIL,
+    }
     rows = newcomers(*((name, code, RECENTLY) for name, code in codes.items()))
     rows["users"] += [user("rider", fk_company_id=-1), user("rider", fk_company_id=None)]
     inputs = source(**rows)
@@ -123,7 +129,10 @@ def test_missed_enrollment_tells_late_data_from_a_missed_run(spark, source):
 
 def test_later_terms_win_even_if_the_clocks_went_back_in_between(spark, source):
     # In Madrid the first version takes effect at 02:45 summer time and the second, later, at 02:15 winter time.
-    config = [terms(required_do_num=5, created_at=at("10-27 00:45")), terms(required_do_num=6, created_at=at("10-27 01:15"))]
+    config = [
+        terms(required_do_num=5, created_at=at("10-27 00:45")),
+        terms(required_do_num=6, created_at=at("10-27 01:15")),
+    ]
     people = [
         participant(time, timezone="Europe/Madrid", first_do_local_dttm=at(f"10-27 {time}"))
         for time in ("02:00", "02:30", "02:50")

@@ -17,7 +17,9 @@ from vouchline.sources.schemas import LONG, TEXT, TIME, schema
 
 EVENTS = schema(key=TEXT, at=TIME, event_no=LONG, amount=LONG)
 times = st.builds(
-    lambda steps, nudge: AS_OF + steps * 5 * MINUTE + timedelta(microseconds=nudge), st.integers(0, 12), st.integers(-1, 1)
+    lambda steps, nudge: AS_OF + steps * 5 * MINUTE + timedelta(microseconds=nudge),
+    st.integers(0, 12),
+    st.integers(-1, 1),
 )
 events = st.lists(st.tuples(st.sampled_from("aab"), times, st.integers(-5, 5)), min_size=8, max_size=40).map(
     lambda rows: sorted((key, time, number, amount) for number, (key, time, amount) in enumerate(rows))
@@ -37,7 +39,9 @@ def test_running_sums_and_maxima(spark, rows):
         amounts = [row[3] for row in group]
         expected += zip((row[2] for row in group), accumulate(amounts), accumulate(amounts, max), strict=True)
     in_time = ("key", ["at", "event_no"], time_block("at"))
-    result = running_maxima(running_sums(few_rows(spark, rows, EVENTS), *in_time, total="amount"), *in_time, top="amount")
+    result = running_maxima(
+        running_sums(few_rows(spark, rows, EVENTS), *in_time, total="amount"), *in_time, top="amount"
+    )
     assert rows_of(result, "event_no", "total", "top") == sorted(expected)
 
 
@@ -61,7 +65,8 @@ def test_runs_break_only_after_more_than_the_gap(spark, rows):
             runs[-1] = (key, runs[-1][1], time, runs[-1][3] + amount)
         else:
             runs.append((key, time, time, amount))
-    assert rows_of(summarize_runs(few_rows(spark, rows, EVENTS), "key", "at", 5 * MINUTE, total=F.col("amount"))) == runs
+    result = summarize_runs(few_rows(spark, rows, EVENTS), "key", "at", 5 * MINUTE, total=F.col("amount"))
+    assert rows_of(result) == runs
 
 
 def test_lookup_equals_a_plain_join(spark):
@@ -73,7 +78,8 @@ def test_lookup_equals_a_plain_join(spark):
 
 def test_union_keeps_repeats_and_matches_columns_by_name(spark):
     first = few_rows(spark, [("a", 1)], schema(key=TEXT, amount=LONG))
-    assert rows_of(union_all(first, first.select("amount", "key"), first.drop("amount"))) == [("a", 1), ("a", 1), ("a", None)]
+    result = union_all(first, first.select("amount", "key"), first.drop("amount"))
+    assert rows_of(result) == [("a", 1), ("a", 1), ("a", None)]
 
 
 def test_salted_join_spreads_a_hot_key_and_equals_a_plain_join(spark, configured):

@@ -63,7 +63,9 @@ def test_descendants(spark, parents, monkeypatch):
             if ancestor != node:
                 members, weight, depth = below.get(ancestor, (0, 0, 0))
                 below[ancestor] = (members + 1, weight + node % 3, max(depth, steps))
-    assert rows_of(ancestry.descendants(as_table(spark, parents))) == sorted((node, *sums) for node, sums in below.items())
+    assert rows_of(ancestry.descendants(as_table(spark, parents))) == sorted(
+        (node, *sums) for node, sums in below.items()
+    )
 
 
 def test_connected_components(spark):

@@ -99,6 +99,11 @@ def test_running_every_job_again_changes_nothing(warehouse, unbroken):
     assert contents(unbroken) == before
 
 
+def test_day_before_a_finished_one_is_refused(warehouse, unbroken):
+    with pytest.raises(ValueError, match="later day"):
+        run_day(warehouse, unbroken, replace(V2, as_of=AS_OF - DAY))
+
+
 def test_restart_after_a_crash_in_any_write_ends_like_an_unbroken_day(spark, warehouse, unbroken):
     def crash_and_restart(write):
         store = crash_on(ProgramStore(spark), *write)
@@ -156,7 +161,11 @@ def test_load_dates_can_be_merged_twice_and_out_of_order(tables, store):
         (1, None, at("04-02 10:00"), at("04-01 11:00")),
         (2, None, at("04-01 12:00"), at("04-01 12:00")),
     ]
-    assert rows_of(merge_log(store).read()) == [(date(2024, 4, 1), 1, 1), (date(2024, 4, 2), 0, 0), (date(2024, 4, 2), 1, 0)]
+    assert rows_of(merge_log(store).read()) == [
+        (date(2024, 4, 1), 1, 1),
+        (date(2024, 4, 2), 0, 0),
+        (date(2024, 4, 2), 1, 0),
+    ]
 
 
 def test_validation_splits_rows_into_clean_and_quarantined(spark, source, store):

@@ -112,7 +112,9 @@ def test_local_stamp_follows_the_participants_zone(refreshed):
 
 def test_counter_stops_at_its_maximum_instead_of_failing_the_job(spark, tables):
     rows = tables(participants=[participant("ana")]).participants
-    counts = rows.selectExpr("applicant_id", "dateline_dttm", "1L AS qualifying", "9000000000 AS completed", "1L AS suspicious")
+    counts = rows.selectExpr(
+        "applicant_id", "dateline_dttm", "1L AS qualifying", "9000000000 AS completed", "1L AS suspicious"
+    )
     assert rows_of(apply_progress(rows, counts, V1), *COUNTS) == [("achieved", 2**31 - 1, 1)]
 
 
@@ -132,7 +134,8 @@ def test_deciding_trip_is_found_for_small_and_large_targets(spark, source, targe
         trips=trips + trips[:5],
         trip_totals=[price(2, "strange_journey")],
     )
-    assert rows_of(time_to_target(spark, inputs), "valid_trips", "deciding_trip", "in_time") == [(1299, target + 1, True)]
+    result = time_to_target(spark, inputs)
+    assert rows_of(result, "valid_trips", "deciding_trip", "in_time") == [(1299, target + 1, True)]
 
 
 def test_progress_curve_shows_idle_days_and_carries_earlier_trips(spark, source):

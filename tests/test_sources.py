@@ -1,3 +1,4 @@
+import uuid
 from datetime import UTC, date, datetime
 from pathlib import Path
 from types import SimpleNamespace
@@ -6,9 +7,9 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tests.support import at, frame, participant, rows_of, trip, values_of, write_tables
+from tests.support import assert_matches_sql, at, frame, participant, rows_of, trip, values_of, write_tables
 from vouchline import Run, Tables, locations
-from vouchline.plans.migration import IncompleteCopy, copy_table, rehearsal_database
+from vouchline.plans.migration import LEDGER_TABLE, IncompleteCopy, copy_table, migrate_participants, post_payments
 from vouchline.plans.trip_tables import load_trip_extract
 from vouchline.sources.delimited import write_extract
 from vouchline.sources.jdbc import Database
@@ -16,9 +17,26 @@ from vouchline.sources.literals import few_rows
 from vouchline.sources.schemas import DATE, INT, TEXT, TIME, TRIPS, schema
 from vouchline.sources.scratch import materialize, shared_root
 from vouchline.sources.stored import KeyedTable, StoredTable
+from vouchline.statements import sql_statement
 
 PAIRS = schema(name=TEXT, score=INT)
-ODD_TEXTS = [None, "", " padded ", 'a "quoted", text', "line\nbreak\r\n", "back\\", "\\N", "null", "#1", "李😀", "x" * 40_000]
+ODD_TEXTS = [
+    None,
+    "",
+    " padded ",
+    'a "quoted", text',
+    "line\nbreak\r\n",
+    "back\\",
+    "\\N",
+    "null",
+    "#1",
+    "李😀",
+    "x" * 40_000,
+]
+
+
+def in_process_database() -> Database:
+    return Database(f"jdbc:derby:memory:test_{uuid.uuid4().hex};create=true")
 
 
 @pytest.fixture
@@ -46,7 +64,9 @@ def test_table_is_its_last_replacement_plus_later_appends(spark, pairs, tmp_path
 def test_failed_write_is_never_seen(spark, pairs, tmp_path):
     table = StoredTable(spark, str(tmp_path), PAIRS)
     table.replace(pairs(a=1))
-    failing = spark.range(100, numPartitions=4).selectExpr("'b' AS name", "if(id = 99, raise_error('lost'), 0) AS score")
+    failing = spark.range(100, numPartitions=4).selectExpr(
+        "'b' AS name", "if(id = 99, raise_error('lost'), 0) AS score"
+    )
     with pytest.raises(PySparkException):
         table.replace(failing, "broken")
     assert (rows_of(table.read()), table.labels()) == ([("a", 1)], {"full"})
@@ -70,6 +90,15 @@ def test_keyed_table_upserts_and_removes(spark, pairs, tmp_path):
     assert rows_of(table.read()) == expected
 
 
+def test_keyed_table_folds_its_upserts_once_they_pile_up(spark, pairs, tmp_path, monkeypatch):
+    monkeypatch.setattr(KeyedTable, "max_upserts", 2)
+    table = KeyedTable(spark, str(tmp_path), PAIRS, ["name"])
+    for score in (1, 2, 3):
+        table.append(pairs(a=score), f"batch-{score}")
+    assert len(table.read().inputFiles()) == 1
+    assert (rows_of(table.read()), rows_of(table.read(before="batch-3"))) == ([("a", 3)], [("a", 2)])
+
+
 def test_single_tables_can_lie_elsewhere(spark, tmp_path):
     usual = write_tables(tmp_path / "usual")
     other = write_tables(tmp_path / "other", participants=[participant("ana")])
@@ -98,14 +127,22 @@ def test_cluster_without_a_shared_folder_is_refused(master):
 
 def test_extract_round_trip_keeps_every_value(spark, store, tmp_path):
     start = at("03-10 02:30:00.000001")
-    trips = frame(spark, "trips", [trip(key, None, start, alerts=text, id_journey=text) for key, text in enumerate(ODD_TEXTS)])
+    trips = frame(
+        spark, "trips", [trip(key, None, start, alerts=text, id_journey=text) for key, text in enumerate(ODD_TEXTS)]
+    )
     write_extract(trips, str(tmp_path / "extract"))
-    assert rows_of(load_trip_extract(spark, str(tmp_path / "extract"), store.folder)) == [(*row, "loaded") for row in rows_of(trips)]
+    assert rows_of(load_trip_extract(spark, str(tmp_path / "extract"), store.folder)) == [
+        (*row, "loaded") for row in rows_of(trips)
+    ]
 
 
 def test_malformed_records_are_quarantined_with_their_text(spark, store, tmp_path):
     # These records are damaged on purpose: a word for a time, a word for a key, and too few fields.
-    damaged = ['2,b,1,1,1,4,2024-04-01,soon,"x,\ny",2024-04-01 11:00:00', "three,c,1,1,1,4,,,,2024-04-01 11:00:00", "4,d"]
+    damaged = [
+        '2,b,1,1,1,4,2024-04-01,soon,"x,\ny",2024-04-01 11:00:00',
+        "three,c,1,1,1,4,,,,2024-04-01 11:00:00",
+        "4,d",
+    ]
     lines = [",".join(TRIPS.names), "1,a,1,1,1,4,2024-04-01,,,2024-04-01 11:00:00", *damaged]
     (tmp_path / "trips.csv").write_text("\n".join(lines) + "\n")
     result = load_trip_extract(spark, str(tmp_path / "trips.csv"), store.folder)
@@ -122,20 +159,37 @@ def test_extract_with_other_columns_is_refused(spark, store, tmp_path):
 @pytest.mark.parametrize("split_by", [None, "score", "on_day", "at_time"])
 def test_database_round_trip_keeps_every_row_once(spark, split_by):
     columns = schema(PAIRS, on_day=DATE, at_time=TIME)
-    rows = [(text, day, date(2024, 3, day), datetime(2024, 3, day, 2, 30, 0, 7)) for day, text in enumerate(ODD_TEXTS, 1)]
+    rows = [
+        (text, day, date(2024, 3, day), datetime(2024, 3, day, 2, 30, 0, 7)) for day, text in enumerate(ODD_TEXTS, 1)
+    ]
     table = few_rows(spark, [*rows, ("undated", None, None, None)], columns)
-    database = rehearsal_database()
+    database = in_process_database()
     database.append(table, "scores")
     database.replace_table(table, "scores")
     assert rows_of(database.read_table(spark, "scores", columns, split_by)) == rows_of(table)
 
 
+def test_migration_returns_the_active_participants(spark, data_dir):
+    migrated = migrate_participants(spark, data_dir / "sf0.1", in_process_database())
+    assert_matches_sql(migrated, data_dir / "sf0.1", sql_statement("active_participants"))
+
+
+def test_payments_are_posted_to_the_payout_system_once(spark, store):
+    ledger = frame(spark, "bonus_requests", [{"id": key, "referral_bonus_id": f"leg{key}"} for key in (1, 2)])
+    database = in_process_database()
+    database.replace_table(ledger.where("id = 1"), LEDGER_TABLE)
+    store.ledger.initialize(ledger)
+    assert values_of(post_payments(store, database), "referral_bonus_id") == ["leg2"]
+    assert post_payments(store, database).count() == 0
+    assert database.count(spark, LEDGER_TABLE) == 2
+
+
 def test_copy_is_loaded_afresh_if_a_retried_task_doubled_its_rows(pairs):
     class DoublesRows(Database):
         def replace_table(self, rows, table):
             super().replace_table(rows.union(rows) if faults.pop() else rows, table)
 
-    database = DoublesRows(rehearsal_database().url)
+    database = DoublesRows(in_process_database().url)
     faults = [False, True]
     assert copy_table(pairs(a=1), database, "scores") == 1
     faults = [True, True]

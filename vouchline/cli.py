@@ -15,6 +15,7 @@ from vouchline import models, plans, reports, streaming
 from vouchline.plans.daily import catch_up
 from vouchline.plans.enroll import enroll
 from vouchline.plans.exports import deliver
+from vouchline.plans.migration import post_payments
 from vouchline.plans.pay import pay
 from vouchline.plans.refresh import refresh
 from vouchline.plans.store import ProgramStore
@@ -31,6 +32,7 @@ Arguments = argparse.Namespace
 TABLE_OPTIONS = {
     "--tables": {"required": True, "metavar": "FOLDER", "help": "holds one <name>.parquet per input table"},
     "--table": {"action": "append", "default": [], "metavar": "NAME=PATH", "help": "a table that lies elsewhere"},
+    "--from-store": {"metavar": "FOLDER", "help": "take the participants and the ledger from this store"},
 }
 STORE_OPTIONS = {"--store": {"required": True, "metavar": "FOLDER", "help": "holds the program's own tables"}}
 # The standard parameters of the library's functions, and the options that make up each.
@@ -73,7 +75,7 @@ def build_parser() -> argparse.ArgumentParser:
                 command.add_argument(flag, **details)
         return command
 
-    for job in (enroll, refresh, pay, progress.follow_active_participants):
+    for job in (enroll, refresh, pay, post_payments, progress.follow_active_participants):
         add(job.__name__, job, partial(_call, job))
     command = add("catch-up", catch_up, _catch_up)
     command.add_argument("--first-day", required=True, type=date.fromisoformat, help="the last is that of --as-of")
@@ -125,8 +127,9 @@ def _pairs(assignments: list[str]) -> dict[str, str]:
     return dict(assignment.split("=", 1) for assignment in assignments)
 
 
-def _source(arguments: Arguments) -> dict:
-    return locations(arguments.tables, **_pairs(arguments.table))
+def _source(spark: SparkSession, arguments: Arguments) -> dict:
+    stored = ProgramStore(spark, arguments.from_store).as_inputs() if arguments.from_store else {}
+    return locations(arguments.tables, **(stored | _pairs(arguments.table)))
 
 
 def _run(arguments: Arguments) -> Run:
@@ -137,8 +140,8 @@ def _call(function: Callable, spark: SparkSession, arguments: Arguments, **given
     """Call ``function`` with ``given`` and those of the standard parameters that it takes."""
     builders = {
         "spark": lambda: spark,
-        "source": lambda: _source(arguments),
-        "tables": lambda: Tables(spark, _source(arguments)),
+        "source": lambda: _source(spark, arguments),
+        "tables": lambda: Tables(spark, _source(spark, arguments)),
         "run": lambda: _run(arguments),
         "store": lambda: ProgramStore(spark, arguments.store),
         "store_dir": lambda: arguments.store,

@@ -10,11 +10,11 @@ from vouchline.functions.choices import first_true
 from vouchline.functions.clock import day_of, seconds_between
 from vouchline.models.logistic import train_and_score
 from vouchline.operators import progress
+from vouchline.operators.enrollment import ENROLLMENT_ORDER
 from vouchline.operators.relational import first_per_key, flag_members
 from vouchline.operators.trips import driven_by, flag_completed, in_regions, local_start, strange_trips
 from vouchline.plans.store import ProgramStore
 from vouchline.settings import DEFAULT_RUN, Run, Version
-from vouchline.sources.schemas import PARTICIPANTS
 from vouchline.sources.scratch import materialize
 from vouchline.sources.tables import Source, Tables
 
@@ -43,7 +43,7 @@ def examples(tables: Tables, run: Run) -> DataFrame:
     usable = tables.participants.dropna(subset=["first_do_local_dttm", "dateline_dttm", "conditions_required_do"])
     due = day_of("dateline_dttm")
     split = first_true({"train": due < run.today - HELD_OUT, "test": due < run.lookback_start}, otherwise="open")
-    applicants = first_per_key(usable, "applicant_id", ["created_at_utc", *PARTICIPANTS.names]).select(
+    applicants = first_per_key(usable, "applicant_id", ENROLLMENT_ORDER).select(
         "applicant_id",
         "first_do_local_dttm",
         "conditions_required_do",
@@ -55,7 +55,9 @@ def examples(tables: Tables, run: Run) -> DataFrame:
     return applicants.join(activity, "applicant_id", "left").fillna(0)
 
 
-def achievement_model(spark: SparkSession, source: Source, run: Run = DEFAULT_RUN, store_dir: str | None = None) -> DataFrame:
+def achievement_model(
+    spark: SparkSession, source: Source, run: Run = DEFAULT_RUN, store_dir: str | None = None
+) -> DataFrame:
     """Each applicant's chance of reaching the target, for aiming reminders and forecasting cost."""
     rows = materialize(examples(Tables(spark, source, *progress.INPUTS[Version.V2]), run))
     scored = train_and_score(rows, FEATURES, ProgramStore(spark, store_dir), "achievement_model")
@@ -63,7 +65,10 @@ def achievement_model(spark: SparkSession, source: Source, run: Run = DEFAULT_RU
 
 
 def _early_activity(tables: Tables, starts: DataFrame) -> DataFrame:
-    trips = in_regions(driven_by(flag_completed(tables.trips, tables.end_states), tables.drivers, starts), tables.regions)
+    # No zone is a whole day from UTC, so this cheap test spares all much later trips the zone conversion.
+    nearby = day_of("tm_start_utc_at") <= F.date_add(day_of("first_do_local_dttm"), EARLY_DAYS + 1)
+    theirs = driven_by(tables.trips, tables.drivers, starts).where(nearby)
+    trips = flag_completed(in_regions(theirs, tables.regions), tables.end_states)
     day_no = F.floor(seconds_between("first_do_local_dttm", local_start()) / timedelta(days=1).total_seconds())
     early = trips.withColumn("day_no", day_no).where(F.col("day_no") < EARLY_DAYS)
     return (

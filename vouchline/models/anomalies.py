@@ -13,7 +13,7 @@ from pyspark.sql.types import ArrayType
 from vouchline.functions import rules
 from vouchline.operators import ancestry
 from vouchline.operators.bonuses import program_payments
-from vouchline.operators.relational import flag_members, lookup, union_all
+from vouchline.operators.relational import flag_members, lookup
 from vouchline.operators.sequences import summarize_runs
 from vouchline.operators.trips import strange_trips
 from vouchline.plans.store import ProgramStore
@@ -48,7 +48,11 @@ ANOMALY_MODEL = schema(sign=TEXT, mean=DOUBLE, spread=DOUBLE, precision=ArrayTyp
 def recruit_activity(tables: Tables) -> DataFrame:
     """Per applicant: completed trips, and how many of them came in bursts, raised alerts or were priced strangely."""
     trips = flag_members(participant_trips(tables), strange_trips(tables.trip_totals), "sk_journey", "strange")
-    sums = {"trips": F.lit(1), "alerted_trips": F.col("alerted").cast("int"), "strange_trips": F.col("strange").cast("int")}
+    sums = {
+        "trips": F.lit(1),
+        "alerted_trips": F.col("alerted").cast("int"),
+        "strange_trips": F.col("strange").cast("int"),
+    }
     in_bursts = F.sum(F.when(F.col("trips") >= BURST_TRIPS, F.col("trips"))).alias("burst_trips")
     runs = summarize_runs(trips, "applicant_id", "start", BURST_GAP, **sums)
     return runs.groupBy("applicant_id").agg(in_bursts, *(F.sum(name).alias(name) for name in sums))
@@ -64,12 +68,15 @@ def referrer_counts(tables: Tables) -> DataFrame:
         lambda: ancestry.rings(ancestry.trace(referral_parents(participants))).selectExpr("node AS applicant_id"),
     )
     pair = ["godfather_id", "applicant_id"]
-    referrals = participants.groupBy(*pair).agg(F.max(F.when(rules.met_target(), F.col("conditions_required_do"))).alias("met"))
+    referrals = participants.groupBy(*pair).agg(
+        F.max(F.when(rules.met_target(), F.col("conditions_required_do"))).alias("met")
+    )
     referrals = flag_members(referrals, referrals_within_groups(participants, groups), pair, "is_linked")
-    referrals = flag_members(referrals, ring_members, "applicant_id", "is_in_ring").join(activity, "applicant_id", "left")
+    referrals = flag_members(referrals, ring_members, "applicant_id", "is_in_ring")
     paid = program_payments(tables.bonus_requests).groupBy(F.col("driver_id").alias("godfather_id"))
     return (
-        referrals.groupBy("godfather_id")
+        referrals.join(activity, "applicant_id", "left")
+        .groupBy("godfather_id")
         .agg(
             F.count("*").alias("recruits"),
             F.count_if("is_linked").alias("linked_recruits"),
@@ -84,7 +91,9 @@ def referrer_counts(tables: Tables) -> DataFrame:
 
 def warning_signs(counts: DataFrame) -> DataFrame:
     """Add each sign's share, drawn towards the share over all referrers where the evidence is thin."""
-    overall = {sign: F.expr(f"coalesce(try_divide(sum({part}), sum({whole})), 0)") for sign, (part, whole) in SIGNS.items()}
+    overall = {
+        sign: F.expr(f"coalesce(try_divide(sum({part}), sum({whole})), 0)") for sign, (part, whole) in SIGNS.items()
+    }
     counts, rates = materialize_and_measure(counts, **overall)
     shares = {
         sign: (F.col(part) + PRIOR_WEIGHT[whole] * rates[sign]) / (F.col(whole) + PRIOR_WEIGHT[whole])
@@ -99,7 +108,9 @@ def fit(signs: DataFrame) -> DataFrame:
     averages = ", ".join(f"coalesce(avg({sign}), 0)" for sign in SIGNS)
     means, covariances = signs.selectExpr(f"array({averages})", f"array({products})").first()
     covariance = np.reshape(covariances, (len(SIGNS), -1)) + VARIANCE_FLOOR * np.eye(len(SIGNS))
-    columns = (np.round(part, DECIMALS).tolist() for part in (means, np.sqrt(np.diag(covariance)), np.linalg.inv(covariance)))
+    columns = (
+        np.round(part, DECIMALS).tolist() for part in (means, np.sqrt(np.diag(covariance)), np.linalg.inv(covariance))
+    )
     return few_rows(signs.sparkSession, zip(SIGNS, *columns, strict=True), ANOMALY_MODEL)
 
 
@@ -108,13 +119,17 @@ def score(signs: DataFrame, model: DataFrame) -> DataFrame:
     fitted = {row.sign: row for row in model.collect()}
     excess = {sign: f"greatest({sign} - double({fitted[sign].mean}), 0)" for sign in SIGNS}
     squared = " + ".join(
-        f"double({weight}) * {a}_excess * {b}_excess" for a in SIGNS for b, weight in zip(SIGNS, fitted[a].precision, strict=True)
+        f"double({weight}) * {a}_excess * {b}_excess"
+        for a in SIGNS
+        for b, weight in zip(SIGNS, fitted[a].precision, strict=True)
     )
     deviations = ", ".join(f"struct({sign}_excess / {fitted[sign].spread} AS z, '{sign}' AS sign)" for sign in SIGNS)
     return (
         signs.selectExpr("*", *(f"{value} AS {sign}_excess" for sign, value in excess.items()))
         .selectExpr("*", f"round(sqrt(greatest({squared}, 0)), 3) AS anomaly_score")
-        .selectExpr(*signs.columns, "anomaly_score", f"if(anomaly_score > 0, greatest({deviations}).sign, NULL) AS main_sign")
+        .selectExpr(
+            *signs.columns, "anomaly_score", f"if(anomaly_score > 0, greatest({deviations}).sign, NULL) AS main_sign"
+        )
     )
 
 

@@ -53,7 +53,7 @@ def forecast_week(counts: DataFrame, regions: DataFrame, first_day: date) -> Dat
             F.expr("sum(if(weeks_ago = 1, trips, 0)) AS week_before"),
         )
     )
-    overall, region, weekday = Window.partitionBy(), Window.partitionBy("region_id"), Window.partitionBy("forecast_date")
+    overall, region, weekday = (Window.partitionBy(*keys) for keys in ([], ["region_id"], ["forecast_date"]))
     last_week = F.sum("last_week").over(overall)
     growth = (last_week + GROWTH_PRIOR) / (F.sum("week_before").over(overall) + GROWTH_PRIOR)
     region_share = F.try_divide(F.sum("recent").over(region), F.sum("recent").over(overall))
@@ -81,9 +81,12 @@ def regional_trip_forecast(
         .join(counts.withColumnRenamed("trip_date", "forecast_date"), ["region_id", "forecast_date"], "left")
         .selectExpr("*", "'test' AS split", "coalesce(trips, 0) AS actual")
     )
-    forecasts = materialize(union_all(test, forecast_week(counts, regions, run.today).withColumn("split", F.lit("future"))))
+    future = forecast_week(counts, regions, run.today).withColumn("split", F.lit("future"))
+    forecasts = materialize(union_all(test, future))
     errors = forecasts.selectExpr(
-        "sum(actual) AS actual", "sum(abs(predicted - actual)) AS model_error", "sum(abs(recent_mean - actual)) AS mean_error"
+        "sum(actual) AS actual",
+        "sum(abs(predicted - actual)) AS model_error",
+        "sum(abs(recent_mean - actual)) AS mean_error",
     )
     report = ProgramStore(spark, store_dir).publish("forecast_quality", errors)
     log.info("absolute forecast error in the test week: %s", report.first().asDict())

@@ -51,11 +51,18 @@ def fit_centres(habits: DataFrame, drivers: int, scales: dict[str, float], segme
     K-means samples its starting points by position, so the rows are first laid out in a way that depends on nothing
     but the data.
     """
+    if not any(scales.values()):
+        return [[0.0] * len(scales)]
     scaled = array_to_vector(F.array(*(F.col(name) * scale for name, scale in scales.items())))
     tasks = max(math.ceil(drivers / DRIVERS_PER_TASK), MIN_TASKS)
-    points = habits.repartition(tasks, "fk_driver_id").sortWithinPartitions("fk_driver_id").select(scaled.alias("features"))
+    points = (
+        habits.repartition(tasks, "fk_driver_id")
+        .sortWithinPartitions("fk_driver_id")
+        .select(scaled.alias("features"))
+    )
     attempts = (partial(KMeans(k=segments, seed=seed, maxIter=40, tol=0.01).fit, points) for seed in SEEDS)
-    best = min(concurrently(habits.sparkSession, *attempts), key=lambda model: round(model.summary.trainingCost / drivers, DECIMALS))
+    fitted = concurrently(habits.sparkSession, *attempts)
+    best = min(fitted, key=lambda model: round(model.summary.trainingCost / drivers, DECIMALS))
     return sorted(centre.round(DECIMALS).tolist() for centre in best.clusterCenters())
 
 
@@ -77,7 +84,7 @@ def driver_segments(spark: SparkSession, source: Source, store_dir: str | None =
         working_habits(Tables(spark, source, "trips", "end_states")), drivers=F.count("*"), **spreads
     )
     scales = {name: 1 / measured[name] if measured[name] else 0.0 for name in FEATURES}
-    centres = fit_centres(habits, measured["drivers"], scales, segments) if any(scales.values()) else [[0.0] * len(FEATURES)]
+    centres = fit_centres(habits, measured["drivers"], scales, segments)
     rows = [(name, scales[name], [centre[axis] for centre in centres]) for axis, name in enumerate(FEATURES)]
     model = ProgramStore(spark, store_dir).publish("segment_model", few_rows(spark, rows, SEGMENT_MODEL))
     return habits.withColumn("segment", nearest_segment(model))

@@ -40,7 +40,11 @@ def examples(tables: Tables, run: Run) -> DataFrame:
         completed(tables.trips, tables.end_states)
         .where("tm_start_utc_at IS NOT NULL")
         .groupBy("sk_journey")
-        .agg(account, F.min("tm_start_utc_at").alias("start"), F.bool_or(rules.has_short_trip_alert()).alias("is_alerted"))
+        .agg(
+            account,
+            F.min("tm_start_utc_at").alias("start"),
+            F.bool_or(rules.has_short_trip_alert()).alias("is_alerted"),
+        )
     )
     habits = trips.groupBy("account").agg(
         F.count("*").alias("driver_trips"),

@@ -55,7 +55,9 @@ def daily_recruiting(tables: Tables, run: Run) -> DataFrame:
         .groupBy("applicant_id")
         .agg(F.count_distinct("sk_journey").alias("trips"))
     )
-    achievers = [F.count_if(F.col("do_num") >= F.round(F.col("conditions_required_do") * factor)) for factor in TARGET_FACTORS]
+    achievers = [
+        F.count_if(F.col("do_num") >= F.round(F.col("conditions_required_do") * factor)) for factor in TARGET_FACTORS
+    ]
     return (
         recruits.join(trips, "applicant_id", "left")
         .groupBy("region_id", "day")
@@ -83,10 +85,14 @@ def fit(history: DataFrame) -> DataFrame:
     rows = history.unpivot(["region_id", "day", *LEVERS], list(OUTCOMES), "outcome", "observed")
     overall, region, day = (Window.partitionBy("outcome", *keys) for keys in ([], ["region_id"], ["day"]))
     total = F.sum("observed")
-    rows = rows.withColumn("expected", F.try_divide(total.over(region).cast("double") * total.over(day), total.over(overall)))
+    rows = rows.withColumn(
+        "expected", F.try_divide(total.over(region).cast("double") * total.over(day), total.over(overall))
+    )
 
     def unexplained(lever: str) -> Column:
-        means = [F.sum(F.col("expected") * F.ln(lever)).over(w) / F.sum("expected").over(w) for w in (region, day, overall)]
+        means = [
+            F.sum(F.col("expected") * F.ln(lever)).over(w) / F.sum("expected").over(w) for w in (region, day, overall)
+        ]
         return F.round(F.ln(lever) - means[0] - means[1] + means[2], 9)
 
     pairs = list(product(LEVERS, repeat=2))
@@ -104,7 +110,9 @@ def fit(history: DataFrame) -> DataFrame:
     return few_rows(history.sparkSession, fitted, UPLIFT_MODEL)
 
 
-def bonus_uplift(spark: SparkSession, source: Source, run: Run = DEFAULT_RUN, store_dir: str | None = None) -> DataFrame:
+def bonus_uplift(
+    spark: SparkSession, source: Source, run: Run = DEFAULT_RUN, store_dir: str | None = None
+) -> DataFrame:
     """Per region, nine variations of its current terms with the extra recruits, trips and spending per week.
 
     ``is_recommended`` marks the variation with the most ``assured_extra_trips`` among those that do not raise the
@@ -117,7 +125,10 @@ def bonus_uplift(spark: SparkSession, source: Source, run: Run = DEFAULT_RUN, st
     outcomes = (
         _status_quo(tables, history, run)
         .select("*", F.inline(F.array(*variations)))
-        .withColumn("spend_gain", F.expr("(1 + recruit_gain) * bonus_factor * (achievers[target_no] + 1) / (achievers[0] + 1) - 1"))
+        .withColumn(
+            "spend_gain",
+            F.expr("(1 + recruit_gain) * bonus_factor * (achievers[target_no] + 1) / (achievers[0] + 1) - 1"),
+        )
         .selectExpr(
             "region_id",
             "currency",

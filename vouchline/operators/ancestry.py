@@ -85,7 +85,9 @@ def _subtrees(forest: DataFrame) -> DataFrame:
     """
     totals = [F.sum("members").alias("members"), F.sum("weight").alias("weight"), F.max("depth").alias("depth")]
     identity = [F.max("ancestor").alias("ancestor"), F.max("own_weight").alias("own_weight")]
-    senders = forest.selectExpr("node", "parent AS ancestor", "weight AS own_weight", "0L AS members", "0L AS weight", "0L AS depth")
+    senders = forest.selectExpr(
+        "node", "parent AS ancestor", "weight AS own_weight", "0L AS members", "0L AS weight", "0L AS depth"
+    )
     settled: list[DataFrame] = []
     reach = 1
     while True:
@@ -93,7 +95,11 @@ def _subtrees(forest: DataFrame) -> DataFrame:
             "ancestor AS node", "members + 1 AS members", "weight + own_weight AS weight", f"depth + {reach} AS depth"
         )
         further = senders.selectExpr("node AS ancestor", "ancestor AS further")
-        moved_on = lookup(senders, further, "ancestor", "left").drop("ancestor").withColumnRenamed("further", "ancestor")
+        moved_on = (
+            lookup(senders, further, "ancestor", "left")
+            .drop("ancestor")
+            .withColumnRenamed("further", "ancestor")
+        )
         merged = union_all(moved_on, handed_up).groupBy("node").agg(*identity, *totals)
         merged, counts = materialize_and_measure(merged, senders=F.count("ancestor"))
         settled.append(merged.where("ancestor IS NULL"))

@@ -16,7 +16,11 @@ def undelivered(outbox: DataFrame, statuses: DataFrame) -> DataFrame:
     """The messages not recorded as sent, with what earlier runs recorded about them."""
     history = statuses.drop("recipient_id")
     messages = outbox.select("event_key", "recipient_id", "payload")
-    return messages.join(history, "event_key", "left").where("status IS DISTINCT FROM 'sent'").drop("status")
+    return (
+        messages.join(history, "event_key", "left")
+        .where("status IS DISTINCT FROM 'sent'")
+        .drop("status")
+    )
 
 
 def attempt_delivery(messages: DataFrame, send: Sender) -> DataFrame:

@@ -20,7 +20,7 @@ def join_dimension(facts: DataFrame, dimension: DataFrame, key: str, dimension_b
 
 
 def salted_join(facts: DataFrame, dimension: DataFrame, key: str, spread: Column) -> DataFrame:
-    """Inner join that scatters the facts of hot keys by the hash ``spread``, and copies only those keys' dimension rows.
+    """Inner join that scatters hot keys' facts by the hash ``spread``, and copies only those keys' dimension rows.
 
     The salt is a function of the row, so a task that is run again sends every row where it went before.
     """

@@ -35,6 +35,8 @@ INPUTS = (
     "participants",
 )
 
+# Which of an applicant's participants rows came first.
+ENROLLMENT_ORDER = list(dict.fromkeys(["created_at_utc", *PARTICIPANTS.names]))
 # Which of an applicant's candidates is enrolled.
 PRECEDENCE = list(dict.fromkeys(["first_do_local_dttm", "godfather_id", *PARTICIPANTS.names]))
 # The parts of that order which tell apart the holders of one email, and the loads of one trip within one region.
@@ -81,20 +83,26 @@ def candidates(tables: Tables, run: Run) -> DataFrame:
     return participant_rows(matches.join(_offered_terms(tables, run), "first_do_region_id"), run)
 
 
-def referrals(tables: Tables, run: Run, dated: Column, load_precedence: Sequence[str] = LOAD_PRECEDENCE) -> DataFrame:
-    """One row per ``first_trips`` row and region of its trip, with the best load, referrer and terms.
+def first_trips_by_region(tables: Tables, run: Run, dated: Column, order: Sequence[str] = LOAD_PRECEDENCE) -> DataFrame:
+    """Each ``first_trips`` row with its applicant and, per region, the first load of its trip that passes ``dated``.
 
-    Loads inside and outside the lookback are kept apart by ``is_recent``. ``combinations`` says how many loads,
-    referrers and tied terms the row stands for. The applicant's own emails are still to be checked, by
-    ``with_applicant_email`` or ``count_candidates``.
+    Loads inside and outside the lookback are kept apart by ``is_recent``; ``loads`` counts those a row stands for.
     """
     reported = tables.first_trips.select("sk_journey").distinct()
-    first_loads = lookup(_trip_loads(tables, dated), reported, "sk_journey", "left_semi")
-    first_loads = first_loads.withColumn("is_recent", rules.in_lookback(run))
-    loads = _best(first_loads, ["sk_journey", "first_do_region_id", "is_recent"], load_precedence, "loads")
+    loads = lookup(_trip_loads(tables, dated), reported, "sk_journey", "left_semi")
+    loads = loads.withColumn("is_recent", rules.in_lookback(run))
+    return _sign_ups(tables, _best(loads, ["sk_journey", "first_do_region_id", "is_recent"], order, "loads"))
+
+
+def referrals(tables: Tables, run: Run, dated: Column, load_order: Sequence[str] = LOAD_PRECEDENCE) -> DataFrame:
+    """The ``first_trips_by_region`` that have a referrer and terms, each with the best of both.
+
+    ``combinations`` says how many loads, referrers and tied terms the row stands for. The applicant's own emails are
+    still to be checked, by ``with_applicant_email`` or ``count_candidates``.
+    """
     referrers = _best(eligible_referrers(tables.users), ["applicant_code"], REFERRER_PRECEDENCE, "holders")
     terms = _best(_offered_terms(tables, run), ["first_do_region_id"], list(FROZEN_AS.values()), "ties")
-    placed = lookup(_sign_ups(tables, loads), terms, "first_do_region_id")
+    placed = lookup(first_trips_by_region(tables, run, dated, load_order), terms, "first_do_region_id")
     return (
         lookup(placed, referrers, "applicant_code")
         .withColumn("combinations", F.expr("loads * holders * ties"))
@@ -124,7 +132,12 @@ def new_participants(referred: DataFrame, users: DataFrame, participants: DataFr
 
 def count_candidates(referred: DataFrame, users: DataFrame) -> DataFrame:
     """Add ``candidates``: how many rows the function of that name would list for each row of ``referred``."""
-    emails = _emails(users).dropna().groupBy("applicant_id", F.col("applicant_email").alias("applicant_code")).count()
+    emails = (
+        _emails(users)
+        .dropna()
+        .groupBy("applicant_id", F.col("applicant_email").alias("applicant_code"))
+        .count()
+    )
     accounts = emails.groupBy("applicant_id").agg(F.sum("count").alias("user_rows"))
     own_code = emails.withColumnRenamed("count", "self_rows")
     counted = lookup(lookup(referred, accounts, "applicant_id"), own_code, ["applicant_id", "applicant_code"], "left")

@@ -26,7 +26,9 @@ def connected_components(links: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Move the low end of each edge to that end's own smallest neighbour."""
     lowest = edges.groupBy("high").agg(F.min("low").alias("lowest")).withColumnRenamed("high", "low")
-    return lookup(edges, lowest, "low", "left").selectExpr("high", "coalesce(lowest, low) AS low", "lowest IS NOT NULL AS moved")
+    return lookup(edges, lowest, "low", "left").selectExpr(
+        "high", "coalesce(lowest, low) AS low", "lowest IS NOT NULL AS moved"
+    )
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
@@ -67,7 +69,11 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: floa
         totals += [measured[name] or 0.0 for name in measures]
 
     weights = F.lit(_flow_weights(totals, iterations, damping))
-    scores = union_all(*flows).groupBy("node").agg(F.sum(F.col("flow") * weights[F.col("hops")]).alias("score"))
+    scores = (
+        union_all(*flows)
+        .groupBy("node")
+        .agg(F.sum(F.col("flow") * weights[F.col("hops")]).alias("score"))
+    )
     return nodes.join(scores, "node")
 
 

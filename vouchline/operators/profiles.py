@@ -3,6 +3,7 @@
 A profile is ten parallel lists with one entry per active referral. A cleared referral keeps its place as a blank.
 """
 
+from collections.abc import Callable
 from enum import StrEnum
 
 from pyspark.sql import Column, DataFrame
@@ -12,7 +13,7 @@ from vouchline.functions import rules
 from vouchline.functions.choices import all_true, sort_key
 from vouchline.functions.clock import day_first_date, day_first_time, year_first_time
 from vouchline.functions.text import quoted
-from vouchline.operators.relational import union_all
+from vouchline.operators.relational import lookup, union_all
 from vouchline.operators.sequences import number_rows, time_block
 from vouchline.settings import Version
 from vouchline.sources.schemas import PARTICIPANTS, TEXT, schema
@@ -70,14 +71,8 @@ def profiles(participants: DataFrame, role: Role, version: Version) -> DataFrame
     Entries are sorted and joined per enrollment run, in parallel, and the last step only strings those pieces
     together. A profile is still a single row; ``profile_pages`` serves lists too long for that.
     """
-    pieces = _join_entries(_entries(participants, role, version).withColumn("piece", time_block("created_at_utc")), "piece")
-    return _join_entries(pieces.withColumnRenamed("piece", "position"))
-
-
-def profiles_of_both_roles(participants: DataFrame, version: Version) -> DataFrame:
-    """Referrer and applicant profiles together, told apart by ``profile_role``."""
-    built = (profiles(participants, role, version).select(F.lit(role.value).alias("profile_role"), "*") for role in Role)
-    return union_all(*built)
+    entries = _entries(participants, role, version).withColumn("piece", time_block("created_at_utc"))
+    return _join_entries(_join_entries(entries, "piece").withColumnRenamed("piece", "position"))
 
 
 def profile_pages(participants: DataFrame, role: Role, version: Version, page_size: int) -> DataFrame:
@@ -90,6 +85,18 @@ def profile_pages(participants: DataFrame, role: Role, version: Version, page_si
     return _join_entries(paged, "page_no")
 
 
+def split_by_length(participants: DataFrame, role: Role, max_entries: int) -> tuple[DataFrame, DataFrame]:
+    """The rows of the profiles with at most ``max_entries`` entries, and those of the longer ones."""
+    owner = OWNER[role]
+    long = participants.where(rules.is_active()).groupBy(owner).count().where(F.col("count") > max_entries)
+    return lookup(participants, long, owner, "left_anti"), lookup(participants, long, owner, "left_semi")
+
+
+def for_both_roles(build: Callable[[Role], DataFrame]) -> DataFrame:
+    """What ``build`` gives for referrers and for applicants, told apart by ``profile_role``."""
+    return union_all(*(build(role).select(F.lit(role.value).alias("profile_role"), "*") for role in Role))
+
+
 def is_incomplete() -> Column:
     """The profile has a null field and cannot be sent."""
     return F.expr(" OR ".join(f"{field} IS NULL" for field in FIELDS))
@@ -106,7 +113,6 @@ def defects(participants: DataFrame, role: Role) -> DataFrame:
         .agg(F.count("*").alias("entries"), *misses)
         .where(worst > 0)
         .select(
-            F.lit(role.value).alias("profile_role"),
             "external_id",
             "entries",
             F.when(worst == F.col("entries"), "rejected").otherwise("misaligned").alias("defect"),

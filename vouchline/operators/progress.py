@@ -99,7 +99,9 @@ def count_before_deadlines(deadlines: DataFrame, tallies: DataFrame, by: Sequenc
     return running_sums(time_line, keys, ["dateline_dttm"], time_block("dateline_dttm"), **sums).where("qualifying > 0")
 
 
-def count_trips(tables: Tables, participants: DataFrame, version: Version, staged: DataFrame | None = None) -> DataFrame:
+def count_trips(
+    tables: Tables, participants: DataFrame, version: Version, staged: DataFrame | None = None
+) -> DataFrame:
     """The counts for the rows that ``version`` refreshes. Version 2 takes them from ``staged`` if that is given."""
     if version == Version.V1:
         tallies = alert_tallies(tables, participants)

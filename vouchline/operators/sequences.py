@@ -64,7 +64,11 @@ def _scan(
     keys = key_list(keys)
     block_key = [*keys, "block"]
     earlier_blocks = Window.partitionBy(*keys).orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    so_far = Window.partitionBy(*block_key).orderBy(*sort_order(order)).rowsBetween(Window.unboundedPreceding, 0)
+    so_far = (
+        Window.partitionBy(*block_key)
+        .orderBy(*sort_order(order))
+        .rowsBetween(Window.unboundedPreceding, 0)
+    )
     carried = {name: f"{name}_carried" for name in values}
 
     blocked = rows.withColumn("block", block)
@@ -89,7 +93,11 @@ def with_gaps(rows: DataFrame, key: str, time: str, ties: str, block: Column) ->
         "gap_before": seconds_between(F.coalesce(F.lag(time).over(within), "before_block"), time),
         "gap_after": seconds_between(time, F.coalesce(F.lead(time).over(within), "after_block")),
     }
-    return blocked.join(borders, [key, "block"]).withColumns(gaps).drop("block", "before_block", "after_block")
+    return (
+        blocked.join(borders, [key, "block"])
+        .withColumns(gaps)
+        .drop("block", "before_block", "after_block")
+    )
 
 
 def summarize_runs(rows: DataFrame, key: str, time: str, gap: timedelta, **values: Column) -> DataFrame:

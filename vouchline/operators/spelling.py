@@ -1,7 +1,6 @@
 """An exact join on an edit distance of one."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from vouchline.operators.relational import lookup
 

@@ -6,7 +6,8 @@ WITH worded AS (
            (SELECT as_of::DATE - 1 FROM run) AS amount_dated_at,
            format('Referral program. Referrer: {}. Applicant: {}', godfather_id, applicant_id) AS notes,
            format(
-               (SELECT if(version = 'v1', 'Programa de referidos: {} {} ({})', 'Programa de referidos: {} {}{}') FROM run),
+               (SELECT if(version = 'v1', 'Programa de referidos: {} {} ({})', 'Programa de referidos: {} {}{}')
+                FROM run),
                word, applicant_fullname, applicant_email
            ) AS explanation,
            'referral' AS category,

@@ -16,7 +16,9 @@ from vouchline.sources.schemas import TEXT, TIME, TRIPS, schema
 from vouchline.sources.scratch import materialize, materialize_and_measure
 from vouchline.sources.tables import Tables
 
-FLAT_TRIPS = schema(journey_id=TEXT, driver_id=TEXT, end_state=TEXT, start_at=TIME, region_id=TEXT, ds_pricing_source=TEXT)
+FLAT_TRIPS = schema(
+    journey_id=TEXT, driver_id=TEXT, end_state=TEXT, start_at=TIME, region_id=TEXT, ds_pricing_source=TEXT
+)
 REGION_ZONES = schema(region_id=TEXT, time_zone=TEXT)
 CURRENT_TRIPS = schema(TRIPS, first_loaded_at=TIME)
 
@@ -48,7 +50,9 @@ def flag_completed(trips: DataFrame, end_states: DataFrame) -> DataFrame:
 
 def in_regions(trips: DataFrame, regions: DataFrame) -> DataFrame:
     """The trips whose region exists, with ``region_id`` and ``time_zone``. An unknown zone becomes null."""
-    places = regions.select("sk_region", F.col("id_region").alias("region_id"), known_zone("ds_time_zone").alias("time_zone"))
+    places = regions.select(
+        "sk_region", F.col("id_region").alias("region_id"), known_zone("ds_time_zone").alias("time_zone")
+    )
     return trips.join(places, F.expr("fk_region_id = sk_region")).drop("sk_region")
 
 
@@ -65,7 +69,8 @@ def driver_keys(drivers: DataFrame) -> DataFrame:
 def driven_by(trips: DataFrame, drivers: DataFrame, people: DataFrame | None = None) -> DataFrame:
     """The trips of any known driver, or of ``people``, with ``applicant_id`` and the people's other columns added.
 
-    People have one row per applicant. They are resolved to driver keys first, so the trips, by far the largest side, meet a single join.
+    People have one row per applicant. They are resolved to driver keys first, so the trips, by far the largest
+    side, meet a single join.
     """
     keyed = driver_keys(drivers) if people is None else lookup(driver_keys(drivers), people, "applicant_id")
     size_bound = drivers.agg(F.sum(F.octet_length("id_driver") + BYTES_PER_COLUMN * len(keyed.columns))).first()[0]
@@ -102,16 +107,27 @@ def distinct_trips_per_group(tables: Tables, members: DataFrame, group: str, wit
     trip, is counted for that key before any join, so a busy driver's trips are never copied to each of their groups.
     Only trips whose loads name different drivers are followed one by one.
     """
-    loads = completed(tables.trips, tables.end_states).where("fk_driver_id IS NOT NULL").select("sk_journey", "fk_driver_id")
+    loads = (
+        completed(tables.trips, tables.end_states)
+        .where("fk_driver_id IS NOT NULL")
+        .select("sk_journey", "fk_driver_id")
+    )
     evidence = loads.withColumn("is_strange", F.lit(False))
     if with_pricing:
         verdicts = tables.trip_totals.where(rules.is_priced_strange())
         evidence = union_all(evidence, verdicts.selectExpr("fk_journey_id AS sk_journey", "true AS is_strange"))
     counted, found = materialize_and_measure(
         evidence.groupBy("sk_journey")
-        .agg(F.min("fk_driver_id").alias("low"), F.max("fk_driver_id").alias("high"), F.bool_or("is_strange").alias("strange"))
+        .agg(
+            F.min("fk_driver_id").alias("low"),
+            F.max("fk_driver_id").alias("high"),
+            F.bool_or("is_strange").alias("strange"),
+        )
         .where("low IS NOT NULL")
-        .groupBy(F.expr("if(low = high, low, NULL) AS fk_driver_id"), F.expr("if(low < high, sk_journey, NULL) AS sk_journey"))
+        .groupBy(
+            F.expr("if(low = high, low, NULL) AS fk_driver_id"),
+            F.expr("if(low < high, sk_journey, NULL) AS sk_journey"),
+        )
         .agg(F.count("*").alias("completed_trips"), F.count_if("strange").alias("strange_trips")),
         contested=F.count("sk_journey"),
     )
@@ -120,7 +136,12 @@ def distinct_trips_per_group(tables: Tables, members: DataFrame, group: str, wit
     credited = lookup(members, counted.join(owners, "fk_driver_id").groupBy("applicant_id").agg(*sums), "applicant_id")
     if found["contested"]:
         contested = materialize(counted.where("sk_journey IS NOT NULL").drop("fk_driver_id"))
-        claims = loads.join(contested, "sk_journey").distinct().join(owners, "fk_driver_id").drop("fk_driver_id")
+        claims = (
+            loads.join(contested, "sk_journey")
+            .distinct()
+            .join(owners, "fk_driver_id")
+            .drop("fk_driver_id")
+        )
         credited = union_all(credited, claims.distinct().join(members, "applicant_id").drop("applicant_id").distinct())
     return credited.groupBy(group).agg(*sums)
 
@@ -143,17 +164,22 @@ def flat_trips(tables: Tables) -> DataFrame:
     return flatten(driven, totals, tables).select(FLAT_TRIPS.names)
 
 
+def newest_load_first() -> list[Column | str]:
+    """The order in which the loads of one trip take precedence: the latest, and of those the smallest row."""
+    return [F.desc("tm_loaded_utc_at"), *TRIPS.names]
+
+
 def merge_loads(stored: DataFrame, arrived: DataFrame) -> DataFrame:
     """The current row of every trip in either table, and its ``change``: inserted, replaced or null for none.
 
-    ``stored`` has one row per trip. The latest load wins whole, ties going to the smallest row. That choice and
-    ``first_loaded_at`` are both minima, so loads can be merged twice or in any order.
+    ``stored`` has one row per trip. The newest load wins whole. That choice and ``first_loaded_at`` are both
+    minima, so loads can be merged twice or in any order.
     """
     versions = union_all(
         stored.withColumn("is_stored", F.lit(True)),
         arrived.withColumns({"first_loaded_at": F.col("tm_loaded_utc_at"), "is_stored": F.lit(False)}),
     )
-    order = [F.desc("tm_loaded_utc_at"), *TRIPS.names, F.desc("is_stored")]
+    order = [*newest_load_first(), F.desc("is_stored")]
     winners = first_per_key(versions.drop("first_loaded_at"), "sk_journey", order)
     history = versions.groupBy("sk_journey").agg(
         F.min("first_loaded_at").alias("first_loaded_at"),

@@ -24,4 +24,8 @@ def with_broken_rules(participants: DataFrame, run: Run) -> DataFrame:
         "negative_count": "do_num < 0 OR do_strange_num < 0",
         "self_referral": "godfather_id = applicant_id OR applicant_code = applicant_email",
     }
-    return lookup(participants, repeated, "applicant_id", "left").withColumn("broken_rules", all_true(checks)).drop("copies")
+    return (
+        lookup(participants, repeated, "applicant_id", "left")
+        .withColumn("broken_rules", all_true(checks))
+        .drop("copies")
+    )

@@ -35,6 +35,8 @@ def run_day(tables: Tables, store: ProgramStore, run: Run) -> None:
     finished = run_log(store)
     if finished.has(run.label(JOB)):
         return
+    if any(label > run.label(JOB) for label in finished.labels()):
+        raise ValueError(f"a later day is finished already, and running {run.as_of} would set its states back")
     enroll(tables, store, run)
     refresh(tables, store, run)
     pay.pay(tables, store, run)

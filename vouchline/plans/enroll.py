@@ -1,7 +1,6 @@
 """The enrollment job: sign up referred drivers who have just completed their first trip."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from vouchline.functions import rules
 from vouchline.functions.clock import moment

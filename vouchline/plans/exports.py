@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from vouchline.functions.clock import moment
 from vouchline.operators import bonuses, messages
 from vouchline.operators.delivery import Sender, attempt_delivery, undelivered
-from vouchline.operators.profiles import Role, is_incomplete, profiles_of_both_roles
+from vouchline.operators.profiles import Role, for_both_roles, is_incomplete, profile_pages, profiles, split_by_length
 from vouchline.operators.relational import union_all
 from vouchline.plans.store import ProgramStore
 from vouchline.session import concurrently
@@ -14,25 +14,46 @@ from vouchline.settings import DEFAULT_RUN, Run
 from vouchline.sources.scratch import materialize_and_measure
 from vouchline.sources.tables import Source, Tables
 
+PROFILES_JOB = "profiles"
+PAGE_SIZE = 10_000
+
 
 def export_profiles(participants: DataFrame, store: ProgramStore, run: Run) -> None:
-    """Write this run's update for each complete profile, set the incomplete ones aside and report both counts."""
-    label = run.label("profiles")
+    """Write this run's update for each complete profile, set the others aside and report the counts."""
+    label = run.label(PROFILES_JOB)
     if store.job_log.has(label):
         return
+    sendable, oversized = _set_aside_oversized(participants, store, run)
     built, counts = materialize_and_measure(
-        profiles_of_both_roles(participants, run.version),
+        for_both_roles(lambda role: profiles(sendable[role], role, run.version)),
         profile_updates=F.count_if(~is_incomplete()),
         rejected_profiles=F.count_if(is_incomplete()),
     )
-    complete, rejected = built.where(~is_incomplete()), built.where(is_incomplete())
-    updates = (messages.profile_updates(complete.where(F.col("profile_role") == role.value), role, run) for role in Role)
+    complete = {role: built.where((F.col("profile_role") == role.value) & ~is_incomplete()) for role in Role}
+    updates = union_all(*(messages.profile_updates(complete[role], role, run) for role in Role))
+    rejected = built.where(is_incomplete()).withColumn("as_of", moment(run.as_of))
     concurrently(
         store.spark,
-        lambda: store.profile_outbox.append_once(union_all(*updates), label),
-        lambda: store.rejected_profiles.append_once(rejected.withColumn("as_of", moment(run.as_of)), label),
+        lambda: store.profile_outbox.append_once(updates, label),
+        lambda: store.rejected_profiles.append_once(rejected, label),
     )
-    store.report("profiles", run, counts)
+    store.report(PROFILES_JOB, run, {**counts, "oversized_profiles": oversized})
+
+
+def _set_aside_oversized(participants: DataFrame, store: ProgramStore, run: Run) -> tuple[dict[Role, DataFrame], int]:
+    """Store the profiles that no single row could hold as pages.
+
+    Returns the remaining participants of each role, and the number of profiles set aside.
+    """
+    limit, label = run.max_profile_entries, run.label(PROFILES_JOB)
+    if participants.count() <= limit:
+        return dict.fromkeys(Role, participants), 0
+    short, long = {}, {}
+    for role in Role:
+        short[role], long[role] = split_by_length(participants, role, limit)
+    pages = for_both_roles(lambda role: profile_pages(long[role], role, run.version, min(limit, PAGE_SIZE)))
+    store.oversized_profiles.append_once(pages.withColumn("as_of", moment(run.as_of)), label)
+    return short, store.oversized_profiles.written(label).where("page_no = 1").count()
 
 
 def deliver(outbox: DataFrame, send: Sender, store: ProgramStore, senders: int | None = None) -> DataFrame:
@@ -46,14 +67,18 @@ def deliver(outbox: DataFrame, send: Sender, store: ProgramStore, senders: int |
     return store.deliveries.read()
 
 
-def profile_outbox(spark: SparkSession, source: Source, run: Run = DEFAULT_RUN, store_dir: str | None = None) -> DataFrame:
+def profile_outbox(
+    spark: SparkSession, source: Source, run: Run = DEFAULT_RUN, store_dir: str | None = None
+) -> DataFrame:
     """Queue one profile update per complete referrer or applicant profile."""
     store = ProgramStore(spark, store_dir)
     export_profiles(Tables(spark, source).participants, store, run)
     return store.profile_outbox.written(run.label("profiles"))
 
 
-def bonus_outbox(spark: SparkSession, source: Source, run: Run = DEFAULT_RUN, store_dir: str | None = None) -> DataFrame:
+def bonus_outbox(
+    spark: SparkSession, source: Source, run: Run = DEFAULT_RUN, store_dir: str | None = None
+) -> DataFrame:
     """Queue a "bonus granted" trigger for each payable leg that has none yet, and return the outbox."""
     outbox = ProgramStore(spark, store_dir).bonus_outbox
     legs = bonuses.accepted_legs(bonuses.owed_legs(Tables(spark, source).participants, run))
@@ -61,7 +86,9 @@ def bonus_outbox(spark: SparkSession, source: Source, run: Run = DEFAULT_RUN, st
     return outbox.read()
 
 
-def cohort_export(spark: SparkSession, source: Source, run: Run = DEFAULT_RUN, store_dir: str | None = None) -> DataFrame:
+def cohort_export(
+    spark: SparkSession, source: Source, run: Run = DEFAULT_RUN, store_dir: str | None = None
+) -> DataFrame:
     """Export everyone ever enrolled as JSON documents for the analytics service, and list the ids they hold."""
     export = ProgramStore(spark, store_dir).cohort
     export.replace(messages.cohort_documents(Tables(spark, source).participants, run.cohort), run.label("cohort"))

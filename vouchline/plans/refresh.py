@@ -61,7 +61,9 @@ def refresh_v2(spark: SparkSession, source: Source, run: Run = DEFAULT_RUN, stor
     return refresh(Tables(spark, source), ProgramStore(spark, store_dir), run.under(Version.V2))
 
 
-def staged_trips(spark: SparkSession, source: Source, run: Run = DEFAULT_RUN, store_dir: str | None = None) -> DataFrame:
+def staged_trips(
+    spark: SparkSession, source: Source, run: Run = DEFAULT_RUN, store_dir: str | None = None
+) -> DataFrame:
     """Stage the completed trips of running participants up to the end of their deadline day."""
     tables = Tables(spark, source, *progress.INPUTS[Version.V2])
     return stage(tables, tables.participants, ProgramStore(spark, store_dir), run).select(FLAT_TRIPS.names)

@@ -25,6 +25,7 @@ log = logging.getLogger(__name__)
 
 REGION_REPORTS = schema(as_of=TIME, region_id=TEXT, new_applicants=LONG, duplicates=LONG)
 REJECTED_PROFILES = schema(PROFILES, profile_role=TEXT, as_of=TIME)
+OVERSIZED_PROFILES = schema(REJECTED_PROFILES, page_no=LONG)
 JOB_LOG = schema(as_of=TIME, version=TEXT, job=TEXT, measure=TEXT, value=LONG)
 
 
@@ -45,6 +46,7 @@ class ProgramStore:
         self.cohort = StoredTable(spark, f"{self.folder}/cohort", COHORT_DOCUMENTS, "json", ["document_no"])
         self.rejected_legs = self.table("rejected_legs", REJECTED_LEGS)
         self.rejected_profiles = self.table("rejected_profiles", REJECTED_PROFILES)
+        self.oversized_profiles = self.table("oversized_profiles", OVERSIZED_PROFILES)
         self.region_reports = self.table("region_reports", REGION_REPORTS)
         self.job_log = self.table("job_log", JOB_LOG)
 
@@ -60,6 +62,10 @@ class ProgramStore:
         table.replace(rows)
         return table.read()
 
+    def as_inputs(self) -> dict[str, DataFrame]:
+        """The participants and the ledger as they stand, under the names of the input tables that they succeed."""
+        return {"participants": self.participants.read(), "bonus_requests": self.ledger.read()}
+
     def outbox(self) -> DataFrame:
         """Every message that the jobs have written, of all kinds."""
         outboxes = (self.enrollment_outbox, self.bonus_outbox, self.profile_outbox)
@@ -73,5 +79,7 @@ class ProgramStore:
 
     def counts(self, run: Run, *measures: str) -> DataFrame:
         """One row with these of a run's reported counts."""
-        columns = [F.zeroifnull(F.max(F.when(F.col("measure") == name, F.col("value")))).alias(name) for name in measures]
+        columns = [
+            F.zeroifnull(F.max(F.when(F.col("measure") == name, F.col("value")))).alias(name) for name in measures
+        ]
         return self.job_log.read().where(F.col("as_of") == moment(run.as_of)).agg(*columns)

@@ -13,6 +13,7 @@ from vouchline.operators import enrollment
 from vouchline.operators.relational import first_per_key, flag_members, lookup, union_all
 from vouchline.operators.spelling import one_edit_apart
 from vouchline.operators.terms import FROZEN_AS, newest_terms, terms_periods
+from vouchline.operators.trips import driver_keys
 from vouchline.settings import DEFAULT_RUN, Run, Version
 from vouchline.sources.scratch import materialize
 from vouchline.sources.tables import Source, Tables
@@ -38,6 +39,43 @@ def recent_first_trips(spark: SparkSession, source: Source, run: Run = DEFAULT_R
     )
 
 
+def enrollment_funnel(spark: SparkSession, source: Source, run: Run = DEFAULT_RUN) -> DataFrame:
+    """For every driver with a reported first trip, the furthest step towards enrollment that they reach.
+
+    This answers "why was I not enrolled?". ``outcome`` is ``enrolled``, ``eligible``, or the step at which the driver
+    drops out: ``broken_record``, ``no_code``, ``no_referrer``, ``self_referral``, ``no_terms`` or ``not_recent``.
+    """
+    tables = Tables(spark, source, *enrollment.INPUTS)
+    emails = tables.users.groupBy(F.col("id_user").alias("applicant_id")).agg(
+        F.min(normalize_email("ds_email")).alias("first_email"), F.max(normalize_email("ds_email")).alias("last_email")
+    )
+    offered = newest_terms(tables.region_config, run.version).selectExpr("region_id AS first_do_region_id")
+    attempts = lookup(enrollment.first_trips_by_region(tables, run, F.lit(True)), emails, "applicant_id")
+    attempts = flag_members(attempts, enrollment.eligible_referrers(tables.users), "applicant_code", "has_referrer")
+    attempts = flag_members(attempts, offered, "first_do_region_id", "has_terms")
+    hurdles = {
+        "broken_record": "first_email IS NULL",
+        "no_code": "NOT has_referrer AND coalesce(applicant_code, '') = ''",
+        "no_referrer": "NOT has_referrer",
+        "self_referral": "applicant_code = first_email AND applicant_code = last_email",
+        "no_terms": "NOT has_terms",
+        "not_recent": "is_recent IS NOT TRUE",
+    }
+    steps = F.lit([*hurdles, "eligible"])
+    reached = attempts.select("applicant_id", F.array_position(steps, first_true(hurdles, "eligible")).alias("step"))
+    reported = tables.first_trips.join(driver_keys(tables.drivers), "fk_driver_id").selectExpr(
+        "applicant_id", "1L AS step"
+    )
+    furthest = (
+        union_all(reached, reported)
+        .groupBy("applicant_id")
+        .agg(F.max("step").cast("int").alias("step"))
+    )
+    outcome = F.when(F.col("is_enrolled"), "enrolled").otherwise(F.element_at(steps, F.col("step")))
+    known = flag_members(furthest, tables.participants, "applicant_id", "is_enrolled")
+    return known.select("applicant_id", outcome.alias("outcome"))
+
+
 def enrollment_candidates(spark: SparkSession, source: Source, run: Run = DEFAULT_RUN) -> DataFrame:
     """Preview an enrollment run: every match of first trip, referrer and terms, flagged if already enrolled."""
     tables = Tables(spark, source, *enrollment.INPUTS)
@@ -77,6 +115,7 @@ def missed_enrollments(spark: SparkSession, source: Source, run: Run = DEFAULT_R
     eligible = enrollment.with_applicant_email(enrollment.exclude_enrolled(referred, tables.participants), tables.users)
     order = [F.desc("is_recent"), "dt_start_local_at", "godfather_id", "first_do_region_id", "tm_loaded_utc_at"]
     time_to_last_run = run.as_of - datetime.combine(run.lookback_start, datetime.min.time())
+    last_run = day_start("dt_start_local_at") + duration(time_to_last_run)
     return (
         first_per_key(eligible, "applicant_id", order)
         .where("NOT is_recent")
@@ -85,7 +124,7 @@ def missed_enrollments(spark: SparkSession, source: Source, run: Run = DEFAULT_R
             "godfather_id",
             F.col("first_do_region_id").alias("region_id"),
             F.col("dt_start_local_at").alias("first_trip_date"),
-            (F.col("tm_loaded_utc_at") > day_start("dt_start_local_at") + duration(time_to_last_run)).alias("arrived_late"),
+            (F.col("tm_loaded_utc_at") > last_run).alias("arrived_late"),
         )
     )
 
@@ -121,7 +160,11 @@ def invitation_code_outcomes(spark: SparkSession, source: Source) -> DataFrame:
 def mistyped_codes(spark: SparkSession, source: Source) -> DataFrame:
     """Invitation codes that look like an email, belong to nobody and are one character away from a driver's email."""
     tables = Tables(spark, source, "applications", "users")
-    emails = _accounts(tables.users).groupBy("invitation_code").agg(F.min("driver_id").alias("godfather_id"))
+    emails = (
+        _accounts(tables.users)
+        .groupBy("invitation_code")
+        .agg(F.min("driver_id").alias("godfather_id"))
+    )
     unknown = (
         _invitation_codes(tables.applications)
         .where(F.col("invitation_code").contains("@"))
@@ -167,7 +210,9 @@ def terms_in_force_audit(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def _invitation_codes(applications: DataFrame) -> DataFrame:
-    return applications.select("sk_applicantdetail", normalize_email("ds_driver_invitation_code").alias("invitation_code"))
+    return applications.select(
+        "sk_applicantdetail", normalize_email("ds_driver_invitation_code").alias("invitation_code")
+    )
 
 
 def _accounts(users: DataFrame) -> DataFrame:

@@ -94,7 +94,9 @@ def approx_region_overlap(spark: SparkSession, source: Source) -> DataFrame:
         .withColumn("position", F.row_number().over(Window.orderBy("region_id")))
     )
     earlier = sketches.selectExpr("region_id AS region_a", "sketch AS a", "position")
-    later = sketches.selectExpr("region_id AS region_b", "sketch AS b", "explode(sequence(0, position - 1)) AS position")
+    later = sketches.selectExpr(
+        "region_id AS region_b", "sketch AS b", "explode(sequence(0, position - 1)) AS position"
+    )
     return earlier.join(later.hint("shuffle_merge"), "position").selectExpr(
         "region_a",
         "region_b",

@@ -6,11 +6,12 @@ from pyspark.sql import functions as F
 from vouchline.functions import rules
 from vouchline.functions.choices import first_true, sort_key
 from vouchline.functions.clock import day_of, month_start
-from vouchline.operators import bonuses
+from vouchline.operators import bonuses, progress
+from vouchline.operators.enrollment import ENROLLMENT_ORDER
 from vouchline.operators.relational import first_per_key, flag_members, lookup, union_all
 from vouchline.operators.sequences import hash_block, number_rows
-from vouchline.settings import DEFAULT_RUN, Run
-from vouchline.sources.schemas import PARTICIPANTS
+from vouchline.operators.trips import newest_load_first, valid_trips
+from vouchline.settings import DEFAULT_RUN, Run, Version
 from vouchline.sources.tables import Source, Tables
 
 ACCOUNT = ("region_id", "currency", "currency_factor")
@@ -24,13 +25,15 @@ def owed_bonus_legs(spark: SparkSession, source: Source, run: Run = DEFAULT_RUN)
 def payment_preview(spark: SparkSession, source: Source, run: Run = DEFAULT_RUN) -> DataFrame:
     """A dry run of the payment job: the legs that would be paid, skipped or rejected, per region and currency."""
     tables = Tables(spark, source, "participants", "bonus_requests")
-    owed = flag_members(bonuses.owed_legs(tables.participants, run), tables.bonus_requests, "referral_bonus_id", "is_booked")
+    owed = bonuses.owed_legs(tables.participants, run)
+    owed = flag_members(owed, tables.bonus_requests, "referral_bonus_id", "is_booked")
     status = first_true({"rejected": "reject_reason IS NOT NULL", "in_ledger": "is_booked"}, otherwise="repeated")
     kept = bonuses.accepted_legs(owed.where("NOT is_booked"))
     # Every unpaid leg starts as a repeat and the kept ones are then moved over, which avoids ranking all copies.
     moved = "stack(2, 'new', 1, amount, 'repeated', -1, -amount) AS (status, legs, amount)"
+    counted = owed.select(*ACCOUNT, status.alias("status"), F.lit(1).alias("legs"), "amount")
     return (
-        union_all(owed.select(*ACCOUNT, status.alias("status"), F.lit(1).alias("legs"), "amount"), kept.selectExpr(*ACCOUNT, moved))
+        union_all(counted, kept.selectExpr(*ACCOUNT, moved))
         .groupBy(*ACCOUNT, "status")
         .agg(F.sum("legs").alias("legs"), F.sum("amount").alias("total_amount"))
         .where("legs > 0")
@@ -60,7 +63,13 @@ def ledger_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
             F.count("id").alias("ledger_rows"),
             F.sum("amount").alias("ledger_amount"),
         )
-        .select("referral_bonus_id", first_true(findings).alias("finding"), "expected_amount", "ledger_rows", "ledger_amount")
+        .select(
+            "referral_bonus_id",
+            first_true(findings).alias("finding"),
+            "expected_amount",
+            "ledger_rows",
+            "ledger_amount",
+        )
         .where("finding IS NOT NULL")
     )
 
@@ -88,11 +97,38 @@ def duplicate_payments(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def unearned_bonuses(spark: SparkSession, source: Source) -> DataFrame:
+    """Paid referrals that fall short of their target when only the newest load of each trip counts, and only once.
+
+    The refresh counts every repeated load and price, and version 2 never looks at an achieved referral again. Later
+    corrections and late strange prices therefore go unnoticed. This lists the bonuses that rest on them.
+    """
+    tables = Tables(spark, source, *progress.INPUTS[Version.V2])
+    paid = first_per_key(tables.participants.where(rules.is_marked_paid()), "applicant_id", ENROLLMENT_ORDER)
+    deadlines = paid.select("applicant_id", "dateline_dttm")
+    newest = first_per_key(tables.trips, "sk_journey", newest_load_first())
+    counts = (
+        valid_trips(tables.replacing(trips=newest), deadlines)
+        .where("local_start < dateline_dttm")
+        .groupBy("applicant_id")
+        .agg(F.count("*").alias("valid_trips"))
+    )
+    return (
+        bonuses.referral_legs(paid.join(counts, "applicant_id", "left").fillna(0, "valid_trips"))
+        .where("valid_trips < conditions_required_do")
+        .select(
+            "referral_bonus_id", "driver_id", "amount", "currency", "conditions_required_do", "do_num", "valid_trips"
+        )
+    )
+
+
 def payout_rollup(spark: SparkSession, source: Source) -> DataFrame:
     """All ledger rows by currency, region and accounting month, with subtotals per region and per currency."""
     ledger = Tables(spark, source).bonus_requests.withColumn("month_start", month_start("amount_dated_at"))
     levels = ["currency", "region_id", "month_start"]
-    grain = first_true({"currency": "grouping(region_id) = 1", "region": "grouping(month_start) = 1"}, otherwise="month")
+    grain = first_true(
+        {"currency": "grouping(region_id) = 1", "region": "grouping(month_start) = 1"}, otherwise="month"
+    )
     return (
         ledger.groupingSets([levels, levels[:2], levels[:1]], *levels)
         .agg(
@@ -115,7 +151,7 @@ def open_liability(spark: SparkSession, source: Source) -> DataFrame:
         "lapsed": F.col("state").isin(rules.CLEAR, rules.OBSOLETE) & rules.met_target(),
     }
     unpaid = (
-        first_per_key(tables.participants, "applicant_id", ["created_at_utc", *PARTICIPANTS.names])
+        first_per_key(tables.participants, "applicant_id", ENROLLMENT_ORDER)
         .withColumn("bucket", first_true(buckets))
         .where(~rules.is_marked_paid() & F.col("bucket").isNotNull())
     )
@@ -153,7 +189,8 @@ def payout_audit_sample(spark: SparkSession, source: Source, one_in: int = 50, s
     Rows are drawn in the order of a hash of their id, so a seed always gives the same sample. ``weight`` is the
     number of rows that a drawn row stands for.
     """
-    payments = bonuses.program_payments(Tables(spark, source).bonus_requests).withColumn("lot", F.xxhash64(F.lit(seed), "id"))
+    payments = bonuses.program_payments(Tables(spark, source).bonus_requests)
+    payments = payments.withColumn("lot", F.xxhash64(F.lit(seed), "id"))
     sizes = payments.groupBy("region_id").agg(F.count("*").alias("region_rows"))
     shuffled = number_rows(payments, "region_id", ["lot", "id"], hash_block("lot"), "draw_no")
     drawn = F.ceil(F.col("region_rows") / one_in)

@@ -41,14 +41,17 @@ def suspicious_rule_agreement(spark: SparkSession, source: Source) -> DataFrame:
 def participant_trips(tables: Tables) -> DataFrame:
     """Each completed trip of anyone ever enrolled once, with its earliest ``start`` and whether it was ``alerted``."""
     timed = completed(tables.trips, tables.end_states).where("tm_start_utc_at IS NOT NULL")
+    flagged = timed.withColumn("alerted", rules.has_short_trip_alert())
     return (
-        driven_by(timed.withColumn("alerted", rules.has_short_trip_alert()), tables.drivers, enrolled_ids(tables.participants))
+        driven_by(flagged, tables.drivers, enrolled_ids(tables.participants))
         .groupBy("applicant_id", "sk_journey")
         .agg(F.min("tm_start_utc_at").alias("start"), F.bool_or("alerted").alias("alerted"))
     )
 
 
-def trip_bursts(spark: SparkSession, source: Source, gap: timedelta = BURST_GAP, at_least: int = BURST_TRIPS) -> DataFrame:
+def trip_bursts(
+    spark: SparkSession, source: Source, gap: timedelta = BURST_GAP, at_least: int = BURST_TRIPS
+) -> DataFrame:
     """Runs of completed trips that a participant started only minutes apart, which real rides rarely allow."""
     trips = participant_trips(Tables(spark, source, "participants", "drivers", "trips", "end_states"))
     sums = {"trip_count": F.lit(1), "alerted_trips": F.col("alerted").cast("int")}

@@ -38,7 +38,10 @@ def cohort_conversion(spark: SparkSession, source: Source) -> DataFrame:
     return (
         Tables(spark, source)
         .participants.groupBy("applicant_id")
-        .agg(*smallest("created_at_utc", "first_do_region_id"), *(F.bool_or(test).alias(name) for name, test in stages.items()))
+        .agg(
+            *smallest("created_at_utc", "first_do_region_id"),
+            *(F.bool_or(test).alias(name) for name, test in stages.items()),
+        )
         .groupBy(F.col("first_do_region_id").alias("region_id"), week_start("created_at_utc").alias("cohort_week"))
         .agg(F.count("*").alias("enrolled"), *(F.count_if(name).alias(name) for name in stages))
         .withColumn("conversion", F.expr("met_target / enrolled"))
@@ -68,7 +71,9 @@ def target_sensitivity(
         .where(day_of(rules.deadline(F.col("week_limit"), run)) < run.yesterday)
         .withColumn("trip_target", F.explode(F.lit(list(trip_targets))))
         .groupBy(F.col("first_do_region_id").alias("region_id"), "week_limit", "trip_target")
-        .agg(F.count("*").alias("applicants"), F.expr("count_if(coalesce(trips[trial], 0) >= trip_target) AS achievers"))
+        .agg(
+            F.count("*").alias("applicants"), F.expr("count_if(coalesce(trips[trial], 0) >= trip_target) AS achievers")
+        )
     )
 
 
@@ -133,5 +138,9 @@ def cost_per_trip(spark: SparkSession, source: Source) -> DataFrame:
         .join(members.groupBy("region_id").agg(F.count("*").alias("recruits")), "region_id", "left")
         .join(distinct_trips_per_group(tables, members, "region_id").drop("strange_trips"), "region_id", "left")
         .fillna(0, ["spent", "recruits", "completed_trips"])
-        .selectExpr("*", "try_divide(spent, recruits) AS spent_per_recruit", "try_divide(spent, completed_trips) AS spent_per_trip")
+        .selectExpr(
+            "*",
+            "try_divide(spent, recruits) AS spent_per_recruit",
+            "try_divide(spent, completed_trips) AS spent_per_trip",
+        )
     )

@@ -66,7 +66,11 @@ def account_groups(users: DataFrame) -> DataFrame:
     """``(id_user, group_id)`` for the accounts that are connected to another through shared emails."""
     emails = users.select("id_user", normalize_email("ds_email").alias("email")).where("email != ''")
     # Tying each holder of an email to the smallest one connects them just as well as all pairs would.
-    hubs = emails.groupBy("email").agg(F.min("id_user").alias("hub"), F.max("id_user").alias("other")).where("hub != other")
+    hubs = (
+        emails.groupBy("email")
+        .agg(F.min("id_user").alias("hub"), F.max("id_user").alias("other"))
+        .where("hub != other")
+    )
     links = lookup(emails, hubs, "email").selectExpr("id_user AS a", "hub AS b")
     return connected_components(materialize(links)).toDF("id_user", "group_id")
 
@@ -92,7 +96,11 @@ def linked_accounts(spark: SparkSession, source: Source) -> DataFrame:
 
 def referrer_influence(spark: SparkSession, source: Source, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """Everyone's PageRank in the referral network, where recruits who recruit in turn count for more."""
-    pairs = Tables(spark, source).participants.selectExpr("applicant_id AS source", "godfather_id AS target").distinct()
+    pairs = (
+        Tables(spark, source)
+        .participants.selectExpr("applicant_id AS source", "godfather_id AS target")
+        .distinct()
+    )
     people = (
         pairs.selectExpr("stack(2, source, false, target, source != target) AS (node, recruited)")
         .groupBy("node")

@@ -2,8 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vouchline.operators.profiles import Role, defects, is_incomplete, profile_pages, profiles, profiles_of_both_roles
-from vouchline.operators.relational import union_all
+from vouchline.operators.profiles import Role, defects, for_both_roles, is_incomplete, profile_pages, profiles
 from vouchline.settings import Version
 from vouchline.sources.tables import Source, Tables
 
@@ -35,10 +34,11 @@ def referrer_profile_pages(spark: SparkSession, source: Source, page_size: int =
 
 def rejected_profiles(spark: SparkSession, source: Source) -> DataFrame:
     """The profiles, of either role, that an export would hold back because a field is null."""
-    return profiles_of_both_roles(Tables(spark, source).participants, Version.V2).where(is_incomplete())
+    participants = Tables(spark, source).participants
+    return for_both_roles(lambda role: profiles(participants, role, Version.V2)).where(is_incomplete())
 
 
 def profile_defects(spark: SparkSession, source: Source) -> DataFrame:
     """Profiles that cannot be sent or whose lists no longer line up, with the fields at fault."""
     participants = Tables(spark, source).participants
-    return union_all(*(defects(participants, role) for role in Role))
+    return for_both_roles(lambda role: defects(participants, role))

@@ -31,7 +31,13 @@ def qualifying_trips(spark: SparkSession, source: Source) -> DataFrame:
     tables = Tables(spark, source, *progress.INPUTS[Version.V1])
     spans = progress.deadline_spans(tables.participants.where(rules.is_active()))
     return progress.qualifying_trips(tables.trips, tables, spans).selectExpr(
-        "applicant_id", "last_deadline AS dateline_dttm", "sk_journey", "id_journey", "region_id", "local_start", "is_alerted"
+        "applicant_id",
+        "last_deadline AS dateline_dttm",
+        "sk_journey",
+        "id_journey",
+        "region_id",
+        "local_start",
+        "is_alerted",
     )
 
 
@@ -111,7 +117,9 @@ def deadline_reminders(
     """Whom to remind: running participants whose deadline is near, with the trips and hours they have left."""
     tables = Tables(spark, source, *progress.INPUTS[run.version])
     due, now = F.col("dateline_dttm"), F.col("local_now")
-    due_soon = tables.participants.withColumn("local_now", rules.local_now(run)).where((due > now) & (due <= now + duration(notice)))
+    due_soon = tables.participants.withColumn("local_now", rules.local_now(run)).where(
+        (due > now) & (due <= now + duration(notice))
+    )
     short = (
         progress.refresh_participants(tables, due_soon, run)
         .where(rules.is_running())
@@ -133,7 +141,9 @@ def time_to_target(spark: SparkSession, source: Source) -> DataFrame:
     goals = tables.participants.where("dateline_dttm IS NOT NULL AND conditions_required_do >= 1").select(*GOAL)
     trips = valid_trips(tables, goals.select("applicant_id").distinct())
     highest_target = goals.agg(F.max("conditions_required_do")).first()[0] or 1
-    numbered = number_first_rows(trips, "applicant_id", ["local_start", "sk_journey"], time_block("local_start"), highest_target)
+    numbered = number_first_rows(
+        trips, "applicant_id", ["local_start", "sk_journey"], time_block("local_start"), highest_target
+    )
     totals = trips.groupBy("applicant_id").agg(F.count("local_start").alias("valid_trips"))
     wanted = goals.distinct().withColumn("place", F.col("conditions_required_do"))
     return lookup(wanted.join(numbered, ["applicant_id", "place"], "left"), totals, "applicant_id", "left").selectExpr(
@@ -155,7 +165,9 @@ def daily_progress(spark: SparkSession, source: Source, run: Run = DEFAULT_RUN)
     )
     last_day = F.least(day_of("deadline"), F.lit(run.today))
     calendar = spans.where(F.col("first_day") <= last_day).select(
-        "applicant_id", F.explode(F.sequence("first_day", last_day)).alias("progress_date"), F.lit(True).alias("is_shown")
+        "applicant_id",
+        F.explode(F.sequence("first_day", last_day)).alias("progress_date"),
+        F.lit(True).alias("is_shown"),
     )
     trips = valid_trips(tables, spans).where("local_start < deadline")
     days = (

@@ -5,7 +5,8 @@ WITH spending AS (
     GROUP BY ALL
 ),
 yields AS (
-    SELECT first_do_region_id AS region_id, count(DISTINCT p.applicant_id) AS people, count(DISTINCT sk_journey) AS rides
+    SELECT first_do_region_id AS region_id, count(DISTINCT p.applicant_id) AS people,
+           count(DISTINCT sk_journey) AS rides
     FROM participants p LEFT JOIN $described_trips t ON t.applicant_id = p.applicant_id AND t.is_completed
     GROUP BY first_do_region_id
 )

@@ -10,6 +10,7 @@ WITH months AS (
 )
 SELECT * EXCLUDE total,
        total - as_referrer - as_referred AS other_amount,
-       (sum(total) OVER (PARTITION BY driver_id, currency, currency_factor, year(month_start) ORDER BY month_start))::BIGINT
+       (sum(total) OVER (PARTITION BY driver_id, currency, currency_factor, year(month_start)
+                           ORDER BY month_start))::BIGINT
            AS year_to_date
 FROM months

@@ -1,6 +1,7 @@
 WITH RECURSIVE emails AS (SELECT DISTINCT id_user, nullif(lower(trim(ds_email, ' ')), '') AS email FROM users),
 links AS (
-    SELECT DISTINCT a.id_user, b.id_user AS linked_id FROM emails a JOIN emails b USING (email) WHERE a.id_user <> b.id_user
+    SELECT DISTINCT a.id_user, b.id_user AS linked_id
+    FROM emails a JOIN emails b USING (email) WHERE a.id_user <> b.id_user
 ),
 reachable AS (
     SELECT * FROM links

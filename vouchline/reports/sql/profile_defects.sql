@@ -1,5 +1,6 @@
 WITH present AS (
-    SELECT profile_role, external_id, count(*) AS entries, count(COLUMNS(* EXCLUDE (profile_role, external_id, position)))
+    SELECT profile_role, external_id, count(*) AS entries,
+           count(COLUMNS(* EXCLUDE (profile_role, external_id, position)))
     FROM $profile_entries
     GROUP BY profile_role, external_id
 ),

@@ -1,4 +1,5 @@
-WITH RECURSIVE people AS (SELECT applicant_id AS person_id FROM participants UNION SELECT godfather_id FROM participants),
+WITH RECURSIVE people AS (SELECT applicant_id AS person_id FROM participants
+                          UNION SELECT godfather_id FROM participants),
 edges AS (
     SELECT *, count(*) OVER (PARTITION BY applicant_id) AS fan_out
     FROM (SELECT DISTINCT applicant_id, godfather_id FROM participants WHERE applicant_id <> godfather_id)

@@ -7,7 +7,8 @@ WITH judged AS (
 SELECT applicant_id, godfather_id, state, dateline_dttm,
        CASE WHEN dateline_dttm IS NULL THEN 'no_deadline'
             WHEN local_now IS NULL THEN 'no_zone'
-            WHEN dateline_dttm < local_now - INTERVAL 9 DAY THEN if(state = 'on_time', 'no_trips', 'frozen') END AS reason,
+            WHEN dateline_dttm < local_now - INTERVAL 9 DAY
+                THEN if(state = 'on_time', 'no_trips', 'frozen') END AS reason,
        (local_now::DATE - dateline_dttm::DATE)::INTEGER AS days_overdue
 FROM judged
 WHERE reason IS NOT NULL

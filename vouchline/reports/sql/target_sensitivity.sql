@@ -14,6 +14,7 @@ counted AS (
     FROM trials LEFT JOIN $valid_trips USING (applicant_id)
     GROUP BY applicant_id, region_id, week_limit
 )
-SELECT region_id, week_limit, trip_target, count(*) AS applicants, count(*) FILTER (trips_in_time >= trip_target) AS achievers
+SELECT region_id, week_limit, trip_target, count(*) AS applicants,
+       count(*) FILTER (trips_in_time >= trip_target) AS achievers
 FROM (SELECT *, unnest([5, 10, 15, 20, 30]) AS trip_target FROM counted)
 GROUP BY ALL

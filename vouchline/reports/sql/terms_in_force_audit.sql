@@ -1,5 +1,6 @@
 WITH numbered AS (
-    SELECT row_number() OVER () AS row_no, p.*, z.zone FROM participants p LEFT JOIN $known_zones z ON z.zone = p.timezone
+    SELECT row_number() OVER () AS row_no, p.*, z.zone
+    FROM participants p LEFT JOIN $known_zones z ON z.zone = p.timezone
 ),
 matched AS (
     SELECT applicant_id, godfather_id, first_do_region_id, first_do_local_dttm,

@@ -1,5 +1,6 @@
 WITH numbered AS (
-    SELECT *, row_number() OVER (PARTITION BY applicant_id ORDER BY local_start, sk_journey) AS trip_no FROM $valid_trips
+    SELECT *, row_number() OVER (PARTITION BY applicant_id ORDER BY local_start, sk_journey) AS trip_no
+    FROM $valid_trips
 ),
 goals AS (
     SELECT DISTINCT applicant_id, dateline_dttm, conditions_required_do

@@ -6,7 +6,8 @@ WITH scores AS (
     GROUP BY ALL
 )
 SELECT region_id,
-       (row_number() OVER (PARTITION BY region_id ORDER BY successes DESC, referrals DESC, godfather_id))::INTEGER AS place,
+       (row_number() OVER (PARTITION BY region_id
+                           ORDER BY successes DESC, referrals DESC, godfather_id))::INTEGER AS place,
        godfather_id, referrals, successes
 FROM scores
 QUALIFY place <= 10

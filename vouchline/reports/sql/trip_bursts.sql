@@ -5,7 +5,8 @@ WITH starts AS (
     GROUP BY applicant_id, sk_journey
 ),
 breaks AS (
-    SELECT *, start > lag(start) OVER (PARTITION BY applicant_id ORDER BY start) + INTERVAL 300 SECOND AS opens FROM starts
+    SELECT *, start > lag(start) OVER (PARTITION BY applicant_id ORDER BY start) + INTERVAL 300 SECOND AS opens
+    FROM starts
 ),
 runs AS (SELECT *, count(*) FILTER (opens) OVER (PARTITION BY applicant_id ORDER BY start) AS run_no FROM breaks)
 SELECT applicant_id, min(start) AS first_start, max(start) AS last_start, count(*) AS trip_count,

@@ -1,5 +1,6 @@
 WITH sources(link, key, targets) AS (
-    SELECT 'trip_driver', fk_driver_id::VARCHAR, (SELECT count(*) FROM drivers WHERE sk_driver = t.fk_driver_id) FROM trips t
+    SELECT 'trip_driver', fk_driver_id::VARCHAR, (SELECT count(*) FROM drivers WHERE sk_driver = t.fk_driver_id)
+    FROM trips t
     UNION ALL
     SELECT 'trip_agency', fk_agency_id, (SELECT count(*) FROM agencies WHERE sk_agency = t.fk_agency_id) FROM trips t
     UNION ALL
@@ -8,9 +9,11 @@ WITH sources(link, key, targets) AS (
     SELECT 'trip_end_state', fk_end_state_id, (SELECT count(*) FROM end_states WHERE sk_end_state = t.fk_end_state_id)
     FROM trips t
     UNION ALL
-    SELECT 'trip_pricing', sk_journey, (SELECT count(*) FROM trip_totals WHERE fk_journey_id = t.sk_journey) FROM trips t
+    SELECT 'trip_pricing', sk_journey, (SELECT count(*) FROM trip_totals WHERE fk_journey_id = t.sk_journey)
+    FROM trips t
     UNION ALL
-    SELECT 'first_trip_trip', sk_journey, (SELECT count(*) FROM trips WHERE sk_journey = f.sk_journey) FROM first_trips f
+    SELECT 'first_trip_trip', sk_journey, (SELECT count(*) FROM trips WHERE sk_journey = f.sk_journey)
+    FROM first_trips f
     UNION ALL
     SELECT 'first_trip_driver', fk_driver_id, (SELECT count(*) FROM drivers WHERE sk_driver = f.fk_driver_id)
     FROM first_trips f

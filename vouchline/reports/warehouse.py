@@ -40,8 +40,11 @@ def warehouse_integrity(spark: SparkSession, source: Source) -> DataFrame:
         return getattr(tables, table).groupBy(column).count().toDF(f"{name}_key", name)
 
     def measure(link: str, origin: tuple[str, str], target: tuple[str, str]) -> DataFrame:
-        keys = rows_per_key(*origin, "sources").join(rows_per_key(*target, "targets"), F.expr("sources_key = targets_key"), "left")
-        return keys.selectExpr(f"'{link}' AS link", *(f"coalesce(sum({rows}), 0) AS {name}" for name, rows in MEASURES.items()))
+        sources, targets = rows_per_key(*origin, "sources"), rows_per_key(*target, "targets")
+        keys = sources.join(targets, F.expr("sources_key = targets_key"), "left")
+        return keys.selectExpr(
+            f"'{link}' AS link", *(f"coalesce(sum({rows}), 0) AS {name}" for name, rows in MEASURES.items())
+        )
 
     return union_all(*(measure(link, *ends) for link, ends in LINKS.items()))
 

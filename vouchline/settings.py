@@ -6,6 +6,7 @@ from datetime import UTC, date, datetime, timedelta
 from enum import StrEnum
 from pathlib import Path
 
+# Where the sample warehouse ends. A scheduled run passes its own time, as the command line requires.
 DEFAULT_AS_OF = datetime(2024, 4, 5, 6)
 
 
@@ -49,6 +50,7 @@ class Run:
         grace_days: Days added to the weeks that the terms allow.
         clear_after_days: Days past the deadline after which a referral is blanked in the profiles.
         retire_after_days: Days past the deadline after which it is no longer refreshed or exported.
+        max_profile_entries: A profile with more referrals than this is stored in pages instead of being sent.
     """
 
     as_of: datetime = DEFAULT_AS_OF
@@ -57,6 +59,7 @@ class Run:
     grace_days: int = 1
     clear_after_days: int = 7
     retire_after_days: int = 9
+    max_profile_entries: int = 1_000_000
     campaigns: Campaigns = Campaigns()
     cohort: Cohort = Cohort()
 

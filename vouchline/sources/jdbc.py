@@ -32,14 +32,19 @@ class Database:
         mark = "`" if self.url.startswith(("jdbc:mysql", "jdbc:mariadb")) else '"'
         return f"{mark}{column}{mark}"
 
-    def read_table(self, spark: SparkSession, table: str, declared: StructType, split_by: str | None = None) -> DataFrame:
+    def read_table(
+        self, spark: SparkSession, table: str, declared: StructType, split_by: str | None = None
+    ) -> DataFrame:
         """A table, checked against ``declared``.
 
         ``split_by`` names a whole number, date or time column. Its range is then divided among parallel connections.
         """
-        return conform(self._load(spark, table, self._slices(spark, table, split_by) if split_by else None), declared, table)
+        slices = self._slices(spark, table, split_by) if split_by else None
+        return conform(self._load(spark, table, slices), declared, table)
 
-    def read_query(self, spark: SparkSession, query: str, declared: StructType, split_by: str | None = None) -> DataFrame:
+    def read_query(
+        self, spark: SparkSession, query: str, declared: StructType, split_by: str | None = None
+    ) -> DataFrame:
         """The result of a query that the database runs, read like a table."""
         return self.read_table(spark, f"({query}) queried", declared, split_by)
 
@@ -64,7 +69,8 @@ class Database:
     def _slices(self, spark: SparkSession, table: str, column: str) -> list[str] | None:
         """One condition per connection. Spark's own ``partitionColumn`` does not take timestamps without a zone."""
         name = self.quote(column)
-        low, high = self._load(spark, f"(SELECT MIN({name}) AS lowest, MAX({name}) AS highest FROM {table}) ends").first()
+        ends = f"(SELECT MIN({name}) AS lowest, MAX({name}) AS highest FROM {table}) ends"
+        low, high = self._load(spark, ends).first()
         if low is None or self.connections == 1:
             return None
         cuts = [_literal(low + (high - low) * step // self.connections) for step in range(1, self.connections)]

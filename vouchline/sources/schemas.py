@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import (
-    BinaryType,
     BooleanType,
     DataType,
     DateType,
@@ -15,7 +14,6 @@ from pyspark.sql.types import (
     TimestampNTZType,
 )
 
-BINARY = BinaryType()
 BOOLEAN = BooleanType()
 DATE = DateType()
 DOUBLE = DoubleType()

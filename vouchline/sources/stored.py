@@ -131,6 +131,8 @@ class StoredTable:
 class KeyedTable(StoredTable):
     """A stored table with one row per key. An append is an upsert: it writes the changed rows only, and they win."""
 
+    max_upserts = 50
+
     def __init__(self, spark: SparkSession, folder: str, columns: StructType, key: Sequence[str]):
         super().__init__(spark, folder, columns)
         self.key = list(key)
@@ -166,6 +168,8 @@ class KeyedTable(StoredTable):
         if remove is not None:
             changes = changes.unionByName(self._stamped(remove.select(self.key), True), allowMissingColumns=True)
         super().append(changes, label)
+        if sum(not commit.replaces for commit in self._visible(None)) > self.max_upserts:
+            self.compact()
 
     def _stamped(self, rows: DataFrame, removed: bool = False) -> DataFrame:
         return rows.withColumns({"commit_no": F.lit(self._next_number()), "is_removed": F.lit(removed)})

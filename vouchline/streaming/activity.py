@@ -51,8 +51,12 @@ def count_by_hour(trips: DataFrame, tables: Tables) -> DataFrame:
 def start(trips: DataFrame, tables: Tables, store: ProgramStore, every: str | None = None) -> list[StreamingQuery]:
     """Start one stream that upserts the changed counts and one that sets the late trips aside."""
     with feeds.disk_backed_state(store.spark):
-        counting = feeds.for_each_batch(count_by_hour(trips, tables), store, "activity", every, _window_counts(store).append)
-        diverting = feeds.for_each_batch(trips.where(feeds.is_late()), store, "late", every, late_trips(store).append_once)
+        counting = feeds.for_each_batch(
+            count_by_hour(trips, tables), store, "activity", every, _window_counts(store).append
+        )
+        diverting = feeds.for_each_batch(
+            trips.where(feeds.is_late()), store, "late", every, late_trips(store).append_once
+        )
         return [counting.outputMode("update").start(), diverting.start()]
 
 

@@ -19,7 +19,9 @@ def enrollments(store: ProgramStore) -> KeyedTable:
     return store.keyed_table("enrollments", PARTICIPANTS, "applicant_id")
 
 
-def start(first_trips: DataFrame, tables: Tables, store: ProgramStore, run: Run, every: str | None = None) -> list[StreamingQuery]:
+def start(
+    first_trips: DataFrame, tables: Tables, store: ProgramStore, run: Run, every: str | None = None
+) -> list[StreamingQuery]:
     """Upsert each new applicant's best candidate so far, and notify the referrer the first time.
 
     A candidate replaces the stored one only if it takes precedence, so the order of arrival does not matter. A stream

@@ -64,7 +64,10 @@ def disk_backed_state(spark: SparkSession, partitions: int | None = None) -> Ite
 
     A stream copies the session's settings when it starts, so they are put back afterwards.
     """
-    settings = {**STATE_SETTINGS, "spark.sql.shuffle.partitions": str(partitions or spark.sparkContext.defaultParallelism)}
+    settings = {
+        **STATE_SETTINGS,
+        "spark.sql.shuffle.partitions": str(partitions or spark.sparkContext.defaultParallelism),
+    }
     previous = {name: spark.conf.get(name, None) for name in settings}
     try:
         for name, value in settings.items():
@@ -94,7 +97,10 @@ def in_arrival_order(history: DataFrame, arrival: str, count: int) -> list[DataF
 
 
 def replay(
-    deliveries: Sequence[DataFrame], store: ProgramStore, name: str, start: Callable[[DataFrame], Sequence[StreamingQuery]]
+    deliveries: Sequence[DataFrame],
+    store: ProgramStore,
+    name: str,
+    start: Callable[[DataFrame], Sequence[StreamingQuery]],
 ) -> None:
     """Put each delivery into the backfill feed ``name`` in turn, and have the streams of ``start`` catch up on it."""
     feed = backfill_feed(store, name, deliveries[0].schema)

@@ -17,7 +17,11 @@ from vouchline.sources.tables import Source, Tables
 from vouchline.streaming import feeds
 
 LANDED_TRIPS = schema(TRIPS, status=TEXT, load_date=DATE)
-FAULTS = {"no_driver": "fk_driver_id IS NULL", "no_start": "tm_start_utc_at IS NULL", "no_region": "fk_region_id IS NULL"}
+FAULTS = {
+    "no_driver": "fk_driver_id IS NULL",
+    "no_start": "tm_start_utc_at IS NULL",
+    "no_region": "fk_region_id IS NULL",
+}
 
 
 def accepted_trips(store: ProgramStore) -> StoredTable:

@@ -11,7 +11,9 @@ from vouchline.sources.tables import Tables
 from vouchline.streaming import feeds
 
 
-def start(participants: DataFrame, tables: Tables, store: ProgramStore, run: Run, every: str | None = None) -> list[StreamingQuery]:
+def start(
+    participants: DataFrame, tables: Tables, store: ProgramStore, run: Run, every: str | None = None
+) -> list[StreamingQuery]:
     """Book each batch like the payment job does.
 
     The ledger itself is the memory of what was paid, so a row may be delivered again at any time. A stream that keeps

@@ -41,7 +41,9 @@ def priced_trips(store: ProgramStore) -> StoredTable:
     return store.table("priced_trips", PRICED_TRIPS)
 
 
-def start(trips: DataFrame, trip_totals: DataFrame, store: ProgramStore, every: str | None = None) -> list[StreamingQuery]:
+def start(
+    trips: DataFrame, trip_totals: DataFrame, store: ProgramStore, every: str | None = None
+) -> list[StreamingQuery]:
     """Append each pair when its second row arrives, and a trip as unpriced once both feeds have passed its window."""
     results, waiting = priced_trips(store), _waiting(store)
 
@@ -57,7 +59,9 @@ def start(trips: DataFrame, trip_totals: DataFrame, store: ProgramStore, every:
     finished = trips.where(F.col("fk_end_state_id") == rules.COMPLETED_END_STATE_KEY)
     arrivals = union_all(
         finished.selectExpr("sk_journey", "tm_loaded_utc_at AS loaded_at", "true AS is_trip", "fk_driver_id"),
-        trip_totals.selectExpr("fk_journey_id AS sk_journey", "tm_loaded_utc_at AS loaded_at", "false AS is_trip", "ds_pricing_source"),
+        trip_totals.selectExpr(
+            "fk_journey_id AS sk_journey", "tm_loaded_utc_at AS loaded_at", "false AS is_trip", "ds_pricing_source"
+        ),
     )
     return [feeds.for_each_batch(arrivals, store, "pricing", every, pair).start()]
 
@@ -78,7 +82,9 @@ def backfill_trip_pricing(
     histories = {"pricing_trips": tables.trips, "pricing_totals": tables.trip_totals}
     both = {feeds.backfill_feed(store, name, rows.schema): rows for name, rows in histories.items()}
     for number, part in enumerate(feeds.arrival_ranges(tables.trips, "tm_loaded_utc_at", batches)):
-        concurrently(spark, *(partial(feed.append_once, rows.where(part), f"delivery-{number}") for feed, rows in both.items()))
+        concurrently(
+            spark, *(partial(feed.append_once, rows.where(part), f"delivery-{number}") for feed, rows in both.items())
+        )
         trips, totals = (feeds.read_feed(spark, feed.folder, feed.schema) for feed in both)
         feeds.finish(start(trips, totals, store))
     close(store)
@@ -109,12 +115,13 @@ def _settled(rows: DataFrame, overdue: Column) -> DataFrame:
         overdue.alias("is_overdue"),
         time_slot(loaded, slot_width).alias("trip_slot"),
     )
+    reachable_slots = F.array(time_slot(loaded - window, slot_width), time_slot(loaded + window, slot_width))
     prices = rows.where("NOT is_trip").select(
         F.col("sk_journey").alias("fk_journey_id"),
         "ds_pricing_source",
         loaded.alias("totals_loaded_at"),
         F.col("is_new").alias("is_new_price"),
-        F.explode(F.array(time_slot(loaded - window, slot_width), time_slot(loaded + window, slot_width))).alias("slot"),
+        F.explode(reachable_slots).alias("slot"),
     )
     in_window = F.abs(F.col("totals_loaded_at") - F.col("trip_loaded_at")) <= window
     return (

@@ -1,7 +1,8 @@
 WITH starts AS (
     SELECT applicant_id, sk_journey, tm_start_utc_at AS start
     FROM $described_trips
-    WHERE tm_loaded_utc_at <= tm_start_utc_at + INTERVAL 48 HOUR AND applicant_id IN (SELECT applicant_id FROM participants)
+    WHERE tm_loaded_utc_at <= tm_start_utc_at + INTERVAL 48 HOUR AND applicant_id IN (SELECT applicant_id
+    FROM participants)
 ),
 breaks AS (
     SELECT *, start > lag(start) OVER (PARTITION BY applicant_id ORDER BY start) + INTERVAL 2 HOUR AS opens FROM starts
