@@ -9,6 +9,7 @@ import pytest
 from tests.support import in_duckdb, rows_of, write_tables
 from tests.tangled import tangled_tables
 from vouchline import Tables, locations
+from vouchline.operators.relational import union_all
 from vouchline.reports import estimates
 from vouchline.reports.finance import payout_audit_sample
 from vouchline.statements import expand
@@ -41,6 +42,30 @@ def test_active_drivers_are_within_five_percent_at_every_level(spark, folder):
         assert found[region, week] == [rows, pytest.approx(drivers, rel=0.05, abs=2), grain]
 
 
+def test_estimates_hold_beyond_the_size_of_a_sketch_and_ignore_repeats(spark, source):
+    # 300,000 drivers work in one region and 200,000 in another; 100,000 of them work in both.
+    rides = spark.range(500_000).selectExpr(
+        "if(id < 300000, id, id - 100000) AS fk_driver_id",
+        "if(id < 300000, 1L, 2L) AS fk_region_id",
+        "4L AS fk_end_state_id",
+        "date_add(DATE '2024-04-01', int(id % 5)) AS dt_start_local_at",
+    )
+    empty = source()
+    once, twice = ({**empty, "trips": union_all(empty["trips"], *[rides] * copies)} for copies in (1, 2))
+    active = rows_of(estimates.approx_active_drivers(spark, once))
+    assert [row[-1] for row in active[:3]] == pytest.approx([400_000, 300_000, 200_000], rel=0.05)
+    assert [row[-1] for row in rows_of(estimates.approx_active_drivers(spark, twice))] == [row[-1] for row in active]
+    ((*_, shared),) = rows_of(estimates.approx_region_overlap(spark, once))
+    assert shared == pytest.approx(100_000, abs=0.02 * 400_000)
+
+
+def test_frequent_codes_hold_beyond_the_size_of_the_sketch(spark):
+    code = "CASE WHEN id % 500 = 0 THEN 'heavy' WHEN id % 1010 = 1 THEN 'rare' ELSE string(id) END"
+    forms = spark.range(500_000).selectExpr("id AS sk_applicantdetail", f"{code} AS ds_driver_invitation_code")
+    found = rows_of(estimates.approx_frequent_codes(spark, {"applications": forms}))
+    assert found == [("heavy", pytest.approx(1000, abs=500), 500_000)]
+
+
 def test_delay_quantiles_are_real_delays_of_nearly_the_right_rank(spark, folder):
     truth = exact(
         folder,

@@ -137,6 +137,10 @@ def test_catching_up_sees_each_days_trips_only_and_resumes_after_the_last_finish
         (at("04-05 06:00"), 0, 2, 0),
     ]
     assert values_of(store.ledger.read(), "id") == [1, 2]
+    gils_profile = "kind = 'referrer_profile'"
+    updates = [f"referrer_profile:gil:2024-04-{day}T06:00:00" for day in ("03", "05")]
+    assert values_of(store.profile_outbox.read().where(gils_profile), "event_key") == updates
+    assert values_of(store.outbox().where(gils_profile), "event_key") == updates[-1:]
 
 
 def test_wrong_schema_in_the_last_jobs_input_stops_the_day_before_any_write(warehouse, store):

@@ -4,8 +4,8 @@ import logging
 import math
 from collections.abc import Mapping
 
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,7 +18,9 @@ log = logging.getLogger(__name__)
 
 COEFFICIENTS = schema(feature=TEXT, coefficient=DOUBLE)
 INTERCEPT = "intercept"
-RIDGE = 0.001
+# Coefficients are drawn towards zero with the weight of this many examples, and never with less than the floor.
+PRIOR_EXAMPLES = 3
+PENALTY_FLOOR = 1e-4
 DECIMALS = 5
 
 Features = Mapping[str, str]
@@ -39,7 +41,8 @@ def fit(examples: DataFrame, features: Features) -> dict[str, float]:
         base_odds = (totals["positives"] + 1) / (totals["negatives"] + 1)
         return {INTERCEPT: math.log(base_odds), **dict.fromkeys(features, 0.0)}
     vectors = VectorAssembler(inputCols=list(features), outputCol="features").transform(weighted)
-    model = GeneralizedLinearRegression(family="binomial", weightCol="count", regParam=RIDGE, tol=1e-4).fit(vectors)
+    penalty = max(PRIOR_EXAMPLES / sum(totals.values()), PENALTY_FLOOR)
+    model = LogisticRegression(weightCol="count", regParam=penalty).fit(vectors)
     fitted = {INTERCEPT: model.intercept, **dict(zip(features, model.coefficients, strict=True))}
     return {name: round(float(value), DECIMALS) for name, value in fitted.items()}
 

@@ -14,7 +14,7 @@ from vouchline.functions.choices import all_true, sort_key
 from vouchline.functions.clock import day_first_date, day_first_time, year_first_time
 from vouchline.functions.text import quoted
 from vouchline.operators.relational import lookup, union_all
-from vouchline.operators.sequences import number_rows, time_block
+from vouchline.operators.sequences import number_rows
 from vouchline.settings import Version
 from vouchline.sources.schemas import PARTICIPANTS, TEXT, schema
 
@@ -68,19 +68,16 @@ def display_fields(role: Role, version: Version) -> list[Column]:
 def profiles(participants: DataFrame, role: Role, version: Version) -> DataFrame:
     """One row per referrer or applicant, with all their active referrals in order of enrollment.
 
-    Entries are sorted and joined per enrollment run, in parallel, and the last step only strings those pieces
-    together. A profile is still a single row; ``profile_pages`` serves lists too long for that.
+    Stretches of a list are sorted and joined in parallel, and the last step only strings them together. A
+    profile is still a single row; ``profile_pages`` serves lists too long for that.
     """
-    entries = _entries(participants, role, version).withColumn("piece", time_block("created_at_utc"))
+    entries = _entries(participants, role, version).withColumn("piece", _piece())
     return _join_entries(_join_entries(entries, "piece").withColumnRenamed("piece", "position"))
 
 
 def profile_pages(participants: DataFrame, role: Role, version: Version, page_size: int) -> DataFrame:
     """The same lists cut into numbered pages of at most ``page_size`` entries, so that no row or group is large."""
-    entries = _entries(participants, role, version)
-    # One run stamps all its rows alike, so the start of the email, which is next in the order, divides them further.
-    block = F.struct("created_at_utc", F.substring("position.applicant_email", 1, 2))
-    numbered = number_rows(entries, "external_id", ["position"], block, "entry_no")
+    numbered = number_rows(_entries(participants, role, version), "external_id", ["position"], _piece(), "entry_no")
     paged = numbered.withColumns({"page_no": F.ceil(F.col("entry_no") / page_size), "position": F.col("entry_no")})
     return _join_entries(paged, "page_no")
 
@@ -124,12 +121,16 @@ def defects(participants: DataFrame, role: Role) -> DataFrame:
 def _entries(participants: DataFrame, role: Role, version: Version) -> DataFrame:
     return participants.where(rules.is_active()).select(
         F.col(OWNER[role]).alias("external_id"),
-        "created_at_utc",
         sort_key(*ENTRY_ORDER).alias("position"),
         *display_fields(role, version),
     )
 
 
+def _piece() -> Column:
+    """A stretch of a list. One run stamps all its rows alike, so the first letter of the email divides them further."""
+    return F.struct("position.created_at_utc", F.substring("position.applicant_email", 1, 1))
+
+
 def _join_entries(entries: DataFrame, *within: str) -> DataFrame:
     """Join each field in order of ``position``. Nulls are skipped, and a list of nothing but nulls is null."""
     ordered = F.sort_array(F.collect_list(F.struct("position", *FIELDS))).alias("entries")

@@ -44,11 +44,15 @@ def run_day(tables: Tables, store: ProgramStore, run: Run) -> None:
 
 
 def catch_up(tables: Tables, store: ProgramStore, run: Run, first_day: date, last_day: date) -> None:
-    """Run each day in order, at ``run``'s time of day, seeing only the trips that had been loaded by then."""
+    """Run each day in order, at ``run``'s time of day, seeing only the trips that had been loaded by then.
+
+    Profiles and the cohort are exported for the last day only, since those of earlier days are already out of date.
+    """
     for offset in range((last_day - first_day).days + 1):
         as_of = datetime.combine(first_day + timedelta(days=offset), run.as_of.time())
         loaded = tables.trips.where(F.col("tm_loaded_utc_at") <= moment(as_of))
-        run_day(tables.replacing(trips=loaded), store, replace(run, as_of=as_of))
+        exports = run.exports and as_of.date() == last_day
+        run_day(tables.replacing(trips=loaded), store, replace(run, as_of=as_of, exports=exports))
 
 
 def daily_run(spark: SparkSession, source: Source, run: Run = DEFAULT_RUN, store_dir: str | None = None) -> DataFrame:

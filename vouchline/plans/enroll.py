@@ -5,7 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from vouchline.functions import rules
 from vouchline.functions.clock import moment
 from vouchline.operators import enrollment
-from vouchline.operators.messages import cohort_documents, enrollment_triggers
+from vouchline.operators.messages import enrollment_triggers
+from vouchline.plans.exports import export_cohort
 from vouchline.plans.store import ProgramStore
 from vouchline.session import concurrently
 from vouchline.settings import DEFAULT_RUN, Run, Version
@@ -35,7 +36,7 @@ def enroll(tables: Tables, store: ProgramStore, run: Run) -> DataFrame:
     concurrently(
         store.spark,
         lambda: notify_referrers(store, run),
-        lambda: store.cohort.replace(cohort_documents(store.participants.read(), run.cohort), label),
+        lambda: export_cohort(store.participants.read(), store, run),
         lambda: _report(store, run, enrollment.region_counts(tables, run, referred, before, enrolled), before),
     )
     return enrolled

@@ -18,10 +18,16 @@ PROFILES_JOB = "profiles"
 PAGE_SIZE = 10_000
 
 
+def export_cohort(participants: DataFrame, store: ProgramStore, run: Run) -> None:
+    """Replace the cohort documents."""
+    if run.exports:
+        store.cohort.replace(messages.cohort_documents(participants, run.cohort), run.label("cohort"))
+
+
 def export_profiles(participants: DataFrame, store: ProgramStore, run: Run) -> None:
     """Write this run's update for each complete profile, set the others aside and report the counts."""
     label = run.label(PROFILES_JOB)
-    if store.job_log.has(label):
+    if not run.exports or store.job_log.has(label):
         return
     sendable, oversized = _set_aside_oversized(participants, store, run)
     built, counts = materialize_and_measure(
@@ -73,7 +79,7 @@ def profile_outbox(
     """Queue one profile update per complete referrer or applicant profile."""
     store = ProgramStore(spark, store_dir)
     export_profiles(Tables(spark, source).participants, store, run)
-    return store.profile_outbox.written(run.label("profiles"))
+    return store.profile_outbox.written(run.label(PROFILES_JOB))
 
 
 def bonus_outbox(
@@ -90,6 +96,7 @@ def cohort_export(
     spark: SparkSession, source: Source, run: Run = DEFAULT_RUN, store_dir: str | None = None
 ) -> DataFrame:
     """Export everyone ever enrolled as JSON documents for the analytics service, and list the ids they hold."""
-    export = ProgramStore(spark, store_dir).cohort
-    export.replace(messages.cohort_documents(Tables(spark, source).participants, run.cohort), run.label("cohort"))
-    return export.read().selectExpr("explode(ids) AS applicant_id", "name AS cohort_name", "id_type", "document_no")
+    store = ProgramStore(spark, store_dir)
+    export_cohort(Tables(spark, source).participants, store, run)
+    documents = store.cohort.read()
+    return documents.selectExpr("explode(ids) AS applicant_id", "name AS cohort_name", "id_type", "document_no")

@@ -13,7 +13,7 @@ from vouchline.operators.delivery import DELIVERY_STATUS
 from vouchline.operators.messages import COHORT_DOCUMENTS, MESSAGES, TRIGGERS
 from vouchline.operators.profiles import PROFILES
 from vouchline.operators.progress import STAGED_TRIPS
-from vouchline.operators.relational import union_all
+from vouchline.operators.relational import first_per_key, union_all
 from vouchline.operators.trips import REGION_ZONES
 from vouchline.settings import Run
 from vouchline.sources.literals import few_rows
@@ -67,9 +67,9 @@ class ProgramStore:
         return {"participants": self.participants.read(), "bonus_requests": self.ledger.read()}
 
     def outbox(self) -> DataFrame:
-        """Every message that the jobs have written, of all kinds."""
-        outboxes = (self.enrollment_outbox, self.bonus_outbox, self.profile_outbox)
-        return union_all(*(table.read().select(MESSAGES.names) for table in outboxes))
+        """The messages worth delivering: all triggers, and each driver's newest profile update in either role."""
+        updates = first_per_key(self.profile_outbox.read(), ["kind", "recipient_id"], [F.desc("event_key")])
+        return union_all(self.enrollment_outbox.read(), self.bonus_outbox.read(), updates).select(MESSAGES.names)
 
     def report(self, job: str, run: Run, counts: Mapping[str, int]) -> None:
         """Log a job's counts and record them, once per run."""

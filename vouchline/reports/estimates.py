@@ -12,9 +12,11 @@ from vouchline.plans.store import ProgramStore
 from vouchline.settings import DEFAULT_RUN, Run
 from vouchline.sources.tables import Source, Tables
 
-# Sketch sizes: standard errors of 0.8% and 0.4%, and a rank error of at most 0.01%.
-HLL_PRECISION = 14
-THETA_PRECISION = 16
+# Theta sketches with standard errors of 0.8% and 0.4%. Unlike Spark's HLL sketches they can be intersected, and their
+# estimate depends on the set of drivers alone, not on the order in which rows and sketches arrive.
+DAILY_PRECISION = 14
+OVERLAP_PRECISION = 16
+# A rank error of at most 0.01%.
 QUANTILE_ACCURACY = 10_000
 
 GRAINS = ["region_week", "region", "week", "all"]
@@ -27,7 +29,7 @@ def daily_driver_sketches(tables: Tables) -> DataFrame:
         _driven_trips(tables)
         .where("dt_start_local_at IS NOT NULL")
         .groupBy("region_id", F.col("dt_start_local_at").alias("trip_date"))
-        .agg(F.count("*").alias("trip_rows"), F.hll_sketch_agg("fk_driver_id", HLL_PRECISION).alias("drivers"))
+        .agg(F.count("*").alias("trip_rows"), F.theta_sketch_agg("fk_driver_id", DAILY_PRECISION).alias("drivers"))
     )
 
 
@@ -39,7 +41,7 @@ def roll_up_sketches(sketches: DataFrame) -> DataFrame:
         .agg(
             F.lit(GRAINS)[F.grouping_id().cast("int")].alias("grain"),
             F.sum("trip_rows").alias("trip_rows"),
-            F.hll_sketch_estimate(F.hll_union_agg("drivers")).alias("active_drivers"),
+            F.theta_sketch_estimate(F.theta_union_agg("drivers", DAILY_PRECISION)).alias("active_drivers"),
         )
         .select("grain", "region_id", "week_start", "trip_rows", "active_drivers")
     )
@@ -90,7 +92,7 @@ def approx_region_overlap(spark: SparkSession, source: Source) -> DataFrame:
     sketches = (
         _driven_trips(Tables(spark, source, "trips", "regions", "end_states"))
         .groupBy("region_id")
-        .agg(F.theta_sketch_agg("fk_driver_id", THETA_PRECISION).alias("sketch"))
+        .agg(F.theta_sketch_agg("fk_driver_id", OVERLAP_PRECISION).alias("sketch"))
         .withColumn("position", F.row_number().over(Window.orderBy("region_id")))
     )
     earlier = sketches.selectExpr("region_id AS region_a", "sketch AS a", "position")

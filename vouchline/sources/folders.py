@@ -14,6 +14,11 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     return [entry.getPath().getName() for entry in file_system.listStatus(path)] if file_system.exists(path) else []
 
 
+def remove_at_exit(spark: SparkSession, folder: str) -> None:
+    file_system, path = _resolve(spark, folder)
+    file_system.deleteOnExit(path)
+
+
 def exists(spark: SparkSession, location: str) -> bool:
     file_system, path = _resolve(spark, location)
     return file_system.exists(path)

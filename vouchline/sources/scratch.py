@@ -5,6 +5,8 @@ import uuid
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from vouchline.sources import folders
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -28,11 +30,13 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and cut their lineage.
 
-    A written table, unlike ``checkpoint()``, gives later joins its true size and lets them prune its columns.
+    A written table, unlike ``checkpoint()``, gives later joins its true size and lets them prune its columns. It goes
+    to a fresh folder, which is removed when the application ends.
     """
     spark = rows.sparkSession
     folder = new_folder(spark, "step")
     rows.write.parquet(folder)
+    folders.remove_at_exit(spark, folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
