@@ -164,9 +164,9 @@ def test_trip_dated_in_the_future_does_not_make_timely_ones_late(deliver, ana, s
 def test_trip_out_of_order_merges_two_shifts(deliver, ana, store):
     start = partial(shifts.start, tables=ana, store=store)
     deliver(start, trips=[trip(0, 1, NOON - DAY), trip(1, 1, NOON), trip(1, 1, NOON + 4 * HOUR)])
-    assert shifts.driver_shifts(store).read().count() == 3
+    assert shifts.driver_shifts(store).count() == 3
     deliver(start, twice=True, trips=[trip(2, 1, NOON + 2 * HOUR)])
-    assert rows_of(shifts.driver_shifts(store).read()) == [
+    assert rows_of(shifts.driver_shifts(store)) == [
         ("ana", NOON - DAY, NOON - DAY, 1),
         ("ana", NOON, NOON + 4 * HOUR, 2),
     ]

@@ -5,7 +5,7 @@ import inspect
 import logging
 import pkgutil
 from collections.abc import Callable, Iterator, Sequence
-from datetime import date, datetime
+from datetime import UTC, date, datetime
 from functools import partial
 from importlib import import_module
 
@@ -29,9 +29,22 @@ from vouchline.streaming import activity, enrollment, feeds, ingest, ledger, pri
 
 Arguments = argparse.Namespace
 
+
+def utc_time(text: str) -> datetime:
+    """An ISO time, which is taken as UTC unless it names its offset."""
+    time = datetime.fromisoformat(text)
+    return time.astimezone(UTC).replace(tzinfo=None) if time.tzinfo else time
+
+
+def assignment(text: str) -> tuple[str, str]:
+    name, value = text.split("=", 1)
+    return name, value
+
+
+ASSIGNMENTS = {"action": "append", "type": assignment, "default": []}
 TABLE_OPTIONS = {
     "--tables": {"required": True, "metavar": "FOLDER", "help": "holds one <name>.parquet per input table"},
-    "--table": {"action": "append", "default": [], "metavar": "NAME=PATH", "help": "a table that lies elsewhere"},
+    "--table": {**ASSIGNMENTS, "metavar": "NAME=PATH", "help": "a table that lies elsewhere"},
     "--from-store": {"metavar": "FOLDER", "help": "take the participants and the ledger from this store"},
 }
 STORE_OPTIONS = {"--store": {"required": True, "metavar": "FOLDER", "help": "holds the program's own tables"}}
@@ -42,13 +55,13 @@ OPTIONS = {
     "store": STORE_OPTIONS,
     "store_dir": STORE_OPTIONS,
     "run": {
-        "--as-of": {"required": True, "type": datetime.fromisoformat, "help": "the run's time in UTC"},
+        "--as-of": {"required": True, "type": utc_time, "help": "the run's time in UTC"},
         "--version": {"type": Version, "choices": list(Version), "default": Version.V2, "help": "of the rules"},
         "--settings": {"metavar": "FILE", "help": "TOML file with day counts, campaigns and the cohort"},
     },
     "database": {
         "--jdbc-url": {"required": True},
-        "--jdbc-option": {"action": "append", "default": [], "metavar": "NAME=VALUE"},
+        "--jdbc-option": {**ASSIGNMENTS, "metavar": "NAME=VALUE"},
     },
 }
 STREAMS = (activity, enrollment, ingest, ledger, pricing, progress, shifts)
@@ -123,13 +136,9 @@ def _feeds_of(start: Callable) -> list[str]:
     return [name for name in inspect.signature(start).parameters if name in INPUTS]
 
 
-def _pairs(assignments: list[str]) -> dict[str, str]:
-    return dict(assignment.split("=", 1) for assignment in assignments)
-
-
 def _source(spark: SparkSession, arguments: Arguments) -> dict:
     stored = ProgramStore(spark, arguments.from_store).as_inputs() if arguments.from_store else {}
-    return locations(arguments.tables, **(stored | _pairs(arguments.table)))
+    return locations(arguments.tables, **(stored | dict(arguments.table)))
 
 
 def _run(arguments: Arguments) -> Run:
@@ -145,7 +154,7 @@ def _call(function: Callable, spark: SparkSession, arguments: Arguments, **given
         "run": lambda: _run(arguments),
         "store": lambda: ProgramStore(spark, arguments.store),
         "store_dir": lambda: arguments.store,
-        "database": lambda: Database(arguments.jdbc_url, _pairs(arguments.jdbc_option)),
+        "database": lambda: Database(arguments.jdbc_url, dict(arguments.jdbc_option)),
     }
     standard = {name: builders[name]() for name in inspect.signature(function).parameters if name in builders}
     return function(**standard, **given)

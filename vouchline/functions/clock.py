@@ -93,6 +93,17 @@ def to_local(utc_time: Column | str, zone: Column | str) -> Column:
     return F.convert_timezone(F.lit("UTC"), _column(zone), utc_time)
 
 
+def is_before_in_any_zone(utc_time: Column | str, local_time: Column | str) -> Column:
+    """True if the margin is over a day, which is more than any zone lies from UTC."""
+    return _column(utc_time) < _column(local_time) - duration(timedelta(days=1))
+
+
+def is_locally_before(utc_time: Column | str, zone: Column | str, local_time: Column | str) -> Column:
+    """Compare in a known, non-null ``zone``. The costly conversion is made only where the two times are close."""
+    exactly = to_local(utc_time, zone) < _column(local_time)
+    return is_before_in_any_zone(utc_time, local_time) | (~is_before_in_any_zone(local_time, utc_time) & exactly)
+
+
 def year_first_time(time: Column | str) -> Column:
     """``2024-03-05 15:07:09``, fractions cut."""
     return F.substring_index(_column(time).cast("string"), ".", 1)

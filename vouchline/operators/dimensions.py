@@ -5,20 +5,32 @@ from pyspark.sql import functions as F
 
 BROADCAST_LIMIT_SETTING = "spark.vouchline.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 2**20
+BYTES_PER_ROW = 48
+BYTES_PER_COLUMN = 16
 
 HOT_SHARE = 0.001
 SAMPLED_SHARE = 0.01
 SALTS_PER_CORE = 16
 
 
-def join_dimension(facts: DataFrame, dimension: DataFrame, key: str, dimension_bytes: int, spread: Column) -> DataFrame:
-    """Inner join on ``key``: by broadcast if the measured ``dimension_bytes`` allow it, else by ``salted_join``."""
+def join_dimension(facts: DataFrame, dimension: DataFrame, key: str, spread: Column, at_most_bytes: int) -> DataFrame:
+    """Inner join on ``key``: by broadcast if the dimension is small enough, else by ``salted_join``.
+
+    ``at_most_bytes`` is a cheap upper bound. The dimension itself is measured only if that does not settle it.
+    """
     limit = int(facts.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
-    if dimension_bytes <= limit:
+    if at_most_bytes <= limit or broadcast_bytes(dimension) <= limit:
         return facts.join(F.broadcast(dimension), key)
     return salted_join(facts, dimension, key, spread)
 
 
+def broadcast_bytes(rows: DataFrame, further_columns: int = 0) -> int:
+    """The memory that flat ``rows`` take as a hash table, with room for some more numbers or timestamps in each."""
+    texts = (F.zeroifnull(F.octet_length(name)) for name, kind in rows.dtypes if kind == "string")
+    row_bytes = sum(texts, F.lit(BYTES_PER_ROW + BYTES_PER_COLUMN * (len(rows.columns) + further_columns)))
+    return rows.agg(F.zeroifnull(F.sum(row_bytes))).first()[0]
+
+
 def salted_join(facts: DataFrame, dimension: DataFrame, key: str, spread: Column) -> DataFrame:
     """Inner join that scatters hot keys' facts by the hash ``spread``, and copies only those keys' dimension rows.
 

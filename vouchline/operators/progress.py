@@ -12,7 +12,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vouchline.functions import rules
-from vouchline.functions.clock import day_of, day_start, duration, moment, to_local
+from vouchline.functions.clock import (
+    day_of,
+    day_start,
+    duration,
+    is_before_in_any_zone,
+    is_locally_before,
+    moment,
+    to_local,
+)
 from vouchline.operators.relational import lookup, union_all
 from vouchline.operators.sequences import running_sums, time_block
 from vouchline.operators.trips import FLAT_TRIPS, completed, driven_by, flatten, in_regions, local_start
@@ -52,7 +60,8 @@ def qualifying_trips(trips: DataFrame, tables: Tables, spans: DataFrame) -> Data
     flags = {"is_alerted": rules.has_short_trip_alert(), "has_id": F.col("id_journey").isNotNull()}
     theirs = driven_by(completed(trips, tables.end_states).withColumns(flags), tables.drivers, spans)
     placed = in_regions(theirs, tables.regions).where("time_zone IS NOT NULL")
-    return placed.where(_starts_before("tm_start_utc_at", "last_deadline")).withColumn("local_start", local_start())
+    in_time = placed.where(is_locally_before("tm_start_utc_at", "time_zone", "last_deadline"))
+    return in_time.withColumn("local_start", local_start())
 
 
 def alert_tallies(tables: Tables, participants: DataFrame) -> DataFrame:
@@ -171,7 +180,7 @@ def _priced_trips(tables: Tables, participants: DataFrame, totals: DataFrame) ->
 
 def _pricing_tallies(trips: DataFrame, weight: Column) -> DataFrame:
     usable = (F.col("end_state") == rules.COMPLETED_END_STATE) & F.col("time_zone").isNotNull()
-    in_time = trips.where(usable & _starts_before("start_at", "last_deadline"))
+    in_time = trips.where(usable & is_locally_before("start_at", "time_zone", "last_deadline"))
     in_time = in_time.withColumnRenamed("driver_id", "applicant_id")
     # Staging cuts by UTC date, so west of Greenwich a trip on the deadline's last evening does not count.
     counts_from = F.greatest(_first_deadline_after("start_at"), day_start("start_at"))
@@ -189,19 +198,9 @@ def _tallies(trips: DataFrame, counts_from: Column, has_id: Column, is_suspiciou
     )
 
 
-def _well_before(utc_start: str, deadline: str) -> Column:
-    """No zone is a whole day ahead of UTC. Testing this first spares most trips the costly zone conversion."""
-    return F.col(utc_start) < F.col(deadline) - duration(timedelta(days=1))
-
-
-def _starts_before(utc_start: str, deadline: str) -> Column:
-    not_well_after = F.col(utc_start) < F.col(deadline) + duration(timedelta(days=1))
-    return _well_before(utc_start, deadline) | (not_well_after & (to_local(utc_start, "time_zone") < F.col(deadline)))
-
-
 def _first_deadline_after(utc_start: str) -> Column:
     exact = F.greatest(to_local(utc_start, "time_zone") + duration(TICK), "first_deadline")
-    return F.when(_well_before(utc_start, "first_deadline"), F.col("first_deadline")).otherwise(exact)
+    return F.when(is_before_in_any_zone(utc_start, "first_deadline"), F.col("first_deadline")).otherwise(exact)
 
 
 def _counter(count: Column) -> Column:

@@ -54,6 +54,15 @@ def flag_members(rows: DataFrame, members: DataFrame, keys: Keys, flag: str) ->
     return lookup(rows, present, keys, "left").withColumn(flag, F.col(flag).isNotNull())
 
 
+def in_range_of(wanted: DataFrame, column: str) -> Column:
+    """``column`` lies between its least and greatest value in ``wanted``.
+
+    Spark applies this at the scan. Where keys grow with time, as warehouse keys do, looking up a recent batch thus
+    skips the files of all older history.
+    """
+    return F.col(column).between(wanted.agg(F.min(column)).scalar(), wanted.agg(F.max(column)).scalar())
+
+
 def union_all(*tables: DataFrame) -> DataFrame:
     """All rows of all tables, repeats kept. Columns are matched by name and are null where a table lacks them."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tables)

@@ -100,36 +100,37 @@ def with_gaps(rows: DataFrame, key: str, time: str, ties: str, block: Column) ->
     )
 
 
-def summarize_runs(rows: DataFrame, key: str, time: str, gap: timedelta, **values: Column) -> DataFrame:
-    """One row per run, which lasts as long as each of a key's rows follows the one before within ``gap``.
+def summarize_slots(rows: DataFrame, key: str, time: str, gap: timedelta, **values: Column) -> DataFrame:
+    """Per key and ``slot`` of time as wide as ``gap``: ``first_<time>``, ``last_<time>`` and the sums of ``values``.
 
-    The columns are the key, ``first_<time>``, ``last_<time>`` and the sum of each of ``values``.
+    No run can break inside a slot, so this one row stands for all of the slot's rows.
     """
+    ends = F.min(time).alias(f"first_{time}"), F.max(time).alias(f"last_{time}")
+    sums = (F.sum(value).alias(name) for name, value in values.items())
+    return rows.groupBy(key, time_slot(time, gap).alias("slot")).agg(*ends, *sums)
+
+
+def summarize_runs(rows: DataFrame, key: str, time: str, gap: timedelta, **values: Column) -> DataFrame:
+    """The same per run, which lasts as long as each of a key's rows follows the one before within ``gap``."""
+    first, last = f"first_{time}", f"last_{time}"
     return (
-        _slots(rows, key, time, gap, values)
+        summarize_slots(rows, key, time, gap, **values)
+        .withColumn("run_no", _run_number(key, first, last, gap))
         .groupBy(key, "run_no")
-        .agg(
-            F.min("opens").alias(f"first_{time}"),
-            F.max("closes").alias(f"last_{time}"),
-            *(F.sum(name).alias(name) for name in values),
-        )
+        .agg(F.min(first).alias(first), F.max(last).alias(last), *(F.sum(name).alias(name) for name in values))
         .drop("run_no")
     )
 
 
-def label_runs(rows: DataFrame, key: str, time: str, gap: timedelta) -> DataFrame:
-    """Add ``run_no``, the number of the row's run within its key, for measures that are not sums."""
-    runs = _slots(rows, key, time, gap, {}).select(key, "slot", "run_no")
-    return rows.withColumn("slot", time_slot(time, gap)).join(runs, [key, "slot"]).drop("slot")
+def label_runs(spans: DataFrame, key: str, first: str, last: str, gap: timedelta) -> DataFrame:
+    """Add ``run_no`` to spans of time. Those that overlap or lie within ``gap`` of each other share a number."""
+    slotted = spans.withColumn("slot", time_slot(first, gap))
+    slots = slotted.groupBy(key, "slot").agg(F.min(first).alias(first), F.max(last).alias(last))
+    runs = slots.select(key, "slot", _run_number(key, first, last, gap).alias("run_no"))
+    return slotted.join(runs, [key, "slot"]).drop("slot")
 
 
-def _slots(rows: DataFrame, key: str, time: str, gap: timedelta, values: Mapping[str, Column]) -> DataFrame:
-    """Cut time into slots as wide as the gap. No run breaks inside a slot, so one row can stand for all of its rows."""
+def _run_number(key: str, first: str, last: str, gap: timedelta) -> Column:
     in_order = Window.partitionBy(key).orderBy("slot")
-    breaks = F.col("opens") - F.lag("closes").over(in_order) > duration(gap)
-    sums = (F.sum(value).alias(name) for name, value in values.items())
-    return (
-        rows.groupBy(key, time_slot(time, gap).alias("slot"))
-        .agg(F.min(time).alias("opens"), F.max(time).alias("closes"), *sums)
-        .withColumn("run_no", F.count_if(breaks).over(in_order))
-    )
+    reached = F.max(last).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    return F.count_if(F.col(first) - reached > duration(gap)).over(in_order)

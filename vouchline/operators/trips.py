@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from vouchline.functions import rules
 from vouchline.functions.choices import first_true
-from vouchline.functions.clock import known_zone, to_local
-from vouchline.operators.dimensions import join_dimension
+from vouchline.functions.clock import is_locally_before, known_zone, to_local
+from vouchline.operators.dimensions import broadcast_bytes, join_dimension
 from vouchline.operators.relational import first_per_key, lookup, union_all
 from vouchline.sources.schemas import TEXT, TIME, TRIPS, schema
 from vouchline.sources.scratch import materialize, materialize_and_measure
@@ -28,8 +28,6 @@ FLAT_NAMES = {
     "ds_end_state": "end_state",
     "tm_start_utc_at": "start_at",
 }
-# Room for a number, a timestamp or a region id in a broadcast row, with its share of the hash table.
-BYTES_PER_COLUMN = 32
 
 
 def completed(trips: DataFrame, end_states: DataFrame) -> DataFrame:
@@ -69,12 +67,13 @@ def driver_keys(drivers: DataFrame) -> DataFrame:
 def driven_by(trips: DataFrame, drivers: DataFrame, people: DataFrame | None = None) -> DataFrame:
     """The trips of any known driver, or of ``people``, with ``applicant_id`` and the people's other columns added.
 
-    People have one row per applicant. They are resolved to driver keys first, so the trips, by far the largest
-    side, meet a single join.
+    People have one row per applicant and no other text column. They are resolved to driver keys first, so the trips,
+    by far the largest side, meet a single join.
     """
-    keyed = driver_keys(drivers) if people is None else lookup(driver_keys(drivers), people, "applicant_id")
-    size_bound = drivers.agg(F.sum(F.octet_length("id_driver") + BYTES_PER_COLUMN * len(keyed.columns))).first()[0]
-    return join_dimension(trips, keyed, "fk_driver_id", size_bound or 0, spread=F.xxhash64("sk_journey"))
+    everyone = driver_keys(drivers)
+    keyed = everyone if people is None else lookup(everyone, people, "applicant_id")
+    bound = broadcast_bytes(everyone, further_columns=len(keyed.columns) - len(everyone.columns))
+    return join_dimension(trips, keyed, "fk_driver_id", F.xxhash64("sk_journey"), bound)
 
 
 def pricing_verdicts(trip_totals: DataFrame) -> DataFrame:
@@ -89,10 +88,15 @@ def strange_trips(trip_totals: DataFrame) -> DataFrame:
     return trip_totals.where(rules.is_priced_strange()).selectExpr("fk_journey_id AS sk_journey").distinct()
 
 
-def valid_trips(tables: Tables, people: DataFrame) -> DataFrame:
-    """Each completed, normally priced trip of ``people`` once, with its earliest ``local_start`` and their columns."""
+def valid_trips(tables: Tables, people: DataFrame, before: Column | None = None) -> DataFrame:
+    """Each completed, normally priced trip of ``people`` once, with its earliest ``local_start`` and their columns.
+
+    With ``before``, a local time, the trips from then on are dropped ahead of any shuffle by trip.
+    """
     theirs = driven_by(completed(tables.trips, tables.end_states), tables.drivers, people)
     placed = in_regions(theirs, tables.regions).where("time_zone IS NOT NULL AND tm_start_utc_at IS NOT NULL")
+    if before is not None:
+        placed = placed.where(is_locally_before("tm_start_utc_at", "time_zone", before))
     return (
         lookup(placed, strange_trips(tables.trip_totals), "sk_journey", "left_anti")
         .groupBy("sk_journey", *people.columns)

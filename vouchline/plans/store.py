@@ -64,7 +64,10 @@ class ProgramStore:
 
     def as_inputs(self) -> dict[str, DataFrame]:
         """The participants and the ledger as they stand, under the names of the input tables that they succeed."""
-        return {"participants": self.participants.read(), "bonus_requests": self.ledger.read()}
+        if not self.participants.labels():
+            raise FileNotFoundError(f"no job has stored participants in {self.folder}")
+        stored = {"participants": self.participants, "bonus_requests": self.ledger}
+        return {name: table.read() for name, table in stored.items() if table.labels()}
 
     def outbox(self) -> DataFrame:
         """The messages worth delivering: all triggers, and each driver's newest profile update in either role."""

@@ -108,8 +108,7 @@ def unearned_bonuses(spark: SparkSession, source: Source) -> DataFrame:
     deadlines = paid.select("applicant_id", "dateline_dttm")
     newest = first_per_key(tables.trips, "sk_journey", newest_load_first())
     counts = (
-        valid_trips(tables.replacing(trips=newest), deadlines)
-        .where("local_start < dateline_dttm")
+        valid_trips(tables.replacing(trips=newest), deadlines, before=F.col("dateline_dttm"))
         .groupBy("applicant_id")
         .agg(F.count("*").alias("valid_trips"))
     )

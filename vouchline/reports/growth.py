@@ -64,7 +64,9 @@ def target_sensitivity(
     started = tables.participants.where("first_do_local_dttm IS NOT NULL").select("applicant_id", *start)
     applicants = first_per_key(started, "applicant_id", start)
     in_time = [F.count_if(F.col("local_start") < rules.deadline(F.lit(weeks), run)) for weeks in week_limits]
-    counts = valid_trips(tables, applicants).groupBy("applicant_id").agg(F.array(*in_time).alias("trips"))
+    longest = rules.deadline(F.lit(max(week_limits)), run)
+    trips = valid_trips(tables, applicants.drop("first_do_region_id"), before=longest)
+    counts = trips.groupBy("applicant_id").agg(F.array(*in_time).alias("trips"))
     return (
         applicants.join(counts, "applicant_id", "left")
         .select("*", F.posexplode(F.lit(list(week_limits))).alias("trial", "week_limit"))
@@ -107,7 +109,7 @@ def activity_after_deadline(spark: SparkSession, source: Source, run: Run = DEFA
         F.col("last_day") <= run.yesterday - timedelta(days=days)
     )
     counts = (
-        driven_by(completed(tables.trips, tables.end_states), tables.drivers, ended)
+        driven_by(completed(tables.trips, tables.end_states), tables.drivers, ended.drop("first_do_region_id"))
         .where(F.abs(F.date_diff("dt_start_local_at", "last_day")).between(1, days))
         .selectExpr("applicant_id", "sk_journey", "dt_start_local_at > last_day AS is_after")
         .distinct()

@@ -169,7 +169,7 @@ def daily_progress(spark: SparkSession, source: Source, run: Run = DEFAULT_RUN)
         F.explode(F.sequence("first_day", last_day)).alias("progress_date"),
         F.lit(True).alias("is_shown"),
     )
-    trips = valid_trips(tables, spans).where("local_start < deadline")
+    trips = valid_trips(tables, spans.drop("first_day"), before=F.col("deadline"))
     days = (
         union_all(calendar, trips.select("applicant_id", day_of("local_start").alias("progress_date"), "sk_journey"))
         .groupBy("applicant_id", "progress_date")

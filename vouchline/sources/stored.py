@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from vouchline.operators.relational import first_per_key
+from vouchline.operators.relational import first_per_key, in_range_of
 from vouchline.sources import folders
 from vouchline.sources.literals import no_rows
 from vouchline.sources.schemas import BOOLEAN, INT, schema
@@ -146,14 +146,8 @@ class KeyedTable(StoredTable):
         return self._live(untouched.unionByName(self._newest(changes)))
 
     def read_keys(self, wanted: DataFrame, before: str | None = None) -> DataFrame:
-        """The stored rows whose key occurs in ``wanted``.
-
-        Rows outside the range of the wanted keys are dropped at the scan. Where keys grow with time, as warehouse
-        keys do, a recent batch thus skips the files of all older history.
-        """
-        lead = self.key[0]
-        in_range = F.col(lead).between(wanted.agg(F.min(lead)).scalar(), wanted.agg(F.max(lead)).scalar())
-        nearby = self._load(self._visible(before)).where(in_range)
+        """The stored rows whose key occurs in ``wanted``."""
+        nearby = self._load(self._visible(before)).where(in_range_of(wanted, self.key[0]))
         return self._live(self._newest(nearby.join(wanted.select(self.key).distinct(), self.key, "left_semi")))
 
     def written(self, *labels: str) -> DataFrame:

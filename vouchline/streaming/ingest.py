@@ -41,10 +41,10 @@ def start(trips: DataFrame, store: ProgramStore, every: str | None = None) -> li
 
     def land(batch: DataFrame, label: str) -> None:
         rows = batch.withColumns({"status": first_true(FAULTS, "accepted"), "load_date": day_of("tm_loaded_utc_at")})
-        first_date, last_date = rows.agg(F.min("load_date"), F.max("load_date")).first()
+        (load_dates,) = rows.agg(F.collect_set("load_date")).first()
 
         def append_unseen(table: StoredTable, arrived: DataFrame) -> None:
-            seen = table.read().where(F.col("load_date").between(first_date, last_date))
+            seen = table.read().where(F.col("load_date").isin(load_dates))
             table.append_once(arrived.subtract(seen), label)
 
         concurrently(

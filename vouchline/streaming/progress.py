@@ -26,8 +26,8 @@ def live_progress(store: ProgramStore) -> KeyedTable:
 
 
 def counted_trips(store: ProgramStore) -> KeyedTable:
-    """The load of each trip that the counts reflect."""
-    return store.keyed_table("counted_trips", CURRENT_TRIPS, "sk_journey")
+    """The load of each trip that the counts reflect, and whether it was inserted or replaced another."""
+    return store.keyed_table("counted_trips", schema(CURRENT_TRIPS, change=TEXT), "sk_journey")
 
 
 def follow_active_participants(tables: Tables, store: ProgramStore) -> None:
@@ -58,7 +58,7 @@ def start(trips: DataFrame, tables: Tables, store: ProgramStore, every: str | No
         if not counted.has(label):
             merge_trips(counted, batch, label)
         added = counted.written(label)
-        replaced = counted.read_keys(added, before=label)
+        replaced = counted.read_keys(added.where("change = 'replaced'"), before=label)
         changes = union_all(added.withColumn("sign", F.lit(1)), replaced.withColumn("sign", F.lit(-1)))
         followed = counts.read()
         gains = _gains(changes, tables, followed).withColumn("is_touched", F.lit(True))

@@ -1,7 +1,9 @@
 """Grouping referred drivers' trips into working shifts as they arrive.
 
-Spark's session windows would keep all of a driver's rows in one task and cannot count distinct trips. Here the trip
-starts are stored, and each batch regroups only the shifts that its trips can reach.
+Spark's session windows would keep all of a driver's rows in one task and cannot count distinct trips. Here a batch's
+new trip starts are merged with the stored shifts that they reach, so even the endless shift of a fleet account costs
+one row per batch. Counts simply add up, except for trips whose start was corrected: those few are kept in a table of
+their own and counted once in each shift that they fall in.
 """
 
 from datetime import timedelta
@@ -12,8 +14,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from vouchline.functions.clock import duration
 from vouchline.operators.enrollment import enrolled_ids
-from vouchline.operators.relational import lookup, union_all
-from vouchline.operators.sequences import label_runs
+from vouchline.operators.relational import in_range_of, lookup, union_all
+from vouchline.operators.sequences import label_runs, summarize_slots
 from vouchline.operators.trips import driven_by
 from vouchline.plans.store import ProgramStore
 from vouchline.sources.schemas import LONG, TEXT, TIME, schema
@@ -22,45 +24,56 @@ from vouchline.sources.tables import Source, Tables
 from vouchline.streaming import feeds
 
 LONGEST_BREAK = timedelta(hours=2)
-TRIP_STARTS = schema(applicant_id=TEXT, sk_journey=LONG, tm_start_utc_at=TIME)
-SHIFTS = schema(applicant_id=TEXT, first_start=TIME, last_start=TIME, trip_count=LONG)
+TRIP = ["applicant_id", "sk_journey"]
+TRIP_STARTS = schema(applicant_id=TEXT, sk_journey=LONG, start=TIME)
+SHIFTS = schema(applicant_id=TEXT, first_start=TIME, last_start=TIME, trip_count=LONG, start_count=LONG)
 
 
-def driver_shifts(store: ProgramStore) -> KeyedTable:
-    return store.keyed_table("driver_shifts", SHIFTS, "applicant_id", "first_start")
+def driver_shifts(store: ProgramStore) -> DataFrame:
+    """The shifts as they stand, those still open included."""
+    return _shifts(store).read().drop("start_count")
+
 
+def corrected_starts(starts: DataFrame) -> DataFrame:
+    """Of distinct trip starts, those whose trip has another."""
+    return lookup(starts, starts.groupBy(TRIP).count().where("count > 1"), TRIP, "left_semi")
 
-def group_into_shifts(starts: DataFrame) -> DataFrame:
+
+def merge_shifts(shifts: DataFrame, new_starts: DataFrame, corrected: DataFrame) -> DataFrame:
+    """The shifts that result from adding ``new_starts`` to ``shifts``, given all ``corrected_starts`` so far."""
+    added = summarize_slots(new_starts, "applicant_id", "start", LONGEST_BREAK, start_count=F.lit(1))
+    marks = corrected.selectExpr(*TRIP, "start AS first_start", "start AS last_start").distinct()
     return (
-        label_runs(starts, "applicant_id", "tm_start_utc_at", LONGEST_BREAK)
+        label_runs(union_all(shifts, added, marks), "applicant_id", "first_start", "last_start", LONGEST_BREAK)
         .groupBy("applicant_id", "run_no")
         .agg(
-            F.min("tm_start_utc_at").alias("first_start"),
-            F.max("tm_start_utc_at").alias("last_start"),
-            F.count_distinct("sk_journey").alias("trip_count"),
+            F.min("first_start").alias("first_start"),
+            F.max("last_start").alias("last_start"),
+            F.expr("sum(start_count) - count(sk_journey) + count(DISTINCT sk_journey) AS trip_count"),
+            F.sum("start_count").alias("start_count"),
         )
-        .drop("run_no")
+        .where("start_count > 0")
     )
 
 
 def start(trips: DataFrame, tables: Tables, store: ProgramStore, every: str | None = None) -> list[StreamingQuery]:
     """Keep the shifts current. A trip that arrives out of order can extend a shift or merge two."""
-    starts, shifts = store.table("shift_trip_starts", TRIP_STARTS), driver_shifts(store)
+    starts, corrected = (store.table(name, TRIP_STARTS) for name in ("trip_starts", "corrected_trip_starts"))
+    shifts = _shifts(store)
 
     def regroup(batch: DataFrame, label: str) -> None:
         inputs = tables.reopened() if every else tables
-        starts.append_once(driven_by(batch, inputs.drivers, enrolled_ids(inputs.participants)), label)
-        arrived = starts.written(label).groupBy("applicant_id").agg(F.min("tm_start_utc_at").alias("since"))
+        theirs = driven_by(batch, inputs.drivers, enrolled_ids(inputs.participants))
+        known = starts.read(before=label).where(in_range_of(batch, "sk_journey"))
+        starts.append_once(theirs.selectExpr(*TRIP, "tm_start_utc_at AS start").subtract(known), label)
+        new_starts = starts.written(label)
+        corrected.append_once(corrected_starts(union_all(new_starts, known)).subtract(corrected.read()), label)
+
+        earliest = new_starts.groupBy("applicant_id").agg(F.min("start").alias("since"))
         within_reach = F.col("last_start") >= F.col("since") - duration(LONGEST_BREAK)
-        reopened = lookup(shifts.read(), arrived, "applicant_id").where(within_reach)
-        horizons = (
-            union_all(arrived, reopened.selectExpr("applicant_id", "first_start AS since"))
-            .groupBy("applicant_id")
-            .agg(F.min("since").alias("since"))
-        )
-        affected = lookup(starts.read(), horizons, "applicant_id").where("tm_start_utc_at >= since")
+        reopened = lookup(shifts.read(), earliest, "applicant_id").where(within_reach)
         if not shifts.has(label):
-            shifts.append(group_into_shifts(affected), label, remove=reopened)
+            shifts.append(merge_shifts(reopened, new_starts, corrected.read()), label, remove=reopened)
 
     return [feeds.for_each_batch(trips.where(~feeds.is_late()), store, "shifts", every, regroup).start()]
 
@@ -72,4 +85,8 @@ def backfill_driver_shifts(
     tables, store = Tables(spark, source, "trips", "drivers", "participants"), ProgramStore(spark, store_dir)
     deliveries = feeds.in_arrival_order(tables.trips, "tm_loaded_utc_at", batches)
     feeds.replay(deliveries, store, "shifts", lambda trips: start(trips, tables, store))
-    return driver_shifts(store).read()
+    return driver_shifts(store)
+
+
+def _shifts(store: ProgramStore) -> KeyedTable:
+    return store.keyed_table("driver_shifts", SHIFTS, "applicant_id", "first_start")
