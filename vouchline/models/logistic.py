@@ -1,4 +1,4 @@
-"""Logistic regression for the classifiers: fit on the train rows, store, score all rows, judge on the test rows."""
+"""Logistic regression for the classifiers: fit on the train rows, store, score all rows, check on the test rows."""
 
 import logging
 import math

@@ -111,12 +111,12 @@ def fit(history: DataFrame) -> DataFrame:
 
 
 def bonus_uplift(
-    spark: SparkSession, source: Source, run: Run = DEFAULT_RUN, store_dir: str | None = None
+    spark: SparkSession, source: Source, run: Run = DEFAULT_RUN, store_dir: str | None = None, cost_leeway: float = 0.1
 ) -> DataFrame:
     """Per region, nine variations of its current terms with the extra recruits, trips and spending per week.
 
-    ``is_recommended`` marks the variation with the most ``assured_extra_trips`` among those that do not raise the
-    cost per trip. Where the history proves no gain, that is the current terms.
+    ``is_recommended`` marks the variation with the most ``assured_extra_trips`` among those that raise the cost
+    per trip by no more than the share ``cost_leeway``. Where the history proves no gain, that is the current terms.
     """
     tables = Tables(spark, source, "region_config", "participants", "trips", "drivers", "end_states", "bonus_requests")
     history = materialize(panel(tables, run))
@@ -141,11 +141,12 @@ def bonus_uplift(
             "weekly_trips * trip_gain AS extra_trips",
             "weekly_trips * assured_trip_gain AS assured_extra_trips",
             "weekly_spend * spend_gain AS extra_spend",
-            "spend_gain > trip_gain AS raises_cost_per_trip",
+            "(1 + spend_gain) / (1 + trip_gain) - 1 AS cost_per_trip_change",
         )
     )
     smallest_change = F.expr("abs(bonus_factor - 1) + abs(target_factor - 1)")
-    order = ["raises_cost_per_trip", F.desc("assured_extra_trips"), smallest_change, "bonus_factor", "target_factor"]
+    too_dear = F.col("cost_per_trip_change") > cost_leeway
+    order = [too_dear, F.desc("assured_extra_trips"), smallest_change, "bonus_factor", "target_factor"]
     ranked = top_per_key(outcomes, "region_id", order, len(variations))
     return ranked.withColumn("is_recommended", F.col("place") == 1).drop("place")
 

@@ -113,7 +113,7 @@ def _around_rings(members: DataFrame) -> DataFrame:
     """Widen each ring member's summary of its own tree to the whole ring.
 
     The farthest node of a member's tree is ``position + depth`` steps from the ring's smallest member. To reach a
-    member with a higher position than its own, it has to go on past the smallest and round the ring.
+    member with a higher position than its own, it has to go on past the smallest and around the ring.
     """
     members = members.withColumn("span", F.expr("position + depth"))
     whole = members.groupBy("ring").agg(

@@ -57,10 +57,10 @@ def flag_members(rows: DataFrame, members: DataFrame, keys: Keys, flag: str) ->
 def in_range_of(wanted: DataFrame, column: str) -> Column:
     """``column`` lies between its least and greatest value in ``wanted``.
 
-    Spark applies this at the scan. Where keys grow with time, as warehouse keys do, looking up a recent batch thus
-    skips the files of all older history.
+    The two bounds are fetched at once, because Parquet skips data only for literals. Where keys grow with time, as
+    warehouse keys do, looking up a recent batch then passes over all older history.
     """
-    return F.col(column).between(wanted.agg(F.min(column)).scalar(), wanted.agg(F.max(column)).scalar())
+    return F.col(column).between(*wanted.agg(F.min(column), F.max(column)).first())
 
 
 def union_all(*tables: DataFrame) -> DataFrame:

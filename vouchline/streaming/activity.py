@@ -12,6 +12,7 @@ from vouchline.sources.schemas import LONG, TEXT, TIME, TRIPS, schema
 from vouchline.sources.stored import KeyedTable, StoredTable
 from vouchline.sources.tables import Source, Tables
 from vouchline.streaming import feeds
+from vouchline.streaming.backfill import BATCHES, Backfill
 
 COUNTS = ("trip_rows", "completed_rows", "alerted_rows")
 WINDOW_COUNTS = schema(region_id=TEXT, hour_start=TIME, window_start=LONG, **dict.fromkeys(COUNTS, LONG))
@@ -61,12 +62,11 @@ def start(trips: DataFrame, tables: Tables, store: ProgramStore, every: str | No
 
 
 def backfill_hourly_activity(
-    spark: SparkSession, source: Source, store_dir: str | None = None, batches: int = feeds.BACKFILL_BATCHES
+    spark: SparkSession, source: Source, store_dir: str | None = None, batches: int = BATCHES
 ) -> DataFrame:
     """Stream the warehouse's trips through the monitor and return the counts per region and hour."""
     tables, store = Tables(spark, source, "trips", "regions", "end_states"), ProgramStore(spark, store_dir)
-    deliveries = feeds.in_arrival_order(tables.trips, "tm_loaded_utc_at", batches)
-    feeds.replay(deliveries, store, "activity", lambda trips: start(trips, tables, store))
+    Backfill(store, "activity", tables.trips).run(lambda trips: start(trips, tables, store), batches)
     return hourly_activity(store)
 
 

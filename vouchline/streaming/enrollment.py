@@ -13,6 +13,7 @@ from vouchline.sources.schemas import PARTICIPANTS
 from vouchline.sources.stored import KeyedTable
 from vouchline.sources.tables import Source, Tables
 from vouchline.streaming import feeds
+from vouchline.streaming.backfill import BATCHES, Backfill
 
 
 def enrollments(store: ProgramStore) -> KeyedTable:
@@ -47,12 +48,12 @@ def backfill_enrollment(
     source: Source,
     run: Run = DEFAULT_RUN,
     store_dir: str | None = None,
-    batches: int = feeds.BACKFILL_BATCHES,
+    batches: int = BATCHES,
 ) -> DataFrame:
     """Stream all first trips, of any date, through enrollment and return the applicants that this enrolls."""
     tables, store = Tables(spark, source, *enrollment.INPUTS), ProgramStore(spark, store_dir)
-    deliveries = feeds.in_arrival_order(tables.first_trips, "sk_journey", batches)
-    feeds.replay(deliveries, store, "enrollment", lambda first_trips: start(first_trips, tables, store, run))
+    backfill = Backfill(store, "enrollment", tables.first_trips)
+    backfill.run(lambda first_trips: start(first_trips, tables, store, run), batches, arrival="sk_journey")
     return (
         enrollments(store)
         .read()

@@ -1,9 +1,9 @@
 """Feeds, which are folders that Parquet files keep arriving in, and the plumbing that all streams share."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import timedelta
-from itertools import pairwise
+from threading import Lock
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,12 +12,10 @@ from pyspark.sql.types import StructType
 
 from vouchline.functions.clock import duration
 from vouchline.plans.store import ProgramStore
-from vouchline.sources.stored import StoredTable
 
 LATE_AFTER = timedelta(hours=48)
 # How far a feed may stray from the order of its load times before a watermark drops rows.
 DISORDER = timedelta(hours=24)
-BACKFILL_BATCHES = 3
 
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -27,6 +25,7 @@ STATE_SETTINGS = {
     # Updated counts are written at once, so a batch that only forgets old state can wait for the next data.
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
+SETTINGS_LOCK = Lock()
 
 
 def read_feed(spark: SparkSession, folder: str, declared: StructType) -> DataFrame:
@@ -34,11 +33,6 @@ def read_feed(spark: SparkSession, folder: str, declared: StructType) -> DataFra
     return spark.readStream.schema(declared).parquet(str(folder), recursiveFileLookup=True)
 
 
-def backfill_feed(store: ProgramStore, name: str, declared: StructType) -> StoredTable:
-    """A feed inside the store. Its deliveries are labelled, so a backfill that is run again delivers nothing twice."""
-    return store.table(f"feeds/{name}", declared)
-
-
 def is_late() -> Column:
     """The trip reached the warehouse too long after its start for a live view."""
     return F.col("tm_loaded_utc_at") - F.col("tm_start_utc_at") > duration(LATE_AFTER)
@@ -59,54 +53,27 @@ def for_each_batch(
 
 
 @contextmanager
-def disk_backed_state(spark: SparkSession, partitions: int | None = None) -> Iterator[None]:
-    """Streams started inside keep their state in RocksDB, off the heap, by default in one partition per core.
+def disk_backed_state(spark: SparkSession) -> Iterator[None]:
+    """Streams started inside keep their state in RocksDB, off the heap, in one partition per core.
 
     A stream copies the session's settings when it starts, so they are put back afterwards.
     """
-    settings = {
-        **STATE_SETTINGS,
-        "spark.sql.shuffle.partitions": str(partitions or spark.sparkContext.defaultParallelism),
-    }
-    previous = {name: spark.conf.get(name, None) for name in settings}
-    try:
-        for name, value in settings.items():
+    settings = {**STATE_SETTINGS, "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    with SETTINGS_LOCK:
+        previous = {name: spark.conf.get(name, None) for name in settings}
+        _configure(spark, settings)
+        try:
+            yield
+        finally:
+            _configure(spark, previous)
+
+
+def _configure(spark: SparkSession, settings: Mapping[str, str | None]) -> None:
+    for name, value in settings.items():
+        if value is None:
+            spark.conf.unset(name)
+        else:
             spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in previous.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
-
-
-def arrival_ranges(history: DataFrame, arrival: str, count: int) -> list[Column]:
-    """Conditions that cut the column ``arrival`` into consecutive ranges holding about equal shares of ``history``."""
-    if count == 1:
-        return [F.lit(True)]
-    quantiles = F.percentile_approx(arrival, [step / count for step in range(1, count)], 100)
-    cuts = history.agg(quantiles.cast("array<string>")).first()[0] or []
-    reached = [F.col(arrival) > F.lit(cut).cast(history.schema[arrival].dataType) for cut in cuts]
-    return [lower & ~upper for lower, upper in pairwise([F.lit(True), *reached, F.lit(False)])]
-
-
-def in_arrival_order(history: DataFrame, arrival: str, count: int) -> list[DataFrame]:
-    """``history`` as about ``count`` deliveries. Rows that arrived together stay together."""
-    return [history.where(part) for part in arrival_ranges(history, arrival, count)]
-
-
-def replay(
-    deliveries: Sequence[DataFrame],
-    store: ProgramStore,
-    name: str,
-    start: Callable[[DataFrame], Sequence[StreamingQuery]],
-) -> None:
-    """Put each delivery into the backfill feed ``name`` in turn, and have the streams of ``start`` catch up on it."""
-    feed = backfill_feed(store, name, deliveries[0].schema)
-    for number, rows in enumerate(deliveries):
-        feed.append_once(rows, f"delivery-{number}")
-        finish(start(read_feed(store.spark, feed.folder, feed.schema)))
 
 
 def finish(queries: Sequence[StreamingQuery]) -> None:

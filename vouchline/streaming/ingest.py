@@ -15,6 +15,7 @@ from vouchline.sources.schemas import DATE, TEXT, TRIPS, schema
 from vouchline.sources.stored import StoredTable
 from vouchline.sources.tables import Source, Tables
 from vouchline.streaming import feeds
+from vouchline.streaming.backfill import BATCHES, Backfill
 
 LANDED_TRIPS = schema(TRIPS, status=TEXT, load_date=DATE)
 FAULTS = {
@@ -57,10 +58,9 @@ def start(trips: DataFrame, store: ProgramStore, every: str | None = None) -> li
 
 
 def backfill_trip_ingest(
-    spark: SparkSession, source: Source, store_dir: str | None = None, batches: int = feeds.BACKFILL_BATCHES
+    spark: SparkSession, source: Source, store_dir: str | None = None, batches: int = BATCHES
 ) -> DataFrame:
     """Stream the warehouse's trips into the landing tables, and return both with each row's ``status``."""
     store = ProgramStore(spark, store_dir)
-    deliveries = feeds.in_arrival_order(Tables(spark, source).trips, "tm_loaded_utc_at", batches)
-    feeds.replay(deliveries, store, "ingest", lambda trips: start(trips, store))
+    Backfill(store, "ingest", Tables(spark, source).trips).run(lambda trips: start(trips, store), batches)
     return union_all(accepted_trips(store).read(), unusable_trips(store).read()).drop("load_date")

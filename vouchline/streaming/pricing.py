@@ -6,7 +6,6 @@ and only the rows of the last hours are carried over to the next.
 """
 
 from datetime import datetime, timedelta
-from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,12 +15,12 @@ from vouchline.functions import rules
 from vouchline.functions.clock import duration, moment, time_slot
 from vouchline.operators.relational import union_all
 from vouchline.plans.store import ProgramStore
-from vouchline.session import concurrently
 from vouchline.sources.literals import no_rows
 from vouchline.sources.schemas import BOOLEAN, LONG, TEXT, TIME, schema
 from vouchline.sources.stored import StoredTable
 from vouchline.sources.tables import Source, Tables
 from vouchline.streaming import feeds
+from vouchline.streaming.backfill import BATCHES, Backfill
 
 PRICING_WINDOW = timedelta(hours=6)
 
@@ -75,18 +74,12 @@ def close(store: ProgramStore) -> None:
 
 
 def backfill_trip_pricing(
-    spark: SparkSession, source: Source, store_dir: str | None = None, batches: int = feeds.BACKFILL_BATCHES
+    spark: SparkSession, source: Source, store_dir: str | None = None, batches: int = BATCHES
 ) -> DataFrame:
     """Stream the warehouse's trips and prices to their end, and return the pairs and the trips left unpriced."""
     tables, store = Tables(spark, source, "trips", "trip_totals"), ProgramStore(spark, store_dir)
-    histories = {"pricing_trips": tables.trips, "pricing_totals": tables.trip_totals}
-    both = {feeds.backfill_feed(store, name, rows.schema): rows for name, rows in histories.items()}
-    for number, part in enumerate(feeds.arrival_ranges(tables.trips, "tm_loaded_utc_at", batches)):
-        concurrently(
-            spark, *(partial(feed.append_once, rows.where(part), f"delivery-{number}") for feed, rows in both.items())
-        )
-        trips, totals = (feeds.read_feed(spark, feed.folder, feed.schema) for feed in both)
-        feeds.finish(start(trips, totals, store))
+    backfill = Backfill(store, "pricing", tables.trips, tables.trip_totals)
+    backfill.run(lambda trips, trip_totals: start(trips, trip_totals, store), batches)
     close(store)
     return priced_trips(store).read()
 

@@ -15,6 +15,7 @@ from vouchline.sources.schemas import LONG, TEXT, TIME, schema
 from vouchline.sources.stored import KeyedTable
 from vouchline.sources.tables import Source, Tables
 from vouchline.streaming import feeds
+from vouchline.streaming.backfill import BATCHES, Backfill
 
 STREAM = "progress"
 GOAL = ["applicant_id", "dateline_dttm"]
@@ -68,12 +69,11 @@ def start(trips: DataFrame, tables: Tables, store: ProgramStore, every: str | No
 
 
 def backfill_progress(
-    spark: SparkSession, source: Source, store_dir: str | None = None, batches: int = feeds.BACKFILL_BATCHES
+    spark: SparkSession, source: Source, store_dir: str | None = None, batches: int = BATCHES
 ) -> DataFrame:
     """Stream the warehouse's trips through the live counts and return each active applicant's."""
     tables, store = Tables(spark, source, *progress.INPUTS[Version.V1]), ProgramStore(spark, store_dir)
-    deliveries = feeds.in_arrival_order(tables.trips, "tm_loaded_utc_at", batches)
-    feeds.replay(deliveries, store, STREAM, lambda trips: start(trips, tables, store))
+    Backfill(store, STREAM, tables.trips).run(lambda trips: start(trips, tables, store), batches)
     return live_progress(store).read()
 
 

@@ -22,6 +22,7 @@ from vouchline.sources.schemas import LONG, TEXT, TIME, schema
 from vouchline.sources.stored import KeyedTable
 from vouchline.sources.tables import Source, Tables
 from vouchline.streaming import feeds
+from vouchline.streaming.backfill import BATCHES, Backfill
 
 LONGEST_BREAK = timedelta(hours=2)
 TRIP = ["applicant_id", "sk_journey"]
@@ -79,12 +80,11 @@ def start(trips: DataFrame, tables: Tables, store: ProgramStore, every: str | No
 
 
 def backfill_driver_shifts(
-    spark: SparkSession, source: Source, store_dir: str | None = None, batches: int = feeds.BACKFILL_BATCHES
+    spark: SparkSession, source: Source, store_dir: str | None = None, batches: int = BATCHES
 ) -> DataFrame:
     """Stream the warehouse's trips into shifts and return them, those still open included."""
     tables, store = Tables(spark, source, "trips", "drivers", "participants"), ProgramStore(spark, store_dir)
-    deliveries = feeds.in_arrival_order(tables.trips, "tm_loaded_utc_at", batches)
-    feeds.replay(deliveries, store, "shifts", lambda trips: start(trips, tables, store))
+    Backfill(store, "shifts", tables.trips).run(lambda trips: start(trips, tables, store), batches)
     return driver_shifts(store)
 
 
