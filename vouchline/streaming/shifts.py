@@ -18,7 +18,7 @@ from vouchline.operators.relational import in_range_of, lookup, union_all
 from vouchline.operators.sequences import label_runs, summarize_slots
 from vouchline.operators.trips import driven_by
 from vouchline.plans.store import ProgramStore
-from vouchline.sources.schemas import LONG, TEXT, TIME, schema
+from vouchline.sources.schemas import BOOLEAN, LONG, TEXT, TIME, schema
 from vouchline.sources.stored import KeyedTable
 from vouchline.sources.tables import Source, Tables
 from vouchline.streaming import feeds
@@ -35,6 +35,13 @@ def driver_shifts(store: ProgramStore) -> DataFrame:
     return _shifts(store).read().drop("start_count")
 
 
+def distinct_starts(trips: DataFrame, known: DataFrame) -> DataFrame:
+    """Each start in either table once; it ``is_new`` unless it was ``known``."""
+    arrived = trips.selectExpr(*TRIP, "tm_start_utc_at AS start", "true AS is_new")
+    both = union_all(arrived, known.withColumn("is_new", F.lit(False)))
+    return both.groupBy(TRIP_STARTS.names).agg(F.bool_and("is_new").alias("is_new"))
+
+
 def corrected_starts(starts: DataFrame) -> DataFrame:
     """Of distinct trip starts, those whose trip has another."""
     return lookup(starts, starts.groupBy(TRIP).count().where("count > 1"), TRIP, "left_semi")
@@ -59,17 +66,18 @@ def merge_shifts(shifts: DataFrame, new_starts: DataFrame, corrected: DataFrame)
 
 def start(trips: DataFrame, tables: Tables, store: ProgramStore, every: str | None = None) -> list[StreamingQuery]:
     """Keep the shifts current. A trip that arrives out of order can extend a shift or merge two."""
-    starts, corrected = (store.table(name, TRIP_STARTS) for name in ("trip_starts", "corrected_trip_starts"))
-    shifts = _shifts(store)
+    starts = store.table("trip_starts", schema(TRIP_STARTS, is_new=BOOLEAN))
+    corrected, shifts = store.table("corrected_trip_starts", TRIP_STARTS), _shifts(store)
 
     def regroup(batch: DataFrame, label: str) -> None:
         inputs = tables.reopened() if every else tables
         theirs = driven_by(batch, inputs.drivers, enrolled_ids(inputs.participants))
-        known = starts.read(before=label).where(in_range_of(batch, "sk_journey"))
-        starts.append_once(theirs.selectExpr(*TRIP, "tm_start_utc_at AS start").subtract(known), label)
-        new_starts = starts.written(label)
-        corrected.append_once(corrected_starts(union_all(new_starts, known)).subtract(corrected.read()), label)
+        recent = starts.read(before=label).where(in_range_of(batch, "sk_journey"))
+        known = lookup(recent, batch.select("sk_journey").distinct(), "sk_journey", "left_semi")
+        starts.append_once(distinct_starts(theirs, known), label)
+        corrected.append_once(corrected_starts(starts.written(label)), label)
 
+        new_starts = starts.written(label).where("is_new")
         earliest = new_starts.groupBy("applicant_id").agg(F.min("start").alias("since"))
         within_reach = F.col("last_start") >= F.col("since") - duration(LONGEST_BREAK)
         reopened = lookup(shifts.read(), earliest, "applicant_id").where(within_reach)
