@@ -1,8 +1,10 @@
 """Joining a very large table to a dimension that grows with it, where a few keys hold much of the large table."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vouchline.operators.relational import free_name
+
 BROADCAST_LIMIT_SETTING = "spark.vouchline.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 2**20
 BYTES_PER_ROW = 48
@@ -18,12 +20,17 @@ def join_dimension(facts: DataFrame, dimension: DataFrame, key: str, spread: Col
 
     ``at_most_bytes`` is a cheap upper bound. The dimension itself is measured only if that does not settle it.
     """
-    limit = int(facts.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+    limit = broadcast_limit(facts.sparkSession)
     if at_most_bytes <= limit or broadcast_bytes(dimension) <= limit:
         return facts.join(F.broadcast(dimension), key)
     return salted_join(facts, dimension, key, spread)
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most bytes that a job may send to every executor."""
+    return int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+
+
 def broadcast_bytes(rows: DataFrame, further_columns: int = 0) -> int:
     """The memory that flat ``rows`` take as a hash table, with room for some more numbers or timestamps in each."""
     texts = (F.zeroifnull(F.octet_length(name)) for name, kind in rows.dtypes if kind == "string")
@@ -38,9 +45,10 @@ def salted_join(facts: DataFrame, dimension: DataFrame, key: str, spread: Column
     """
     salts = facts.sparkSession.sparkContext.defaultParallelism * SALTS_PER_CORE
     is_hot = F.col(key).isin(hot_keys(facts, key))
-    scattered = facts.withColumn("salt", F.when(is_hot, F.pmod(spread, salts).cast("int")).otherwise(0))
-    copied = dimension.withColumn("salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
-    return scattered.join(copied, [key, "salt"]).drop("salt")
+    salt = free_name(facts, "salt")
+    scattered = facts.withColumn(salt, F.when(is_hot, F.pmod(spread, salts).cast("int")).otherwise(0))
+    copied = dimension.withColumn(salt, F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
+    return scattered.join(copied, [key, salt]).drop(salt)
 
 
 def hot_keys(facts: DataFrame, key: str) -> list:

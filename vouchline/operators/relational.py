@@ -14,6 +14,14 @@ def key_list(keys: Keys) -> list[str]:
     return [keys] if isinstance(keys, str) else list(keys)
 
 
+def free_name(rows: DataFrame, name: str) -> str:
+    """A name for a working column that no column of ``rows`` has."""
+    taken = {column.lower() for column in rows.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
 def sort_order(order: Order) -> list[Column]:
     """Plain names ascend with nulls last; sort expressions stay as they are."""
     return [F.asc_nulls_last(term) if isinstance(term, str) else term for term in order]
