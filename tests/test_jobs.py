@@ -138,7 +138,8 @@ def test_catching_up_sees_each_days_trips_only_and_resumes_after_the_last_finish
     ]
     assert values_of(store.ledger.read(), "id") == [1, 2]
     gils_profile = "kind = 'referrer_profile'"
-    updates = [f"referrer_profile:gil:2024-04-{day}T06:00:00" for day in ("03", "05")]
+    updates = [f"referrer_profile:gil:2024-04-{day}T06:00:00" for day in ("03", "04", "05")]
+    assert store.cohort.labels() == {f"cohort-202404{day}T060000" for day in ("03", "04", "05")}
     assert values_of(store.profile_outbox.read().where(gils_profile), "event_key") == updates
     assert values_of(store.outbox().where(gils_profile), "event_key") == updates[-1:]
 

@@ -110,12 +110,19 @@ def test_local_stamp_follows_the_participants_zone(refreshed):
     assert rows_of(result, "updated_at_local", "state") == [(at("04-05 15:00"), "on_time"), (None, "expired")]
 
 
-def test_counter_stops_at_its_maximum_instead_of_failing_the_job(spark, tables):
+@pytest.mark.parametrize("ansi", ["true", "false"])
+def test_count_beyond_the_counter_fails_the_job_and_names_the_applicant(tables, configured, ansi):
+    configured({"spark.sql.ansi.enabled": ansi})
     rows = tables(participants=[participant("ana")]).participants
-    counts = rows.selectExpr(
-        "applicant_id", "dateline_dttm", "1L AS qualifying", "9000000000 AS completed", "1L AS suspicious"
-    )
-    assert rows_of(apply_progress(rows, counts, V1), *COUNTS) == [("achieved", 2**31 - 1, 1)]
+
+    def refreshed_with(completed: int, suspicious: int) -> list[tuple]:
+        weights = "1L AS qualifying", f"{completed}L AS completed", f"{suspicious}L AS suspicious"
+        return rows_of(apply_progress(rows, rows.selectExpr("applicant_id", "dateline_dttm", *weights), V1), *COUNTS)
+
+    assert refreshed_with(2**31, 1) == [("achieved", 2**31 - 1, 1)]
+    for suspicious in (0, 2**31):
+        with pytest.raises(Exception, match="applicant ana has 2147483648 trips"):
+            refreshed_with(2**31, suspicious)
 
 
 def test_trips_are_placed_in_their_own_zone(spark, source):

@@ -35,7 +35,6 @@ INPUTS = {
 STAGED_TRIPS = schema(FLAT_TRIPS, time_zone=TEXT, first_deadline=TIME, last_deadline=TIME)
 
 TICK = timedelta(microseconds=1)
-LARGEST_COUNT = 2**31 - 1
 WEIGHTS = ("qualifying", "completed", "suspicious")
 PROGRESS_COLUMNS = ("state", "do_num", "do_strange_num")
 REFRESHED_COLUMNS = (*PROGRESS_COLUMNS, "updated_at_utc", "updated_at_local")
@@ -122,7 +121,7 @@ def count_trips(
 def apply_progress(participants: DataFrame, counts: DataFrame, run: Run) -> DataFrame:
     """All participants rows, with fresh counts, state and stamps on those that have a qualifying trip.
 
-    The counters are 32-bit columns and stop at their maximum; the state is judged on the full count.
+    The counters are 32-bit columns. A count that does not fit fails the job, naming the applicant.
     """
     valid = F.col("completed") - F.col("suspicious")
     fresh = {
@@ -204,4 +203,5 @@ def _first_deadline_after(utc_start: str) -> Column:
 
 
 def _counter(count: Column) -> Column:
-    return F.greatest(F.least(count, F.lit(LARGEST_COUNT)), F.lit(-LARGEST_COUNT)).cast("int")
+    overflow = F.format_string("applicant %s has %d trips, more than a 32-bit counter holds", "applicant_id", count)
+    return F.coalesce(count.try_cast("int"), F.raise_error(overflow))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from vouchline.functions.clock import moment
 from vouchline.operators import bonuses, messages
 from vouchline.operators.delivery import Sender, attempt_delivery, undelivered
-from vouchline.operators.profiles import Role, for_both_roles, is_incomplete, profile_pages, profiles, split_by_length
+from vouchline.operators.profiles import Role, for_both_roles, is_incomplete, profiles
 from vouchline.operators.relational import union_all
 from vouchline.plans.store import ProgramStore
 from vouchline.session import concurrently
@@ -15,23 +15,20 @@ from vouchline.sources.scratch import materialize_and_measure
 from vouchline.sources.tables import Source, Tables
 
 PROFILES_JOB = "profiles"
-PAGE_SIZE = 10_000
 
 
 def export_cohort(participants: DataFrame, store: ProgramStore, run: Run) -> None:
     """Replace the cohort documents."""
-    if run.exports:
-        store.cohort.replace(messages.cohort_documents(participants, run.cohort), run.label("cohort"))
+    store.cohort.replace(messages.cohort_documents(participants, run.cohort), run.label("cohort"))
 
 
 def export_profiles(participants: DataFrame, store: ProgramStore, run: Run) -> None:
-    """Write this run's update for each complete profile, set the others aside and report the counts."""
+    """Write this run's update for each complete profile, however long, set the others aside and report the counts."""
     label = run.label(PROFILES_JOB)
-    if not run.exports or store.job_log.has(label):
+    if store.job_log.has(label):
         return
-    sendable, oversized = _set_aside_oversized(participants, store, run)
     built, counts = materialize_and_measure(
-        for_both_roles(lambda role: profiles(sendable[role], role, run.version)),
+        for_both_roles(lambda role: profiles(participants, role, run.version)),
         profile_updates=F.count_if(~is_incomplete()),
         rejected_profiles=F.count_if(is_incomplete()),
     )
@@ -43,23 +40,7 @@ def export_profiles(participants: DataFrame, store: ProgramStore, run: Run) -> N
         lambda: store.profile_outbox.append_once(updates, label),
         lambda: store.rejected_profiles.append_once(rejected, label),
     )
-    store.report(PROFILES_JOB, run, {**counts, "oversized_profiles": oversized})
-
-
-def _set_aside_oversized(participants: DataFrame, store: ProgramStore, run: Run) -> tuple[dict[Role, DataFrame], int]:
-    """Store the profiles that no single row could hold as pages.
-
-    Returns the remaining participants of each role, and the number of profiles set aside.
-    """
-    limit, label = run.max_profile_entries, run.label(PROFILES_JOB)
-    if participants.count() <= limit:
-        return dict.fromkeys(Role, participants), 0
-    short, long = {}, {}
-    for role in Role:
-        short[role], long[role] = split_by_length(participants, role, limit)
-    pages = for_both_roles(lambda role: profile_pages(long[role], role, run.version, min(limit, PAGE_SIZE)))
-    store.oversized_profiles.append_once(pages.withColumn("as_of", moment(run.as_of)), label)
-    return short, store.oversized_profiles.written(label).where("page_no = 1").count()
+    store.report(PROFILES_JOB, run, counts)
 
 
 def deliver(outbox: DataFrame, send: Sender, store: ProgramStore, senders: int | None = None) -> DataFrame:

@@ -25,7 +25,6 @@ log = logging.getLogger(__name__)
 
 REGION_REPORTS = schema(as_of=TIME, region_id=TEXT, new_applicants=LONG, duplicates=LONG)
 REJECTED_PROFILES = schema(PROFILES, profile_role=TEXT, as_of=TIME)
-OVERSIZED_PROFILES = schema(REJECTED_PROFILES, page_no=LONG)
 JOB_LOG = schema(as_of=TIME, version=TEXT, job=TEXT, measure=TEXT, value=LONG)
 
 
@@ -46,7 +45,6 @@ class ProgramStore:
         self.cohort = StoredTable(spark, f"{self.folder}/cohort", COHORT_DOCUMENTS, "json", ["document_no"])
         self.rejected_legs = self.table("rejected_legs", REJECTED_LEGS)
         self.rejected_profiles = self.table("rejected_profiles", REJECTED_PROFILES)
-        self.oversized_profiles = self.table("oversized_profiles", OVERSIZED_PROFILES)
         self.region_reports = self.table("region_reports", REGION_REPORTS)
         self.job_log = self.table("job_log", JOB_LOG)
 

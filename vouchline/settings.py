@@ -50,8 +50,6 @@ class Run:
         grace_days: Days added to the weeks that the terms allow.
         clear_after_days: Days past the deadline after which a referral is blanked in the profiles.
         retire_after_days: Days past the deadline after which it is no longer refreshed or exported.
-        max_profile_entries: A profile with more referrals than this is stored in pages instead of being sent.
-        exports: Whether to write the profile updates and the cohort, both of which the next run supersedes.
     """
 
     as_of: datetime = DEFAULT_AS_OF
@@ -60,8 +58,6 @@ class Run:
     grace_days: int = 1
     clear_after_days: int = 7
     retire_after_days: int = 9
-    max_profile_entries: int = 1_000_000
-    exports: bool = True
     campaigns: Campaigns = Campaigns()
     cohort: Cohort = Cohort()
 
