@@ -13,7 +13,7 @@ from vouchline.plans.daily import MEASURES, catch_up, run_day, run_log
 from vouchline.plans.enroll import enroll
 from vouchline.plans.pay import pay
 from vouchline.plans.refresh import refresh, stage
-from vouchline.plans.store import ProgramStore
+from vouchline.plans.store import ProgramStore, VersionMismatch
 from vouchline.plans.trip_tables import current_trips, merge_load_dates, merge_log
 from vouchline.plans.validate import participant_validation
 from vouchline.sources.schemas import PARTICIPANTS, SchemaMismatch
@@ -99,6 +99,19 @@ def test_running_every_job_again_changes_nothing(warehouse, unbroken):
     assert contents(unbroken) == before
 
 
+@pytest.mark.parametrize("job", [enroll, refresh, pay, run_day])
+def test_finished_day_cannot_be_repeated_under_the_other_version(warehouse, unbroken, job):
+    with pytest.raises(VersionMismatch, match="began under v2, not under v1"):
+        job(warehouse, unbroken, V1)
+
+
+@pytest.mark.parametrize("job", [enroll, refresh, pay])
+def test_job_on_its_own_pins_its_version(warehouse, store, job):
+    job(warehouse, store, V1)
+    with pytest.raises(VersionMismatch):
+        job(warehouse, store, V2)
+
+
 def test_day_before_a_finished_one_is_refused(warehouse, unbroken):
     with pytest.raises(ValueError, match="later day"):
         run_day(warehouse, unbroken, replace(V2, as_of=AS_OF - DAY))

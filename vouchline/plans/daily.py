@@ -34,6 +34,7 @@ def run_day(tables: Tables, store: ProgramStore, run: Run) -> None:
     tables.require([*enrollment.INPUTS, *progress.INPUTS[run.version], *pay.INPUTS])
     finished = run_log(store)
     if finished.has(run.label(JOB)):
+        store.pin_version(run)
         return
     if any(label > run.label(JOB) for label in finished.labels()):
         raise ValueError(f"a later day is finished already, and running {run.as_of} would set its states back")

@@ -23,6 +23,7 @@ def enroll(tables: Tables, store: ProgramStore, run: Run) -> DataFrame:
     point is finished by starting it again.
     """
     tables.require(enrollment.INPUTS)
+    store.pin_version(run)
     label = run.label(JOB)
     referred, _ = concurrently(
         store.spark,

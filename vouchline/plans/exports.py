@@ -24,6 +24,7 @@ def export_cohort(participants: DataFrame, store: ProgramStore, run: Run) -> Non
 
 def export_profiles(participants: DataFrame, store: ProgramStore, run: Run) -> None:
     """Write this run's update for each complete profile, however long, set the others aside and report the counts."""
+    store.pin_version(run)
     label = run.label(PROFILES_JOB)
     if store.job_log.has(label):
         return

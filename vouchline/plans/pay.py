@@ -20,6 +20,7 @@ def pay(tables: Tables, store: ProgramStore, run: Run) -> DataFrame:
     books or announces only those that are still missing.
     """
     tables.require(INPUTS)
+    store.pin_version(run)
     label = run.label(JOB)
     concurrently(
         store.spark,

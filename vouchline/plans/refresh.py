@@ -21,6 +21,7 @@ def refresh(tables: Tables, store: ProgramStore, run: Run) -> DataFrame:
     new one is complete.
     """
     tables.require(progress.INPUTS[run.version])
+    store.pin_version(run)
     label = run.label(JOB)
     store.participants.initialize(tables.participants)
     if not store.participants.has(label):

@@ -16,6 +16,7 @@ from vouchline.operators.progress import STAGED_TRIPS
 from vouchline.operators.relational import first_per_key, union_all
 from vouchline.operators.trips import REGION_ZONES
 from vouchline.settings import Run
+from vouchline.sources import folders
 from vouchline.sources.literals import few_rows
 from vouchline.sources.schemas import BONUS_REQUESTS, LONG, PARTICIPANTS, TEXT, TIME, schema
 from vouchline.sources.scratch import new_folder
@@ -28,6 +29,10 @@ REJECTED_PROFILES = schema(PROFILES, profile_role=TEXT, as_of=TIME)
 JOB_LOG = schema(as_of=TIME, version=TEXT, job=TEXT, measure=TEXT, value=LONG)
 
 
+class VersionMismatch(ValueError):
+    """A run was started under one version of the rules and is repeated under the other."""
+
+
 class ProgramStore:
     """The program's state and outputs. Without ``folder``, a fresh one in the shared checkpoint folder is taken."""
 
@@ -54,6 +59,14 @@ class ProgramStore:
     def keyed_table(self, name: str, columns: StructType, *key: str) -> KeyedTable:
         return KeyedTable(self.spark, f"{self.folder}/{name}", columns, key)
 
+    def pin_version(self, run: Run) -> None:
+        """Record the run's version of the rules. A rerun reuses what is stored, so it must keep to the same one."""
+        pins = f"{self.folder}/versions/{run.label('run')}"
+        for pinned in folders.children(self.spark, pins):
+            if pinned != run.version:
+                raise VersionMismatch(f"the run of {run.as_of} began under {pinned}, not under {run.version}")
+        folders.create(self.spark, f"{pins}/{run.version}")
+
     def publish(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace the table ``name`` with ``rows`` and read it back."""
         table = self.table(name, rows.schema)

@@ -22,3 +22,8 @@ def remove_at_exit(spark: SparkSession, folder: str) -> None:
 def exists(spark: SparkSession, location: str) -> bool:
     file_system, path = _resolve(spark, location)
     return file_system.exists(path)
+
+
+def create(spark: SparkSession, folder: str) -> None:
+    file_system, path = _resolve(spark, folder)
+    file_system.mkdirs(path)
