@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from vouchline.functions import rules
 from vouchline.functions.choices import all_true, sort_key
-from vouchline.functions.clock import day_first_date, day_first_time, year_first_time
+from vouchline.functions.clock import day_first_date, day_first_time, day_of, year_first_time
 from vouchline.functions.text import quoted
-from vouchline.operators.relational import union_all
+from vouchline.operators.relational import lookup, union_all
 from vouchline.operators.sequences import number_rows
 from vouchline.settings import Version
 from vouchline.sources.schemas import PARTICIPANTS, TEXT, schema
@@ -46,40 +46,48 @@ SOURCES = {
 FIELDS = list(REFERRER_SOURCES)
 PROFILES = schema(external_id=TEXT, **dict.fromkeys(FIELDS, TEXT))
 
+TIME_FORMATS = {
+    Version.V1: {"dateline": day_first_date, "updated_at_local": day_first_time},
+    Version.V2: {"dateline": year_first_time, "updated_at_local": year_first_time},
+}
 SEPARATOR = ", "
 ENTRY_ORDER = list(dict.fromkeys(["created_at_utc", "applicant_email", "applicant_id", *PARTICIPANTS.names]))
 
 
-def display_fields(role: Role, version: Version) -> list[Column]:
-    """The ten fields of one participants row, as text."""
-    text = {field: F.col(source).cast("string") for field, source in SOURCES[role].items()}
-    blank = dict.fromkeys(FIELDS, "")
-    if version == Version.V1:
-        text["dateline"] = quoted(day_first_date("dateline_dttm"))
-        text["updated_at_local"] = quoted(day_first_time("updated_at_local"))
-    else:
-        text["dateline"] = quoted(year_first_time("dateline_dttm"))
-        text["updated_at_local"] = quoted(year_first_time("updated_at_local"))
-        blank["dateline"] = blank["updated_at_local"] = "''"
-    cleared = F.col("state") == rules.CLEAR
-    return [F.when(cleared, blank[field]).otherwise(text[field]).alias(field) for field in FIELDS]
+def display(entry: Column, field: str, role: Role, version: Version) -> Column:
+    """One field of a participants row, given as a struct, as text."""
+    value = entry[SOURCES[role][field]]
+    formatted = TIME_FORMATS[version].get(field)
+    blank = "''" if formatted and version == Version.V2 else ""
+    text = quoted(formatted(value)) if formatted else value.cast("string")
+    return F.when(entry["state"] == rules.CLEAR, blank).otherwise(text)
 
 
 def profiles(participants: DataFrame, role: Role, version: Version) -> DataFrame:
     """One row per referrer or applicant, with all their active referrals in order of enrollment.
 
-    Stretches of a list are sorted and joined in parallel, and the last step only strings them together. A
-    profile is still a single row; ``profile_pages`` serves lists too long for that.
+    A referrer's days are sorted and joined in parallel, and the last step only strings the days together. A profile
+    is still a single row, and one that Spark cannot hold fails the job; ``profile_pages`` has no such limit.
     """
-    entries = _entries(participants, role, version).withColumn("piece", _piece())
-    return _join_entries(_join_entries(entries, "piece").withColumnRenamed("piece", "position"))
+    entries = _entries(participants, role)
+    if role == Role.APPLICANT:
+        return _join_entries(entries, role, version)
+    days = _join_entries(entries.withColumn("day", _day()), role, version, "day")
+    ordered = days.groupBy("external_id").agg(F.sort_array(F.collect_list(F.struct("day", *FIELDS))).alias("days"))
+    return ordered.select("external_id", *(_joined(f"days.{field}").alias(field) for field in FIELDS))
 
 
 def profile_pages(participants: DataFrame, role: Role, version: Version, page_size: int) -> DataFrame:
     """The same lists cut into numbered pages of at most ``page_size`` entries, so that no row or group is large."""
-    numbered = number_rows(_entries(participants, role, version), "external_id", ["position"], _piece(), "entry_no")
-    paged = numbered.withColumns({"page_no": F.ceil(F.col("entry_no") / page_size), "position": F.col("entry_no")})
-    return _join_entries(paged, "page_no")
+    numbered = number_rows(_entries(participants, role), "external_id", ["entry"], _day(), "entry_no")
+    paged = numbered.withColumn("page_no", F.ceil(F.col("entry_no") / page_size))
+    return _join_entries(paged, role, version, "page_no")
+
+
+def incomplete_profiles(participants: DataFrame, role: Role, version: Version) -> DataFrame:
+    """The ``profiles`` that have a null field. Counting finds them, so no other list is built."""
+    owners = defects(participants, role).where("defect = 'rejected'").selectExpr(f"external_id AS {OWNER[role]}")
+    return profiles(lookup(participants, owners, OWNER[role], "left_semi"), role, version)
 
 
 def for_both_roles(build: Callable[[Role], DataFrame]) -> DataFrame:
@@ -111,24 +119,31 @@ def defects(participants: DataFrame, role: Role) -> DataFrame:
     )
 
 
-def _entries(participants: DataFrame, role: Role, version: Version) -> DataFrame:
-    return participants.where(rules.is_active()).select(
-        F.col(OWNER[role]).alias("external_id"),
-        sort_key(*ENTRY_ORDER).alias("position"),
-        *display_fields(role, version),
-    )
+def _entries(participants: DataFrame, role: Role) -> DataFrame:
+    """Each active row as one struct that both sorts and holds it. Columns behind the last shown one cannot matter."""
+    last_shown = max(map(ENTRY_ORDER.index, SOURCES[role].values()))
+    entry = sort_key(*(name for name in ENTRY_ORDER[: last_shown + 1] if name != OWNER[role]))
+    return participants.where(rules.is_active()).select(F.col(OWNER[role]).alias("external_id"), entry.alias("entry"))
+
 
+def _day() -> Column:
+    return day_of("entry.created_at_utc")
 
-def _piece() -> Column:
-    """A stretch of a list. One run stamps all its rows alike, so the first letter of the email divides them further."""
-    return F.struct("position.created_at_utc", F.substring("position.applicant_email", 1, 1))
 
+def _join_entries(entries: DataFrame, role: Role, version: Version, *within: str) -> DataFrame:
+    """Sort each group's entries, and only then turn them into text."""
 
-def _join_entries(entries: DataFrame, *within: str) -> DataFrame:
-    """Join each field in order of ``position``. Nulls are skipped, and a list of nothing but nulls is null."""
-    ordered = F.sort_array(F.collect_list(F.struct("position", *FIELDS))).alias("entries")
-    lists = (
-        f"if(array_max(entries.{field}) IS NULL, NULL, array_join(entries.{field}, '{SEPARATOR}')) AS {field}"
-        for field in FIELDS
+    def texts(field: str) -> Column:
+        return F.transform("entries", lambda entry: display(entry, field, role, version)).alias(field)
+
+    return (
+        entries.groupBy("external_id", *within)
+        .agg(F.sort_array(F.collect_list("entry")).alias("entries"))
+        .select("external_id", *within, *map(texts, FIELDS))
+        .select("external_id", *within, *(_joined(field).alias(field) for field in FIELDS))
     )
-    return entries.groupBy("external_id", *within).agg(ordered).selectExpr("external_id", *within, *lists)
+
+
+def _joined(texts: str) -> Column:
+    """Nulls are skipped, and a list of nothing but nulls is null."""
+    return F.expr(f"if(array_max({texts}) IS NULL, NULL, array_join({texts}, '{SEPARATOR}'))")

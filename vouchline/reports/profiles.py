@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vouchline.operators.profiles import Role, defects, for_both_roles, is_incomplete, profile_pages, profiles
+from vouchline.operators.profiles import Role, defects, for_both_roles, incomplete_profiles, profile_pages, profiles
 from vouchline.settings import Version
 from vouchline.sources.tables import Source, Tables
 
@@ -35,7 +35,7 @@ def referrer_profile_pages(spark: SparkSession, source: Source, page_size: int =
 def rejected_profiles(spark: SparkSession, source: Source) -> DataFrame:
     """The profiles, of either role, that an export would hold back because a field is null."""
     participants = Tables(spark, source).participants
-    return for_both_roles(lambda role: profiles(participants, role, Version.V2)).where(is_incomplete())
+    return for_both_roles(lambda role: incomplete_profiles(participants, role, Version.V2))
 
 
 def profile_defects(spark: SparkSession, source: Source) -> DataFrame:
