@@ -4,26 +4,44 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vouchline.operators.relational import free_name
+from vouchline.sources.scratch import materialize
 
 BROADCAST_LIMIT_SETTING = "spark.vouchline.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 2**20
 BYTES_PER_ROW = 48
 BYTES_PER_COLUMN = 16
+BYTES_PER_BITMAP_WORD = 40
 
 HOT_SHARE = 0.001
 SAMPLED_SHARE = 0.01
 SALTS_PER_CORE = 16
 
 
-def join_dimension(facts: DataFrame, dimension: DataFrame, key: str, spread: Column, at_most_bytes: int) -> DataFrame:
+def join_dimension(
+    facts: DataFrame, dimension: DataFrame, key: str, spread: Column, at_most_bytes: int, selective: bool = False
+) -> DataFrame:
     """Inner join on ``key``: by broadcast if the dimension is small enough, else by ``salted_join``.
 
-    ``at_most_bytes`` is a cheap upper bound. The dimension itself is measured only if that does not settle it.
+    ``at_most_bytes`` is a cheap upper bound. The dimension itself is measured only if that does not settle it. A
+    ``selective`` dimension has whole-number keys and matches few facts; the others are then dropped unshuffled.
     """
     limit = broadcast_limit(facts.sparkSession)
     if at_most_bytes <= limit or broadcast_bytes(dimension) <= limit:
         return facts.join(F.broadcast(dimension), key)
-    return salted_join(facts, dimension, key, spread)
+    return salted_join(likely_matches(facts, dimension, key) if selective else facts, dimension, key, spread)
+
+
+def likely_matches(facts: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
+    """The facts whose whole-number ``key`` is set in a broadcast bitmap of the dimension's keys.
+
+    The bitmap wraps around rather than outgrow the broadcast limit, which only lets more facts through. At the
+    default limit that begins beyond a hundred million consecutive keys.
+    """
+    words = max(1, broadcast_limit(facts.sparkSession) // BYTES_PER_BITMAP_WORD)
+    word_no, bit = f"pmod({key} >> 6, {words})", f"shiftleft(1L, int({key} & 63))"
+    bitmap = dimension.groupBy(F.expr(f"{word_no} AS bitmap_word_no")).agg(F.expr(f"bit_or({bit}) AS bitmap_word"))
+    is_set = F.expr(f"bitmap_word_no = {word_no} AND bitmap_word & {bit} != 0")
+    return facts.join(F.broadcast(materialize(bitmap)), is_set, "left_semi")
 
 
 def broadcast_limit(spark: SparkSession) -> int:

@@ -66,7 +66,7 @@ def qualifying_trips(trips: DataFrame, tables: Tables, spans: DataFrame) -> Data
 def alert_tallies(tables: Tables, participants: DataFrame) -> DataFrame:
     """Version 1: active participants' trips, suspicious if they raised a short-trip alert."""
     trips = qualifying_trips(tables.trips, tables, deadline_spans(participants.where(rules.is_active())))
-    return _tallies(trips, _first_deadline_after("tm_start_utc_at"), F.col("has_id"), F.col("is_alerted"), F.lit(1))
+    return _tallies(trips, _first_deadline_after("tm_start_utc_at"), F.col("has_id"), F.lit(1), F.col("is_alerted"))
 
 
 def stage_trips(tables: Tables, participants: DataFrame) -> DataFrame:
@@ -80,13 +80,15 @@ def stage_trips(tables: Tables, participants: DataFrame) -> DataFrame:
 
 def staged_tallies(staged: DataFrame) -> DataFrame:
     """Version 2: the staged trips, suspicious if they were priced as strange."""
-    return _pricing_tallies(staged, F.lit(1))
+    return _pricing_tallies(staged, F.lit(1), rules.is_priced_strange())
 
 
 def pricing_tallies(tables: Tables, participants: DataFrame) -> DataFrame:
     """The same as ``staged_tallies`` without a staged table. Repeated prices are weighed instead of multiplied."""
-    totals = tables.trip_totals.groupBy("fk_journey_id", "ds_pricing_source").count()
-    return _pricing_tallies(_priced_trips(tables, participants, totals), F.col("count"))
+    totals = tables.trip_totals.groupBy("fk_journey_id").agg(
+        F.count("*").alias("prices"), F.count_if(rules.is_priced_strange()).alias("strange_prices")
+    )
+    return _pricing_tallies(_priced_trips(tables, participants, totals), F.col("prices"), F.col("strange_prices"))
 
 
 def count_before_deadlines(deadlines: DataFrame, tallies: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -177,23 +179,23 @@ def _priced_trips(tables: Tables, participants: DataFrame, totals: DataFrame) ->
     return flatten(theirs.where(day_of("tm_start_utc_at") <= day_of("last_deadline")), totals, tables)
 
 
-def _pricing_tallies(trips: DataFrame, weight: Column) -> DataFrame:
+def _pricing_tallies(trips: DataFrame, weight: Column, suspicious: Column) -> DataFrame:
     usable = (F.col("end_state") == rules.COMPLETED_END_STATE) & F.col("time_zone").isNotNull()
     in_time = trips.where(usable & is_locally_before("start_at", "time_zone", "last_deadline"))
     in_time = in_time.withColumnRenamed("driver_id", "applicant_id")
     # Staging cuts by UTC date, so west of Greenwich a trip on the deadline's last evening does not count.
     counts_from = F.greatest(_first_deadline_after("start_at"), day_start("start_at"))
-    return _tallies(in_time, counts_from, F.col("journey_id").isNotNull(), rules.is_priced_strange(), weight)
+    return _tallies(in_time, counts_from, F.col("journey_id").isNotNull(), weight, suspicious)
 
 
-def _tallies(trips: DataFrame, counts_from: Column, has_id: Column, is_suspicious: Column, weight: Column) -> DataFrame:
+def _tallies(trips: DataFrame, counts_from: Column, has_id: Column, weight: Column, suspicious: Column) -> DataFrame:
     return trips.select(
         "applicant_id",
         "time_zone",
         counts_from.alias("counts_from"),
         weight.alias("qualifying"),
         (weight * has_id.cast("int")).alias("completed"),
-        (weight * is_suspicious.cast("int")).alias("suspicious"),
+        suspicious.cast("long").alias("suspicious"),
     )
 
 

@@ -73,7 +73,7 @@ def driven_by(trips: DataFrame, drivers: DataFrame, people: DataFrame | None = N
     everyone = driver_keys(drivers)
     keyed = everyone if people is None else lookup(everyone, people, "applicant_id")
     bound = broadcast_bytes(everyone, further_columns=len(keyed.columns) - len(everyone.columns))
-    return join_dimension(trips, keyed, "fk_driver_id", F.xxhash64("sk_journey"), bound)
+    return join_dimension(trips, keyed, "fk_driver_id", F.xxhash64("sk_journey"), bound, selective=people is not None)
 
 
 def pricing_verdicts(trip_totals: DataFrame) -> DataFrame:
@@ -88,19 +88,31 @@ def strange_trips(trip_totals: DataFrame) -> DataFrame:
     return trip_totals.where(rules.is_priced_strange()).selectExpr("fk_journey_id AS sk_journey").distinct()
 
 
-def valid_trips(tables: Tables, people: DataFrame, before: Column | None = None) -> DataFrame:
-    """Each completed, normally priced trip of ``people`` once, with its earliest ``local_start`` and their columns.
+def flag_strange(trips: DataFrame, trip_totals: DataFrame) -> DataFrame:
+    """Add ``is_strange``, leaving the rows partitioned so that grouping them by trip takes no further shuffle.
 
-    With ``before``, a local time, the trips from then on are dropped ahead of any shuffle by trip.
+    Filter on the flag rather than use an anti join, which Spark would move below the joins that reduce the trips.
     """
+    marks = strange_trips(trip_totals).withColumn("is_strange", F.lit(True))
+    return trips.join(marks, "sk_journey", "left").withColumn("is_strange", F.col("is_strange").isNotNull())
+
+
+def timed_trips(tables: Tables, people: DataFrame, before: Column | None = None) -> DataFrame:
+    """The completed trips rows of ``people`` that have a ``local_start``, and if asked one ``before`` a local time."""
     theirs = driven_by(completed(tables.trips, tables.end_states), tables.drivers, people)
     placed = in_regions(theirs, tables.regions).where("time_zone IS NOT NULL AND tm_start_utc_at IS NOT NULL")
     if before is not None:
         placed = placed.where(is_locally_before("tm_start_utc_at", "time_zone", before))
+    return placed.withColumn("local_start", local_start())
+
+
+def valid_trips(tables: Tables, people: DataFrame, before: Column | None = None) -> DataFrame:
+    """Each normally priced trip among the ``timed_trips`` once, with its earliest ``local_start``."""
     return (
-        lookup(placed, strange_trips(tables.trip_totals), "sk_journey", "left_anti")
+        flag_strange(timed_trips(tables, people, before), tables.trip_totals)
+        .where("NOT is_strange")
         .groupBy("sk_journey", *people.columns)
-        .agg(F.min(local_start()).alias("local_start"))
+        .agg(F.min("local_start").alias("local_start"))
     )
 
 
@@ -156,7 +168,7 @@ def region_zones(regions: DataFrame) -> DataFrame:
 
 def flatten(trips: DataFrame, totals: DataFrame, tables: Tables) -> DataFrame:
     """One row per trip and pricing row, with outcome and region, under the flat table's column names."""
-    priced = lookup(trips, totals.withColumnRenamed("fk_journey_id", "sk_journey"), "sk_journey")
+    priced = trips.join(totals.withColumnRenamed("fk_journey_id", "sk_journey"), "sk_journey")
     described = in_regions(priced, tables.regions).join(tables.end_states, F.expr("fk_end_state_id = sk_end_state"))
     return described.withColumnsRenamed(FLAT_NAMES)
 

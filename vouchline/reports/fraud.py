@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from vouchline.functions import rules
 from vouchline.operators.enrollment import enrolled_ids
-from vouchline.operators.relational import flag_members
 from vouchline.operators.sequences import summarize_runs
-from vouchline.operators.trips import completed, distinct_trips_per_group, driven_by, in_regions, strange_trips
+from vouchline.operators.trips import completed, distinct_trips_per_group, driven_by, flag_strange, in_regions
 from vouchline.sources.tables import Source, Tables
 
 BURST_GAP = timedelta(minutes=5)
@@ -19,13 +18,11 @@ BURST_TRIPS = 3
 def suspicious_rule_agreement(spark: SparkSession, source: Source) -> DataFrame:
     """How far short-trip alerts and strange pricing flag the same completed trips, per region."""
     tables = Tables(spark, source, "trips", "trip_totals", "end_states", "regions")
-    trips = (
-        in_regions(completed(tables.trips, tables.end_states), tables.regions)
-        .groupBy("region_id", "sk_journey")
-        .agg(F.bool_or(rules.has_short_trip_alert()).alias("alerted"))
-    )
+    trips = in_regions(completed(tables.trips, tables.end_states), tables.regions)
     return (
-        flag_members(trips, strange_trips(tables.trip_totals), "sk_journey", "strange")
+        flag_strange(trips.withColumn("alerted", rules.has_short_trip_alert()), tables.trip_totals)
+        .groupBy("region_id", "sk_journey")
+        .agg(F.bool_or("alerted").alias("alerted"), F.bool_or("is_strange").alias("strange"))
         .groupBy("region_id")
         .agg(
             F.count("*").alias("completed_trips"),
