@@ -161,6 +161,18 @@ def test_trip_dated_in_the_future_does_not_make_timely_ones_late(deliver, ana, s
     assert spark.conf.getAll == settings
 
 
+@pytest.mark.parametrize("order", [(0, 1, 2), (2, 1, 0), (1, 2, 0)])
+def test_every_row_is_counted_or_late_in_any_order_of_delivery(deliver, ana, store, order):
+    start = partial(activity.start, tables=ana, store=store)
+    for key in order:
+        begun = NOON + 30 * key * DAY
+        timely, late = trip(key, 1, begun), trip(key, 1, begun, tm_loaded_utc_at=begun + 3 * DAY)
+        deliver(start, twice=key == 0, trips=[timely, late])
+    counted = rows_of(activity.hourly_activity(store), "hour_start", "trip_rows")
+    assert counted == [(NOON + 30 * key * DAY, 1) for key in range(3)]
+    assert values_of(activity.late_trips(store).read(), "sk_journey") == [0, 1, 2]
+
+
 def test_trip_out_of_order_merges_two_shifts(deliver, ana, store):
     start = partial(shifts.start, tables=ana, store=store)
     deliver(start, trips=[trip(0, 1, NOON - DAY), trip(1, 1, NOON), trip(1, 1, NOON + 4 * HOUR)])

@@ -10,8 +10,6 @@ from functools import cache
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-EPOCH = datetime(1970, 1, 1)
-
 # IANA names that Spark resolves although the JVM does not list them.
 UNLISTED_ZONES = ("EST", "GMT+0", "GMT-0", "HST", "MST")
 
@@ -70,11 +68,6 @@ def time_slot(time: Column | str, width: timedelta) -> Column:
     return F.zeroifnull(F.call_function("div", _column(time) - moment(datetime.min), duration(width)))
 
 
-def as_instant(utc_time: Column | str) -> Column:
-    """A UTC wall-clock time as the zoned ``timestamp`` that watermarks need."""
-    return F.timestamp_seconds((_column(utc_time) - moment(EPOCH)).cast("decimal(18,6)"))
-
-
 @cache
 def _zone_literals() -> str:
     java = SparkSession.active()._jvm.java

@@ -1,21 +1,26 @@
-"""A live count of trips, completions and short-trip alerts per region and hour."""
+"""A live count of trips, completions and short-trip alerts per region and hour.
+
+Each batch stores its own counts and readers add them up. That takes no watermark, so a row is counted whenever and in
+whatever order the feed delivers it.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from vouchline.functions import rules
-from vouchline.functions.clock import as_instant, hour_start
+from vouchline.functions.clock import hour_start
 from vouchline.operators.trips import flag_completed, in_regions
 from vouchline.plans.store import ProgramStore
+from vouchline.session import concurrently
 from vouchline.sources.schemas import LONG, TEXT, TIME, TRIPS, schema
-from vouchline.sources.stored import KeyedTable, StoredTable
+from vouchline.sources.stored import StoredTable
 from vouchline.sources.tables import Source, Tables
 from vouchline.streaming import feeds
 from vouchline.streaming.backfill import BATCHES, Backfill
 
 COUNTS = ("trip_rows", "completed_rows", "alerted_rows")
-WINDOW_COUNTS = schema(region_id=TEXT, hour_start=TIME, window_start=LONG, **dict.fromkeys(COUNTS, LONG))
+HOURLY_COUNTS = schema(region_id=TEXT, hour_start=TIME, **dict.fromkeys(COUNTS, LONG))
 
 
 def late_trips(store: ProgramStore) -> StoredTable:
@@ -25,40 +30,31 @@ def late_trips(store: ProgramStore) -> StoredTable:
 def hourly_activity(store: ProgramStore) -> DataFrame:
     """The counts as they stand, the newest hours included."""
     sums = (F.sum(name).alias(name) for name in COUNTS)
-    return _window_counts(store).read().groupBy("region_id", "hour_start").agg(*sums)
+    return _batch_counts(store).read().groupBy("region_id", "hour_start").agg(*sums)
 
 
 def count_by_hour(trips: DataFrame, tables: Tables) -> DataFrame:
-    """Windowed counts of the trips that are not late, which Spark forgets once no such trip can still come.
-
-    The watermark follows the earlier of start and load. Following the start alone, one trip wrongly dated in the
-    future would push it ahead and have sound trips dropped. Such a trip still counts under the hour it claims.
-    """
-    patience = f"{int((feeds.LATE_AFTER + feeds.DISORDER).total_seconds())} seconds"
+    """Count the trips that have a start and a region and are not late."""
     timely = flag_completed(in_regions(trips.where(~feeds.is_late()), tables.regions), tables.end_states)
-    return (
-        timely.withColumn("event_time", as_instant(F.least("tm_start_utc_at", "tm_loaded_utc_at")))
-        .withWatermark("event_time", patience)
-        .groupBy(F.window("event_time", "1 hour"), "region_id", hour_start("tm_start_utc_at").alias("hour_start"))
-        .agg(
-            F.count("*").alias("trip_rows"),
-            F.count_if("is_completed").alias("completed_rows"),
-            F.count_if(F.col("is_completed") & rules.has_short_trip_alert()).alias("alerted_rows"),
-        )
-        .withColumn("window_start", F.unix_seconds("window.start"))
+    return timely.groupBy("region_id", hour_start("tm_start_utc_at").alias("hour_start")).agg(
+        F.count("*").alias("trip_rows"),
+        F.count_if("is_completed").alias("completed_rows"),
+        F.count_if(F.col("is_completed") & rules.has_short_trip_alert()).alias("alerted_rows"),
     )
 
 
 def start(trips: DataFrame, tables: Tables, store: ProgramStore, every: str | None = None) -> list[StreamingQuery]:
-    """Start one stream that upserts the changed counts and one that sets the late trips aside."""
-    with feeds.disk_backed_state(store.spark):
-        counting = feeds.for_each_batch(
-            count_by_hour(trips, tables), store, "activity", every, _window_counts(store).append
+    """Store each batch's counts and set its late trips aside."""
+    counts, late = _batch_counts(store), late_trips(store)
+
+    def count(batch: DataFrame, label: str) -> None:
+        concurrently(
+            store.spark,
+            lambda: counts.append_once(count_by_hour(batch, tables.reopened() if every else tables), label),
+            lambda: late.append_once(batch.where(feeds.is_late()), label),
         )
-        diverting = feeds.for_each_batch(
-            trips.where(feeds.is_late()), store, "late", every, late_trips(store).append_once
-        )
-        return [counting.outputMode("update").start(), diverting.start()]
+
+    return [feeds.for_each_batch(trips, store, "activity", every, count).start()]
 
 
 def backfill_hourly_activity(
@@ -70,5 +66,5 @@ def backfill_hourly_activity(
     return hourly_activity(store)
 
 
-def _window_counts(store: ProgramStore) -> KeyedTable:
-    return store.keyed_table("hourly_activity", WINDOW_COUNTS, "region_id", "hour_start", "window_start")
+def _batch_counts(store: ProgramStore) -> StoredTable:
+    return store.table("hourly_activity", HOURLY_COUNTS)

@@ -1,9 +1,7 @@
 """Feeds, which are folders that Parquet files keep arriving in, and the plumbing that all streams share."""
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 from datetime import timedelta
-from threading import Lock
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,19 +12,9 @@ from vouchline.functions.clock import duration
 from vouchline.plans.store import ProgramStore
 
 LATE_AFTER = timedelta(hours=48)
-# How far a feed may stray from the order of its load times before a watermark drops rows.
+# How far a feed may stray from the order of its load times before a trip stops waiting for its price.
 DISORDER = timedelta(hours=24)
 
-STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # Updated counts are written at once, so a batch that only forgets old state can wait for the next data.
-    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
-}
-SETTINGS_LOCK = Lock()
-
 
 def read_feed(spark: SparkSession, folder: str, declared: StructType) -> DataFrame:
     """The Parquet files in ``folder`` and below, present and future, as a stream."""
@@ -52,30 +40,6 @@ def for_each_batch(
     )
 
 
-@contextmanager
-def disk_backed_state(spark: SparkSession) -> Iterator[None]:
-    """Streams started inside keep their state in RocksDB, off the heap, in one partition per core.
-
-    A stream copies the session's settings when it starts, so they are put back afterwards.
-    """
-    settings = {**STATE_SETTINGS, "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-    with SETTINGS_LOCK:
-        previous = {name: spark.conf.get(name, None) for name in settings}
-        _configure(spark, settings)
-        try:
-            yield
-        finally:
-            _configure(spark, previous)
-
-
-def _configure(spark: SparkSession, settings: Mapping[str, str | None]) -> None:
-    for name, value in settings.items():
-        if value is None:
-            spark.conf.unset(name)
-        else:
-            spark.conf.set(name, value)
-
-
 def finish(queries: Sequence[StreamingQuery]) -> None:
     """Wait for the queries to end. If one fails, the others are stopped."""
     try:
