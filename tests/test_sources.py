@@ -99,6 +99,19 @@ def test_keyed_table_folds_its_upserts_once_they_pile_up(spark, pairs, tmp_path,
     assert (rows_of(table.read()), rows_of(table.read(before="batch-3"))) == ([("a", 3)], [("a", 2)])
 
 
+def test_folding_a_few_changes_leaves_a_large_base_alone(spark, pairs, tmp_path, monkeypatch):
+    monkeypatch.setattr(KeyedTable, "max_upserts", 1)
+    table = KeyedTable(spark, str(tmp_path), PAIRS, ["name"])
+    table.initialize(pairs(**dict.fromkeys("abcdefgh", 0)))
+    table.append(pairs(a=1), "first", remove=pairs(b=0, c=0))
+    table.append(pairs(a=2), "second")
+    table.append(pairs(c=3), "third")
+    folders = {Path(file).parent.name[7:] for file in table.read().inputFiles()}
+    assert folders == {"replace-initial", "fold-folded", "append-third"}
+    assert rows_of(table.read()) == [("a", 2), ("c", 3), *((name, 0) for name in "defgh")]
+    assert rows_of(table.read_keys(pairs(a=0, b=0, c=0), before="third")) == [("a", 2)]
+
+
 def test_single_tables_can_lie_elsewhere(spark, tmp_path):
     usual = write_tables(tmp_path / "usual")
     other = write_tables(tmp_path / "other", participants=[participant("ana")])

@@ -1,5 +1,6 @@
 """The streams on hand-made deliveries: late rows, corrections, redelivery and batches that run twice."""
 
+from dataclasses import replace
 from functools import partial
 from itertools import count
 from pathlib import Path
@@ -24,7 +25,10 @@ from tests.support import (
     write_tables,
 )
 from vouchline import Tables
+from vouchline.plans.daily import run_day
+from vouchline.plans.enroll import enroll
 from vouchline.sources.schemas import INPUTS
+from vouchline.sources.stored import KeyedTable
 from vouchline.streaming import activity, enrollment, feeds, ingest, ledger, pricing, progress, shifts
 
 NOON = at("04-01 12:00")
@@ -69,7 +73,7 @@ def test_better_candidate_replaces_an_enrollment_without_a_second_trigger(delive
     start = partial(enrollment.start, tables=tables(**rows), store=store, run=V2)
     for day, twice in (("01-10", False), ("01-05", True), ("01-20", False)):
         deliver(start, twice, first_trips=[{**rows["first_trips"][0], "tm_start_local_at": at(day)}])
-    assert values_of(enrollment.enrollments(store).read(), "first_do_local_dttm") == [at("01-05")]
+    assert values_of(store.streamed_enrollments.read(), "first_do_local_dttm") == [at("01-05")]
     assert values_of(store.enrollment_outbox.read(), "event_key") == ["enrollment:ana"]
 
 
@@ -84,10 +88,37 @@ def test_running_enrollment_stream_sees_warehouse_rows_loaded_after_its_start(sp
         query.processAllAvailable()
     finally:
         query.stop()
-    ((name, stamp),) = rows_of(enrollment.enrollments(store).read(), "applicant_id", "created_at_utc")
+    ((name, stamp),) = rows_of(store.streamed_enrollments.read(), "applicant_id", "created_at_utc")
     assert name == "ana" and V2.now().as_of - stamp < HOUR
 
 
+def test_driver_enrolled_by_the_stream_is_refreshed_and_paid_with_one_trigger(deliver, tables, store):
+    # Ana's first trip is too old for the lookback, Bob is found both ways and Cy by the daily job first.
+    firsts = {"ana": at("03-25"), "bob": at("04-02"), "cy": at("04-03")}
+    rows = newcomers(*((name, "gil@example.com", start) for name, start in firsts.items()))
+    rows["trips"].append(trip(4, 1, NOON))
+    inputs = tables(**rows, trip_totals=[price(key) for key in range(1, 5)])
+    start = partial(enrollment.start, tables=inputs, store=store, run=V2)
+    deliver(start, first_trips=rows["first_trips"][:2])
+    run_day(inputs, store, V2)
+    deliver(start, first_trips=rows["first_trips"])
+    assert enroll(inputs, store, replace(V2, as_of=V2.as_of + DAY)).isEmpty()
+    assert rows_of(store.participants.read(), "applicant_id", "do_num", "bonus_request_id") == [
+        ("ana", 2, "gil_ana_referred"),
+        ("bob", 1, None),
+        ("cy", 1, None),
+    ]
+    assert values_of(store.streamed_enrollments.read(), "applicant_id") == ["ana", "bob"]
+    assert values_of(store.enrollment_outbox.read(), "event_key") == [f"enrollment:{name}" for name in firsts]
+
+
+def test_batch_of_trips_reads_back_only_the_applicants_that_it_touches(deliver, ana, store, monkeypatch):
+    progress.follow_active_participants(ana, store)
+    monkeypatch.setattr(KeyedTable, "read", lambda *_: pytest.fail("a batch read a whole table"))
+    deliver(partial(progress.start, tables=ana, store=store), trips=[trip(1, 2, NOON)])
+    assert rows_of(progress.live_progress(store).written("progress-0"), "applicant_id", "valid_trips") == [("bob", 1)]
+
+
 def test_corrections_move_lower_and_reclassify_counts(deliver, ana, store):
     start = partial(progress.start, tables=ana, store=store)
     trips = [trip(key, 1, NOON) for key in range(4)]

@@ -17,10 +17,11 @@ from vouchline.functions import rules
 from vouchline.functions.choices import smallest
 from vouchline.functions.clock import moment
 from vouchline.functions.text import full_name, normalize_email
-from vouchline.operators.relational import first_per_key, lookup, top_per_key, union_all
+from vouchline.operators.relational import first_per_key, in_range_of, lookup, top_per_key, union_all
 from vouchline.operators.terms import FROZEN_AS, newest_terms
 from vouchline.settings import Run
 from vouchline.sources.schemas import PARTICIPANTS
+from vouchline.sources.scratch import materialize
 from vouchline.sources.tables import Tables
 
 INPUTS = (
@@ -110,6 +111,18 @@ def referrals(tables: Tables, run: Run, dated: Column, load_order: Sequence[str]
     )
 
 
+def narrowed_to(first_trips: DataFrame, tables: Tables) -> Tables:
+    """The inputs of ``referrals`` for a few first trips: trips in the range of their keys, and users they name."""
+    forms = tables.drivers.join(first_trips.selectExpr("fk_driver_id AS sk_driver"), "sk_driver", "left_semi")
+    codes = tables.applications.join(forms, F.expr("sk_applicantdetail = fk_applicant_id"), "left_semi")
+    codes = materialize(codes.select(normalize_email("ds_driver_invitation_code").alias("code")).distinct())
+    return tables.replacing(
+        first_trips=first_trips,
+        trips=tables.trips.where(in_range_of(first_trips, "sk_journey")),
+        users=tables.users.join(codes, normalize_email("ds_email") == F.col("code"), "left_semi"),
+    )
+
+
 def accounts_of(referred: DataFrame, users: DataFrame) -> DataFrame:
     """The ``users`` rows of the applicants in ``referred``, which are all that the steps below look at."""
     return lookup(users, referred.selectExpr("applicant_id AS id_user").distinct(), "id_user", "left_semi")

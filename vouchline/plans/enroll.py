@@ -19,8 +19,9 @@ JOB = "enroll"
 def enroll(tables: Tables, store: ProgramStore, run: Run) -> DataFrame:
     """Append the new participants, notify their referrers, export the cohort and report. Returns the new rows.
 
-    The participants are stored first and everything else is derived from what was stored. A run that stopped at any
-    point is finished by starting it again.
+    New are those whom the lookback finds and those whom the enrollment stream has signed up since the last run. They
+    are stored first and everything else is derived from what was stored. A run that stopped at any point is finished
+    by starting it again.
     """
     tables.require(enrollment.INPUTS)
     store.pin_version(run)
@@ -32,7 +33,8 @@ def enroll(tables: Tables, store: ProgramStore, run: Run) -> DataFrame:
     )
     tables = tables.replacing(users=enrollment.accounts_of(referred, tables.users))
     before = store.participants.read(before=label)
-    store.participants.append_once(enrollment.new_participants(referred, tables.users, before, run), label)
+    found = enrollment.new_participants(referred, tables.users, before, run)
+    store.participants.append_once(_with_streamed(found, before, store), label)
     enrolled = store.participants.written(label)
     concurrently(
         store.spark,
@@ -51,6 +53,14 @@ def notify_referrers(store: ProgramStore, run: Run) -> None:
             store.enrollment_outbox.append_new(triggers, "event_key", label)
 
 
+def _with_streamed(found: DataFrame, before: DataFrame, store: ProgramStore) -> DataFrame:
+    """Where both have an applicant the stream's row stands, because its referrer has been told."""
+    if not store.streamed_enrollments.labels():
+        return found
+    streamed = enrollment.exclude_enrolled(store.streamed_enrollments.read(), before)
+    return streamed.unionByName(enrollment.exclude_enrolled(found, streamed))
+
+
 def _report(store: ProgramStore, run: Run, per_region: DataFrame, before: DataFrame) -> None:
     label = run.label(JOB)
     store.region_reports.append_once(per_region.withColumn("as_of", moment(run.as_of)), label)

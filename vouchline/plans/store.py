@@ -40,6 +40,7 @@ class ProgramStore:
         self.spark = spark
         self.folder = str(folder or new_folder(spark, "store"))
         self.participants = self.table("participants", PARTICIPANTS)
+        self.streamed_enrollments = self.keyed_table("enrollments", PARTICIPANTS, "applicant_id")
         self.ledger = self.table("ledger", BONUS_REQUESTS)
         self.region_zones = self.table("region_zones", REGION_ZONES)
         self.staged_trips = self.table("staged_trips", STAGED_TRIPS)

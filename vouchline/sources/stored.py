@@ -20,13 +20,14 @@ from vouchline.sources import folders
 from vouchline.sources.literals import no_rows
 from vouchline.sources.schemas import BOOLEAN, INT, schema
 
-COMMIT_FOLDER = re.compile(r"(\d+)-(replace|append)-([\w.-]+)")
+COMMIT_FOLDER = re.compile(r"(\d+)-(replace|append|fold)-([\w.-]+)")
+SUPERSEDES = {"append": (), "fold": ("append",), "replace": ("append", "fold", "replace")}
 MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 
 class Commit(NamedTuple):
     number: int
-    replaces: bool
+    kind: str
     label: str
     folder: str
 
@@ -90,7 +91,7 @@ class StoredTable:
 
     def _attempts(self) -> list[Commit]:
         names = (COMMIT_FOLDER.fullmatch(name) for name in folders.children(self.spark, self.folder))
-        return sorted(Commit(int(m[1]), m[2] == "replace", m[3], f"{self.folder}/{m[0]}") for m in names if m)
+        return sorted(Commit(int(m[1]), m[2], m[3], f"{self.folder}/{m[0]}") for m in names if m)
 
     def _commits(self) -> list[Commit]:
         attempts = self._attempts()
@@ -104,9 +105,7 @@ class StoredTable:
         for commit in self._commits():
             if commit.label == before:
                 break
-            if commit.replaces:
-                visible.clear()
-            visible.append(commit)
+            visible = [earlier for earlier in visible if earlier.kind not in SUPERSEDES[commit.kind]] + [commit]
         return visible
 
     def _next_number(self) -> int:
@@ -140,8 +139,8 @@ class KeyedTable(StoredTable):
 
     def read(self, before: str | None = None) -> DataFrame:
         commits = self._visible(before)
-        base = self._load([commit for commit in commits if commit.replaces])
-        changes = self._load([commit for commit in commits if not commit.replaces])
+        base = self._load([commit for commit in commits if commit.kind == "replace"])
+        changes = self._load([commit for commit in commits if commit.kind != "replace"])
         untouched = base.join(changes, self.key, "left_anti")
         return self._live(untouched.unionByName(self._newest(changes)))
 
@@ -162,8 +161,18 @@ class KeyedTable(StoredTable):
         if remove is not None:
             changes = changes.unionByName(self._stamped(remove.select(self.key), True), allowMissingColumns=True)
         super().append(changes, label)
-        if sum(not commit.replaces for commit in self._visible(None)) > self.max_upserts:
+        self._fold_upserts()
+
+    def _fold_upserts(self) -> None:
+        """Merge piled-up upserts into one. The whole table is rewritten only once it has doubled."""
+        commits = self._visible(None)
+        upserts = [commit for commit in commits if commit.kind == "append"]
+        if len(upserts) <= self.max_upserts:
+            return
+        if self._load(commits).count() >= 2 * self._load(commits[:1]).count():
             self.compact()
+        else:
+            self._commit(self._newest(self._load(upserts)), "fold", "folded")
 
     def _stamped(self, rows: DataFrame, removed: bool = False) -> DataFrame:
         return rows.withColumns({"commit_no": F.lit(self._next_number()), "is_removed": F.lit(removed)})

@@ -7,19 +7,15 @@ from pyspark.sql.streaming import StreamingQuery
 from vouchline.functions.choices import sort_key
 from vouchline.operators import enrollment
 from vouchline.operators.messages import enrollment_triggers
+from vouchline.operators.relational import union_all
 from vouchline.plans.store import ProgramStore
 from vouchline.settings import DEFAULT_RUN, Run
-from vouchline.sources.schemas import PARTICIPANTS
-from vouchline.sources.stored import KeyedTable
+from vouchline.sources.scratch import materialize
 from vouchline.sources.tables import Source, Tables
 from vouchline.streaming import feeds
 from vouchline.streaming.backfill import BATCHES, Backfill
 
 
-def enrollments(store: ProgramStore) -> KeyedTable:
-    return store.keyed_table("enrollments", PARTICIPANTS, "applicant_id")
-
-
 def start(
     first_trips: DataFrame, tables: Tables, store: ProgramStore, run: Run, every: str | None = None
 ) -> list[StreamingQuery]:
@@ -27,15 +23,19 @@ def start(
 
     A candidate replaces the stored one only if it takes precedence, so the order of arrival does not matter. A stream
     that keeps running reads the other tables anew for each batch and stamps rows with the present time.
+
+    The next enrollment job takes these rows into the participants, and from then on the stream leaves them alone.
     """
-    table = enrollments(store)
+    table = store.streamed_enrollments
 
     def enroll(batch: DataFrame, label: str) -> None:
         inputs, stamped = (tables.reopened(), run.now()) if every else (tables, run)
-        referred = enrollment.referrals(inputs.replacing(first_trips=batch), stamped, dated=F.lit(True))
-        contenders = enrollment.new_participants(referred, inputs.users, inputs.participants, stamped)
+        referred = materialize(enrollment.referrals(enrollment.narrowed_to(batch, inputs), stamped, dated=F.lit(True)))
+        known = union_all(inputs.participants, store.participants.read()).join(referred, "applicant_id", "left_semi")
+        accounts = enrollment.accounts_of(referred, inputs.users)
+        contenders = enrollment.new_participants(referred, accounts, known, stamped)
         precedence = sort_key(*enrollment.PRECEDENCE)
-        held = table.read().select("applicant_id", precedence.alias("held"))
+        held = table.read_keys(referred).select("applicant_id", precedence.alias("held"))
         winners = contenders.join(held, "applicant_id", "left").where(F.isnull("held") | (precedence < F.col("held")))
         table.append_once(winners, label)
         store.enrollment_outbox.append_new(enrollment_triggers(table.written(label), run.campaigns), "event_key", label)
@@ -54,16 +54,12 @@ def backfill_enrollment(
     tables, store = Tables(spark, source, *enrollment.INPUTS), ProgramStore(spark, store_dir)
     backfill = Backfill(store, "enrollment", tables.first_trips)
     backfill.run(lambda first_trips: start(first_trips, tables, store, run), batches, arrival="sk_journey")
-    return (
-        enrollments(store)
-        .read()
-        .select(
-            "applicant_id",
-            "godfather_id",
-            "first_do_journey_id",
-            "first_do_local_dttm",
-            "dateline_dttm",
-            "first_do_region_id",
-            "conditions_required_do",
-        )
+    return store.streamed_enrollments.read().select(
+        "applicant_id",
+        "godfather_id",
+        "first_do_journey_id",
+        "first_do_local_dttm",
+        "dateline_dttm",
+        "first_do_region_id",
+        "conditions_required_do",
     )

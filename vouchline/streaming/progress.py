@@ -1,17 +1,18 @@
 """Keeping active participants' trip counts current as trips and their corrections arrive."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from vouchline.functions import rules
 from vouchline.operators import progress
 from vouchline.operators.relational import union_all
-from vouchline.operators.trips import CURRENT_TRIPS
+from vouchline.operators.trips import CURRENT_TRIPS, driver_keys
 from vouchline.plans.store import ProgramStore
 from vouchline.plans.trip_tables import merge_trips
 from vouchline.settings import Version
 from vouchline.sources.schemas import LONG, TEXT, TIME, schema
+from vouchline.sources.scratch import materialize
 from vouchline.sources.stored import KeyedTable
 from vouchline.sources.tables import Source, Tables
 from vouchline.streaming import feeds
@@ -49,7 +50,7 @@ def follow_active_participants(tables: Tables, store: ProgramStore) -> None:
 def start(trips: DataFrame, tables: Tables, store: ProgramStore, every: str | None = None) -> list[StreamingQuery]:
     """Adjust the followed applicants' counts: a trip's new load is added and the load it replaces taken back.
 
-    Only the trips and applicants that a batch touches are written.
+    Only the trips and applicants that a batch touches are regrouped and written.
     """
     counts, counted = live_progress(store), counted_trips(store)
     if not counts.labels():
@@ -60,10 +61,12 @@ def start(trips: DataFrame, tables: Tables, store: ProgramStore, every: str | No
             merge_trips(counted, batch, label)
         added = counted.written(label)
         replaced = counted.read_keys(added.where("change = 'replaced'"), before=label)
-        changes = union_all(added.withColumn("sign", F.lit(1)), replaced.withColumn("sign", F.lit(-1)))
-        followed = counts.read()
-        gains = _gains(changes, tables, followed).withColumn("is_touched", F.lit(True))
-        counts.append_once(_summed(followed, gains, F.max("is_touched").alias("is_touched")).where("is_touched"), label)
+        changes = union_all(added.withColumn("sign", F.lit(1)), materialize(replaced).withColumn("sign", F.lit(-1)))
+        drivers = (tables.reopened() if every else tables).drivers
+        busy = drivers.join(changes.selectExpr("fk_driver_id AS sk_driver").distinct(), "sk_driver", "left_semi")
+        inputs = tables.replacing(drivers=materialize(busy))
+        touched = materialize(counts.read_keys(driver_keys(inputs.drivers)))
+        counts.append_once(_summed(touched, _gains(changes, inputs, touched)), label)
 
     return [feeds.for_each_batch(trips, store, STREAM, every, adjust).start()]
 
@@ -88,6 +91,6 @@ def _gains(changes: DataFrame, tables: Tables, goals: DataFrame) -> DataFrame:
     )
 
 
-def _summed(counts: DataFrame, gains: DataFrame, *also: Column) -> DataFrame:
+def _summed(counts: DataFrame, gains: DataFrame) -> DataFrame:
     sums = (F.zeroifnull(F.sum(name)).alias(name) for name in ("valid_trips", "suspicious_trips"))
-    return union_all(counts, gains).groupBy(*GOAL).agg(*sums, *also)
+    return union_all(counts, gains).groupBy(*GOAL).agg(*sums)
