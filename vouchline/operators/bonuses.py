@@ -35,8 +35,8 @@ SHORT_TEXT_COLUMNS = ("referral_bonus_id", "region_id", "timezone", "currency",
 SHORT_TEXT_LIMIT = 255
 
 
-def referral_legs(participants: DataFrame) -> DataFrame:
-    """Each row once per amount above zero, with that leg's ``referral_bonus_id``, ``type``, payee and ``amount``."""
+def both_legs(participants: DataFrame) -> DataFrame:
+    """Each row twice, with a leg's ``referral_bonus_id``, ``type``, payee and ``amount``."""
     both = [
         F.struct(
             F.lit(leg).alias("type"),
@@ -47,11 +47,13 @@ def referral_legs(participants: DataFrame) -> DataFrame:
         )
         for leg in (REFERRER_LEG, APPLICANT_LEG)
     ]
-    return (
-        participants.select("*", F.inline(F.array(*both)))
-        .where("amount > 0")
-        .withColumns({"referral_bonus_id": fill_in(BONUS_ID), "region_id": F.col("first_do_region_id")})
-    )
+    legs = participants.select("*", F.inline(F.array(*both)))
+    return legs.withColumns({"referral_bonus_id": fill_in(BONUS_ID), "region_id": F.col("first_do_region_id")})
+
+
+def referral_legs(participants: DataFrame) -> DataFrame:
+    """Those of ``both_legs`` whose amount is above zero."""
+    return both_legs(participants).where("amount > 0")
 
 
 def owed_legs(participants: DataFrame, run: Run) -> DataFrame:
@@ -101,20 +103,22 @@ def ledger_rows(legs: DataFrame, ledger: DataFrame) -> DataFrame:
     return numbered.withColumn("id", F.col("id") + highest).select(BONUS_REQUESTS.names)
 
 
-def mark_paid(participants: DataFrame, run: Run) -> DataFrame:
+def mark_paid(participants: DataFrame, run: Run, late_legs: DataFrame | None = None) -> DataFrame:
     """Write a bonus id onto every row of each applicant with an accepted leg: the applicant's own leg, if any.
 
-    Whether the ledger already held the leg does not matter, so this also finishes the work of a stopped run.
+    Whether the ledger already held the leg does not matter, so this also finishes the work of a stopped run. With
+    ``late_legs``, those take the place of the legs owed now, and rows that are marked already keep their mark.
     """
+    owed = owed_legs(participants, run) if late_legs is None else late_legs
     own_leg = F.when(F.col("type") == APPLICANT_LEG, F.col("referral_bonus_id"))
     marks = (
-        owed_legs(participants, run)
-        .where("reject_reason IS NULL")
+        owed.where("reject_reason IS NULL")
         .groupBy("applicant_id")
         .agg(F.coalesce(F.min(own_leg), F.min("referral_bonus_id")).alias("mark"))
     )
+    mark = F.col("mark") if late_legs is None else F.when(~rules.is_marked_paid(), F.col("mark"))
     marked = {
-        "bonus_request_id": F.coalesce("mark", "bonus_request_id"),
-        "updated_at_utc": F.nvl2("mark", moment(run.as_of), "updated_at_utc"),
+        "bonus_request_id": F.coalesce(mark, "bonus_request_id"),
+        "updated_at_utc": F.nvl2(mark, moment(run.as_of), "updated_at_utc"),
     }
     return lookup(participants, marks, "applicant_id", "left").withColumns(marked).drop("mark")

@@ -21,11 +21,22 @@ from vouchline.functions.clock import (
     moment,
     to_local,
 )
-from vouchline.operators.relational import lookup, union_all
+from vouchline.operators.relational import first_per_key, lookup, union_all
 from vouchline.operators.sequences import running_sums, time_block
-from vouchline.operators.trips import FLAT_TRIPS, completed, driven_by, flatten, in_regions, local_start
+from vouchline.operators.trips import (
+    FLAT_TRIPS,
+    completed,
+    driven_by,
+    flatten,
+    in_regions,
+    local_start,
+    newest_load_first,
+    timed_trips,
+    valid_trips,
+)
 from vouchline.settings import Run, Version
 from vouchline.sources.schemas import PARTICIPANTS, TEXT, TIME, schema
+from vouchline.sources.scratch import materialize
 from vouchline.sources.tables import Tables
 
 INPUTS = {
@@ -147,6 +158,29 @@ def refresh_participants(tables: Tables, participants: DataFrame, run: Run) -> D
     return apply_progress(participants, count_trips(tables, participants, run.version), run)
 
 
+def recount(tables: Tables, participants: DataFrame) -> DataFrame:
+    """Add ``valid_trips`` as the warehouse shows them now, and ``is_earned``: whether they reach the row's target.
+
+    Unlike a refresh, this takes each trip once, as its newest load describes it, and not if it was ever priced as
+    strange. Without a deadline both columns are null, and without a target the second is.
+    """
+    spans = deadline_spans(participants)
+    last = F.col("last_deadline")
+    # A newer load may move a trip to someone else, so all loads of the trips in question are needed, but no others.
+    in_question = timed_trips(tables, spans, before=last).select("sk_journey").distinct()
+    newest = first_per_key(tables.trips.join(in_question, "sk_journey", "left_semi"), "sk_journey", newest_load_first())
+    valid = valid_trips(tables.replacing(trips=materialize(newest)), spans, before=last)
+    counts_from = F.greatest(F.col("local_start") + duration(TICK), "first_deadline").alias("counts_from")
+    tallies = valid.select("applicant_id", counts_from, *(F.lit(1).alias(name) for name in WEIGHTS))
+    goal = ["applicant_id", "dateline_dttm"]
+    counts = count_before_deadlines(participants, tallies).selectExpr(*goal, "qualifying AS valid_trips")
+    return (
+        lookup(participants, counts, goal, "left")
+        .withColumn("valid_trips", F.when(F.col("dateline_dttm").isNotNull(), F.zeroifnull("valid_trips")))
+        .withColumn("is_earned", F.col("valid_trips") >= F.col("conditions_required_do"))
+    )
+
+
 def progress_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     """The rows whose state or counters a refresh changed, from the table before it and the table after.
 

@@ -4,14 +4,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vouchline.functions import rules
-from vouchline.functions.choices import first_true, sort_key
+from vouchline.functions.choices import first_true, smallest, sort_key
 from vouchline.functions.clock import day_of, month_start
 from vouchline.operators import bonuses, progress
 from vouchline.operators.enrollment import ENROLLMENT_ORDER
 from vouchline.operators.relational import first_per_key, flag_members, lookup, union_all
 from vouchline.operators.sequences import hash_block, number_rows
-from vouchline.operators.trips import newest_load_first, valid_trips
 from vouchline.settings import DEFAULT_RUN, Run, Version
+from vouchline.sources.scratch import materialize
 from vouchline.sources.tables import Source, Tables
 
 ACCOUNT = ("region_id", "currency", "currency_factor")
@@ -98,26 +98,38 @@ def duplicate_payments(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def unearned_bonuses(spark: SparkSession, source: Source) -> DataFrame:
-    """Paid referrals that fall short of their target when only the newest load of each trip counts, and only once.
+    """Money in the ledger that the trips do not justify, per bonus id, payee and currency, at the amount really paid.
 
-    The refresh counts every repeated load and price, and version 2 never looks at an achieved referral again. Later
-    corrections and late strange prices therefore go unnoticed. This lists the bonuses that rest on them.
+    The refresh counts every repeated load and price, and version 2 never looks at an achieved referral again, so
+    corrections and late strange prices go unnoticed. Here each paid id's own referral is recounted, marked or not. It
+    is earned, and left out, if any of its rows reaches its target. Otherwise ``finding`` is ``no_referral``,
+    ``no_deadline`` or ``no_target`` where it cannot be judged, and ``unearned`` where finance may take the money back.
+    The target and the trips shown are those of the row that came closest.
     """
-    tables = Tables(spark, source, *progress.INPUTS[Version.V2])
-    paid = first_per_key(tables.participants.where(rules.is_marked_paid()), "applicant_id", ENROLLMENT_ORDER)
-    deadlines = paid.select("applicant_id", "dateline_dttm")
-    newest = first_per_key(tables.trips, "sk_journey", newest_load_first())
-    counts = (
-        valid_trips(tables.replacing(trips=newest), deadlines, before=F.col("dateline_dttm"))
-        .groupBy("applicant_id")
-        .agg(F.count("*").alias("valid_trips"))
+    tables = Tables(spark, source, *progress.INPUTS[Version.V2], "bonus_requests")
+    payments = bonuses.program_payments(tables.bonus_requests)
+    goal = ["referral_bonus_id", "applicant_id", "dateline_dttm", "conditions_required_do"]
+    legs = bonuses.both_legs(tables.participants).select(goal).distinct()
+    paid_for = lookup(legs, payments.select("referral_bonus_id").distinct(), "referral_bonus_id", "left_semi")
+    verdicts = (
+        progress.recount(tables, materialize(paid_for))
+        .withColumn("shortfall", F.col("conditions_required_do") - F.col("valid_trips"))
+        .groupBy("referral_bonus_id")
+        .agg(
+            *smallest("shortfall", "conditions_required_do", "valid_trips"),
+            F.bool_or(F.isnull("dateline_dttm")).alias("lacks_deadline"),
+            F.bool_or(F.isnull("conditions_required_do")).alias("lacks_target"),
+        )
+    )
+    findings = {"no_referral": "lacks_deadline IS NULL", "no_deadline": "lacks_deadline", "no_target": "lacks_target"}
+    paid = payments.groupBy("referral_bonus_id", "driver_id", "currency").agg(
+        F.count("*").alias("ledger_rows"), F.sum("amount").alias("paid_amount")
     )
     return (
-        bonuses.referral_legs(paid.join(counts, "applicant_id", "left").fillna(0, "valid_trips"))
-        .where("valid_trips < conditions_required_do")
-        .select(
-            "referral_bonus_id", "driver_id", "amount", "currency", "conditions_required_do", "do_num", "valid_trips"
-        )
+        lookup(paid, verdicts, "referral_bonus_id", "left")
+        .where("shortfall IS NULL OR shortfall > 0")
+        .withColumn("finding", first_true(findings, otherwise="unearned"))
+        .select(*paid.columns, "finding", "conditions_required_do", "valid_trips")
     )
 
 
