@@ -38,10 +38,16 @@ def pay(tables: Tables, store: ProgramStore, run: Run) -> DataFrame:
 
 
 def book(owed: DataFrame, store: ProgramStore, run: Run, label: str) -> None:
-    """Quarantine the legs that the ledger would refuse, append the others and then notify their payees.
+    """Enter the legs in the ledger and then notify the payees of the accepted ones.
 
     Every step skips what its table already holds, so the same legs can be booked any number of times.
     """
+    enter_in_ledger(owed, store, label)
+    store.bonus_outbox.append_new(bonus_triggers(bonuses.accepted_legs(owed), run.campaigns), "event_key", label)
+
+
+def enter_in_ledger(owed: DataFrame, store: ProgramStore, label: str) -> None:
+    """Quarantine the legs that the ledger would refuse, and append those of the others that it lacks."""
     accepted = bonuses.accepted_legs(owed)
     ledger = store.ledger.read()
     concurrently(
@@ -49,7 +55,6 @@ def book(owed: DataFrame, store: ProgramStore, run: Run, label: str) -> None:
         lambda: store.ledger.append(bonuses.ledger_rows(bonuses.not_in_ledger(accepted, ledger), ledger), label),
         lambda: store.rejected_legs.append_new(bonuses.rejected_legs(owed), "referral_bonus_id", label),
     )
-    store.bonus_outbox.append_new(bonus_triggers(accepted, run.campaigns), "event_key", label)
 
 
 def pay_v1(spark: SparkSession, source: Source, run: Run = DEFAULT_RUN, store_dir: str | None = None) -> DataFrame:
