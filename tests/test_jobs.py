@@ -1,5 +1,6 @@
 """The jobs end to end: what they store, and that stopping or repeating them does no harm."""
 
+import json
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 from datetime import date
@@ -11,6 +12,7 @@ from tests.support import AS_OF, DAY, V1, V2, at, frames, newcomers, participant
 from vouchline import Tables
 from vouchline.plans.daily import MEASURES, catch_up, run_day, run_log
 from vouchline.plans.enroll import enroll
+from vouchline.plans.exports import deliver
 from vouchline.plans.pay import pay
 from vouchline.plans.refresh import refresh, stage
 from vouchline.plans.store import ProgramStore, VersionMismatch
@@ -83,8 +85,11 @@ def test_one_day_can_enroll_refresh_and_pay_an_applicant(unbroken):
     assert rows_of(unbroken.outbox(), "kind", "recipient_id") == [
         *(("applicant_profile", name) for name in ("ana", "bob", "cy")),
         *(("bonus", name) for name in ("ana", "gil")),
+        ("cohort", "cohort_1"),
         *[("enrollment", "gil")] * 2,
         ("referrer_profile", "gil"),
+        ("region_report", "referral_team"),
+        *[("run_report", "referral_team")] * 2,
     ]
     assert values_of(unbroken.cohort.read(), "ids") == [["ana", "bob", "cy"]]
     assert rows_of(unbroken.region_reports.read()) == [(AS_OF, "greenwich", 2, 0)]
@@ -133,6 +138,24 @@ def test_restart_after_a_crash_in_any_write_ends_like_an_unbroken_day(spark, war
             assert found == expected, write
 
 
+def test_cohort_and_counts_reach_the_sender_once(warehouse, store):
+    run = replace(V2, cohort=replace(V2.cohort, ids_per_document=1))
+    for _ in range(2):
+        enroll(warehouse, store, run)
+        deliver(store.outbox(), lambda event_key, recipient_id, payload: payload, store)
+    receipts = rows_of(store.deliveries.written("attempt"), "event_key", "receipt")
+    received = {key: json.loads(payload) for key, payload in receipts}
+    assert len(received) == len(receipts)
+    documents = [payload for key, payload in received.items() if key.startswith("cohort:")]
+    assert len(documents) > 1
+    assert sorted(name for document in documents for name in document["ids"]) == ["ana", "bob", "cy"]
+    members = ("name", "app_id", "id_type", "ids", "owner", "published", "existing_cohort_id")
+    assert {tuple(document) for document in documents} == {members}
+    counts = {"new_applicants": 2, "duplicates": 0}
+    assert received["region_report:greenwich:2024-04-05T06:00:00"]["counts"] == counts
+    assert received["run_report:enroll:2024-04-05T06:00:00"]["counts"] == {"active_before": 1, **counts}
+
+
 def test_next_days_run_notifies_the_referrers_of_an_abandoned_one(spark, warehouse, store):
     with pytest.raises(Crash):
         enroll(warehouse, crash_on(ProgramStore(spark, store.folder), "enrollment_outbox", "enroll"), V2)

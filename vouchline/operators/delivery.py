@@ -7,14 +7,14 @@ from pyspark.sql import DataFrame
 
 from vouchline.sources.schemas import INT, TEXT, schema
 
-Sender = Callable[[str, str, str], None]
+Sender = Callable[[str, str, str], object]
 
-DELIVERY_STATUS = schema(event_key=TEXT, recipient_id=TEXT, status=TEXT, runs_tried=INT, last_error=TEXT)
+DELIVERY_STATUS = schema(event_key=TEXT, recipient_id=TEXT, status=TEXT, runs_tried=INT, last_error=TEXT, receipt=TEXT)
 
 
 def undelivered(outbox: DataFrame, statuses: DataFrame) -> DataFrame:
     """The messages not recorded as sent, with what earlier runs recorded about them."""
-    history = statuses.drop("recipient_id")
+    history = statuses.drop("recipient_id", "receipt")
     messages = outbox.select("event_key", "recipient_id", "payload")
     return (
         messages.join(history, "event_key", "left")
@@ -26,27 +26,31 @@ def undelivered(outbox: DataFrame, statuses: DataFrame) -> DataFrame:
 def attempt_delivery(messages: DataFrame, send: Sender) -> DataFrame:
     """Call ``send(event_key, recipient_id, payload)`` for each of the ``undelivered`` messages and give its status.
 
-    A sender fails by raising; the other messages still go out. Sending happens whenever the result is computed, and
-    a lost task is run again, so delivery is at least once and the receiver should recognize ``event_key``.
+    A sender fails by raising; the other messages still go out. What it returns, such as the service's answer, is kept
+    as the ``receipt``. Sending happens whenever the result is computed, and a lost task is run again, so delivery is
+    at least once and the receiver should recognize ``event_key``.
     """
 
     def send_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            errors = []
-            for message in batch.to_pylist():
+            errors, receipts = [None] * len(batch), [None] * len(batch)
+            for place, message in enumerate(batch.to_pylist()):
                 try:
-                    send(message["event_key"], message["recipient_id"], message["payload"])
+                    answer = send(message["event_key"], message["recipient_id"], message["payload"])
                 except Exception as error:
-                    errors.append(str(error) or type(error).__name__)
+                    errors[place] = str(error) or type(error).__name__
                 else:
-                    errors.append(None)
+                    receipts[place] = None if answer is None else str(answer)
             text = batch.schema.field("event_key").type
-            yield batch.drop_columns("payload").append_column("error", pa.array(errors, text))
+            tried = batch.drop_columns("payload").append_column("error", pa.array(errors, text))
+            yield tried.append_column("receipt", pa.array(receipts, text))
 
-    return messages.mapInArrow(send_batches, schema(messages.drop("payload").schema, error=TEXT)).selectExpr(
+    outcomes = schema(messages.drop("payload").schema, error=TEXT, receipt=TEXT)
+    return messages.mapInArrow(send_batches, outcomes).selectExpr(
         "event_key",
         "recipient_id",
         "if(error IS NULL, 'sent', 'failed') AS status",
         "coalesce(runs_tried, 0) + 1 AS runs_tried",
         "coalesce(error, last_error) AS last_error",
+        "receipt",
     )

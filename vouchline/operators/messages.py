@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from vouchline.functions.clock import year_first_time
 from vouchline.operators.bonuses import REFERRER_LEG
 from vouchline.operators.enrollment import enrolled_ids
 from vouchline.operators.profiles import FIELDS, Role
@@ -28,6 +29,8 @@ COHORT_DOCUMENTS = schema(
     document_no=LONG,
 )
 
+# The recipient of reports.
+TEAM = "referral_team"
 # The names of the profile fields in the messaging service.
 ATTRIBUTE_NAME = {Role.REFERRER: "referrals_{field}_str", Role.APPLICANT: "referrals_gf_{field}_str"}
 
@@ -79,6 +82,40 @@ def cohort_documents(participants: DataFrame, cohort: Cohort) -> DataFrame:
     )
 
 
+def cohort_uploads(documents: DataFrame, export: str) -> DataFrame:
+    """One message per document of the named export, addressed to the cohort that it fills."""
+    members = F.struct(*(name for name in COHORT_DOCUMENTS.names if name != "document_no"))
+    return _messages(documents, "cohort", [F.lit(export), F.col("document_no")], F.col("existing_cohort_id"), members)
+
+
+def region_reports(per_region: DataFrame) -> DataFrame:
+    """Tell the program's team how many applicants a run enrolled and skipped in each region."""
+    counts = F.struct("new_applicants", "duplicates").alias("counts")
+    report = F.struct(_stamp().alias("as_of"), "region_id", counts)
+    return _messages(per_region, "region_report", [F.col("region_id"), _stamp()], F.lit(TEAM), report)
+
+
+def job_reports(job_log: DataFrame) -> DataFrame:
+    """Tell the team the counts of each job and run."""
+    counts = F.map_from_entries(F.sort_array(F.collect_list(F.struct("measure", "value")))).alias("counts")
+    report = F.struct(_stamp().alias("as_of"), "job", "counts")
+    runs = job_log.groupBy("as_of", "job").agg(counts)
+    return _messages(runs, "run_report", [F.col("job"), _stamp()], F.lit(TEAM), report)
+
+
+def _stamp() -> Column:
+    return F.translate(year_first_time("as_of"), " ", "T")
+
+
+def _messages(rows: DataFrame, kind: str, event: list[Column], recipient: Column, content: Column) -> DataFrame:
+    return rows.select(
+        F.concat_ws(":", F.lit(kind), *event).alias("event_key"),
+        F.lit(kind).alias("kind"),
+        recipient.alias("recipient_id"),
+        F.to_json(content).alias("payload"),
+    )
+
+
 def _triggers(events: DataFrame, kind: str, event_id: str, recipient: str, campaign: Column) -> DataFrame:
     return events.select(
         F.concat(F.lit(f"{kind}:"), event_id).alias("event_key"),

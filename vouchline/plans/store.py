@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from vouchline.functions.clock import moment
+from vouchline.operators import messages
 from vouchline.operators.bonuses import REJECTED_LEGS
 from vouchline.operators.delivery import DELIVERY_STATUS
 from vouchline.operators.messages import COHORT_DOCUMENTS, MESSAGES, TRIGGERS
@@ -27,6 +28,7 @@ log = logging.getLogger(__name__)
 REGION_REPORTS = schema(as_of=TIME, region_id=TEXT, new_applicants=LONG, duplicates=LONG)
 REJECTED_PROFILES = schema(PROFILES, profile_role=TEXT, as_of=TIME)
 JOB_LOG = schema(as_of=TIME, version=TEXT, job=TEXT, measure=TEXT, value=LONG)
+ANNOUNCED_JOBS = ("enroll", "pay", "back_pay")
 
 
 class VersionMismatch(ValueError):
@@ -82,9 +84,15 @@ class ProgramStore:
         return {name: table.read() for name, table in stored.items() if table.labels()}
 
     def outbox(self) -> DataFrame:
-        """The messages worth delivering: all triggers, and each driver's newest profile update in either role."""
-        updates = first_per_key(self.profile_outbox.read(), ["kind", "recipient_id"], [F.desc("event_key")])
-        return union_all(self.enrollment_outbox.read(), self.bonus_outbox.read(), updates).select(MESSAGES.names)
+        """The messages worth delivering: all triggers and reports, and the newest cohort and profile updates."""
+        return union_all(
+            self.enrollment_outbox.read(),
+            self.bonus_outbox.read(),
+            first_per_key(self.profile_outbox.read(), ["kind", "recipient_id"], [F.desc("event_key")]),
+            messages.cohort_uploads(self.cohort.read(), self.cohort.last_label() or ""),
+            messages.region_reports(self.region_reports.read()),
+            messages.job_reports(self.job_log.read().where(F.col("job").isin(*ANNOUNCED_JOBS))),
+        ).select(MESSAGES.names)
 
     def report(self, job: str, run: Run, counts: Mapping[str, int]) -> None:
         """Log a job's counts and record them, once per run."""

@@ -54,6 +54,9 @@ class StoredTable:
     def labels(self) -> set[str]:
         return {commit.label for commit in self._commits()}
 
+    def last_label(self) -> str | None:
+        return next((commit.label for commit in reversed(self._commits())), None)
+
     def has(self, label: str) -> bool:
         return label in self.labels()
 
