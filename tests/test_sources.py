@@ -7,14 +7,21 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tests.support import assert_matches_sql, at, frame, participant, rows_of, trip, values_of, write_tables
+from tests.support import assert_matches_sql, at, frame, newcomers, participant, rows_of, trip, values_of, write_tables
 from vouchline import Run, Tables, locations
-from vouchline.plans.migration import LEDGER_TABLE, IncompleteCopy, copy_table, migrate_participants, post_payments
+from vouchline.plans.migration import (
+    LEDGER_TABLE,
+    IncompleteCopy,
+    copy_table,
+    enroll_in_database,
+    migrate_participants,
+    post_payments,
+)
 from vouchline.plans.trip_tables import load_trip_extract
 from vouchline.sources.delimited import write_extract
-from vouchline.sources.jdbc import Database
+from vouchline.sources.jdbc import Database, DatabaseTable
 from vouchline.sources.literals import few_rows
-from vouchline.sources.schemas import DATE, INT, TEXT, TIME, TRIPS, schema
+from vouchline.sources.schemas import DATE, INT, PARTICIPANTS, TEXT, TIME, TRIPS, SchemaMismatch, schema
 from vouchline.sources.scratch import materialize, shared_root
 from vouchline.sources.stored import KeyedTable, StoredTable
 from vouchline.statements import sql_statement
@@ -187,6 +194,39 @@ def test_migration_returns_the_active_participants(spark, data_dir):
     assert_matches_sql(migrated, data_dir / "sf0.1", sql_statement("active_participants"))
 
 
+def test_input_in_a_database_is_checked_and_its_text_compared_by_spark(spark, tmp_path):
+    database, rows = in_process_database(), [participant("ana"), participant("bob", state="on_time ")]
+    database.replace_table(frame(spark, "participants", rows), "people")
+    people = DatabaseTable(database, "people")
+    tables = Tables(spark, locations(tmp_path, participants=people, regions=people))
+    running = tables.participants.where("state = 'on_time' AND do_num < 5")
+    assert values_of(running, "applicant_id") == ["ana"]
+    assert "PushedFilters: [*IsNotNull(do_num), *LessThan(do_num,5)]" in running._jdf.queryExecution().toString()
+    with pytest.raises(SchemaMismatch, match="sk_region should be bigint but is missing"):
+        tables.require(["regions"])
+
+
+def test_enrollment_in_a_database_finishes_a_stopped_run_and_inserts_once(spark, source, store):
+    class StopsAfterOneRow(DatabaseTable):
+        def append(self, rows):
+            super().append(rows.where("applicant_id = 'ana'"))
+            raise ConnectionError
+
+    rows = newcomers(*((name, "gil@example.com", at("04-01 10:00")) for name in ("ana", "bob", "cy")))
+    inputs, database = source(**rows, participants=[participant("Ana "), participant("cy")]), in_process_database()
+    for name in ("participants", "region_config"):
+        database.replace_table(inputs.pop(name), name)
+    tables = Tables(spark, {**inputs, "region_config": DatabaseTable(database, "region_config")})
+    with pytest.raises(ConnectionError):
+        enroll_in_database(tables, StopsAfterOneRow(database, "participants"), store, Run())
+    target = DatabaseTable(database, "participants")
+    for _ in range(2):
+        assert enroll_in_database(tables, target, store, Run(at("04-06 06:00"))).isEmpty()
+    assert values_of(target.read(spark, PARTICIPANTS), "applicant_id") == ["Ana ", "ana", "bob", "cy"]
+    assert values_of(store.enrollment_outbox.read(), "event_key") == ["enrollment:ana", "enrollment:bob"]
+    assert values_of(store.cohort.read(), "ids") == [["Ana ", "ana", "bob", "cy"]]
+
+
 def test_payments_are_posted_to_the_payout_system_once(spark, store):
     ledger = frame(spark, "bonus_requests", [{"id": key, "referral_bonus_id": f"leg{key}"} for key in (1, 2)])
     database = in_process_database()

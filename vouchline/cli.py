@@ -15,14 +15,14 @@ from vouchline import models, plans, reports, streaming
 from vouchline.plans.daily import catch_up
 from vouchline.plans.enroll import enroll
 from vouchline.plans.exports import deliver
-from vouchline.plans.migration import post_payments
+from vouchline.plans.migration import enroll_in_database, post_payments
 from vouchline.plans.pay import pay
 from vouchline.plans.refresh import refresh
 from vouchline.plans.store import ProgramStore
 from vouchline.plans.trip_tables import load_trip_extract
 from vouchline.session import build_session
 from vouchline.settings import Run, Version, load_run
-from vouchline.sources.jdbc import Database
+from vouchline.sources.jdbc import Database, DatabaseTable
 from vouchline.sources.schemas import INPUTS
 from vouchline.sources.tables import Tables, locations
 from vouchline.streaming import activity, enrollment, feeds, ingest, ledger, pricing, progress, shifts
@@ -42,10 +42,13 @@ def assignment(text: str) -> tuple[str, str]:
 
 
 ASSIGNMENTS = {"action": "append", "type": assignment, "default": []}
+DATABASE_OPTIONS = {"--jdbc-url": {}, "--jdbc-option": {**ASSIGNMENTS, "metavar": "NAME=VALUE"}}
 TABLE_OPTIONS = {
     "--tables": {"required": True, "metavar": "FOLDER", "help": "holds one <name>.parquet per input table"},
     "--table": {**ASSIGNMENTS, "metavar": "NAME=PATH", "help": "a table that lies elsewhere"},
     "--from-store": {"metavar": "FOLDER", "help": "take the participants and the ledger from this store"},
+    "--jdbc-table": {**ASSIGNMENTS, "metavar": "NAME=TABLE", "help": "a table that lies in the database"},
+    **DATABASE_OPTIONS,
 }
 STORE_OPTIONS = {"--store": {"required": True, "metavar": "FOLDER", "help": "holds the program's own tables"}}
 # The standard parameters of the library's functions, and the options that make up each.
@@ -59,10 +62,8 @@ OPTIONS = {
         "--version": {"type": Version, "choices": list(Version), "default": Version.V2, "help": "of the rules"},
         "--settings": {"metavar": "FILE", "help": "TOML file with day counts, campaigns and the cohort"},
     },
-    "database": {
-        "--jdbc-url": {"required": True},
-        "--jdbc-option": {**ASSIGNMENTS, "metavar": "NAME=VALUE"},
-    },
+    "database": DATABASE_OPTIONS,
+    "target": {"--target": {"required": True, "metavar": "TABLE", "help": "the participants in the database"}},
 }
 STREAMS = (activity, enrollment, ingest, ledger, pricing, progress, shifts)
 
@@ -83,12 +84,12 @@ def build_parser() -> argparse.ArgumentParser:
         text = inspect.getdoc(described or function)
         command = commands.add_parser(_dashed(name), help=text.splitlines()[0], description=text)
         command.set_defaults(action=action)
-        for parameter in inspect.signature(function).parameters:
-            for flag, details in OPTIONS.get(parameter, {}).items():
-                command.add_argument(flag, **details)
+        groups = (OPTIONS.get(parameter, {}) for parameter in inspect.signature(function).parameters)
+        for flag, details in {flag: details for group in groups for flag, details in group.items()}.items():
+            command.add_argument(flag, **details)
         return command
 
-    for job in (enroll, refresh, pay, post_payments, progress.follow_active_participants):
+    for job in (enroll, refresh, pay, enroll_in_database, post_payments, progress.follow_active_participants):
         add(job.__name__, job, partial(_call, job))
     command = add("catch-up", catch_up, _catch_up)
     command.add_argument("--first-day", required=True, type=date.fromisoformat, help="the last is that of --as-of")
@@ -138,7 +139,14 @@ def _feeds_of(start: Callable) -> list[str]:
 
 def _source(spark: SparkSession, arguments: Arguments) -> dict:
     stored = ProgramStore(spark, arguments.from_store).as_inputs() if arguments.from_store else {}
-    return locations(arguments.tables, **(stored | dict(arguments.table)))
+    in_database = {name: DatabaseTable(_database(arguments), table) for name, table in arguments.jdbc_table}
+    return locations(arguments.tables, **(stored | dict(arguments.table) | in_database))
+
+
+def _database(arguments: Arguments) -> Database:
+    if not arguments.jdbc_url:
+        raise SystemExit("name the database with --jdbc-url")
+    return Database(arguments.jdbc_url, dict(arguments.jdbc_option))
 
 
 def _run(arguments: Arguments) -> Run:
@@ -154,7 +162,8 @@ def _call(function: Callable, spark: SparkSession, arguments: Arguments, **given
         "run": lambda: _run(arguments),
         "store": lambda: ProgramStore(spark, arguments.store),
         "store_dir": lambda: arguments.store,
-        "database": lambda: Database(arguments.jdbc_url, dict(arguments.jdbc_option)),
+        "database": lambda: _database(arguments),
+        "target": lambda: DatabaseTable(_database(arguments), arguments.target),
     }
     standard = {name: builders[name]() for name in inspect.signature(function).parameters if name in builders}
     return function(**standard, **given)

@@ -6,9 +6,10 @@ from datetime import date, datetime
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from vouchline.sources.schemas import conform
+from vouchline.sources.schemas import LONG, TEXT, TIME, conform
 
 ROWS_PER_CALL = 10_000
 
@@ -39,8 +40,9 @@ class Database:
 
         ``split_by`` names a whole number, date or time column. Its range is then divided among parallel connections.
         """
+        whole = conform(self._load(spark, table), declared, table)
         slices = self._slices(spark, table, split_by) if split_by else None
-        return conform(self._load(spark, table, slices), declared, table)
+        return self._load(spark, table, slices).select(declared.names) if slices else whole
 
     def read_query(
         self, spark: SparkSession, query: str, declared: StructType, split_by: str | None = None
@@ -78,6 +80,27 @@ class Database:
         return [f"{name} < {cuts[0]} OR {name} IS NULL", *inner, f"{name} >= {cuts[-1]}"]
 
 
+@dataclass(frozen=True)
+class DatabaseTable:
+    """A table in a database, as the location of a job's input."""
+
+    database: Database
+    name: str
+
+    def read(self, spark: SparkSession, declared: StructType) -> DataFrame:
+        """Read in parallel slices of the first key or time column.
+
+        Many databases ignore case or trailing spaces. Text therefore passes through an expression, which keeps Spark
+        from handing them comparisons of text; those of numbers and times still reach the database.
+        """
+        split_by = next((column.name for column in declared if column.dataType in (LONG, TIME)), None)
+        texts = {column.name: F.concat(column.name, F.lit("")) for column in declared if column.dataType == TEXT}
+        return self.database.read_table(spark, self.name, declared, split_by).withColumns(texts)
+
+    def append(self, rows: DataFrame) -> None:
+        self.database.append(rows, self.name)
+
+
 def _literal(value: int | date | datetime) -> str:
     """A value in JDBC's escape syntax, which every database accepts."""
     if isinstance(value, datetime):

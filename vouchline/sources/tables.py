@@ -7,14 +7,15 @@ from os import PathLike
 from pyspark.sql import DataFrame, SparkSession
 
 from vouchline.session import concurrently
+from vouchline.sources.jdbc import DatabaseTable
 from vouchline.sources.schemas import INPUTS, conform
 
-Location = str | PathLike | DataFrame
+Location = str | PathLike | DatabaseTable | DataFrame
 Source = str | PathLike | Mapping[str, Location]
 
 
 def locations(folder: str | PathLike, **elsewhere: Location) -> dict[str, Location]:
-    """Every table at ``<folder>/<name>.parquet``, except those given as another Parquet path or as a DataFrame."""
+    """Every table at ``<folder>/<name>.parquet``, except those given as another path, database table or DataFrame."""
     unknown = sorted(elsewhere.keys() - INPUTS.keys())
     if unknown:
         raise ValueError(f"no such input table: {', '.join(unknown)}")
@@ -39,6 +40,8 @@ class Tables:
             raise AttributeError(name)
         if name not in self._opened:
             location = self._locations[name]
+            if isinstance(location, DatabaseTable):
+                location = location.read(self.spark, INPUTS[name])
             rows = location if isinstance(location, DataFrame) else self.spark.read.parquet(str(location))
             self._opened[name] = conform(rows, INPUTS[name], name)
         return self._opened[name]
@@ -51,6 +54,6 @@ class Tables:
         """The tables in use with their files listed afresh, for a stream that outlasts a warehouse load."""
         return Tables(self.spark, self._locations, *self._opened)
 
-    def replacing(self, **tables: DataFrame) -> "Tables":
+    def replacing(self, **tables: Location) -> "Tables":
         """The same inputs with some tables swapped."""
         return Tables(self.spark, {**self._locations, **self._opened, **tables})
