@@ -38,7 +38,7 @@ def count_tokens(docs: DataFrame, model_file: str | PathLike, text: str = "text"
 
 
 class PieceCounter:
-    """Counts one text at a time: word by word, remembering each, unless some piece spans two words."""
+    """Counts one text at a time: word by word, remembering each, unless a piece could span two words."""
 
     def __init__(self, model_file: bytes):
         model = SentencePieceProcessor(model_proto=model_file)
@@ -50,7 +50,7 @@ class PieceCounter:
         self._falls_back_on_bytes = any(map(model.is_byte, ids))
         self._unknown_score = min(scores.values()) - UNKNOWN_PENALTY
         self._characters = {piece for piece in scores if len(piece) == 1}
-        self._words_stand_alone = all(map(MARKED_WORD.fullmatch, scores))
+        self._words_stand_alone = "▁" in scores and all(map(MARKED_WORD.fullmatch, scores))
         self._matcher = ahocorasick.Automaton()
         for piece, score in scores.items():
             self._matcher.add_word(piece, (len(piece), score, 1))
