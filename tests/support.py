@@ -124,6 +124,25 @@ def participant(name: str, referrer: str = "gil", **other) -> dict:
     }
 
 
+def payment(key: int, bonus_id: str, amount: int | None = 50, **other) -> dict:
+    referrer, applicant, role = bonus_id.split("_")
+    return {
+        "id": key,
+        "referral_bonus_id": bonus_id,
+        "region_id": "greenwich",
+        "timezone": "UTC",
+        "driver_id": applicant if role == "referred" else referrer,
+        "amount": amount,
+        "currency": "EUR",
+        "currency_factor": 100,
+        "tax_code": "T1",
+        "amount_dated_at": at("03-31").date(),
+        "category": "referral",
+        "created_at_utc": at("04-01 06:00"),
+        **other,
+    }
+
+
 def newcomers(*people: tuple[str, str | None, datetime]) -> dict[str, list[dict]]:
     """Warehouse rows for drivers given as (name, invitation code, first trip), and for their usual referrer Gil."""
     numbered = [(key, *person) for key, person in enumerate(people, 1)]

@@ -3,18 +3,20 @@
 Regions change their terms on different days, which makes the history a natural experiment. Each region's days are
 compared with its own other days and with the other regions on the same day, so neither a region's size nor a trend
 that all share can pass for an effect. The estimate is causal as far as terms were not changed in anticipation of a
-local swing. It is the first Newton step of a Poisson regression with region and day effects.
+local swing. It comes from a Poisson regression with region and day effects over the whole history.
 """
 
 from datetime import timedelta
 from itertools import product
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from vouchline.functions.choices import first_true
 from vouchline.functions.clock import day_of
+from vouchline.models.poisson import Fit, fit_panel
 from vouchline.operators.bonuses import program_payments
 from vouchline.operators.relational import first_per_key, top_per_key
 from vouchline.operators.terms import TERMS
@@ -23,21 +25,19 @@ from vouchline.plans.store import ProgramStore
 from vouchline.settings import DEFAULT_RUN, Run
 from vouchline.sources.literals import few_rows
 from vouchline.sources.schemas import DOUBLE, PARTICIPANTS, TEXT, schema
-from vouchline.sources.scratch import materialize, materialize_and_measure
+from vouchline.sources.scratch import materialize
 from vouchline.sources.tables import Source, Tables
 
 FOLLOW_UP_DAYS = 14
-HISTORY_DAYS = 365
 OUTCOMES = ("recruits", "trips")
+GAINS = ("recruit_gain", "trip_gain", "assured_trip_gain")
 LEVERS = ("bonus", "target")
 BONUS_FACTORS = (1.0, 0.75, 1.25)
 TARGET_FACTORS = (1.0, 0.8, 1.2)
-# With fewer regions than this, differences between regions say too little about the error of an estimate.
-MIN_REGIONS = 5
 # A change is recommended only if it still gains trips after taking off this many standard errors.
 CAUTION = 1.645
 
-# Per outcome, its elasticity with respect to each lever and their covariance matrix, row by row.
+# Per outcome, its elasticity with respect to each lever, null if unknown, and their covariance matrix by rows.
 UPLIFT_MODEL = schema(outcome=TEXT, elasticities=ArrayType(DOUBLE), covariance=ArrayType(DOUBLE))
 
 
@@ -47,7 +47,7 @@ def daily_recruiting(tables: Tables, run: Run) -> DataFrame:
     recruits = (
         first_per_key(tables.participants, "applicant_id", ["first_do_local_dttm", *PARTICIPANTS.names])
         .withColumns({"region_id": F.col("first_do_region_id"), "day": day_of("first_do_local_dttm")})
-        .where(F.col("day").between(last_day - timedelta(days=HISTORY_DAYS), last_day))
+        .where(F.col("day") <= last_day)
     )
     trips = (
         driven_by(completed(tables.trips, tables.end_states), tables.drivers, recruits.select("applicant_id", "day"))
@@ -65,49 +65,30 @@ def daily_recruiting(tables: Tables, run: Run) -> DataFrame:
     )
 
 
-def panel(tables: Tables, run: Run) -> DataFrame:
-    """``daily_recruiting`` beside the terms in force, idle days included, for the regions that always had terms."""
-    recruiting, span = materialize_and_measure(daily_recruiting(tables, run), first=F.min("day"), last=F.max("day"))
-    first, last = span["first"] or run.today, span["last"] or run.today
-    offers = _offers(tables.region_config).withColumn("day", F.explode(F.sequence(F.lit(first), F.lit(last))))
+def panel(recruiting: DataFrame, region_config: DataFrame) -> DataFrame:
+    """Every region's usable terms and outcomes, zeros included, on every day on which anyone was recruited."""
+    days = recruiting.agg(F.collect_set("day")).scalar()
+    offers = _offers(region_config).withColumn("days", days).withColumn("day", F.explode("days"))
     in_force = first_per_key(offers.where(day_of("created_at") < F.col("day")), ["region_id", "day"], _newest_first())
     return (
         in_force.where("bonus > 0 AND target > 0")
-        .select("region_id", "day", *LEVERS, F.count("*").over(Window.partitionBy("region_id")).alias("days"))
-        .where(F.col("days") == (last - first).days + 1)
         .join(recruiting, ["region_id", "day"], "left")
-        .fillna(0, OUTCOMES)
+        .select("region_id", "day", *LEVERS, *(F.zeroifnull(name).alias(name) for name in OUTCOMES))
     )
 
 
-def fit(history: DataFrame) -> DataFrame:
-    """The elasticities of both outcomes, with errors that allow for any correlation within a region."""
-    rows = history.unpivot(["region_id", "day", *LEVERS], list(OUTCOMES), "outcome", "observed")
-    overall, region, day = (Window.partitionBy("outcome", *keys) for keys in ([], ["region_id"], ["day"]))
-    total = F.sum("observed")
-    rows = rows.withColumn(
-        "expected", F.try_divide(total.over(region).cast("double") * total.over(day), total.over(overall))
-    )
+def fit(history: DataFrame) -> dict[str, Fit]:
+    """The elasticities of each outcome. ``history`` is a ``panel``, whose size the calendar and the regions bound."""
+    cells = history.toArrow()
+    regions, days = (np.unique(cells[name].to_numpy(), return_inverse=True)[1] for name in ("region_id", "day"))
 
-    def unexplained(lever: str) -> Column:
-        means = [
-            F.sum(F.col("expected") * F.ln(lever)).over(w) / F.sum("expected").over(w) for w in (region, day, overall)
-        ]
-        return F.round(F.ln(lever) - means[0] - means[1] + means[2], 9)
-
-    pairs = list(product(LEVERS, repeat=2))
-    moments = (
-        rows.where("expected > 0")
-        .withColumns({lever: unexplained(lever) for lever in LEVERS})
-        .groupBy("outcome", "region_id")
-        .agg(
-            F.array(*(F.expr(f"sum(expected * {a} * {b})") for a, b in pairs)).alias("information"),
-            F.array(*(F.expr(f"sum((observed - expected) * {lever})") for lever in LEVERS)).alias("gradient"),
-        )
-        .collect()
-    )
-    fitted = [(outcome, *_solve(sorted(row for row in moments if row.outcome == outcome))) for outcome in OUTCOMES]
-    return few_rows(history.sparkSession, fitted, UPLIFT_MODEL)
+    def grid(values: np.ndarray | bool) -> np.ndarray:
+        filled = np.zeros((regions.max(initial=0) + 1, days.max(initial=0) + 1))
+        filled[regions, days] = values
+        return filled
+
+    levers = np.stack([grid(np.log(cells[name].to_numpy())) for name in LEVERS])
+    return {name: fit_panel(grid(cells[name].to_numpy()), levers, grid(True) > 0) for name in OUTCOMES}
 
 
 def bonus_uplift(
@@ -117,14 +98,26 @@ def bonus_uplift(
 
     ``is_recommended`` marks the variation with the most ``assured_extra_trips`` among those that raise the cost
     per trip by no more than the share ``cost_leeway``. Where the history proves no gain, that is the current terms.
+
+    Every region with terms is listed. Where nothing can be estimated the estimates are null, and ``reason`` says why:
+    ``no_usable_terms`` today, ``no_recruits`` so far, or ``effect_unknown`` for want of changes to learn from.
     """
     tables = Tables(spark, source, "region_config", "participants", "trips", "drivers", "end_states", "bonus_requests")
-    history = materialize(panel(tables, run))
-    model = {row.outcome: row for row in ProgramStore(spark, store_dir).publish("uplift_model", fit(history)).collect()}
+    recruiting = materialize(daily_recruiting(tables, run))
+    model = fit(panel(recruiting, tables.region_config))
+    stored = few_rows(spark, [(outcome, *fitted) for outcome, fitted in model.items()], UPLIFT_MODEL)
+    ProgramStore(spark, store_dir).publish("uplift_model", stored)
+    reasons = {
+        "no_usable_terms": "(is_in_force AND bonus > 0 AND target > 0) IS NOT TRUE",
+        "no_recruits": "weekly_recruits IS NULL",
+        "effect_unknown": "recruit_gain IS NULL OR trip_gain IS NULL",
+    }
     variations = [_variation(model, *factors) for factors in product(BONUS_FACTORS, TARGET_FACTORS)]
     outcomes = (
-        _status_quo(tables, history, run)
+        _status_quo(tables, recruiting, run)
         .select("*", F.inline(F.array(*variations)))
+        .withColumn("reason", first_true(reasons))
+        .withColumns({gain: F.when(F.isnull("reason"), F.col(gain)) for gain in GAINS})
         .withColumn(
             "spend_gain",
             F.expr("(1 + recruit_gain) * bonus_factor * (achievers[target_no] + 1) / (achievers[0] + 1) - 1"),
@@ -141,11 +134,12 @@ def bonus_uplift(
             "weekly_trips * trip_gain AS extra_trips",
             "weekly_trips * assured_trip_gain AS assured_extra_trips",
             "weekly_spend * spend_gain AS extra_spend",
-            "(1 + spend_gain) / (1 + trip_gain) - 1 AS cost_per_trip_change",
+            "try_divide(1 + spend_gain, 1 + trip_gain) - 1 AS cost_per_trip_change",
+            "reason",
         )
     )
     smallest_change = F.expr("abs(bonus_factor - 1) + abs(target_factor - 1)")
-    too_dear = F.col("cost_per_trip_change") > cost_leeway
+    too_dear = F.asc_nulls_last(F.col("cost_per_trip_change") > cost_leeway)
     order = [too_dear, F.desc("assured_extra_trips"), smallest_change, "bonus_factor", "target_factor"]
     ranked = top_per_key(outcomes, "region_id", order, len(variations))
     return ranked.withColumn("is_recommended", F.col("place") == 1).drop("place")
@@ -160,46 +154,31 @@ def _newest_first() -> list:
     return [F.desc("created_at"), *TERMS]
 
 
-def _solve(regions: list[Row]) -> tuple[list[float], list[float]]:
-    """The estimate and its sandwich covariance, from each region's information matrix and gradient."""
-    size = len(LEVERS)
-    if len(regions) < MIN_REGIONS:
-        return [0.0] * size, [0.0] * size**2
-    information = np.reshape([region.information for region in regions], (-1, size, size))
-    gradients = np.array([region.gradient for region in regions])
-    inverse = np.linalg.pinv(information.sum(axis=0))
-    estimate = inverse @ gradients.sum(axis=0)
-    residuals = gradients - information @ estimate
-    covariance = inverse @ residuals.T @ residuals @ inverse * len(regions) / (len(regions) - 1)
-    return estimate.round(6).tolist(), covariance.round(9).ravel().tolist()
-
-
-def _variation(model: dict[str, Row], bonus_factor: float, target_factor: float) -> Column:
-    """The relative gains that the model expects from scaling the bonus and the target."""
+def _variation(model: dict[str, Fit], bonus_factor: float, target_factor: float) -> Column:
+    """The relative ``GAINS`` that the model expects from scaling the bonus and the target; null where it cannot say."""
     change = np.log([bonus_factor, target_factor])
-    effects = {outcome: change @ model[outcome].elasticities for outcome in OUTCOMES}
+    moved = change != 0
+    recruits, trips = (change[moved] @ np.array(model[name].coefficients, float)[moved] for name in OUTCOMES)
     error = np.sqrt(max(change @ np.reshape(model["trips"].covariance, (len(LEVERS), -1)) @ change, 0))
-    fields = {
-        "bonus_factor": bonus_factor,
-        "target_factor": target_factor,
-        "target_no": TARGET_FACTORS.index(target_factor),
-        "recruit_gain": float(np.expm1(effects["recruits"])),
-        "trip_gain": float(np.expm1(effects["trips"])),
-        "assured_trip_gain": float(np.expm1(effects["trips"] - CAUTION * error)),
-    }
-    return F.struct(*(F.lit(value).alias(name) for name, value in fields.items()))
+    expected = np.expm1([recruits, trips, trips - CAUTION * error])
+    gains = np.where(np.isfinite(expected), expected, None).tolist()
+    numbers = {"bonus_factor": bonus_factor, "target_factor": target_factor, **dict(zip(GAINS, gains, strict=True))}
+    target_no = F.lit(TARGET_FACTORS.index(target_factor)).alias("target_no")
+    return F.struct(*(F.lit(value).cast("double").alias(name) for name, value in numbers.items()), target_no)
 
 
-def _status_quo(tables: Tables, history: DataFrame, run: Run) -> DataFrame:
-    """Each region's terms today, its average week in ``history`` and its weekly spending over the last four weeks."""
-    offered = _offers(tables.region_config).where(day_of("created_at") <= run.today)
+def _status_quo(tables: Tables, recruiting: DataFrame, run: Run) -> DataFrame:
+    """Each region's terms today, its average week of recruiting and its weekly spending over the last four weeks."""
+    offered = _offers(tables.region_config).withColumn("is_in_force", day_of("created_at") <= run.today)
+    weeks = recruiting.agg(F.count_distinct("day") / 7).scalar()
     achievers = F.array(*(F.zeroifnull(F.sum(F.col("achievers")[index])) for index in range(len(TARGET_FACTORS))))
-    weekly = [(F.avg(outcome) * 7).alias(f"weekly_{outcome}") for outcome in OUTCOMES]
+    sums = [F.zeroifnull(F.sum(outcome)).alias(outcome) for outcome in OUTCOMES]
     recent = program_payments(tables.bonus_requests).where(day_of("created_at_utc") > run.today - timedelta(weeks=4))
     spending = recent.groupBy("region_id", "currency").agg((F.sum("amount") / 4).alias("weekly_spend"))
     return (
-        first_per_key(offered, "region_id", _newest_first())
-        .join(history.groupBy("region_id").agg(*weekly, achievers.alias("achievers")), "region_id")
+        first_per_key(offered, "region_id", [F.desc("is_in_force"), *_newest_first()])
+        .join(recruiting.groupBy("region_id").agg(*sums, achievers.alias("achievers")), "region_id", "left")
+        .withColumns({f"weekly_{outcome}": F.try_divide(outcome, weeks) for outcome in OUTCOMES})
         .join(spending, ["region_id", "currency"], "left")
         .fillna(0, "weekly_spend")
     )
