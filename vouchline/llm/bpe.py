@@ -7,7 +7,7 @@ that proved a dead end is never tried again and the work is linear in the length
 """
 
 import base64
-from array import array
+from collections import defaultdict
 from functools import lru_cache
 from itertools import pairwise
 from math import inf
@@ -23,13 +23,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, BinaryType
 
 from vouchline.llm.columns import or_empty
-from vouchline.llm.workers import per_batch, per_value
+from vouchline.llm.workers import Memo, per_batch, per_value
 from vouchline.sources.schemas import INT
 
 # Cuts a text into the pieces that are encoded separately, as the public 50k byte-level vocabularies expect.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-REMEMBERED_PIECES = 2**17
-REMEMBERED_PAIRS = 2**17
+REMEMBERED_PIECES = 2**19
+REMEMBERED_PAIRS = 2**20
 
 
 def encode(docs: DataFrame, rank_file: str | PathLike, pattern: str = SPLIT_PATTERN, text: str = "text") -> DataFrame:
@@ -76,37 +76,51 @@ class Encoder:
         self._split = regex.compile(pattern).findall
         self._matcher = ahocorasick.Automaton()
         for token in self._ranks:
-            self._matcher.add_word(token, token)
+            self._matcher.add_word(token, (token, len(token) - 1))
         self._matcher.make_automaton()
         self._shorter = {token: self._longest_prefix(token[:-1]) for token in self._ranks}
-        self._compatible = lru_cache(REMEMBERED_PAIRS)(self._stay_apart)
-        self._piece_ids = lru_cache(REMEMBERED_PIECES)(self._encode_piece)
+        self._packed = {token: rank.to_bytes(4, "little") for token, rank in self._ranks.items()}
+        self._may_follow: dict[str, dict[str, bool]] = defaultdict(dict)
+        self._pairs_known = 0
+        self._piece_ids = Memo(self._encode_piece, REMEMBERED_PIECES)
 
     def encode(self, text: str) -> np.ndarray:
-        return np.frombuffer(b"".join(map(self._piece_ids, self._split(text))), np.int32)
+        return np.frombuffer(b"".join(map(self._piece_ids.__getitem__, self._split(text))), "<i4")
 
     def _encode_piece(self, piece: str) -> bytes:
-        data = piece.encode().decode("latin-1")
-        tokens = [data] if data in self._ranks else self._backtrack(data)
-        return array("i", [self._ranks[token] for token in tokens]).tobytes()
+        data = piece if piece.isascii() else piece.encode().decode("latin-1")
+        return self._packed.get(data) or b"".join(map(self._packed.get, self._backtrack(data)))
 
     def _backtrack(self, data: str) -> list[str]:
-        longest = {last + 1 - len(token): token for last, token in self._matcher.iter(data)}
+        size, shorter, may_follow = len(data), self._shorter, self._may_follow
+        longest = [""] * (size + 1)
+        for last, (token, back) in self._matcher.iter(data):
+            longest[last - back] = token
         tokens, dead_ends = [""], set()
-        start, token = 0, longest.get(0)
-        while start < len(data):
-            end = start + len(token)
+        start, token = 0, longest[0]
+        while start < size:
             if not token:
                 dead_ends.add(start)
                 start -= len(tokens[-1])
-                token = self._shorter[tokens.pop()]
-            elif end in dead_ends or not self._compatible(tokens[-1], token):
-                token = self._shorter[token]
-            else:
+                token = shorter[tokens.pop()]
+                continue
+            end, fits = start + len(token), may_follow[tokens[-1]].get(token)
+            if fits is None:
+                fits = self._learn(tokens[-1], token)
+            if fits and end not in dead_ends:
                 tokens.append(token)
-                start, token = end, longest.get(end)
+                start, token = end, longest[end]
+            else:
+                token = shorter[token]
         return tokens[1:]
 
+    def _learn(self, left: str, right: str) -> bool:
+        self._pairs_known += 1
+        if self._pairs_known % REMEMBERED_PAIRS == 0:
+            self._may_follow.clear()
+        fits = self._may_follow[left][right] = self._stay_apart(left, right)
+        return fits
+
     def _stay_apart(self, left: str, right: str) -> bool:
         """Whether merging the bytes of both, lowest rank first, ends in just these tokens. ``left`` may be empty."""
         parts = list(left + right)

@@ -19,12 +19,12 @@ from pyspark.sql import DataFrame
 from sentencepiece import SentencePieceProcessor
 
 from vouchline.llm.columns import or_empty
-from vouchline.llm.workers import per_value
+from vouchline.llm.workers import Memo, per_value
 from vouchline.sources.schemas import LONG
 
 UNKNOWN_PENALTY = 10.0
 MARKED_WORD = re.compile("▁*[^▁]+|▁+")
-REMEMBERED_WORDS = 2**18
+REMEMBERED_WORDS = 2**19
 
 
 def count_tokens(docs: DataFrame, model_file: str | PathLike, text: str = "text") -> DataFrame:
@@ -55,7 +55,7 @@ class PieceCounter:
         for piece, score in scores.items():
             self._matcher.add_word(piece, (len(piece), score, 1))
         self._matcher.make_automaton()
-        self._count_word = lru_cache(REMEMBERED_WORDS)(self._viterbi)
+        self._count_word = Memo(self._viterbi, REMEMBERED_WORDS).__getitem__
 
     def count(self, text: str) -> int:
         marked = self._normalize(text)

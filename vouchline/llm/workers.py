@@ -1,7 +1,7 @@
 """Running Python over a column, in Arrow batches of bounded size."""
 
 import os
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from pathlib import Path
 
 import pyarrow as pa
@@ -16,6 +16,23 @@ BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 BATCH_BYTES = 4 * 2**20
 
 
+class Memo(dict):
+    """The results of ``compute`` by argument, all forgotten at once when ``limit`` are held.
+
+    On a text's words that is much faster and smaller than tracking which was used last.
+    """
+
+    def __init__(self, compute: Callable, limit: int):
+        super().__init__()
+        self._compute, self._limit = compute, limit
+
+    def __missing__(self, argument):
+        if len(self) >= self._limit:
+            self.clear()
+        result = self[argument] = self._compute(argument)
+        return result
+
+
 def prepare_workers(spark: SparkSession) -> None:
     """Give the session's Python workers small batches, unless it has chosen a size, and the path to this library.
 
@@ -33,8 +50,8 @@ def per_batch(rows: DataFrame, result: DataType, convert: Callable[[pa.Array], p
     """A column function for ``rows`` that applies ``convert`` to each batch of values."""
     prepare_workers(rows.sparkSession)
 
-    def in_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        yield from map(convert, batches)
+    def in_batches(batch: pa.Array) -> pa.Array:
+        return convert(batch)
 
     return F.arrow_udf(in_batches, result)
 
