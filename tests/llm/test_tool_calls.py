@@ -10,6 +10,7 @@ from pyspark.sql.types import ArrayType
 
 from tests.llm.support import by_id, documents, runs_python, with_clashes
 from tests.support import rows_of
+from vouchline.llm import call_order
 from vouchline.llm.json_schema import conforms, parse_json
 from vouchline.llm.tables import CORPUS
 from vouchline.llm.tool_calls import CALL, RESULT, format_chats
@@ -135,6 +136,25 @@ def test_one_long_conversation_is_numbered_without_gaps(spark):
     assert rows_of(formatted(spark, events), "turn", "position") == [(turn, turn + 1) for turn in range(6_000)]
 
 
+def test_long_reversed_broken_and_circular_chains_take_few_passes(spark, monkeypatch):
+    size, passes, push = 1_001, [], call_order._push
+    monkeypatch.setattr(call_order, "_push", lambda *arguments: passes.append(1) or push(*arguments))
+    events = [result(0, f"c{step}", conversation=chain) for step in range(size) for chain in (1, 2, 3)]
+    for step in range(size):
+        events += [
+            call(size - step, f"c{step}", *["c0", f"c{step - 1}"] * (step > 0), conversation=1),
+            call(step, f"c{step}", f"c{step - 1}", conversation=2),
+            call(step, f"c{step}", f"c{(step - 1) % size}", conversation=3),
+        ]
+    calls = formatted(spark, events).where(F.col("role") == CALL)
+    assert rows_of(calls, "conv_id", "position", "call_id", "problem") == [
+        (chain, 2 * step + 1, f"c{step}", None if chain == 1 else "unresolved_dependency")
+        for chain in (1, 2, 3)
+        for step in range(size)
+    ]
+    assert len(passes) <= 15
+
+
 def test_empty_table(spark):
     assert rows_of(formatted(spark, [])) == []
 

@@ -9,11 +9,12 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vouchline.llm.call_order import topological_order
 from vouchline.llm.columns import or_empty
 from vouchline.llm.json_schema import conforms, parse_json
 from vouchline.operators.relational import lookup, union_all
 from vouchline.operators.sequences import number_rows
-from vouchline.sources.scratch import materialize, materialize_and_measure
+from vouchline.sources.scratch import materialize
 
 CALL, RESULT = "tool_call", "tool_result"
 SPEAKERS = ("system", "user", "assistant")
@@ -70,46 +71,13 @@ def _link(call_id: Column) -> Column:
 
 
 def _ordered_calls(calls: DataFrame) -> DataFrame:
-    """Per ``link``: the number of ``calls``, the tool ``called``, whether it is ``unresolved``, and its place.
-
-    Sorting by the place, a ``slot`` among the turns and a ``depth`` within it, is a topological order. A call starts
-    at its own turn and is moved right behind any dependency that is not before it, until none is. That takes a pass
-    per step of the longest chain of misplaced calls, so a log in good order takes one. A moved call remembers which
-    calls pushed it, and is on a circle if it is pushed by itself.
-    """
+    """Per ``link``: the number of ``calls``, the tool ``called``, and its place in the ``topological_order``."""
     logged = calls.groupBy("link").agg(
         F.count("*").alias("calls"), F.min("tool").alias("called"), F.min("logged_at").alias("logged_at")
     )
-    state = materialize(logged.withColumn("place", _place(F.lit(False), F.col("logged_at"), F.array("link"))))
     needs = calls.select("conv_id", "link", F.explode("depends_on").alias("needed"))
-    needs = materialize(needs.select("link", _link(F.col("needed")).alias("needed")).dropna().distinct())
-
-    ahead = F.col("ahead")
-    stuck = ahead.isNull() | ahead.unresolved | F.array_contains(ahead.chain, F.col("link"))
-    behind = F.when(stuck, _place(F.lit(True), F.lit(LAST_TURN), F.array("link"))).otherwise(
-        _place(F.lit(False), ahead.slot, F.array_append(ahead.chain, F.col("link")))
-    )
-    pushes = lookup(needs, state.selectExpr("link AS needed", "place AS ahead"), "needed", "left")
-    moves = state.select("link", "place").limit(0)
-    while True:
-        pushed = pushes.groupBy("link").agg(F.max(behind).alias("pushed_to")).join(_moved(state, moves), "link")
-        pushed = pushed.where("pushed_to > place").selectExpr("link", "pushed_to AS place", "true AS is_new")
-        moves, measured = materialize_and_measure(union_all(moves.drop("is_new"), pushed), new=F.count("is_new"))
-        if not measured["new"]:
-            break
-        pushes = lookup(needs, moves.where("is_new").selectExpr("link AS needed", "place AS ahead"), "needed")
-    slot = "if(place.unresolved, logged_at, place.slot) AS slot"
-    return _moved(state, moves).selectExpr("link", "calls", "called", "place.unresolved", slot, "place.depth")
-
-
-def _place(unresolved: Column, slot: Column, chain: Column) -> Column:
-    depth = F.size(chain) - 1
-    return F.struct(unresolved.alias("unresolved"), slot.alias("slot"), depth.alias("depth"), chain.alias("chain"))
-
-
-def _moved(state: DataFrame, moves: DataFrame) -> DataFrame:
-    furthest = moves.groupBy("link").agg(F.max("place").alias("moved_to"))
-    return state.join(furthest, "link", "left").withColumn("place", F.coalesce("moved_to", "place"))
+    needs = needs.select("link", _link(F.col("needed")).alias("needed")).dropna().distinct()
+    return topological_order(logged, needs).drop("logged_at")
 
 
 def _message(is_call: Column, is_result: Column) -> Column:
