@@ -62,6 +62,12 @@ def flag_members(rows: DataFrame, members: DataFrame, keys: Keys, flag: str) ->
     return lookup(rows, present, keys, "left").withColumn(flag, F.col(flag).isNotNull())
 
 
+def not_among(rows: DataFrame, history: DataFrame, key: str) -> DataFrame:
+    """The rows whose ``key`` is not in ``history``. If the rows are few, the history is scanned but never shuffled."""
+    seen = history.select(key).join(rows.select(key), key, "left_semi")
+    return rows.join(seen.distinct(), key, "left_anti")
+
+
 def in_range_of(wanted: DataFrame, column: str) -> Column:
     """``column`` lies between its least and greatest value in ``wanted``.
 

@@ -46,9 +46,9 @@ def back_pay(tables: Tables, store: ProgramStore, run: Run) -> DataFrame:
     if not store.participants.has(label):
         as_if_due = {"state": F.lit(rules.ACHIEVED), "bonus_request_id": F.lit(None)}
         owed = bonuses.owed_legs(claims.withColumns(as_if_due), run)
-        enter_in_ledger(owed, store, label)
+        accepted = enter_in_ledger(owed, store, label)
         settled = store.ledger.written(*(name for name in store.ledger.labels() if name.startswith(JOB)))
-        announced = bonuses.accepted_legs(owed).join(settled, "referral_bonus_id", "left_semi")
+        announced = accepted.join(settled, "referral_bonus_id", "left_semi")
         store.bonus_outbox.append_new(bonus_triggers(announced, run.campaigns), "event_key", label)
         store.participants.replace(bonuses.mark_paid(participants, run, late_legs=owed), label)
     booked = store.ledger.written(label)

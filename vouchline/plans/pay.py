@@ -4,9 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from vouchline.operators import bonuses
 from vouchline.operators.messages import bonus_triggers
+from vouchline.operators.relational import not_among
 from vouchline.plans.store import ProgramStore
 from vouchline.session import concurrently
 from vouchline.settings import DEFAULT_RUN, Run, Version
+from vouchline.sources.scratch import materialize
 from vouchline.sources.tables import Source, Tables
 
 JOB = "pay"
@@ -42,19 +44,21 @@ def book(owed: DataFrame, store: ProgramStore, run: Run, label: str) -> None:
 
     Every step skips what its table already holds, so the same legs can be booked any number of times.
     """
-    enter_in_ledger(owed, store, label)
-    store.bonus_outbox.append_new(bonus_triggers(bonuses.accepted_legs(owed), run.campaigns), "event_key", label)
+    accepted = enter_in_ledger(owed, store, label)
+    store.bonus_outbox.append_new(bonus_triggers(accepted, run.campaigns), "event_key", label)
 
 
-def enter_in_ledger(owed: DataFrame, store: ProgramStore, label: str) -> None:
-    """Quarantine the legs that the ledger would refuse, and append those of the others that it lacks."""
-    accepted = bonuses.accepted_legs(owed)
+def enter_in_ledger(owed: DataFrame, store: ProgramStore, label: str) -> DataFrame:
+    """Quarantine the legs that the ledger would refuse, append those it lacks and return all that it accepts."""
+    accepted = materialize(bonuses.accepted_legs(owed))
     ledger = store.ledger.read()
+    missing = not_among(accepted, ledger, "referral_bonus_id")
     concurrently(
         store.spark,
-        lambda: store.ledger.append(bonuses.ledger_rows(bonuses.not_in_ledger(accepted, ledger), ledger), label),
+        lambda: store.ledger.append(bonuses.ledger_rows(missing, ledger), label),
         lambda: store.rejected_legs.append_new(bonuses.rejected_legs(owed), "referral_bonus_id", label),
     )
+    return accepted
 
 
 def pay_v1(spark: SparkSession, source: Source, run: Run = DEFAULT_RUN, store_dir: str | None = None) -> DataFrame:

@@ -29,14 +29,20 @@ def current_terms(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def recent_first_trips(spark: SparkSession, source: Source, run: Run = DEFAULT_RUN) -> DataFrame:
-    """The top of the enrollment funnel: first trips of the lookback in regions with terms, referred or not."""
+    """The top of the enrollment funnel: first trips of the lookback in regions with terms, referred or not.
+
+    Each applicant has one row: their earliest such trip, with their smallest email.
+    """
     tables = Tables(spark, source, *enrollment.INPUTS)
     offered = newest_terms(tables.region_config, run.version).selectExpr("region_id AS first_do_region_id")
-    return (
-        enrollment.first_trip_details(tables, rules.in_lookback(run))
-        .join(offered, "first_do_region_id", "left_semi")
-        .select("applicant_id", "applicant_email", "applicant_code", *FIRST_TRIP_COLUMNS, "first_do_agency_id")
+    recent = enrollment.first_trips_by_region(tables, run, rules.in_lookback(run))
+    details = ["applicant_code", *FIRST_TRIP_COLUMNS, "first_do_agency_id"]
+    order = ["first_do_local_dttm", *details]
+    earliest = first_per_key(recent.join(offered, "first_do_region_id", "left_semi"), "applicant_id", order)
+    emails = tables.users.groupBy(F.col("id_user").alias("applicant_id")).agg(
+        F.min(normalize_email("ds_email")).alias("applicant_email")
     )
+    return earliest.join(emails, "applicant_id").select("applicant_id", "applicant_email", *details)
 
 
 def enrollment_funnel(spark: SparkSession, source: Source, run: Run = DEFAULT_RUN) -> DataFrame:

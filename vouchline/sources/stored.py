@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from vouchline.operators.relational import first_per_key, in_range_of
+from vouchline.operators.relational import first_per_key, in_range_of, not_among
 from vouchline.sources import folders
 from vouchline.sources.literals import no_rows
 from vouchline.sources.schemas import BOOLEAN, INT, schema
@@ -86,7 +86,7 @@ class StoredTable:
 
     def append_new(self, rows: DataFrame, key: str, label: str) -> None:
         """Append the rows whose ``key`` the table does not hold yet."""
-        self.append(rows.join(self.read().select(key), key, "left_anti"), label)
+        self.append(not_among(rows, self.read(), key), label)
 
     def compact(self) -> None:
         """Rewrite the table as one replacement, so that readers no longer open its many small appends."""
@@ -148,9 +148,10 @@ class KeyedTable(StoredTable):
         return self._live(untouched.unionByName(self._newest(changes)))
 
     def read_keys(self, wanted: DataFrame, before: str | None = None) -> DataFrame:
-        """The stored rows whose key occurs in ``wanted``."""
-        nearby = self._load(self._visible(before)).where(in_range_of(wanted, self.key[0]))
-        return self._live(self._newest(nearby.join(wanted.select(self.key).distinct(), self.key, "left_semi")))
+        """The stored rows whose key, or as much of it as ``wanted`` has columns for, occurs there."""
+        key = [name for name in self.key if name in wanted.columns]
+        nearby = self._load(self._visible(before)).where(in_range_of(wanted, key[0]))
+        return self._live(self._newest(nearby.join(wanted.select(key).distinct(), key, "left_semi")))
 
     def written(self, *labels: str) -> DataFrame:
         return self._live(super().written(*labels))

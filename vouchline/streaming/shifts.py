@@ -19,6 +19,7 @@ from vouchline.operators.sequences import label_runs, summarize_slots
 from vouchline.operators.trips import driven_by
 from vouchline.plans.store import ProgramStore
 from vouchline.sources.schemas import BOOLEAN, LONG, TEXT, TIME, schema
+from vouchline.sources.scratch import materialize
 from vouchline.sources.stored import KeyedTable
 from vouchline.sources.tables import Source, Tables
 from vouchline.streaming import feeds
@@ -78,11 +79,12 @@ def start(trips: DataFrame, tables: Tables, store: ProgramStore, every: str | No
         corrected.append_once(corrected_starts(starts.written(label)), label)
 
         new_starts = starts.written(label).where("is_new")
-        earliest = new_starts.groupBy("applicant_id").agg(F.min("start").alias("since"))
+        earliest = materialize(new_starts.groupBy("applicant_id").agg(F.min("start").alias("since")))
         within_reach = F.col("last_start") >= F.col("since") - duration(LONGEST_BREAK)
-        reopened = lookup(shifts.read(), earliest, "applicant_id").where(within_reach)
+        reopened = lookup(shifts.read_keys(earliest), earliest, "applicant_id").where(within_reach)
+        corrections = lookup(corrected.read(), earliest, "applicant_id", "left_semi")
         if not shifts.has(label):
-            shifts.append(merge_shifts(reopened, new_starts, corrected.read()), label, remove=reopened)
+            shifts.append(merge_shifts(reopened, new_starts, corrections), label, remove=reopened)
 
     return [feeds.for_each_batch(trips.where(~feeds.is_late()), store, "shifts", every, regroup).start()]
 
