@@ -1,6 +1,7 @@
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.llm.support import ODD_TEXTS, documents, edited, prose, with_clashes
@@ -49,6 +50,12 @@ def test_every_stage_takes_odd_rows_and_further_columns(spark, stage):
         assert {row[5:] for row in rows_of(result)} == {("mine",) * 10}
 
 
+def test_bytes_that_are_not_unicode_stop_no_python_worker(spark):
+    docs = documents(spark, [""]).withColumn("text", F.concat(F.lit(prose(0, 80)), F.unhex(F.lit("FF")).cast("string")))
+    assert corpus_pipeline.filter_quality(spark, docs, "").count() == 1
+    assert values_of(corpus_pipeline.tokenize(spark, docs, ""), "round_trips") == [False]
+
+
 def test_an_empty_table_passes_through(spark):
     assert all(result.isEmpty() for result in through_all_stages(spark, documents(spark, [])).values())
 

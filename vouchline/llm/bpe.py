@@ -22,7 +22,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, BinaryType
 
-from vouchline.llm.columns import or_empty
+from vouchline.llm.columns import readable
 from vouchline.llm.workers import Memo, per_batch, per_value
 from vouchline.sources.schemas import INT
 
@@ -37,7 +37,7 @@ def encode(docs: DataFrame, rank_file: str | PathLike, pattern: str = SPLIT_PATT
     ranks = Path(rank_file).read_bytes()
     token_ids = per_value(docs, ArrayType(INT), lambda: _encoder(ranks, pattern).encode)
     # Otherwise Spark would encode a text again for every Python function that reads its ids.
-    return docs.withColumn("token_ids", token_ids.asNondeterministic()(or_empty(text)))
+    return docs.withColumn("token_ids", token_ids.asNondeterministic()(readable(text)))
 
 
 def decode(docs: DataFrame, rank_file: str | PathLike, token_ids: str = "token_ids") -> DataFrame:

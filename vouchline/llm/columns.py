@@ -12,6 +12,11 @@ def or_empty(text: Column | str) -> Column:
     return F.coalesce(text, F.lit(""))
 
 
+def readable(text: Column | str) -> Column:
+    """What Python can take as a string: empty for null, and with U+FFFD in place of bytes that are not UTF-8."""
+    return F.make_valid_utf8(or_empty(text))
+
+
 def word_count(text: Column | str) -> Column:
     """The number of runs of anything but ASCII white space; 0 for null."""
     return F.regexp_count(or_empty(text), F.lit(WORD)).cast("long")

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from zstandard import ZstdCompressor
 
-from vouchline.llm.columns import or_empty
+from vouchline.llm.columns import readable
 from vouchline.llm.workers import per_value
 from vouchline.sources.schemas import DOUBLE, LONG, schema
 
@@ -80,7 +80,7 @@ def judge_quality(docs: DataFrame, rules: QualityRules = DEFAULT_RULES, text: st
     A text shorter than a chunk has no chunks. Every row is judged by its own text alone.
     """
     measures = per_value(docs, MEASURES, lambda: partial(measure, rules, ZstdCompressor(COMPRESSION_LEVEL)))
-    measured = measures(or_empty(text))
+    measured = measures(readable(text))
     failures = _failures(rules)
     reason = F.coalesce(*(F.when(failed, name) for name, failed in failures.items()))
     verdict = {"base_failed": failures["too_short"] | failures["repeated_words"], "kept": reason.isNull()}

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType
 
 from vouchline.llm.automata import compile_patterns
-from vouchline.llm.columns import or_empty
+from vouchline.llm.columns import readable
 from vouchline.llm.workers import per_value
 from vouchline.sources.schemas import LONG, TEXT, schema
 
@@ -69,7 +69,7 @@ def find_secrets(docs: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES, text: s
     overlap; matches of different rules may. A null or empty text gets an empty list.
     """
     scanner = Scanner(rules)
-    return docs.withColumn("secrets", per_value(docs, ArrayType(SPAN), lambda: scanner.spans)(or_empty(text)))
+    return docs.withColumn("secrets", per_value(docs, ArrayType(SPAN), lambda: scanner.spans)(readable(text)))
 
 
 class Scanner:

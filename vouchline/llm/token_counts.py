@@ -18,7 +18,7 @@ import ahocorasick
 from pyspark.sql import DataFrame
 from sentencepiece import SentencePieceProcessor
 
-from vouchline.llm.columns import or_empty
+from vouchline.llm.columns import readable
 from vouchline.llm.workers import Memo, per_value
 from vouchline.sources.schemas import LONG
 
@@ -34,7 +34,7 @@ def count_tokens(docs: DataFrame, model_file: str | PathLike, text: str = "text"
     Any other model is read as if it were one, so the count need not be that of, say, its merges.
     """
     model = Path(model_file).read_bytes()
-    return docs.withColumn("n_tokens", per_value(docs, LONG, lambda: _counter(model).count)(or_empty(text)))
+    return docs.withColumn("n_tokens", per_value(docs, LONG, lambda: _counter(model).count)(readable(text)))
 
 
 class PieceCounter:
