@@ -6,7 +6,7 @@ import pytest
 
 from tests.llm.support import ODD_TEXTS, documents, edited, prose, stored_rows, with_clashes, words_of
 from tests.support import in_order, rows_of
-from vouchline.llm.jaccard import JoinSettings, drop_near_duplicates, similarity_classes
+from vouchline.llm.jaccard import JoinSettings, drop_near_duplicates, similarity_classes, verification
 from vouchline.llm.jaccard.chosen_path import close_groups
 from vouchline.llm.queries import near_duplicate_classes
 from vouchline.operators.dimensions import BROADCAST_LIMIT_SETTING
@@ -59,6 +59,14 @@ def test_hot_groups_and_shared_passages_are_split_up_and_lose_no_link(spark, con
     assert joined(spark, texts, settings) == classes_by_hand(texts)
 
 
+def test_a_huge_tight_group_is_linked_without_comparing_its_pairs(spark, monkeypatch):
+    size, attendance, meetings = 20_000, [], verification._meetings
+    monkeypatch.setattr(verification, "_meetings", lambda *given: attendance.append(meetings(*given)) or attendance[0])
+    texts = [f"{numbered(0, 104)} serial{number}" for number in range(size)] + [numbered(0, 90), numbered(0, 84)]
+    assert joined(spark, texts) == [*((key, 0, size) for key in range(size)), (size, 0, size + 1), (size + 1, 0, 1)]
+    assert attendance[0].count() < 1.1 * size
+
+
 def test_recall_at_the_threshold_reaches_its_target_and_no_link_is_false(spark):
     pairs = [(numbered(at, at + 104), numbered(at, at + 84 - at // 200 % 2)) for at in range(0, 200_000, 200)]
     texts = [text for pair in pairs for text in pair]

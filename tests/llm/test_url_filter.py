@@ -1,4 +1,3 @@
-import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.support import by_id, plan_of, runs_python, with_clashes

@@ -13,7 +13,7 @@ from vouchline.llm.jaccard.shingles import SAMPLES, samples
 from vouchline.llm.jaccard.verification import verified_links
 from vouchline.llm.workers import per_value
 from vouchline.operators.graphs import connected_components
-from vouchline.operators.relational import first_per_key, free_name, lookup
+from vouchline.operators.relational import first_per_key, lookup
 from vouchline.sources.scratch import materialize, materialize_and_measure
 
 
@@ -55,7 +55,7 @@ def _classify(docs: DataFrame, settings: JoinSettings) -> tuple[DataFrame, DataF
     """Each row's ``node``, and the class of each node that has copies or links."""
     contents = docs.select("doc_id", text_key("text").alias("node"), or_empty("text").cast("binary").alias("text"))
     sampled = per_value(docs, SAMPLES, lambda: partial(samples, width=settings.width))("text")
-    traits = {"bytes": F.length("text").cast("long"), "tokens": sampled["tokens"], "sketch": sampled["sketch"]}
+    traits = {name: sampled[name] for name in SAMPLES.names}
     rows = materialize(contents.withColumns(traits).drop("text"))
     distinct = rows.groupBy("node").agg(
         F.min("doc_id").alias("first_id"), F.count("*").alias("copies"), *(F.first(name).alias(name) for name in traits)

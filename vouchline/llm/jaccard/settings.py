@@ -2,6 +2,8 @@
 
 import math
 from dataclasses import dataclass
+from fractions import Fraction
+from functools import cached_property
 
 MIN_DEPTH = 4
 
@@ -15,7 +17,7 @@ class JoinSettings:
         threshold: Two texts are linked if their sets of shingles have at least this Jaccard similarity.
         recall: The chance of finding a link right at the threshold in the deepest bucket. Others are likelier found.
         bucket_limit: A bucket of at most this many texts is searched by brute force rather than split.
-        block_bytes: About how much text a task compares with as much other text.
+        block_bytes: About the most text that a task compares with as much other text.
         seed: Chooses the paths.
     """
 
@@ -23,13 +25,18 @@ class JoinSettings:
     threshold: float = 0.8
     recall: float = 0.99
     bucket_limit: int = 250
-    block_bytes: int = 4 * 2**20
+    block_bytes: int = 16 * 2**20
     seed: int = 0
 
     def __post_init__(self) -> None:
         if not (0 < self.threshold <= 1 and 0 < self.recall < 1 and self.width >= 1 and self.bucket_limit >= 2):
             raise ValueError(f"these settings are out of range: {self}")
 
+    @cached_property
+    def exact_threshold(self) -> Fraction:
+        """The threshold as the fraction that was meant, so that four shingles in five do reach 0.8."""
+        return Fraction(self.threshold).limit_denominator(10**6)
+
     @property
     def branching(self) -> float:
         """Tokens sampled per split, so that a pair at the threshold stays together in one child on average."""

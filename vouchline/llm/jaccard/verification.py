@@ -1,114 +1,140 @@
-"""Exact comparison of the texts that share a cluster, without a row per pair.
+"""Exact links among the texts that share a cluster, without a row per pair.
 
-Each text lives in one *block* of bounded size, mostly with the texts that it resembles, and visits every earlier
-block in which a text of one of its clusters lives. A task compares a block's residents with each other or with a
-bounded *shift* of its visitors. Two texts thus meet at most once, however many clusters they share, and a group of
-near copies of any size spreads over as many tasks as it needs. Tasks return link counts and a spanning forest.
+Texts with the same least anchor form a *group*. Those very near the centre of a large group are its *core*: Jaccard
+distance obeys the triangle inequality, so they are all linked to each other and need not be compared.
+
+A group's core and its rest are each a *family* of *blocks* of bounded size. A text lives in one block and visits the
+earlier blocks of every family that it shares a cluster with. A task compares a block's residents with each other or
+with a bounded *shift* of its visitors. Two texts thus meet at most once, however many clusters they share, and a group
+of any size spreads over as many tasks as it needs. Tasks return link counts and a spanning forest.
 """
 
-from collections.abc import Iterator
-from fractions import Fraction
+from functools import partial
 
-import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType
 
 from vouchline.llm.bloom import BloomFilter
+from vouchline.llm.jaccard.comparison import centre_of, compare_texts, is_near_centre
 from vouchline.llm.jaccard.settings import JoinSettings
-from vouchline.llm.jaccard.shingles import shingles
-from vouchline.operators.relational import first_per_key, lookup, union_all
+from vouchline.llm.workers import per_value
+from vouchline.operators.relational import first_per_key, lookup, top_per_key, union_all
+from vouchline.sources.schemas import BOOLEAN
 from vouchline.sources.scratch import materialize, materialize_and_measure
 
+LARGE_GROUP = 50
+CENTRE_SAMPLE = 15
 BYTES_PER_TEXT = 2048
+MEETINGS_PER_TASK = 8
+SMALLEST_BLOCK_BYTES = 2**18
+MOST_BLOCKS_IN_FAMILY = 2**32
 
 
 def verified_links(clusters: DataFrame, texts: DataFrame, contents: DataFrame, settings: JoinSettings) -> DataFrame:
-    """``(node, root, links)``: in some task the text was linked to so many documents, and is connected to ``root``.
+    """``(node, root, links)``: the text is connected to ``root``, and its rows add up to its linked documents.
 
-    ``texts`` gives each node's ``bytes`` and number of ``copies``; ``contents`` its ``text``, once per copy.
+    ``texts`` gives each node's number of ``copies``, and ``contents`` its ``text``, once per copy.
     """
-    homes, measured = materialize_and_measure(_homes(clusters, texts, settings), count=F.count("*"))
-    wanted = BloomFilter.of(homes, "node", measured["count"]).possible_hits(contents, "node")
+    candidates = materialize(_candidates(clusters, texts, contents))
+    members, measured = materialize_and_measure(_flag_cores(candidates, settings), weight=F.sum("weight"))
+    homes = materialize(_homes(members, measured["weight"] or 1, settings))
 
     def compare(meeting: pa.Table) -> pa.Table:
         return compare_texts(meeting, settings)
 
-    return materialize(
-        _meetings(clusters, homes, settings)
-        .join(first_per_key(wanted, "node", ["node"]), "node")
+    compared = (
+        _meetings(clusters, homes)
+        .join(candidates.select("node", "text"), "node")
         .groupBy("block", "shift")
         .applyInArrow(compare, "node binary, root binary, links long")
     )
+    in_cores = homes.where("in_core AND family_copies > copies").selectExpr("node", "root", "family_copies - copies")
+    return materialize(compared.union(in_cores))
+
+
+def _candidates(clusters: DataFrame, texts: DataFrame, contents: DataFrame) -> DataFrame:
+    """Each text of any cluster, with its ``anchor`` and ``group_size``. No other text is shuffled."""
+    anchored = clusters.groupBy("node").agg(F.min("anchor").alias("anchor"))
+    sizes = anchored.groupBy("anchor").agg(F.count("*").alias("group_size"))
+    wanted = BloomFilter.of(clusters, "node", clusters.count()).possible_hits(contents, "node")
+    return (
+        lookup(anchored, sizes, "anchor")
+        .join(texts.select("node", "copies"), "node")
+        .join(first_per_key(wanted, "node", ["node"]), "node")
+    )
+
+
+def _flag_cores(candidates: DataFrame, settings: JoinSettings) -> DataFrame:
+    """Add ``weight`` in bytes and ``in_core``. Any centre is sound; one from a few members makes the core large."""
+    weighed = candidates.withColumn("weight", F.length("text").cast("long") + BYTES_PER_TEXT)
+    is_large = F.col("group_size") >= LARGE_GROUP
+    centre = per_value(candidates, BinaryType(), lambda: partial(centre_of, settings=settings))
+    is_near = per_value(candidates, BOOLEAN, lambda: partial(is_near_centre, settings=settings))
+    centres = (
+        top_per_key(weighed.where(is_large), "anchor", ["node"], CENTRE_SAMPLE)
+        .groupBy("anchor")
+        .agg(centre(F.collect_list("text")).alias("centre"))
+    )
+    large = lookup(weighed.where(is_large), centres, "anchor")
+    return union_all(
+        large.withColumn("in_core", is_near(F.struct("text", "centre"))),
+        weighed.where(~is_large).withColumn("in_core", F.lit(False)),
+    ).select("node", "anchor", "copies", "weight", "in_core")
 
 
-def _homes(clusters: DataFrame, texts: DataFrame, settings: JoinSettings) -> DataFrame:
-    """``(node, copies, weight, block)``. Texts with the same least anchor share as few blocks as hold them."""
-    weights = texts.select("node", "copies", (F.col("bytes") + BYTES_PER_TEXT).alias("weight"))
-    anchored = materialize(clusters.groupBy("node").agg(F.min("anchor").alias("anchor")).join(weights, "node"))
-    parts = anchored.groupBy("anchor").agg(_parts(F.col("weight"), settings))
-    block = F.shiftright("anchor", 1) + F.pmod(F.xxhash64("node", "anchor"), "parts")
-    return lookup(anchored, parts, "anchor").select("node", "copies", "weight", block.alias("block"))
+def _homes(members: DataFrame, total_weight: int, settings: JoinSettings) -> DataFrame:
+    """Add the ``family`` (the range of its blocks), the text's own ``block`` and that block's ``capacity`` in bytes.
+
+    A family that is k times what falls to one task gets enough blocks for their pairs to fill k tasks evenly, as far
+    as the limits on a block's size allow.
+    """
+    families = members.groupBy("anchor", "in_core").agg(
+        F.sum("weight").alias("family_weight"), F.sum("copies").alias("family_copies"), F.min("node").alias("root")
+    )
+    tasks, weight = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions")), F.col("family_weight")
+    even_size = weight / F.sqrt(weight / total_weight * tasks * 2 * MEETINGS_PER_TASK)
+    capacity = F.least(F.greatest(even_size, F.lit(SMALLEST_BLOCK_BYTES)), F.lit(settings.block_bytes))
+    blocks = F.ceil(weight / capacity)
+    first = F.shiftright("anchor", 1) + F.when(F.col("in_core"), 0).otherwise(MOST_BLOCKS_IN_FAMILY)
+    placement = {
+        "family": F.struct(first.alias("first"), (first + blocks - 1).alias("last")),
+        "block": first + F.pmod(F.xxhash64("node", "anchor"), blocks),
+        "capacity": capacity,
+    }
+    return lookup(members, families, ["anchor", "in_core"]).withColumns(placement)
+
+
+def _meetings(clusters: DataFrame, homes: DataFrame) -> DataFrame:
+    """``(block, shift, node, copies, is_visitor)``. Residents attend every shift of their block, visitors one.
+
+    The residents meet each other in shift 0, which the blocks of a core do not have.
+    """
+    attending = union_all(homes.withColumn("is_visitor", F.lit(False)), materialize(_visits(clusters, homes)))
+    timetable = attending.groupBy("block").agg(
+        F.expr("ceil(sum(if(is_visitor, weight, 0)) / max(capacity)) AS shifts"),
+        F.expr("int(bool_and(in_core)) AS first_shift"),
+    )
+    own_shift = F.array(F.pmod(F.xxhash64("node", "block"), "shifts"))
+    all_shifts = F.sequence(F.lit(0), F.greatest(F.col("shifts") - 1, F.lit(0)))
+    return (
+        lookup(attending, timetable.where("first_shift = 0 OR shifts > 0"), "block")
+        .withColumn("shift", F.explode(F.when(F.col("is_visitor"), own_shift).otherwise(all_shifts)))
+        .selectExpr("block", "first_shift + shift AS shift", "node", "copies", "is_visitor")
+    )
 
 
-def _meetings(clusters: DataFrame, homes: DataFrame, settings: JoinSettings) -> DataFrame:
-    """``(block, shift, node, copies, is_visitor)``. Residents attend every shift of their block, visitors one."""
+def _visits(clusters: DataFrame, homes: DataFrame) -> DataFrame:
     members = clusters.select("cluster", "node").join(homes, "node")
-    reached = members.groupBy("cluster").agg(F.collect_set("block").alias("blocks")).where("size(blocks) > 1")
-    visitors = materialize(
+    reached = members.groupBy("cluster").agg(F.collect_set("family").alias("families"))
+    own = F.when(F.col("in_core"), F.col("family.first")).otherwise(F.col("block"))
+    earlier = F.explode(F.filter("families", lambda family: family["first"] < own))
+    visitor = ["node", "copies", "weight", "capacity"]
+    return (
         lookup(members, reached, "cluster")
-        .selectExpr("node", "copies", "weight", "explode(filter(blocks, other -> other < block)) AS block")
+        .select(*visitor, own.alias("own"), earlier.alias("hosts"))
         .distinct()
+        .selectExpr(*visitor, "explode(sequence(hosts.first, least(hosts.last, own - 1))) AS block")
+        .withColumn("is_visitor", F.lit(True))
     )
-    shifts = visitors.groupBy("block").agg(_parts(F.col("weight"), settings))
-    attending = union_all(homes.withColumn("is_visitor", F.lit(False)), visitors.withColumn("is_visitor", F.lit(True)))
-    own_shift = F.array(F.pmod(F.xxhash64("node", "block"), "parts"))
-    all_shifts = F.sequence(F.lit(0), F.coalesce("parts", F.lit(1)) - 1)
-    shift = F.explode(F.when(F.col("is_visitor"), own_shift).otherwise(all_shifts))
-    return lookup(attending, shifts, "block", "left").withColumn("shift", shift).drop("weight", "parts")
-
-
-def _parts(weight: Column, settings: JoinSettings) -> Column:
-    return F.ceil(F.sum(weight) / settings.block_bytes).alias("parts")
-
-
-def compare_texts(meeting: pa.Table, settings: JoinSettings) -> pa.Table:
-    """The links of one shift: visitors with residents, and in the first shift also residents with each other."""
-    meeting = meeting.sort_by([("is_visitor", "ascending"), ("node", "ascending")])
-    sets = [shingles(text, settings.width) for text in meeting["text"].to_pylist()]
-    residents = meeting["is_visitor"].to_pylist().count(False)
-    copies = meeting["copies"].to_numpy()
-    links, roots = np.zeros(len(sets), np.int64), np.arange(len(sets))
-    first = 1 if meeting["shift"][0].as_py() == 0 else residents
-    for place, partners in _similar(sets, residents, first, settings.threshold):
-        links[place] += copies[partners].sum()
-        links[partners] += copies[place]
-        joined = np.zeros(len(sets), bool)
-        joined[roots[partners]] = joined[place] = True
-        roots[joined[roots]] = joined.argmax()
-    return pa.table({"node": meeting["node"], "root": meeting["node"].take(roots), "links": links}).filter(links > 0)
-
-
-def _similar(sets: list[np.ndarray], residents: int, first: int, threshold: float) -> Iterator[tuple[int, np.ndarray]]:
-    """For each set from ``first`` on, the residents before it that reach the threshold, by an inverted index.
-
-    What is indexed is each set's difference from the shingles that most residents have. That leaves the differences
-    between sets as they are, and makes near copies cost only as much as their edits.
-    """
-    needed = Fraction(threshold).limit_denominator(10**6)
-    values, counts = np.unique(np.concatenate(sets[:residents]), return_counts=True)
-    common = values[2 * counts > residents]
-    edits = [np.setxor1d(members, common, assume_unique=True) for members in sets]
-    sizes, edit_sizes = np.array([len(members) for members in sets]), np.array([len(edit) for edit in edits])
-
-    index = np.concatenate(edits[:residents])
-    order = index.argsort()
-    index, owners = index[order], np.repeat(np.arange(residents), edit_sizes[:residents])[order]
-    for place in range(first, len(sets)):
-        ends = index.searchsorted(edits[place], "right")
-        lengths = ends - index.searchsorted(edits[place], "left")
-        entries = np.repeat(ends - lengths.cumsum(), lengths) + np.arange(lengths.sum())
-        apart = edit_sizes[:residents] + edit_sizes[place] - 2 * np.bincount(owners[entries], minlength=residents)
-        both = sizes[:residents] + sizes[place]
-        reaches = (both - apart) * needed.denominator >= (both + apart) * needed.numerator
-        yield place, np.flatnonzero(reaches[:place])
