@@ -59,6 +59,11 @@ def test_hot_groups_and_shared_passages_are_split_up_and_lose_no_link(spark, con
     assert joined(spark, texts, settings) == classes_by_hand(texts)
 
 
+def test_blocks_too_small_for_one_text_lose_no_link_of_a_core_or_its_rest(spark):
+    texts = [edited(prose(0, 200), seed % 5, seed) for seed in range(120)]
+    assert joined(spark, texts, JoinSettings(block_bytes=2_000)) == classes_by_hand(texts)
+
+
 def test_a_huge_tight_group_is_linked_without_comparing_its_pairs(spark, monkeypatch):
     size, attendance, meetings = 20_000, [], verification._meetings
     monkeypatch.setattr(verification, "_meetings", lambda *given: attendance.append(meetings(*given)) or attendance[0])

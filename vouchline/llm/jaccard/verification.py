@@ -115,11 +115,12 @@ def _meetings(clusters: DataFrame, homes: DataFrame) -> DataFrame:
     timetable = attending.groupBy("block").agg(
         F.expr("ceil(sum(if(is_visitor, weight, 0)) / max(capacity)) AS shifts"),
         F.expr("int(bool_and(in_core)) AS first_shift"),
+        F.expr("count_if(NOT is_visitor) AS residents"),
     )
     own_shift = F.array(F.pmod(F.xxhash64("node", "block"), "shifts"))
     all_shifts = F.sequence(F.lit(0), F.greatest(F.col("shifts") - 1, F.lit(0)))
     return (
-        lookup(attending, timetable.where("first_shift = 0 OR shifts > 0"), "block")
+        lookup(attending, timetable.where("residents > 0 AND (first_shift = 0 OR shifts > 0)"), "block")
         .withColumn("shift", F.explode(F.when(F.col("is_visitor"), own_shift).otherwise(all_shifts)))
         .selectExpr("block", "first_shift + shift AS shift", "node", "copies", "is_visitor")
     )
