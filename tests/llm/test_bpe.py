@@ -69,6 +69,9 @@ def test_odd_texts_encode_exactly_and_come_back(spark, rank_file, merging):
     assert by_id(result, "token_ids") == [merging.encode_ordinary(text or "") for text in texts]
     assert by_id(result, "decoded") == [(text or "").encode() for text in texts]
     assert result.columns == docs.columns
+    at_once = bpe.round_trip(docs, rank_file)
+    assert plan_of(at_once).count("coalesce(text") == 1
+    assert rows_of(at_once) == rows_of(result)
 
 
 def test_lists_that_are_no_token_ids_decode_to_null(spark, rank_file):

@@ -8,7 +8,7 @@ that proved a dead end is never tried again and the work is linear in the length
 
 import base64
 from collections import defaultdict
-from functools import lru_cache
+from functools import lru_cache, partial
 from itertools import pairwise
 from math import inf
 from os import PathLike
@@ -24,7 +24,7 @@ from pyspark.sql.types import ArrayType, BinaryType
 
 from vouchline.llm.columns import readable
 from vouchline.llm.workers import Memo, per_batch, per_value
-from vouchline.sources.schemas import INT
+from vouchline.sources.schemas import INT, schema
 
 # Cuts a text into the pieces that are encoded separately, as the public 50k byte-level vocabularies expect.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -45,15 +45,22 @@ def decode(docs: DataFrame, rank_file: str | PathLike, token_ids: str = "token_i
 
     It is null if the list is null or holds a null or an id that the vocabulary lacks.
     """
-    ranks = Path(rank_file).read_bytes()
+    to_bytes = partial(_decoded, rank_file=Path(rank_file).read_bytes())
+    return docs.withColumn("decoded", per_batch(docs, BinaryType(), to_bytes)(token_ids))
 
-    def to_bytes(lists: pa.ListArray) -> pa.Array:
-        tokens = _tokens_by_id(ranks)
-        known = pc.and_(pc.greater_equal(lists.values, 0), pc.less(lists.values, len(tokens)))
-        parts = tokens.take(pc.if_else(known, lists.values, None))
-        return pc.binary_join(pa.ListArray.from_arrays(lists.offsets, parts, mask=lists.is_null()), b"")
 
-    return docs.withColumn("decoded", per_batch(docs, BinaryType(), to_bytes)(token_ids))
+def round_trip(
+    docs: DataFrame, rank_file: str | PathLike, pattern: str = SPLIT_PATTERN, text: str = "text"
+) -> DataFrame:
+    """``encode`` and then ``decode``, with one Python worker for each task instead of two."""
+    ranks, columns = Path(rank_file).read_bytes(), schema(token_ids=ArrayType(INT), decoded=BinaryType())
+
+    def there_and_back(texts: pa.Array) -> pa.Array:
+        lists = pa.array(list(map(_encoder(ranks, pattern).encode, texts.to_pylist())), pa.list_(pa.int32()))
+        return pa.StructArray.from_arrays([lists, _decoded(lists, ranks)], columns.names)
+
+    both = per_batch(docs, columns, there_and_back)(readable(text))
+    return docs.withColumns({name: both[name] for name in columns.names})
 
 
 def pack(docs: DataFrame, token_ids: str = "token_ids") -> DataFrame:
@@ -144,6 +151,13 @@ def read_ranks(rank_file: bytes) -> dict[bytes, int]:
     return dict(zip(map(base64.b64decode, fields[::2]), map(int, fields[1::2]), strict=True))
 
 
+def _decoded(lists: pa.ListArray, rank_file: bytes) -> pa.Array:
+    tokens = _tokens_by_id(rank_file)
+    known = pc.and_(pc.greater_equal(lists.values, 0), pc.less(lists.values, len(tokens)))
+    parts = tokens.take(pc.if_else(known, lists.values, None))
+    return pc.binary_join(pa.ListArray.from_arrays(lists.offsets, parts, mask=lists.is_null()), b"")
+
+
 @lru_cache(1)
 def _encoder(rank_file: bytes, pattern: str) -> Encoder:
     return Encoder(read_ranks(rank_file), pattern)
