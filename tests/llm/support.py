@@ -2,7 +2,8 @@
 
 import random
 import re
-from collections.abc import Sequence
+import tracemalloc
+from collections.abc import Callable, Sequence
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -73,6 +74,15 @@ def stored_rows(folder: Path, table: str = "documents") -> list[dict]:
     return rows.sort_by(rows.column_names[0]).to_pylist()
 
 
+def peak_bytes_per_character(work: Callable[[str], object], text: str) -> float:
+    tracemalloc.start()
+    try:
+        work(text)
+        return tracemalloc.get_traced_memory()[1] / len(text)
+    finally:
+        tracemalloc.stop()
+
+
 def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 

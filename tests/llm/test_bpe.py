@@ -8,7 +8,16 @@ import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tests.llm.support import ODD_TEXTS, by_id, documents, plan_of, prose, stored_rows, with_clashes
+from tests.llm.support import (
+    ODD_TEXTS,
+    by_id,
+    documents,
+    peak_bytes_per_character,
+    plan_of,
+    prose,
+    stored_rows,
+    with_clashes,
+)
 from tests.support import rows_of
 from vouchline.llm import bpe
 from vouchline.llm.queries import RANK_FILE, encoded_documents
@@ -62,6 +71,10 @@ def test_time_is_linear_in_the_length_of_one_piece(encoder, merging):
     assert seconds(100_000) < 40 * seconds(10_000)
 
 
+def test_a_long_text_takes_little_more_memory_than_its_ids(encoder):
+    assert peak_bytes_per_character(encoder.encode, "one more word " * 30_000) < 3
+
+
 def test_odd_texts_encode_exactly_and_come_back(spark, rank_file, merging):
     texts = [*ODD_TEXTS, prose(0, 200_000)]
     docs = with_clashes(documents(spark, texts), "token_ids", "decoded")

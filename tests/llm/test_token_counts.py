@@ -6,7 +6,7 @@ from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 from tokenizers.models import Unigram
 
-from tests.llm.support import ODD_TEXTS, by_id, documents, prose, stored_rows, with_clashes
+from tests.llm.support import ODD_TEXTS, by_id, documents, peak_bytes_per_character, prose, stored_rows, with_clashes
 from tests.support import rows_of
 from vouchline.llm.queries import PIECE_MODEL, document_token_counts
 from vouchline.llm.token_counts import PieceCounter, count_tokens
@@ -55,6 +55,11 @@ def test_a_tie_goes_to_the_longer_last_piece_even_if_that_makes_more_pieces():
     assert PieceCounter(model).count("abc") == 3
 
 
+def test_the_words_of_a_long_text_are_never_all_in_memory():
+    counter = PieceCounter(unigram_model({"▁": -1, "a": -1, "b": -1}))
+    assert peak_bytes_per_character(counter.count, "ab " * 100_000) < 12
+
+
 def test_odd_rows(spark, segmented_length):
     texts, model = [*ODD_TEXTS, prose(0, 200_000)], tokenizer_file(PIECE_MODEL)
     counted = count_tokens(with_clashes(documents(spark, texts), "n_tokens"), model)

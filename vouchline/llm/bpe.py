@@ -9,6 +9,7 @@ that proved a dead end is never tried again and the work is linear in the length
 import base64
 from collections import defaultdict
 from functools import lru_cache, partial
+from io import BytesIO
 from itertools import pairwise
 from math import inf
 from os import PathLike
@@ -23,12 +24,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, BinaryType
 
 from vouchline.llm.columns import readable
-from vouchline.llm.workers import Memo, per_batch, per_value
+from vouchline.llm.workers import Memo, matches_in, per_batch, per_value
 from vouchline.sources.schemas import INT, schema
 
 # Cuts a text into the pieces that are encoded separately, as the public 50k byte-level vocabularies expect.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-REMEMBERED_PIECES = 2**19
 REMEMBERED_PAIRS = 2**20
 
 
@@ -80,7 +80,7 @@ class Encoder:
         if any(bytes([byte]) not in ranks for byte in range(256)):
             raise ValueError("a byte-level vocabulary has a token for every byte")
         self._ranks = {token.decode("latin-1"): rank for token, rank in ranks.items() if token}
-        self._split = regex.compile(pattern).findall
+        self._pattern = regex.compile(pattern)
         self._matcher = ahocorasick.Automaton()
         for token in self._ranks:
             self._matcher.add_word(token, (token, len(token) - 1))
@@ -89,10 +89,12 @@ class Encoder:
         self._packed = {token: rank.to_bytes(4, "little") for token, rank in self._ranks.items()}
         self._may_follow: dict[str, dict[str, bool]] = defaultdict(dict)
         self._pairs_known = 0
-        self._piece_ids = Memo(self._encode_piece, REMEMBERED_PIECES)
+        self._piece_ids = Memo(self._encode_piece)
 
     def encode(self, text: str) -> np.ndarray:
-        return np.frombuffer(b"".join(map(self._piece_ids.__getitem__, self._split(text))), "<i4")
+        packed = BytesIO()
+        packed.writelines(map(self._piece_ids.__getitem__, matches_in(text, self._pattern)))
+        return np.frombuffer(packed.getvalue(), "<i4")
 
     def _encode_piece(self, piece: str) -> bytes:
         data = piece if piece.isascii() else piece.encode().decode("latin-1")

@@ -19,12 +19,11 @@ from pyspark.sql import DataFrame
 from sentencepiece import SentencePieceProcessor
 
 from vouchline.llm.columns import readable
-from vouchline.llm.workers import Memo, per_value
+from vouchline.llm.workers import Memo, matches_in, per_value
 from vouchline.sources.schemas import LONG
 
 UNKNOWN_PENALTY = 10.0
 MARKED_WORD = re.compile("▁*[^▁]+|▁+")
-REMEMBERED_WORDS = 2**19
 
 
 def count_tokens(docs: DataFrame, model_file: str | PathLike, text: str = "text") -> DataFrame:
@@ -55,12 +54,12 @@ class PieceCounter:
         for piece, score in scores.items():
             self._matcher.add_word(piece, (len(piece), score, 1))
         self._matcher.make_automaton()
-        self._count_word = Memo(self._viterbi, REMEMBERED_WORDS).__getitem__
+        self._count_word = Memo(self._viterbi).__getitem__
 
     def count(self, text: str) -> int:
         marked = self._normalize(text)
         if self._words_stand_alone:
-            return sum(map(self._count_word, MARKED_WORD.findall(marked)))
+            return sum(map(self._count_word, matches_in(marked, MARKED_WORD)))
         return self._viterbi(marked)
 
     def _viterbi(self, marked: str) -> int:

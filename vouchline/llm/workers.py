@@ -1,7 +1,8 @@
 """Running Python over a column, in Arrow batches of bounded size."""
 
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from operator import itemgetter
 from pathlib import Path
 
 import pyarrow as pa
@@ -14,25 +15,39 @@ import vouchline
 
 BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 BATCH_BYTES = 4 * 2**20
+LONG_TEXT = 2**18
+MEMO_BYTES = 96 * 2**20
+BYTES_PER_ENTRY = 128
+BYTES_PER_CHARACTER = 8
 
 
 class Memo(dict):
-    """The results of ``compute`` by argument, all forgotten at once when ``limit`` are held.
+    """The results of ``compute`` by word, all forgotten at once when they take about ``limit`` bytes.
 
-    On a text's words that is much faster and smaller than tracking which was used last.
+    That is much faster and smaller than tracking which was used last. Words are weighed rather than counted, because
+    in a script without spaces one may be a whole paragraph.
     """
 
-    def __init__(self, compute: Callable, limit: int):
+    def __init__(self, compute: Callable, limit: int = MEMO_BYTES):
         super().__init__()
-        self._compute, self._limit = compute, limit
+        self._compute, self._limit, self._held = compute, limit, 0
 
-    def __missing__(self, argument):
-        if len(self) >= self._limit:
+    def __missing__(self, word: str):
+        if self._held >= self._limit:
             self.clear()
-        result = self[argument] = self._compute(argument)
+            self._held = 0
+        self._held += BYTES_PER_ENTRY + BYTES_PER_CHARACTER * len(word)
+        result = self[word] = self._compute(word)
         return result
 
 
+def matches_in(text: str, pattern) -> Iterable[str]:
+    """The whole matches of a compiled ``pattern``. A list is faster, but takes many times the size of a long text."""
+    if len(text) > LONG_TEXT or pattern.groups:
+        return map(itemgetter(0), pattern.finditer(text))
+    return pattern.findall(text)
+
+
 def prepare_workers(spark: SparkSession) -> None:
     """Give the session's Python workers small batches, unless it has chosen a size, and the path to this library.
 
