@@ -7,7 +7,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tests.llm.support import ODD_TEXTS, by_id, documents, prose, stored_rows, with_clashes
+from tests.llm.support import ODD_TEXTS, by_id, documents, peak_bytes_per_character, prose, stored_rows, with_clashes
 from tests.support import rows_of
 from vouchline.llm.automata import compile_patterns
 from vouchline.llm.queries import document_secrets
@@ -76,6 +76,15 @@ def test_a_match_that_is_too_short_still_uses_up_its_text():
     assert BASE_SCANNER.spans("🙂 password = madeupmadeup") == [("assign", 2, 13, 25)]
 
 
+def test_matches_of_a_fixed_length_follow_each_other_within_one_run():
+    spans = Scanner([Rule("three", "a{3}"), Rule("two", "a{2}")]).spans("aaaaaaa")
+    assert [span[:2] for span in spans] == [("three", 0), ("two", 0), ("two", 2), ("three", 3), ("two", 4)]
+
+
+def test_a_long_hex_dump_takes_little_more_memory_than_its_bytes():
+    assert peak_bytes_per_character(FULL_SCANNER.spans, "f" * 200_000) < 5
+
+
 @pytest.mark.parametrize(
     ("kind", "secret"),
     [

@@ -5,7 +5,8 @@ reports where matches *begin*. The rule's own automaton then reads just the matc
 per byte does not depend on the number of rules, and nothing backtracks.
 """
 
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import accumulate, pairwise
 
@@ -86,20 +87,36 @@ class Scanner:
 
     def spans(self, text: str) -> list[tuple[str, int, int, int]]:
         data = text.encode()
-        found, used_up = [], [0] * len(self._rules)
-        for from_end, numbers in reversed(list(self._starts.matches(data[::-1]))):
-            start = len(data) - from_end
-            for number in numbers:
-                if start >= used_up[number]:
-                    end = used_up[number] = self._matches[number].longest(data, start, len(data))
-                    found.append((self._rules[number], start, self._contexts[number].longest(data, start, end), end))
-        points = _code_points(data, {offset for _, *offsets in found for offset in offsets})
+        found = sorted(self._leftmost_matches(data))
+        points = _code_points(data, {offset for start, _, value, end in found for offset in (start, value, end)})
         return [
-            (rule.kind, points[start], points[value], points[end])
-            for rule, start, value, end in found
-            if points[end] - points[value] >= rule.min_length
+            (self._rules[number].kind, points[start], points[value], points[end])
+            for start, number, value, end in found
+            if points[end] - points[value] >= self._rules[number].min_length
         ]
 
+    def _leftmost_matches(self, data: bytes) -> Iterator[tuple[int, int, int, int]]:
+        """The start, rule number, value start and end of each match, in bytes."""
+        for number, stretches in self._possible_starts(data).items():
+            end = 0
+            for first, last in reversed(stretches):
+                while (start := max(first, end)) <= last:
+                    end = self._matches[number].longest(data, start, len(data))
+                    yield start, number, self._contexts[number].longest(data, start, end), end
+
+    def _possible_starts(self, data: bytes) -> dict[int, list[list[int]]]:
+        """Per rule, the stretches at each of whose bytes a match begins, last first. A hex dump of any size is one."""
+        by_rule = defaultdict(list)
+        for from_end, numbers in self._starts.matches(data[::-1]):
+            start = len(data) - from_end
+            for number in numbers:
+                stretches = by_rule[number]
+                if stretches and stretches[-1][0] == start + 1:
+                    stretches[-1][0] = start
+                else:
+                    stretches.append([start, start])
+        return by_rule
+
 
 def _code_points(data: bytes, offsets: set[int]) -> dict[int, int]:
     """The number of characters that begin before each of the byte ``offsets``."""
