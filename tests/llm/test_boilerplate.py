@@ -34,6 +34,14 @@ def test_a_line_is_judged_by_its_share_of_its_own_sites_pages(spark):
     assert texts == ["story 0\n", "story 1\n", "story 2\n", "other", *large, "Menu", "Menu"]
 
 
+def test_copies_can_count_as_one_page_of_a_line_and_of_the_site(spark):
+    texts = ["Menu\nfirst", "Menu\nsecond", None, *["Menu\ncopied"] * 20, "Menu\n\n copied"]
+    docs = documents(spark, texts)
+    assert by_id(drop_boilerplate(docs, "source", ratio=0.5), "text") == ["first", "second", None, *[""] * 21]
+    cleaned = drop_boilerplate(docs, "source", ratio=0.5, count_copies=False)
+    assert by_id(cleaned, "text") == ["first", "second", None, *["copied"] * 20, "\n copied"]
+
+
 @pytest.mark.parametrize("limit", ["0", "100000000"], ids=["salted", "broadcast"])
 def test_result_equals_a_count_by_hand_with_a_hot_site_and_odd_rows(spark, configured, limit):
     configured({BROADCAST_LIMIT_SETTING: limit})

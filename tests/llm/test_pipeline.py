@@ -36,6 +36,14 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark):
     assert all(result.dtypes == docs.dtypes for result in list(results.values())[:-1])
 
 
+def test_a_text_that_fills_a_third_of_its_source_survives_once_and_whole(spark):
+    distinct = [f"{prose(seed, 60)}\n{prose(seed + 100, 60)}" for seed in range(40)]
+    docs = documents(spark, [f"{BANNER}\n{text}" for text in distinct + distinct[:1] * 20])
+    cleaned = materialize(corpus_pipeline.remove_boilerplate(spark, docs, ""))
+    survivors = corpus_pipeline.remove_near_duplicates(spark, cleaned, "")
+    assert rows_of(survivors, "doc_id", "text") == list(enumerate(distinct))
+
+
 @pytest.mark.parametrize("stage", [stage for _, stage in corpus_pipeline.STAGES])
 def test_every_stage_takes_odd_rows_and_further_columns(spark, stage):
     texts = [*ODD_TEXTS, prose(0, 50_000), prose(1, 80), prose(1, 80), prose(2, 80)]

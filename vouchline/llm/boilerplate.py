@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from vouchline.llm.columns import once
 from vouchline.operators.dimensions import broadcast_limit, salted_join
 from vouchline.operators.relational import free_name, lookup
-from vouchline.sources.scratch import materialize_and_measure
+from vouchline.sources.scratch import materialize, materialize_and_measure
 
 PADDING = " \t\r"
 SLOTS_PER_SITE = 256
@@ -18,7 +18,12 @@ BYTES_PER_ENTRY = 64
 
 
 def drop_boilerplate(
-    pages: DataFrame, site: Column | str, ratio: float = 0.05, min_pages: int = 3, text: str = "text"
+    pages: DataFrame,
+    site: Column | str,
+    ratio: float = 0.05,
+    min_pages: int = 3,
+    text: str = "text",
+    count_copies: bool = True,
 ) -> DataFrame:
     """Remove from ``text`` every line found on more than ``ratio`` of its site's pages; add ``n_dropped_lines``.
 
@@ -27,11 +32,15 @@ def drop_boilerplate(
 
     Every row is a page of its site, also a repeated one and one with a null text, which stays null. Rows with a null
     site form one site. A page made of boilerplate alone is left with an empty text.
+
+    Without ``count_copies``, a site's pages with the same lines in the same order count as one, so that a text is not
+    erased merely for having many copies.
     """
     key, known, kept = (free_name(pages, name) for name in ("site_key", "boilerplate", "kept_lines"))
     keyed = pages.withColumn(key, F.xxhash64(site))
+    texts = keyed.select(F.col(key).alias("site"), F.col(text).alias("text"))
     sites, measured = materialize_and_measure(
-        _boilerplate_by_site(keyed.select(F.col(key).alias("site"), F.col(text).alias("text")), ratio, min_pages),
+        _boilerplate_by_site(texts, ratio, min_pages, count_copies),
         entries=F.count("*") + F.zeroifnull(F.sum("lines")),
     )
     sites = sites.select(F.col("site").alias(key), F.col("slots").alias(known))
@@ -52,12 +61,14 @@ def drop_boilerplate(
     )
 
 
-def _boilerplate_by_site(pages: DataFrame, ratio: float, min_pages: int) -> DataFrame:
+def _boilerplate_by_site(pages: DataFrame, ratio: float, min_pages: int, count_copies: bool) -> DataFrame:
     """Every site with the number of its boilerplate ``lines`` and their hashes by slot, both null if it has none."""
+    lines = F.array_remove(F.array_distinct(F.transform(F.split("text", "\n"), _line_hash)), _line_hash(F.lit("")))
+    if not count_copies:
+        pages, lines = materialize(pages.select("site", lines.alias("lines")).distinct()), F.col("lines")
     totals = pages.groupBy("site").agg(F.count("*").alias("site_pages"))
-    hashes = F.array_distinct(F.transform(F.split("text", "\n"), _line_hash))
     repeated = (
-        pages.select("site", F.explode(F.array_remove(hashes, _line_hash(F.lit("")))).alias("line"))
+        pages.select("site", F.explode(lines).alias("line"))
         .groupBy("site", "line")
         .count()
         .where(F.col("count") >= min_pages)
