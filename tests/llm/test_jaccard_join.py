@@ -5,7 +5,7 @@ from fractions import Fraction
 import pytest
 
 from tests.llm.support import ODD_TEXTS, documents, edited, prose, stored_rows, with_clashes, words_of
-from tests.support import in_order, rows_of
+from tests.support import in_order, rows_of, values_of
 from vouchline.llm.jaccard import JoinSettings, drop_near_duplicates, similarity_classes, verification
 from vouchline.llm.jaccard.chosen_path import close_groups
 from vouchline.llm.queries import near_duplicate_classes
@@ -36,6 +36,14 @@ def numbered(start: int, stop: int) -> str:
     return " ".join(f"w{number}" for number in range(start, stop))
 
 
+@pytest.fixture
+def attendance(monkeypatch):
+    """Counts the texts that the last join sent to its exact comparisons."""
+    plans, meetings = [], verification._meetings
+    monkeypatch.setattr(verification, "_meetings", lambda *given: plans.append(meetings(*given)) or plans[-1])
+    return lambda: plans[-1].count()
+
+
 def test_threshold_is_inclusive_links_chain_and_odd_rows_have_classes(spark):
     long = prose(0, 150_000)
     texts = [
@@ -64,12 +72,26 @@ def test_blocks_too_small_for_one_text_lose_no_link_of_a_core_or_its_rest(spark)
     assert joined(spark, texts, JoinSettings(block_bytes=2_000)) == classes_by_hand(texts)
 
 
-def test_a_huge_tight_group_is_linked_without_comparing_its_pairs(spark, monkeypatch):
-    size, attendance, meetings = 20_000, [], verification._meetings
-    monkeypatch.setattr(verification, "_meetings", lambda *given: attendance.append(meetings(*given)) or attendance[0])
+def test_a_huge_tight_group_is_linked_without_comparing_its_pairs(spark, attendance):
+    size = 20_000
     texts = [f"{numbered(0, 104)} serial{number}" for number in range(size)] + [numbered(0, 90), numbered(0, 84)]
     assert joined(spark, texts) == [*((key, 0, size) for key in range(size)), (size, 0, size + 1), (size + 1, 0, 1)]
-    assert attendance[0].count() < 1.1 * size
+    assert attendance() < 1.1 * size
+
+
+def test_loose_copies_of_one_text_are_dropped_without_comparing_their_pairs(spark, attendance):
+    size, original = 10_000, prose(0, 200)
+    texts = [*(edited(original, 4, seed) for seed in range(size)), original, edited(original, 12, size)]
+    assert values_of(drop_near_duplicates(documents(spark, texts)), "doc_id") == [0, size + 1]
+    assert attendance() < 1.1 * size
+
+
+def test_survivors_of_loose_groups_with_and_without_their_original_are_those_of_all_pairs(spark):
+    texts = [edited(prose(0, 200), seed % 9, seed) for seed in range(200)]
+    texts += [edited(prose(1, 200), 2 + seed % 5, seed) for seed in range(200)]
+    random.Random(0).shuffle(texts)
+    survivors = drop_near_duplicates(documents(spark, texts), JoinSettings(recall=0.9999))
+    assert values_of(survivors, "doc_id") == sorted({label for _, label, _ in classes_by_hand(texts)})
 
 
 def test_recall_at_the_threshold_reaches_its_target_and_no_link_is_false(spark):

@@ -15,12 +15,14 @@ def centre_of(texts: list[bytes], settings: JoinSettings) -> bytes:
     return _most_have([shingles(text, settings.width) for text in texts]).tobytes()
 
 
-def is_near_centre(row: dict, settings: JoinSettings) -> bool:
-    """Whether ``text`` is at most half as far from ``centre`` as two linked texts may be from each other."""
-    own, centre = shingles(row["text"], settings.width), np.frombuffer(row["centre"], np.uint64)
-    apart = len(np.setxor1d(own, centre, assume_unique=True))
-    union = (len(own) + len(centre) + apart) // 2
-    return 2 * apart <= (1 - settings.exact_threshold) * union
+def distance_from_centre(row: dict, settings: JoinSettings) -> float:
+    """The Jaccard distance of ``text`` from ``centre``."""
+    return float(_distance(row, settings))
+
+
+def is_near_centre(row: dict, settings: JoinSettings, radius: Fraction) -> bool:
+    """Whether that distance is at most ``radius``, without rounding."""
+    return _distance(row, settings) <= radius
 
 
 def compare_texts(meeting: pa.Table, settings: JoinSettings) -> pa.Table:
@@ -63,6 +65,12 @@ def _similar(sets: list[np.ndarray], residents: int, first: int, needed: Fractio
         yield place, np.flatnonzero(reaches[:place])
 
 
+def _distance(row: dict, settings: JoinSettings) -> Fraction:
+    own, centre = shingles(row["text"], settings.width), np.frombuffer(row["centre"], np.uint64)
+    apart = len(np.setxor1d(own, centre, assume_unique=True))
+    return Fraction(2 * apart, len(own) + len(centre) + apart)
+
+
 def _most_have(sets: list[np.ndarray]) -> np.ndarray:
     values, counts = np.unique(np.concatenate(sets), return_counts=True)
     return values[2 * counts > len(sets)]

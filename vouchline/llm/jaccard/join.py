@@ -28,7 +28,7 @@ def similarity_classes(docs: DataFrame, settings: JoinSettings = DEFAULT_SETTING
     to those of the same words, and null, empty and blank texts to each other. Ids play no part but to name classes, so
     they may be null or repeated. Further columns are ignored.
     """
-    rows, classes = _classify(docs, settings)
+    rows, classes = _classify(docs, settings, count_links=True)
     return lookup(rows.select("doc_id", "node"), classes, "node", "left").selectExpr(
         "doc_id",
         "coalesce(class_id, doc_id) AS class_id",
@@ -41,8 +41,10 @@ def drop_near_duplicates(docs: DataFrame, settings: JoinSettings = DEFAULT_SETTI
     """One unchanged row of each class of ``similarity_classes``: that with the least id, null ids last.
 
     Rows that a Bloom filter shows to be alone in their class stay where they are, so most texts are never shuffled.
+    Links need not be counted here, so the near copies of one text are compared with it rather than with each other.
     """
-    classes, measured = materialize_and_measure(_classify(docs, settings)[1], count=F.count("*"))
+    _, classes = _classify(docs, settings, count_links=False)
+    classes, measured = materialize_and_measure(classes.select("node", "leads"), count=F.count("*"))
     bloom = BloomFilter.of(classes, "node", measured["count"])
     keyed = docs.select(text_key("text").alias("node"), "doc_id", F.struct("*").alias("row"))
     contenders = bloom.possible_hits(keyed, "node").withColumn("tie", F.xxhash64(F.to_json("row")))
@@ -51,7 +53,7 @@ def drop_near_duplicates(docs: DataFrame, settings: JoinSettings = DEFAULT_SETTI
     return bloom.sure_misses(keyed, "node").select("row.*").union(winners.select("row.*"))
 
 
-def _classify(docs: DataFrame, settings: JoinSettings) -> tuple[DataFrame, DataFrame]:
+def _classify(docs: DataFrame, settings: JoinSettings, count_links: bool) -> tuple[DataFrame, DataFrame]:
     """Each row's ``node``, and the class of each node that has copies or links."""
     contents = docs.select("doc_id", text_key("text").alias("node"), or_empty("text").cast("binary").alias("text"))
     sampled = per_value(docs, SAMPLES, lambda: partial(samples, width=settings.width))("text")
@@ -63,7 +65,7 @@ def _classify(docs: DataFrame, settings: JoinSettings) -> tuple[DataFrame, DataF
     texts, measured = materialize_and_measure(distinct, count=F.count("*"))
 
     clusters = candidate_clusters(texts, measured["count"], settings)
-    links = verified_links(clusters, texts, contents.drop("doc_id"), settings)
+    links = verified_links(clusters, texts, contents.drop("doc_id"), settings, count_links)
     return rows, _classes(texts, links)
 
 

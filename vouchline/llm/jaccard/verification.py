@@ -1,7 +1,8 @@
 """Exact links among the texts that share a cluster, without a row per pair.
 
 Texts with the same least anchor form a *group*. Those very near the centre of a large group are its *core*: Jaccard
-distance obeys the triangle inequality, so they are all linked to each other and need not be compared.
+distance obeys the triangle inequality, so they are all linked to each other and need not be compared. Where only the
+classes matter, the core is twice as wide: all that are linked to the group's most central text, which connects them.
 
 A group's core and its rest are each a *family* of *blocks* of bounded size. A text lives in one block and visits the
 earlier blocks of every family that it shares a cluster with. A task compares a block's residents with each other or
@@ -17,11 +18,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
 from vouchline.llm.bloom import BloomFilter
-from vouchline.llm.jaccard.comparison import centre_of, compare_texts, is_near_centre
+from vouchline.llm.jaccard.comparison import centre_of, compare_texts, distance_from_centre, is_near_centre
 from vouchline.llm.jaccard.settings import JoinSettings
 from vouchline.llm.workers import per_value
 from vouchline.operators.relational import first_per_key, lookup, top_per_key, union_all
-from vouchline.sources.schemas import BOOLEAN
+from vouchline.sources.schemas import BOOLEAN, DOUBLE
 from vouchline.sources.scratch import materialize, materialize_and_measure
 
 LARGE_GROUP = 50
@@ -32,13 +33,16 @@ SMALLEST_BLOCK_BYTES = 2**18
 MOST_BLOCKS_IN_FAMILY = 2**32
 
 
-def verified_links(clusters: DataFrame, texts: DataFrame, contents: DataFrame, settings: JoinSettings) -> DataFrame:
+def verified_links(
+    clusters: DataFrame, texts: DataFrame, contents: DataFrame, settings: JoinSettings, count_links: bool
+) -> DataFrame:
     """``(node, root, links)``: the text is connected to ``root``, and its rows add up to its linked documents.
 
-    ``texts`` gives each node's number of ``copies``, and ``contents`` its ``text``, once per copy.
+    ``texts`` gives each node's number of ``copies``, and ``contents`` its ``text``, once per copy. Without
+    ``count_links`` the same texts are connected, but ``links`` may be too high.
     """
     candidates = materialize(_candidates(clusters, texts, contents))
-    members, measured = materialize_and_measure(_flag_cores(candidates, settings), weight=F.sum("weight"))
+    members, measured = materialize_and_measure(_flag_cores(candidates, settings, count_links), weight=F.sum("weight"))
     homes = materialize(_homes(members, measured["weight"] or 1, settings))
 
     def compare(meeting: pa.Table) -> pa.Table:
@@ -66,24 +70,34 @@ def _candidates(clusters: DataFrame, texts: DataFrame, contents: DataFrame) -> D
     )
 
 
-def _flag_cores(candidates: DataFrame, settings: JoinSettings) -> DataFrame:
+def _flag_cores(candidates: DataFrame, settings: JoinSettings, count_links: bool) -> DataFrame:
     """Add ``weight`` in bytes and ``in_core``. Any centre is sound; one from a few members makes the core large."""
     weighed = candidates.withColumn("weight", F.length("text").cast("long") + BYTES_PER_TEXT)
     is_large = F.col("group_size") >= LARGE_GROUP
-    centre = per_value(candidates, BinaryType(), lambda: partial(centre_of, settings=settings))
-    is_near = per_value(candidates, BOOLEAN, lambda: partial(is_near_centre, settings=settings))
-    centres = (
-        top_per_key(weighed.where(is_large), "anchor", ["node"], CENTRE_SAMPLE)
-        .groupBy("anchor")
-        .agg(centre(F.collect_list("text")).alias("centre"))
-    )
-    large = lookup(weighed.where(is_large), centres, "anchor")
+    large, radius = weighed.where(is_large), (1 - settings.exact_threshold) / 2
+    centres = _centres(top_per_key(large, "anchor", ["node"], CENTRE_SAMPLE), settings)
+    if not count_links:
+        centres, radius = _centres(_most_central(large, centres, settings), settings), 2 * radius
+    is_near = per_value(candidates, BOOLEAN, lambda: partial(is_near_centre, settings=settings, radius=radius))
     return union_all(
-        large.withColumn("in_core", is_near(F.struct("text", "centre"))),
+        lookup(large, centres, "anchor").withColumn("in_core", is_near(F.struct("text", "centre"))),
         weighed.where(~is_large).withColumn("in_core", F.lit(False)),
     ).select("node", "anchor", "copies", "weight", "in_core")
 
 
+def _centres(few: DataFrame, settings: JoinSettings) -> DataFrame:
+    """``(anchor, centre)`` from a bounded number of each group's texts. The centre of one text is that text."""
+    centre = per_value(few, BinaryType(), lambda: partial(centre_of, settings=settings))
+    return few.groupBy("anchor").agg(centre(F.collect_list("text")).alias("centre"))
+
+
+def _most_central(members: DataFrame, centres: DataFrame, settings: JoinSettings) -> DataFrame:
+    """The text of each group that is nearest to its centre. Among edited copies, that is their original."""
+    distance = per_value(members, DOUBLE, lambda: partial(distance_from_centre, settings=settings))
+    measured = lookup(members, centres, "anchor").withColumn("distance", distance(F.struct("text", "centre")))
+    return first_per_key(measured, "anchor", ["distance", "node"])
+
+
 def _homes(members: DataFrame, total_weight: int, settings: JoinSettings) -> DataFrame:
     """Add the ``family`` (the range of its blocks), the text's own ``block`` and that block's ``capacity`` in bytes.
 
