@@ -85,6 +85,7 @@ def test_odd_texts_encode_exactly_and_come_back(spark, rank_file, merging):
     at_once = bpe.round_trip(docs, rank_file)
     assert plan_of(at_once).count("coalesce(text") == 1
     assert rows_of(at_once) == rows_of(result)
+    assert by_id(bpe.round_trip(docs, rank_file, packed=True), "packed_ids") == by_id(bpe.pack(result), "packed_ids")
 
 
 def test_lists_that_are_no_token_ids_decode_to_null(spark, rank_file):

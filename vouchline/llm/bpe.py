@@ -50,14 +50,18 @@ def decode(docs: DataFrame, rank_file: str | PathLike, token_ids: str = "token_i
 
 
 def round_trip(
-    docs: DataFrame, rank_file: str | PathLike, pattern: str = SPLIT_PATTERN, text: str = "text"
+    docs: DataFrame, rank_file: str | PathLike, pattern: str = SPLIT_PATTERN, text: str = "text", packed: bool = False
 ) -> DataFrame:
-    """``encode`` and then ``decode``, with one Python worker for each task instead of two."""
-    ranks, columns = Path(rank_file).read_bytes(), schema(token_ids=ArrayType(INT), decoded=BinaryType())
+    """``encode`` and then ``decode``, with one Python worker for each task instead of two.
+
+    With ``packed``, the ids come only as the ``packed_ids`` that ``pack`` would add.
+    """
+    ids = {"packed_ids": BinaryType()} if packed else {"token_ids": ArrayType(INT)}
+    ranks, columns = Path(rank_file).read_bytes(), schema(**ids, decoded=BinaryType())
 
     def there_and_back(texts: pa.Array) -> pa.Array:
         lists = pa.array(list(map(_encoder(ranks, pattern).encode, texts.to_pylist())), pa.list_(pa.int32()))
-        return pa.StructArray.from_arrays([lists, _decoded(lists, ranks)], columns.names)
+        return pa.StructArray.from_arrays([_packed(lists) if packed else lists, _decoded(lists, ranks)], columns.names)
 
     both = per_batch(docs, columns, there_and_back)(readable(text))
     return docs.withColumns({name: both[name] for name in columns.names})
@@ -65,12 +69,7 @@ def round_trip(
 
 def pack(docs: DataFrame, token_ids: str = "token_ids") -> DataFrame:
     """Add ``packed_ids``: the ids as little-endian unsigned 32-bit integers, the way training shards hold them."""
-
-    def to_bytes(lists: pa.ListArray) -> pa.Array:
-        packed = [ids.values.to_numpy().astype("<u4").tobytes() if ids.is_valid else None for ids in lists]
-        return pa.array(packed, pa.binary())
-
-    return docs.withColumn("packed_ids", per_batch(docs, BinaryType(), to_bytes)(token_ids))
+    return docs.withColumn("packed_ids", per_batch(docs, BinaryType(), _packed)(token_ids))
 
 
 class Encoder:
@@ -153,6 +152,11 @@ def read_ranks(rank_file: bytes) -> dict[bytes, int]:
     return dict(zip(map(base64.b64decode, fields[::2]), map(int, fields[1::2]), strict=True))
 
 
+def _packed(lists: pa.ListArray) -> pa.Array:
+    packed = [ids.values.to_numpy().astype("<u4").tobytes() if ids.is_valid else None for ids in lists]
+    return pa.array(packed, pa.binary())
+
+
 def _decoded(lists: pa.ListArray, rank_file: bytes) -> pa.Array:
     tokens = _tokens_by_id(rank_file)
     known = pc.and_(pc.greater_equal(lists.values, 0), pc.less(lists.values, len(tokens)))

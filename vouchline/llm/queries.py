@@ -23,10 +23,9 @@ SOURCE_WEIGHTS = (5, 2, 1)
 def encoded_documents(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
     """Each document's number of BPE tokens, with digests of its ids and of the bytes that they decode to."""
     ranks = tokenizer_file(RANK_FILE, tokenizers)
-    encoded = bpe.encode(read_corpus(spark, folder, "documents"), ranks)
-    return bpe.pack(bpe.decode(encoded, ranks)).select(
+    return bpe.round_trip(read_corpus(spark, folder, "documents"), ranks, packed=True).select(
         "doc_id",
-        F.size("token_ids").cast("long").alias("n_tokens"),
+        F.expr("length(packed_ids) DIV 4").alias("n_tokens"),
         F.sha2("packed_ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
