@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vouchline.llm import bpe
-from vouchline.llm.boilerplate import drop_boilerplate
+from vouchline.llm.boilerplate import LARGE_SITE_RATIO, drop_boilerplate
 from vouchline.llm.columns import or_empty
 from vouchline.llm.jaccard import drop_near_duplicates
 from vouchline.llm.quality import keep_prose
@@ -27,10 +27,10 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove the lines that a source repeats, and correct ``n_chars`` where any went. Every document stays.
 
-    Exact copies count once, which leaves a much-copied text whole for the next stage to keep one of.
+    Copies and near copies count once, which leaves a much-copied text whole for the next stage to keep one of.
     """
     pages = docs.select(F.struct("*").alias("row"), "source", "text")
-    cleaned = drop_boilerplate(pages, "source", count_copies=False)
+    cleaned = drop_boilerplate(pages, "source", LARGE_SITE_RATIO, count_copies=False)
     n_chars = F.when(F.col("n_dropped_lines") > 0, F.length("text")).otherwise(F.col("row.n_chars"))
     updated = F.col("row").withField("text", F.col("text")).withField("n_chars", n_chars)
     return cleaned.select(updated.alias("row")).select("row.*")

@@ -12,13 +12,31 @@ from vouchline.llm.web import shown_lines
 from vouchline.operators.dimensions import BROADCAST_LIMIT_SETTING
 
 
-def cleaned_by_hand(texts, sites, ratio=0.05, min_pages=3) -> list[tuple]:
-    def lines(text):
-        return {line.strip(" \t\r") for line in (text or "").split("\n")} - {""}
+def weighed_by_hand(pages, min_pages) -> list[tuple]:
+    def ends(line):
+        return {line[:24], line[-24:]}
+
+    counts = Counter((site, end) for site, lines in set(pages) for end in set().union(*map(ends, lines)))
+    weighed = []
+    for site, lines in set(pages):
+        sharers = {line: max(counts[site, end] for end in ends(line)) for line in lines}
+        shared, size = [line for line in lines if sharers[line] >= min_pages], sum(map(len, lines))
+        is_copy = shared and sum(map(len, shared)) >= 0.9 * size
+        weighed.append((site, lines, sum(len(line) / size / sharers[line] for line in shared) if is_copy else 1))
+    return weighed
 
-    totals = Counter(sites)
-    counts = Counter((site, line) for text, site in zip(texts, sites, strict=True) for line in lines(text))
-    common = {key for key, count in counts.items() if count >= min_pages and count / totals[key[0]] > ratio}
+
+def cleaned_by_hand(texts, sites, ratio=0.05, min_pages=3, count_copies=True) -> list[tuple]:
+    def lines(text):
+        return tuple(dict.fromkeys(filter(None, (line.strip(" \t\r") for line in (text or "").split("\n")))))
+
+    pages = [(site, lines(text)) for text, site in zip(texts, sites, strict=True)]
+    totals, counts = Counter(), Counter()
+    for site, own, weight in [(*page, 1) for page in pages] if count_copies else weighed_by_hand(pages, min_pages):
+        totals[site] += weight
+        counts.update({(site, line): weight for line in own})
+    counts = {key: round(count) for key, count in counts.items()}
+    common = {key for key, count in counts.items() if count >= min_pages and count / round(totals[key[0]]) > ratio}
     cleaned = []
     for key, (text, site) in enumerate(zip(texts, sites, strict=True)):
         kept = [line for line in (text or "").split("\n") if (site, line.strip(" \t\r")) not in common]
@@ -77,6 +95,7 @@ def test_markup_becomes_the_lines_that_a_page_shows(spark):
 def test_report_cleans_every_page_by_its_host(spark, data_dir):
     folder = data_dir / "sf0.1"
     shown = by_id(read_corpus(spark, folder, "pages").withColumn("text", shown_lines("html")), "text", "page_id")
-    expected = cleaned_by_hand(shown, [row["url"].split("/")[2] for row in stored_rows(folder, "pages")])
+    hosts = [row["url"].split("/")[2] for row in stored_rows(folder, "pages")]
+    expected = cleaned_by_hand(shown, hosts, ratio=0.005, count_copies=False)
     assert rows_of(pages_without_boilerplate(spark, folder), "page_id", "text", "n_dropped_lines") == expected
     assert sum(dropped > 0 for _, _, dropped in expected) > len(expected) / 2

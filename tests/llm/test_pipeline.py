@@ -44,6 +44,22 @@ def test_a_text_that_fills_a_third_of_its_source_survives_once_and_whole(spark):
     assert rows_of(survivors, "doc_id", "text") == list(enumerate(distinct))
 
 
+def test_a_line_on_a_hundredth_of_a_large_source_goes(spark):
+    clean = [prose(seed, 60) for seed in range(1_000)]
+    clean[:4] = [f"{text}\nA saying that few quote" for text in clean[:4]]
+    docs = documents(spark, [f"{BANNER}, offer {key % 100}\n{text}" for key, text in enumerate(clean)])
+    assert rows_of(corpus_pipeline.remove_boilerplate(spark, docs, ""), "doc_id", "text") == list(enumerate(clean))
+
+
+@pytest.mark.parametrize("sizes", [[300, 20, 4, 3, *[1] * 100], [5] * 10], ids=["among others", "copies alone"])
+def test_groups_of_near_copies_lose_the_banner_and_keep_their_text(spark, sizes):
+    # The texts and their edits are made up for the test.
+    originals = ["\n".join(prose(10 * group + line, 40) for line in range(6)) for group in range(len(sizes))]
+    clean = [edited(text, 1, seed) for text, size in zip(originals, sizes, strict=True) for seed in range(size)]
+    docs = documents(spark, [f"{BANNER}\n{text}" for text in clean])
+    assert rows_of(corpus_pipeline.remove_boilerplate(spark, docs, ""), "doc_id", "text") == list(enumerate(clean))
+
+
 @pytest.mark.parametrize("stage", [stage for _, stage in corpus_pipeline.STAGES])
 def test_every_stage_takes_odd_rows_and_further_columns(spark, stage):
     texts = [*ODD_TEXTS, prose(0, 50_000), prose(1, 80), prose(1, 80), prose(2, 80)]

@@ -15,6 +15,10 @@ from vouchline.sources.scratch import materialize, materialize_and_measure
 PADDING = " \t\r"
 SLOTS_PER_SITE = 256
 BYTES_PER_ENTRY = 64
+# A large site rotates its advertisements and notices, so each is on only a small share of its pages.
+LARGE_SITE_RATIO = 0.005
+NEAR_COPY_SHARE = 0.9
+END_CHARACTERS = 24
 
 
 def drop_boilerplate(
@@ -34,7 +38,8 @@ def drop_boilerplate(
     site form one site. A page made of boilerplate alone is left with an empty text.
 
     Without ``count_copies``, a site's pages with the same lines in the same order count as one, so that a text is not
-    erased merely for having many copies.
+    erased merely for having many copies. So does a group of near copies: pages with nine tenths of their text in lines
+    that start or end alike on ``min_pages`` pages of the site.
     """
     key, known, kept = (free_name(pages, name) for name in ("site_key", "boilerplate", "kept_lines"))
     keyed = pages.withColumn(key, F.xxhash64(site))
@@ -63,14 +68,17 @@ def drop_boilerplate(
 
 def _boilerplate_by_site(pages: DataFrame, ratio: float, min_pages: int, count_copies: bool) -> DataFrame:
     """Every site with the number of its boilerplate ``lines`` and their hashes by slot, both null if it has none."""
-    lines = F.array_remove(F.array_distinct(F.transform(F.split("text", "\n"), _line_hash)), _line_hash(F.lit("")))
-    if not count_copies:
-        pages, lines = materialize(pages.select("site", lines.alias("lines")).distinct()), F.col("lines")
-    totals = pages.groupBy("site").agg(F.count("*").alias("site_pages"))
+    if count_copies:
+        lines = F.array_remove(F.array_distinct(F.transform(F.split("text", "\n"), _line_hash)), _line_hash(F.lit("")))
+        pages = pages.withColumn("weight", F.lit(1))
+    else:
+        pages, lines = _weighted_pages(pages, min_pages), F.col("lines")
+    count = F.round(F.sum("weight"))
+    totals = pages.groupBy("site").agg(count.alias("site_pages"))
     repeated = (
-        pages.select("site", F.explode(lines).alias("line"))
+        pages.select("site", "weight", F.explode(lines).alias("line"))
         .groupBy("site", "line")
-        .count()
+        .agg(count.alias("count"))
         .where(F.col("count") >= min_pages)
     )
     boilerplate = (
@@ -87,6 +95,53 @@ def _boilerplate_by_site(pages: DataFrame, ratio: float, min_pages: int, count_c
     return totals.select("site").join(boilerplate, "site", "left")
 
 
+def _weighted_pages(pages: DataFrame, min_pages: int) -> DataFrame:
+    """Each site's distinct pages as the hashes of their ``lines``, with the ``weight`` that they count for."""
+    trimmed = F.transform(F.split("text", "\n"), lambda line: F.btrim(line, F.lit(PADDING)))
+    lines = F.transform(F.array_distinct(F.array_remove(trimmed, "")), _outline)
+    distinct = pages.select("site", lines.alias("lines")).distinct()
+    outlines = materialize(distinct.withColumn("page", F.xxhash64("site", "lines")))
+    return outlines.join(materialize(_near_copies(outlines, min_pages)), ["site", "page"], "left").select(
+        "site", F.col("lines.line").alias("lines"), F.coalesce("weight", F.lit(1)).alias("weight")
+    )
+
+
+def _near_copies(outlines: DataFrame, min_pages: int) -> DataFrame:
+    """``(site, page, weight)`` of the near copies. Pages divide each line among them, so a group weighs about one.
+
+    Weights are decimals, whose sums do not depend on the order of the rows.
+    """
+    recurring = (
+        outlines.select("site", F.explode(F.array_distinct(F.flatten("lines.ends"))).alias("line_end"))
+        .groupBy("site", "line_end")
+        .count()
+        .where(F.col("count") >= min_pages)
+    )
+    page_size = F.aggregate("lines.size", F.lit(0), lambda total, size: total + size)
+    ends = (
+        outlines.withColumn("page_size", page_size)
+        .select("site", "page", "page_size", F.inline("lines"))
+        .select("site", "page", "page_size", "line", "size", F.explode("ends").alias("line_end"))
+    )
+    portion = (F.col("size") / F.col("page_size") / F.col("count")).cast("decimal(18, 16)")
+    return (
+        lookup(ends, recurring, ["site", "line_end"])
+        .groupBy("site", "page", "page_size", "line", "size")
+        .agg(F.max("count").alias("count"))
+        .groupBy("site", "page", "page_size")
+        .agg(F.sum("size").alias("shared_size"), F.sum(portion).alias("weight"))
+        .where(F.col("shared_size") >= NEAR_COPY_SHARE * F.col("page_size"))
+        .select("site", "page", "weight")
+    )
+
+
+def _outline(line: Column) -> Column:
+    """A line's hash, its length and the hashes of its two ends, of which a small edit leaves at least one alone."""
+    width = F.lit(END_CHARACTERS)
+    ends = F.array(F.xxhash64(F.left(line, width)), F.xxhash64(F.right(line, width)))
+    return F.struct(F.xxhash64(line).alias("line"), F.length(line).alias("size"), ends.alias("ends"))
+
+
 def _line_hash(line: Column) -> Column:
     return F.xxhash64(F.btrim(line, F.lit(PADDING)))
 

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vouchline.llm import bpe
-from vouchline.llm.boilerplate import drop_boilerplate
+from vouchline.llm.boilerplate import LARGE_SITE_RATIO, drop_boilerplate
 from vouchline.llm.jaccard import similarity_classes
 from vouchline.llm.mixing import Mix, cycled_weights, plan_mix
 from vouchline.llm.quality import judge_quality
@@ -63,7 +63,7 @@ def pages_without_boilerplate(spark: SparkSession, folder: str) -> DataFrame:
     """The lines that each page shows, less those that its host repeats. The markup is read only once."""
     pages = read_corpus(spark, folder, "pages")
     shown = pages.select("page_id", url_host("url").alias("host"), shown_lines("html").alias("text"))
-    return drop_boilerplate(materialize(shown), "host")
+    return drop_boilerplate(materialize(shown), "host", LARGE_SITE_RATIO, count_copies=False)
 
 
 def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
