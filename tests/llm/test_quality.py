@@ -5,9 +5,10 @@ import random
 
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from zstandard import ZstdCompressor
 
-from tests.llm.support import ODD_TEXTS, by_id, documents, prose, stored_rows, with_clashes, words_of
+from tests.llm.support import ODD_TEXTS, by_id, documents, edited, prose, stored_rows, with_clashes, words_of
 from tests.support import rows_of
 from vouchline.llm.quality import DEFAULT_RULES, judge_quality, keep_prose, measure
 from vouchline.llm.queries import document_quality
@@ -80,8 +81,29 @@ def test_odd_rows(spark):
     assert rows_of(judge_quality(documents(spark, []))) == []
 
 
-def test_report_keeps_the_sample_prose(spark, data_dir):
+def test_report_measures_every_sample_document(spark, data_dir):
     report = document_quality(spark, data_dir / "sf0.01")
     expected = [(row["doc_id"], *counted_by_hand(row["text"])) for row in stored_rows(data_dir / "sf0.01")]
     assert rows_of(report, "doc_id", *WORD_MEASURES) == expected
-    assert set(rows_of(report, "base_failed", "kept")) == {(False, True), (True, False)}
+    assert set(rows_of(report, "base_failed", "kept")) == {(False, True), (False, False), (True, False)}
+
+
+def test_fitted_bands_tell_labelled_junk_from_prose(spark, data_dir):
+    """The fit reads no labels, and those of odd ids are held out from the choice of its settings."""
+    folder = data_dir / "sf0.1"
+    kept = dict(rows_of(document_quality(spark, folder).where("NOT base_failed AND doc_id % 2 = 1"), "doc_id", "kept"))
+    labels = [row for row in stored_rows(folder, "labels") if row["doc_id"] in kept]
+    junk, clean = ([kept[row["doc_id"]] for row in labels if row["quality"] == quality] for quality in (0, 1))
+    assert sum(junk) < 0.4 * len(junk)
+    assert sum(clean) > 0.98 * len(clean)
+
+
+def test_neither_many_copies_nor_a_larger_language_set_the_limits_for_others(spark):
+    usual = [prose(seed, 200) for seed in range(100)]
+    padded = [prose(seed, 130).replace(" ", "### ") for seed in range(100, 131)]
+    copies = [padded[0]] * 200 + [edited(padded[0], 1, seed) for seed in range(200)]
+    docs = documents(spark, usual + copies + padded[1:])
+    docs = docs.withColumn("lang", F.when(F.col("doc_id") < len(usual + copies), "en"))
+    assert by_id(judge_quality(docs), "kept") == [True] * 100 + [False] * 400 + [True] * 30
+    assert keep_prose(docs).count() == 130
+    assert keep_prose(docs.where("lang = 'en'").drop("lang")).count() == 100

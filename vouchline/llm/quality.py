@@ -2,11 +2,12 @@
 
 Prose compresses to a share of its size that depends mostly on its length. Templates and loops compress far better,
 and encoded or random data far worse. A text is measured as a whole, which finds repeats at any distance, and in fixed
-chunks, which finds bad stretches that average out.
+chunks, which finds bad stretches that average out. What is usual at each length is learned from the texts themselves,
+language by language.
 """
 
-from collections import Counter
-from dataclasses import dataclass
+from collections import Counter, defaultdict
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 from zstandard import ZstdCompressor
 
 from vouchline.llm.columns import readable
+from vouchline.llm.jaccard.shingles import shingles
 from vouchline.llm.workers import per_value
 from vouchline.sources.schemas import DOUBLE, LONG, schema
 
@@ -22,6 +24,10 @@ SYMBOLS = b"#*$%&|<>"
 WHITE_SPACE = b" \t\n\v\f\r"
 REPEAT_WINDOW = 3
 COMPRESSION_LEVEL = 3
+BINS_PER_DOUBLING = 2
+FAMILY_WINDOW = 5
+QUARTILE_RANGE_IN_DEVIATIONS = 1.349
+OBSERVATION = schema(script=LONG, family=LONG, length=LONG, ratio=DOUBLE)
 MEASURES = schema(
     n_words=LONG,
     word_chars=LONG,
@@ -54,8 +60,12 @@ class QualityRules:
         min_words: It has at least this many words.
         max_repeat_percent: At most this share of them lie in three-word windows that occur twice or more.
         bands: Rows of length, lowest and highest ratio, by length. Between them limits follow the length's logarithm.
+            Fitted limits lie within these.
         chunk_bytes: The size of the chunks. The last one ends with the text, and so may overlap the one before.
         max_bad_chunk_share: At most this share of the chunks lie outside the band for their size.
+        max_deviations: A fitted band reaches this many standard deviations from the median, as the quartiles give them.
+        min_deviation: The least standard deviation, as a share of the median.
+        min_bin_texts: A length bin with fewer texts takes its limits from the language's other bins.
     """
 
     min_words: int = 50
@@ -63,6 +73,9 @@ class QualityRules:
     bands: tuple[tuple[int, float, float], ...] = PROSE_BANDS
     chunk_bytes: int = 2048
     max_bad_chunk_share: float = 0.25
+    max_deviations: float = 3.5
+    min_deviation: float = 0.01
+    min_bin_texts: int = 20
 
     def band(self, length: int) -> tuple[float, float]:
         lengths, *limits = zip(*self.bands, strict=True)
@@ -73,23 +86,36 @@ class QualityRules:
 DEFAULT_RULES = QualityRules()
 
 
-def judge_quality(docs: DataFrame, rules: QualityRules = DEFAULT_RULES, text: str = "text") -> DataFrame:
+def judge_quality(
+    docs: DataFrame, rules: QualityRules = DEFAULT_RULES, text: str = "text", language: str = "lang"
+) -> DataFrame:
     """Add the ``MEASURES``, ``base_failed`` (by the word rules alone), ``kept`` and the first ``reason`` against it.
 
     Words are separated by ASCII white space. A null text counts as empty: it has no words, no ratio and is too short.
-    A text shorter than a chunk has no chunks. Every row is judged by its own text alone.
+    A text shorter than a chunk has no chunks.
+
+    ``docs`` are read twice, first to fit the bands of each language and script. Null languages form one language, as
+    do all rows if there is no such column. A language with too few texts of any length is judged by ``rules.bands``.
     """
-    measures = per_value(docs, MEASURES, lambda: partial(measure, rules, ZstdCompressor(COMPRESSION_LEVEL)))
-    measured = measures(readable(text))
+    texts = F.struct(readable(text).alias("text"), _language(docs, language).alias("language"))
+    fitted = _fitted_rules(docs.select(texts.alias("texts")).select("texts.*"), rules)
+
+    def measure_by_language(compressor: ZstdCompressor, row: dict) -> dict:
+        return measure(fitted.get((row["language"], _script(row["text"])), rules), compressor, row["text"])
+
+    measured = per_value(docs, MEASURES, lambda: partial(measure_by_language, ZstdCompressor(COMPRESSION_LEVEL)))(texts)
     failures = _failures(rules)
     reason = F.coalesce(*(F.when(failed, name) for name, failed in failures.items()))
     verdict = {"base_failed": failures["too_short"] | failures["repeated_words"], "kept": reason.isNull()}
     return docs.withColumns({name: measured[name] for name in MEASURES.names}).withColumns(verdict | {"reason": reason})
 
 
-def keep_prose(docs: DataFrame, rules: QualityRules = DEFAULT_RULES, text: str = "text") -> DataFrame:
+def keep_prose(
+    docs: DataFrame, rules: QualityRules = DEFAULT_RULES, text: str = "text", language: str = "lang"
+) -> DataFrame:
     """The rows that ``judge_quality`` keeps, unchanged."""
-    judged = judge_quality(docs.select(F.struct("*").alias("row"), F.col(text).alias("text")), rules)
+    rows = docs.select(F.struct("*").alias("row"), F.col(text).alias("text"), _language(docs, language).alias("lang"))
+    judged = judge_quality(rows, rules)
     return judged.where("kept").select("row.*")
 
 
@@ -118,6 +144,76 @@ def measure(rules: QualityRules, compressor: ZstdCompressor, text: str) -> dict:
     }
 
 
+def _language(docs: DataFrame, language: str) -> Column:
+    return (F.col(language) if language in docs.columns else F.lit(None)).cast("string")
+
+
+def _script(text: str) -> int:
+    """Bytes per character, which tell Latin from Cyrillic or Arabic, and those from the scripts of Asia."""
+    return round(len(text.encode()) / max(len(text), 1))
+
+
+def _fitted_rules(texts: DataFrame, rules: QualityRules) -> dict[tuple, QualityRules]:
+    """The rules by language and script, from the quartiles of the ratio of all texts that pass the word rules.
+
+    A family of copies counts once, or a much-copied text would become the norm for its length. Rounding bounds the
+    memory that exact quartiles take.
+    """
+    observe = per_value(texts, OBSERVATION, lambda: partial(_observe, rules, ZstdCompressor(COMPRESSION_LEVEL)))
+    point = F.struct(F.round(F.log2("length"), 3).alias("log_length"), F.round("ratio", 4).alias("ratio"))
+    bins = (
+        texts.select("language", observe("text").alias("observed"))
+        .select("language", "observed.*")
+        .groupBy("language", "script", F.floor(BINS_PER_DOUBLING * F.log2("length")).alias("bin"), "family")
+        .agg(F.min(point).alias("point"))
+        .groupBy("language", "script", "bin")
+        .agg(
+            F.count("point.ratio").alias("texts"),
+            F.median("point.log_length").alias("log_length"),
+            F.percentile("point.ratio", [0.25, 0.5, 0.75]).alias("quartiles"),
+        )
+        .where(F.col("texts") >= max(rules.min_bin_texts, 1))
+    )
+    bands = defaultdict(list)
+    for row in bins.collect():
+        lower, median, upper = row.quartiles
+        reach = rules.max_deviations * max((upper - lower) / QUARTILE_RANGE_IN_DEVIATIONS, rules.min_deviation * median)
+        bands[row.language, row.script].append((round(2**row.log_length), median - reach, median + reach))
+    return {key: _narrowed(rules, sorted(fitted)) for key, fitted in bands.items()}
+
+
+def _observe(rules: QualityRules, compressor: ZstdCompressor, text: str) -> dict:
+    """The ``OBSERVATION`` of one text, all null if the word rules reject it. Near copies mostly share a ``family``."""
+    data = text.encode()
+    words = data.split()
+    if len(words) < max(rules.min_words, 1) or 100 * _repeated_words(words) > rules.max_repeat_percent * len(words):
+        return {}
+    return {
+        "script": _script(text),
+        "family": int(shingles(data, FAMILY_WINDOW)[0]) >> 1,
+        "length": len(data),
+        "ratio": len(compressor.compress(data)) / len(data),
+    }
+
+
+def _narrowed(rules: QualityRules, bands: list[tuple[int, float, float]]) -> QualityRules:
+    """``rules`` with their own bands narrowed to the fitted ``bands``.
+
+    Longer texts compress better. So above the fitted lengths the lowest ratio falls, and below them the highest rises,
+    both in proportion to the rules' own.
+    """
+    fitted, shortest, longest = replace(rules, bands=tuple(bands)), bands[0][0], bands[-1][0]
+    narrowed = []
+    for length in sorted({length for length, _, _ in (*bands, *rules.bands)}):
+        (lowest, highest), (floor, ceiling) = fitted.band(length), rules.band(length)
+        if length > longest and floor < rules.band(longest)[0]:
+            lowest *= floor / rules.band(longest)[0]
+        if length < shortest and ceiling > rules.band(shortest)[1]:
+            highest *= ceiling / rules.band(shortest)[1]
+        narrowed.append((length, max(lowest, floor), min(highest, ceiling)))
+    return replace(rules, bands=tuple(narrowed))
+
+
 def _failures(rules: QualityRules) -> dict[str, Column]:
     bad_chunks = F.col("n_repetitive_chunks") + F.col("n_incompressible_chunks")
     return {
