@@ -6,7 +6,7 @@ import pytest
 
 from tests.llm.support import ODD_TEXTS, documents, edited, prose, stored_rows, with_clashes, words_of
 from tests.support import in_order, rows_of, values_of
-from vouchline.llm.jaccard import JoinSettings, drop_near_duplicates, similarity_classes, verification
+from vouchline.llm.jaccard import JoinSettings, chosen_path, drop_near_duplicates, similarity_classes, verification
 from vouchline.llm.jaccard.chosen_path import close_groups
 from vouchline.llm.queries import near_duplicate_classes
 from vouchline.operators.dimensions import BROADCAST_LIMIT_SETTING
@@ -103,6 +103,17 @@ def test_recall_at_the_threshold_reaches_its_target_and_no_link_is_false(spark):
     assert len(linked) >= 0.9 * len(wanted) == 900
 
 
+def test_recall_holds_for_pairs_whose_buckets_stay_crowded_to_the_greatest_depth(spark, monkeypatch):
+    monkeypatch.setattr(JoinSettings, "depth", lambda self, texts: 12)
+    monkeypatch.setattr(chosen_path, "DENSE_SHARE_OF_THRESHOLD", 2)
+    # A twin with a trailing space has the same shingles, which keeps every bucket of the pair above the limit.
+    pairs = [(numbered(at, at + 104), numbered(at, at + 84)) for at in range(0, 300_000, 200)]
+    texts = [text for long, short in pairs for text in (long, short, f"{short} ")]
+    found = sum(links > 0 for _, _, links in joined(spark, texts, JoinSettings(bucket_limit=2))[::3])
+    three_standard_errors = 3 * (0.99 * 0.01 / len(pairs)) ** 0.5
+    assert found >= (0.99 - three_standard_errors) * len(pairs)
+
+
 def test_width_and_threshold_are_the_callers(spark):
     texts = [edited(prose(seed % 10, 100), seed // 10 * 3, seed) for seed in range(80)]
     settings = JoinSettings(width=3, threshold=0.5, recall=0.9999)

@@ -3,7 +3,8 @@
 A run starts with all texts in one bucket. A bucket samples a few token positions, and for each sends its texts to the
 child of the token that they have there. Similar texts tend to stay together and others soon part. A small bucket is
 searched by brute force on sketches. A bucket of mostly similar texts would never become small, so it is passed on
-whole, as is any that is left at the greatest depth: no text is ever dropped from a bucket. All runs advance together.
+whole, as is any that is left at the greatest depth: no text is ever dropped from a bucket. All runs advance together,
+each on tokens of its own, so that a pair which is unlucky in one has its full chance in the others.
 """
 
 import math
@@ -15,10 +16,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from vouchline.llm.bloom import BloomFilter
 from vouchline.llm.jaccard.settings import JoinSettings
-from vouchline.llm.jaccard.shingles import PATH_TOKENS, SKETCH_BYTES
+from vouchline.llm.jaccard.shingles import PATH_TOKENS, SKETCH_BYTES, path_tokens
 from vouchline.llm.workers import per_value
-from vouchline.operators.relational import lookup, union_all
+from vouchline.operators.relational import first_per_key, lookup, union_all
 from vouchline.sources.schemas import INT
 from vouchline.sources.scratch import materialize, materialize_and_measure
 
@@ -27,24 +29,27 @@ DENSITY_BITS = 32
 SKETCH_ERRORS_ALLOWED = 4
 
 
-def candidate_clusters(texts: DataFrame, count: int, settings: JoinSettings) -> DataFrame:
+def candidate_clusters(texts: DataFrame, contents: DataFrame, count: int, settings: JoinSettings) -> DataFrame:
     """``(cluster, node, anchor)``, such that linked texts very likely share a cluster.
 
-    ``texts`` has ``count`` rows of ``node``, ``tokens`` and ``sketch``. A cluster's ``anchor`` is the least hash of
-    its nodes, which makes it the same for most clusters that overlap much.
+    ``texts`` has ``count`` rows of ``node``, ``tokens`` and ``sketch``, and ``contents`` each node's ``text``, once per
+    copy. A cluster's ``anchor`` is the least hash of its nodes, which makes it the same for most clusters that overlap
+    much.
     """
-    leaves = union_all(*_leaves(texts.select("node", "tokens"), settings.depth(count), settings))
+    leaves = union_all(*_leaves(texts.select("node", "tokens"), contents, settings.depth(count), settings))
     is_small = F.col("size") <= settings.bucket_limit
     small = leaves.where(is_small).select("bucket", "node").join(texts.select("node", "sketch"), "node")
     whole = leaves.where(~is_small).select(F.col("bucket").alias("cluster"), "node", "anchor")
     return materialize(union_all(_brute_force(small, settings.threshold), whole))
 
 
-def _leaves(texts: DataFrame, depth: int, settings: JoinSettings) -> Iterator[DataFrame]:
+def _leaves(texts: DataFrame, contents: DataFrame, depth: int, settings: JoinSettings) -> Iterator[DataFrame]:
     """Level by level, the members of the buckets that hold several texts and are not split again."""
-    runs = F.transform(F.sequence(F.lit(1), F.lit(settings.runs(depth))), lambda n: F.xxhash64(n, F.lit(settings.seed)))
-    # Most texts are alone after one split, so the tokens join only those that go on.
-    members, density = _split(texts.withColumn("bucket", F.explode(runs)), settings).drop("tokens"), F.lit(0.0)
+    runs = texts.withColumn("run", F.explode(F.sequence(F.lit(1), F.lit(settings.runs(depth)))))
+    roots = runs.withColumn("bucket", F.xxhash64("run", F.lit(settings.seed)))
+    first_place = (F.col("run") - 1) * settings.most_draws + F.col("draw") - 1
+    later_place = F.pmod(F.xxhash64("bucket", "draw"), F.lit(PATH_TOKENS))
+    members, density = _split(roots, first_place, settings).drop("tokens"), F.lit(0.0)
     for level in range(1, depth + 1):
         goes_on = (F.count("*") > settings.bucket_limit) & (density < DENSE_SHARE_OF_THRESHOLD * settings.threshold)
         buckets = members.groupBy("bucket").agg(
@@ -60,16 +65,31 @@ def _leaves(texts: DataFrame, depth: int, settings: JoinSettings) -> Iterator[Da
         if not measured["going_on"]:
             return
         crowded = placed.where("goes_on")
-        members, density = _split(crowded if level > 1 else crowded.join(texts, "node"), settings), _mean_similarity()
+        if level == 1:
+            crowded = _with_path_tokens(crowded, contents, measured["going_on"], settings.width)
+        members, density = _split(crowded, later_place, settings), _mean_similarity()
+
+
+def _with_path_tokens(members: DataFrame, contents: DataFrame, count: int, width: int) -> DataFrame:
+    """Add the ``tokens`` of each member's run. Most texts are alone after one split, and never need them."""
+    sampled = per_value(members, ArrayType(ArrayType(INT)), lambda: partial(path_tokens, width=width))
+    wanted = BloomFilter.of(members, "node", count).possible_hits(contents, "node")
+    tokens = (
+        members.groupBy("node")
+        .agg(F.collect_set("run").alias("runs"))
+        .join(first_per_key(wanted, "node", ["node"]), "node")
+        .select("node", F.col("runs").alias("run"), sampled(F.struct("text", "runs")).alias("tokens"))
+        .select("node", F.inline(F.arrays_zip("run", "tokens")))
+    )
+    return members.join(materialize(tokens), ["node", "run"])
 
 
-def _split(members: DataFrame, settings: JoinSettings) -> DataFrame:
+def _split(members: DataFrame, place: Column, settings: JoinSettings) -> DataFrame:
     """Send each member to a child per sampled position. All that is drawn follows from the bucket's number."""
     whole, fraction = divmod(settings.branching, 1)
     draws = int(whole) + (F.pmod(F.xxhash64("bucket"), F.lit(2**20)) < fraction * 2**20).cast("int")
-    token = F.col("tokens")[F.pmod(F.xxhash64("bucket", "draw"), F.lit(PATH_TOKENS))]
-    drawn = members.select("bucket", "node", "tokens", F.explode(F.sequence(F.lit(1), draws)).alias("draw"))
-    return drawn.select(F.xxhash64("bucket", "draw", token).alias("bucket"), "node", "tokens")
+    drawn = members.select("bucket", "node", "run", "tokens", F.explode(F.sequence(F.lit(1), draws)).alias("draw"))
+    return drawn.select(F.xxhash64("bucket", "draw", F.col("tokens")[place]).alias("bucket"), "node", "run", "tokens")
 
 
 def _mean_similarity() -> Column:

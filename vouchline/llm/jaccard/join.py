@@ -56,7 +56,8 @@ def drop_near_duplicates(docs: DataFrame, settings: JoinSettings = DEFAULT_SETTI
 def _classify(docs: DataFrame, settings: JoinSettings, count_links: bool) -> tuple[DataFrame, DataFrame]:
     """Each row's ``node``, and the class of each node that has copies or links."""
     contents = docs.select("doc_id", text_key("text").alias("node"), or_empty("text").cast("binary").alias("text"))
-    sampled = per_value(docs, SAMPLES, lambda: partial(samples, width=settings.width))("text")
+    tokens = settings.runs(settings.depth(docs.count())) * settings.most_draws
+    sampled = per_value(docs, SAMPLES, lambda: partial(samples, width=settings.width, tokens=tokens))("text")
     traits = {name: sampled[name] for name in SAMPLES.names}
     rows = materialize(contents.withColumns(traits).drop("text"))
     distinct = rows.groupBy("node").agg(
@@ -64,7 +65,7 @@ def _classify(docs: DataFrame, settings: JoinSettings, count_links: bool) -> tup
     )
     texts, measured = materialize_and_measure(distinct, count=F.count("*"))
 
-    clusters = candidate_clusters(texts, measured["count"], settings)
+    clusters = candidate_clusters(texts, contents.drop("doc_id"), measured["count"], settings)
     links = verified_links(clusters, texts, contents.drop("doc_id"), settings, count_links)
     return rows, _classes(texts, links)
 

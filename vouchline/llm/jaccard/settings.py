@@ -5,6 +5,8 @@ from dataclasses import dataclass
 from fractions import Fraction
 from functools import cached_property
 
+from vouchline.llm.jaccard.shingles import PATH_TOKENS
+
 MIN_DEPTH = 4
 
 
@@ -42,6 +44,11 @@ class JoinSettings:
         """Tokens sampled per split, so that a pair at the threshold stays together in one child on average."""
         return 1 / self.threshold
 
+    @property
+    def most_draws(self) -> int:
+        """The most tokens that one split samples."""
+        return math.ceil(self.branching)
+
     def depth(self, texts: int) -> int:
         """The most splits along a path: enough for a bucket of all texts to become small by halving."""
         return max(MIN_DEPTH, math.ceil(math.log2(max(texts, 1) / self.bucket_limit)))
@@ -49,14 +56,23 @@ class JoinSettings:
     def runs(self, depth: int) -> int:
         """How often the search is repeated to reach the recall.
 
-        The buckets that a pair shares form a branching process, and a run finds the pair if that survives.
+        The buckets that a pair shares form a branching process, and a run finds the pair if that survives. Runs share
+        no tokens, so they miss independently. A run's splits after the first all draw on the same ``PATH_TOKENS``, so
+        its chance is averaged over the number of those in which the pair agrees.
         """
+        survives = 0.0
+        for equal in range(PATH_TOKENS + 1):
+            chance = self.threshold**equal * (1 - self.threshold) ** (PATH_TOKENS - equal)
+            survives += math.comb(PATH_TOKENS, equal) * chance * self._survival(equal / PATH_TOKENS, depth)
+        return math.ceil(math.log(1 - self.recall, 1 - survives)) if survives < 1 else 1
+
+    def _survival(self, agreement: float, depth: int) -> float:
         whole, fraction = divmod(self.branching, 1)
         survives = 1.0
-        for _ in range(depth):
-            child_fails = 1 - self.threshold * survives
+        for level in range(depth, 0, -1):
+            child_fails = 1 - (agreement if level > 1 else self.threshold) * survives
             survives = 1 - child_fails**whole * (1 - fraction + fraction * child_fails)
-        return math.ceil(math.log(1 - self.recall, 1 - survives)) if survives < 1 else 1
+        return survives
 
 
 DEFAULT_SETTINGS = JoinSettings()

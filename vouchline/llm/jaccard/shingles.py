@@ -1,5 +1,7 @@
 """A text's shingles, and the samples of them that stand for it while candidates are sought."""
 
+from functools import cache
+
 import numpy as np
 from pyspark.sql.types import ArrayType, BinaryType
 from xxhash import xxh3_64_intdigest
@@ -12,8 +14,6 @@ SAMPLES = schema(tokens=ArrayType(INT), sketch=BinaryType())
 
 CELLS_AT_ONCE = 2**18
 WORD_MIXER = np.uint64(0x9E3779B97F4A7C15)
-# Multiplying by an odd number permutes the 32-bit numbers, which gives each sample an order of the shingles of its own.
-ORDERS = np.array([xxh3_64_intdigest(bytes([n])) | 1 for n in range(SKETCH_BYTES)], np.uint64).astype(np.uint32)
 
 
 def shingles(text: bytes, width: int) -> np.ndarray:
@@ -26,13 +26,29 @@ def shingles(text: bytes, width: int) -> np.ndarray:
     return hashes[np.append(True, hashes[1:] != hashes[:-1])]
 
 
-def samples(text: bytes, width: int) -> dict:
-    """The first shingle in each of the ``ORDERS``. Two texts agree in one with a chance equal to their similarity.
+def samples(text: bytes, width: int, tokens: int) -> dict:
+    """The first shingle in each of some orders. Two texts agree in one with a chance equal to their similarity.
 
-    ``tokens`` holds 32 bits of some samples, to split buckets by; ``sketch`` a byte of each, to estimate similarity.
+    ``tokens`` holds 32 bits of that many samples, for the runs' first splits; ``sketch`` single bytes of samples, to
+    estimate similarity.
     """
-    hashes = shingles(text, width)
+    firsts = _firsts(shingles(text, width), _orders(max(tokens, SKETCH_BYTES), 0))
+    return {"tokens": firsts[:tokens].astype(np.int32), "sketch": firsts[:SKETCH_BYTES].astype(np.uint8).tobytes()}
+
+
+def path_tokens(row: dict, width: int) -> list[np.ndarray]:
+    """For each of the row's ``runs``, numbered from 1, samples of its ``text`` that no other run has."""
+    hashes = shingles(row["text"], width)
+    return [_firsts(hashes, _orders(PATH_TOKENS, run)).astype(np.int32) for run in row["runs"]]
+
+
+@cache
+def _orders(count: int, seed: int) -> np.ndarray:
+    """Multiplying by an odd number permutes the 32-bit numbers, which gives each sample its own order of shingles."""
+    return np.array([xxh3_64_intdigest(n.to_bytes(4), seed) | 1 for n in range(count)], np.uint64).astype(np.uint32)
+
+
+def _firsts(hashes: np.ndarray, orders: np.ndarray) -> np.ndarray:
     low_bits, step = hashes.astype(np.uint32), max(1, CELLS_AT_ONCE // len(hashes))
-    firsts = [(ORDERS[at : at + step, None] * low_bits).argmin(axis=1) for at in range(0, len(ORDERS), step)]
-    high_bits = hashes[np.concatenate(firsts)] >> np.uint64(32)
-    return {"tokens": high_bits[:PATH_TOKENS].astype(np.int32), "sketch": high_bits.astype(np.uint8).tobytes()}
+    firsts = [(orders[at : at + step, None] * low_bits).argmin(axis=1) for at in range(0, len(orders), step)]
+    return hashes[np.concatenate(firsts)] >> np.uint64(32)
