@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -31,8 +32,9 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions together, so that none leaves the cluster idle, and return their results.
 
-    All of them end before the first failure is raised, which means a failed job leaves no write in flight.
+    All of them end before the first failure is raised, which means a failed job leaves no write in flight. They work
+    in the caller's scratch scope and under its claims on tables.
     """
     with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]

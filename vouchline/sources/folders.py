@@ -1,22 +1,32 @@
-"""The few file system calls that Spark's readers and writers do not offer, on any Hadoop-compatible store."""
+"""The few file system calls that Spark's readers and writers do not offer, on any Hadoop-compatible store.
+
+All removal goes through ``remove_own``, which deletes nothing but what this very process has made. A wrong argument or
+setting can therefore never cost anyone their data.
+"""
 
 from pyspark.sql import SparkSession
 
+_own: set[str] = set()
+
 
 def _resolve(spark: SparkSession, location: str):
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
 def children(spark: SparkSession, folder: str) -> list[str]:
     """Names of the entries in ``folder``; none if it does not exist."""
-    file_system, path = _resolve(spark, folder)
-    return [entry.getPath().getName() for entry in file_system.listStatus(path)] if file_system.exists(path) else []
+    return [entry.getPath().getName() for entry in _entries(spark, folder)]
 
 
-def remove_at_exit(spark: SparkSession, folder: str) -> None:
-    file_system, path = _resolve(spark, folder)
-    file_system.deleteOnExit(path)
+def change_times(spark: SparkSession, location: str) -> dict[str, float]:
+    """When each entry of a folder, or a single file, last changed, in seconds by the store's own clock."""
+    return {entry.getPath().getName(): entry.getModificationTime() / 1000 for entry in _entries(spark, location)}
+
+
+def _entries(spark: SparkSession, location: str):
+    file_system, path = _resolve(spark, location)
+    return file_system.listStatus(path) if file_system.exists(path) else []
 
 
 def exists(spark: SparkSession, location: str) -> bool:
@@ -27,3 +37,28 @@ def exists(spark: SparkSession, location: str) -> bool:
 def create(spark: SparkSession, folder: str) -> None:
     file_system, path = _resolve(spark, folder)
     file_system.mkdirs(path)
+
+
+def touch(spark: SparkSession, marker: str) -> None:
+    """Write an empty marker file, anew if it is there."""
+    file_system, path = _resolve(spark, marker)
+    file_system.create(path).close()
+
+
+def reserve(spark: SparkSession, location: str) -> str:
+    """Note that this process is about to make ``location``, which must not exist yet, and return it."""
+    if exists(spark, location):
+        raise FileExistsError(location)
+    _own.add(location)
+    return location
+
+
+def remove_own(spark: SparkSession, location: str, at_exit: bool = False) -> None:
+    """Remove ``location``, now or when the application ends, if this process reserved it. Anything else stays."""
+    if location in _own:
+        file_system, path = _resolve(spark, location)
+        if at_exit:
+            file_system.deleteOnExit(path)
+        else:
+            file_system.delete(path, True)
+        _own.discard(location)

@@ -1,7 +1,15 @@
-"""Intermediate results in the cluster's shared checkpoint folder, where they outlive any executor."""
+"""Intermediate results, or *steps*, in the cluster's shared checkpoint folder, where they outlive any executor.
+
+A step lasts until the ``scratch_scope`` around it ends. Jobs and stream batches each open one, so a process that runs
+for months holds no more steps than one batch does. A report's steps have no scope, because its caller has yet to
+compute the result from them, and last until the application ends.
+"""
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -9,6 +17,8 @@ from vouchline.sources import folders
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder named in ``spark.checkpoint.dir``. Only a single-machine session may fall back on a temporary one."""
@@ -27,17 +37,24 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_root(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the steps that a block, or a decorated function, has stored once it ends or fails.
+
+    Whatever reads them must be computed inside. Scopes nest, and those of different threads do not touch each other.
+    """
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
+        yield
+
+
+def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute ``rows`` once and cut their lineage.
 
-    A written table, unlike ``checkpoint()``, gives later joins its true size and lets them prune its columns. It goes
-    to a fresh folder, which is removed when the application ends.
+    A written table, unlike ``checkpoint()``, gives later joins its true size and lets them prune its columns. A filter
+    on the columns in ``partition_by`` opens only the files that it needs.
     """
-    spark = rows.sparkSession
-    folder = new_folder(spark, "step")
-    rows.write.parquet(folder)
-    folders.remove_at_exit(spark, folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return _store(rows, _scope.get(), partition_by)
 
 
 def materialize_and_measure(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
@@ -45,3 +62,30 @@ def materialize_and_measure(rows: DataFrame, **measures: Column) -> tuple[DataFr
     observation = Observation()
     stored = materialize(rows.observe(observation, *(value.alias(name) for name, value in measures.items())))
     return stored, observation.get
+
+
+def materialize_result(compute: Callable[[], DataFrame]) -> DataFrame:
+    """``materialize(compute())``, after which the steps that led to the result are removed."""
+    outer = _scope.get()
+    with scratch_scope():
+        return _store(compute(), outer)
+
+
+def in_stages(rows: DataFrame, stages: Sequence[Callable[[DataFrame], DataFrame]]) -> DataFrame:
+    """Apply each stage to the stored result of the one before, which is removed as soon as it has been used."""
+    if not stages:
+        return rows
+    return materialize_result(lambda: stages[-1](in_stages(rows, stages[:-1])))
+
+
+def _store(rows: DataFrame, scope: ExitStack | None, partition_by: Sequence[str] = ()) -> DataFrame:
+    spark = rows.sparkSession
+    folder = folders.reserve(spark, new_folder(spark, "step"))
+    try:
+        rows.write.parquet(folder, partitionBy=list(partition_by) or None)
+    finally:
+        if scope is None:
+            folders.remove_own(spark, folder, at_exit=True)
+        else:
+            scope.callback(folders.remove_own, spark, folder)
+    return spark.read.schema(rows.schema).parquet(folder)
