@@ -17,7 +17,8 @@ from vouchline.operators.progress import STAGED_TRIPS
 from vouchline.operators.relational import first_per_key, union_all
 from vouchline.operators.trips import REGION_ZONES
 from vouchline.settings import Run
-from vouchline.sources import folders
+from vouchline.sources import folders, retention
+from vouchline.sources.bucketed import BucketedTable
 from vouchline.sources.literals import few_rows
 from vouchline.sources.schemas import BONUS_REQUESTS, LONG, PARTICIPANTS, TEXT, TIME, schema
 from vouchline.sources.scratch import new_folder
@@ -41,26 +42,34 @@ class ProgramStore:
     def __init__(self, spark: SparkSession, folder: str | None = None):
         self.spark = spark
         self.folder = str(folder or new_folder(spark, "store"))
-        self.participants = self.table("participants", PARTICIPANTS)
-        self.streamed_enrollments = self.keyed_table("enrollments", PARTICIPANTS, "applicant_id")
-        self.ledger = self.table("ledger", BONUS_REQUESTS)
+        self.participants = self.table("participants", PARTICIPANTS, exclusive=True)
+        self.streamed_enrollments = self.bucketed_table("enrollments", PARTICIPANTS, "applicant_id")
+        self.ledger = self.table("ledger", BONUS_REQUESTS, exclusive=True)
         self.region_zones = self.table("region_zones", REGION_ZONES)
         self.staged_trips = self.table("staged_trips", STAGED_TRIPS)
         self.enrollment_outbox = self.table("enrollment_outbox", TRIGGERS)
         self.bonus_outbox = self.table("bonus_outbox", TRIGGERS)
         self.profile_outbox = self.table("profile_outbox", MESSAGES)
-        self.deliveries = self.keyed_table("deliveries", DELIVERY_STATUS, "event_key")
+        self.deliveries = self.keyed_table("deliveries", DELIVERY_STATUS, "event_key", exclusive=True)
         self.cohort = StoredTable(spark, f"{self.folder}/cohort", COHORT_DOCUMENTS, "json", ["document_no"])
         self.rejected_legs = self.table("rejected_legs", REJECTED_LEGS)
         self.rejected_profiles = self.table("rejected_profiles", REJECTED_PROFILES)
         self.region_reports = self.table("region_reports", REGION_REPORTS)
         self.job_log = self.table("job_log", JOB_LOG)
 
-    def table(self, name: str, columns: StructType) -> StoredTable:
-        return StoredTable(self.spark, f"{self.folder}/{name}", columns)
+    def table(self, name: str, columns: StructType, exclusive: bool = False) -> StoredTable:
+        return StoredTable(self.spark, f"{self.folder}/{name}", columns, exclusive=exclusive)
 
-    def keyed_table(self, name: str, columns: StructType, *key: str) -> KeyedTable:
-        return KeyedTable(self.spark, f"{self.folder}/{name}", columns, key)
+    def keyed_table(self, name: str, columns: StructType, *key: str, exclusive: bool = False) -> KeyedTable:
+        return KeyedTable(self.spark, f"{self.folder}/{name}", columns, key, exclusive)
+
+    def bucketed_table(self, name: str, columns: StructType, *key: str) -> BucketedTable:
+        return BucketedTable(self.spark, f"{self.folder}/{name}", columns, key)
+
+    def leftovers(self) -> list[str]:
+        """List the folders of expired and abandoned writes that earlier processes left, for you to remove."""
+        names = sorted(folders.children(self.spark, self.folder))
+        return [folder for name in names for folder in retention.leftovers(self.table(name, schema()))]
 
     def pin_version(self, run: Run) -> None:
         """Record the run's version of the rules. A rerun reuses what is stored, so it must keep to the same one."""

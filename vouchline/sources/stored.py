@@ -1,14 +1,16 @@
 """Output tables on plain files whose writes are all-or-nothing.
 
 Overwriting a Parquet folder destroys the old rows before the new ones exist, and a failed append can leave half of
-its files behind. Here every write goes to a numbered subfolder of its own, which readers see only once Spark has
-marked it complete. Nothing is ever overwritten or deleted. A table has one writer at a time.
+its files behind. Here every write goes to a numbered subfolder of its own, which readers see only once it is
+marked complete. Nothing is ever overwritten, and old versions stay until ``retention`` expires them.
 
 Each write carries a label, such as a run or a micro-batch. That is how a restarted job learns what it already did.
 """
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from contextlib import AbstractContextManager, nullcontext
+from itertools import takewhile
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,10 +19,12 @@ from pyspark.sql.types import StructType
 
 from vouchline.operators.relational import first_per_key, in_range_of, not_among
 from vouchline.sources import folders
+from vouchline.sources.claims import Claim, claimed
 from vouchline.sources.literals import no_rows
 from vouchline.sources.schemas import BOOLEAN, INT, schema
 
 COMMIT_FOLDER = re.compile(r"(\d+)-(replace|append|fold)-([\w.-]+)")
+EXPIRED = "_expired-"
 SUPERSEDES = {"append": (), "fold": ("append",), "replace": ("append", "fold", "replace")}
 MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
@@ -30,10 +34,37 @@ class Commit(NamedTuple):
     kind: str
     label: str
     folder: str
+    is_expired: bool
+
+    @property
+    def name(self) -> str:
+        return self.folder.rpartition("/")[2]
+
+
+class VersionExpired(LookupError):
+    """The rows asked for belong to a write that has been expired."""
+
+
+def in_force(commits: Iterable[Commit]) -> list[Commit]:
+    """Of these writes, oldest first, the ones that no later one supersedes."""
+    visible: list[Commit] = []
+    for commit in commits:
+        visible = [earlier for earlier in visible if earlier.kind not in SUPERSEDES[commit.kind]] + [commit]
+    return visible
+
+
+def readable_folders(commits: Sequence[Commit]) -> list[str]:
+    for commit in commits:
+        if commit.is_expired:
+            raise VersionExpired(commit.folder)
+    return [commit.folder for commit in commits]
 
 
 class StoredTable:
-    """A table that holds its last complete replacement and the complete appends since."""
+    """A table that holds its last complete replacement and the complete appends since.
+
+    It takes one writer at a time. An ``exclusive`` table enforces that: a second writer fails with ``AlreadyClaimed``.
+    """
 
     def __init__(
         self,
@@ -42,6 +73,7 @@ class StoredTable:
         columns: StructType,
         file_format: str = "parquet",
         partition_by: Sequence[str] = (),
+        exclusive: bool = False,
     ):
         self.spark = spark
         self.folder = folder
@@ -49,13 +81,18 @@ class StoredTable:
         self._file_schema = columns
         self._file_format = file_format
         self._partition_by = list(partition_by)
-        self._complete: set[Commit] = set()
+        self._exclusive = exclusive
+        self._complete: set[str] = set()
+
+    def claimed(self) -> AbstractContextManager[Claim]:
+        """Keep other writers out of an exclusive table, from the reading that decides on a write until that is done."""
+        return claimed(self.spark, self.folder)
 
     def labels(self) -> set[str]:
-        return {commit.label for commit in self._commits()}
+        return {commit.label for commit in self.commits()}
 
     def last_label(self) -> str | None:
-        return next((commit.label for commit in reversed(self._commits())), None)
+        return next((commit.label for commit in reversed(self.commits())), None)
 
     def has(self, label: str) -> bool:
         return label in self.labels()
@@ -66,12 +103,18 @@ class StoredTable:
 
     def written(self, *labels: str) -> DataFrame:
         """The rows written under any of ``labels``."""
-        return self._load([commit for commit in self._commits() if commit.label in labels])
+        return self._load([commit for commit in self.commits() if commit.label in labels])
+
+    def written_by(self, job: str) -> DataFrame:
+        """The rows of all of a job's or stream's writes that have not expired."""
+        readable = (commit.label for commit in self.commits() if not commit.is_expired)
+        return self.written(*(label for label in readable if label.startswith(f"{job}-")))
 
     def initialize(self, rows: DataFrame) -> None:
         """Give the table its first contents, unless it has some."""
-        if not self._commits():
-            self.replace(rows, "initial")
+        with self._guarded():
+            if not self.commits():
+                self.replace(rows, "initial")
 
     def replace(self, rows: DataFrame, label: str = "full") -> None:
         self._commit(rows, "replace", label)
@@ -81,53 +124,62 @@ class StoredTable:
 
     def append_once(self, rows: DataFrame, label: str) -> None:
         """Append, unless a write with this label is complete already."""
-        if not self.has(label):
-            self.append(rows, label)
+        with self._guarded():
+            if not self.has(label):
+                self.append(rows, label)
 
     def append_new(self, rows: DataFrame, key: str, label: str) -> None:
         """Append the rows whose ``key`` the table does not hold yet."""
-        self.append(not_among(rows, self.read(), key), label)
+        with self._guarded():
+            self.append(not_among(rows, self.read(), key), label)
 
     def compact(self) -> None:
         """Rewrite the table as one replacement, so that readers no longer open its many small appends."""
-        self.replace(self.read(), "compacted")
-
-    def _attempts(self) -> list[Commit]:
-        names = (COMMIT_FOLDER.fullmatch(name) for name in folders.children(self.spark, self.folder))
-        return sorted(Commit(int(m[1]), m[2], m[3], f"{self.folder}/{m[0]}") for m in names if m)
-
-    def _commits(self) -> list[Commit]:
-        attempts = self._attempts()
-        for attempt in attempts:
-            if attempt not in self._complete and folders.exists(self.spark, f"{attempt.folder}/_SUCCESS"):
-                self._complete.add(attempt)
-        return [attempt for attempt in attempts if attempt in self._complete]
+        with self._guarded():
+            self.replace(self.read(), "compacted")
+
+    def attempts(self) -> list[Commit]:
+        """All writes that were ever begun, oldest first."""
+        names = set(folders.children(self.spark, self.folder))
+        found = filter(None, map(COMMIT_FOLDER.fullmatch, {name.removeprefix(EXPIRED) for name in names}))
+        return sorted(Commit(int(m[1]), m[2], m[3], f"{self.folder}/{m[0]}", EXPIRED + m[0] in names) for m in found)
+
+    def commits(self) -> list[Commit]:
+        """The writes that were completed, expired ones included."""
+        attempts = self.attempts()
+        for attempt in (attempt for attempt in attempts if attempt.folder not in self._complete):
+            if attempt.is_expired or folders.exists(self.spark, f"{attempt.folder}/_SUCCESS"):
+                self._complete.add(attempt.folder)
+        return [attempt for attempt in attempts if attempt.folder in self._complete]
 
     def _visible(self, before: str | None) -> list[Commit]:
-        visible: list[Commit] = []
-        for commit in self._commits():
-            if commit.label == before:
-                break
-            visible = [earlier for earlier in visible if earlier.kind not in SUPERSEDES[commit.kind]] + [commit]
-        return visible
+        return in_force(takewhile(lambda commit: commit.label != before, self.commits()))
 
     def _next_number(self) -> int:
-        return max((attempt.number for attempt in self._attempts()), default=0) + 1
+        return max((attempt.number for attempt in self.attempts()), default=0) + 1
 
     def _load(self, commits: Sequence[Commit]) -> DataFrame:
-        if not commits:
-            return no_rows(self.spark, self._file_schema)
-        return self.spark.read.load([commit.folder for commit in commits], self._file_format, self._file_schema)
+        return self._open(readable_folders(commits)) if commits else no_rows(self.spark, self._file_schema)
+
+    def _open(self, paths: list[str]) -> DataFrame:
+        return self.spark.read.load(paths, self._file_format, self._file_schema)
+
+    def _guarded(self) -> AbstractContextManager[Claim | None]:
+        return self.claimed() if self._exclusive else nullcontext()
 
     def _commit(self, rows: DataFrame, kind: str, label: str) -> None:
-        name = f"{self._next_number():06d}-{kind}-{label}"
-        if not COMMIT_FOLDER.fullmatch(name):
+        if not COMMIT_FOLDER.fullmatch(f"0-{kind}-{label}"):
             raise ValueError(f"a label holds letters, digits, dots and dashes only: {label!r}")
         names = self._file_schema.names
-        self._write(rows if rows.columns == names else rows.select(names), f"{self.folder}/{name}")
+        with self._guarded() as claim:
+            folder = folders.reserve(self.spark, f"{self.folder}/{self._next_number():06d}-{kind}-{label}")
+            self._write(rows if rows.columns == names else rows.select(names), folder)
+            if claim is not None:
+                claim.confirm()
+            folders.touch(self.spark, f"{folder}/_SUCCESS")
 
     def _write(self, rows: DataFrame, folder: str) -> None:
-        rows.write.option(MARK_SUCCESS, True).save(folder, self._file_format, partitionBy=self._partition_by or None)
+        rows.write.option(MARK_SUCCESS, False).save(folder, self._file_format, partitionBy=self._partition_by or None)
 
 
 class KeyedTable(StoredTable):
@@ -135,8 +187,10 @@ class KeyedTable(StoredTable):
 
     max_upserts = 50
 
-    def __init__(self, spark: SparkSession, folder: str, columns: StructType, key: Sequence[str]):
-        super().__init__(spark, folder, columns)
+    def __init__(
+        self, spark: SparkSession, folder: str, columns: StructType, key: Sequence[str], exclusive: bool = False
+    ):
+        super().__init__(spark, folder, columns, exclusive=exclusive)
         self.key = list(key)
         self._file_schema = schema(columns, commit_no=INT, is_removed=BOOLEAN)
 
@@ -150,7 +204,7 @@ class KeyedTable(StoredTable):
     def read_keys(self, wanted: DataFrame, before: str | None = None) -> DataFrame:
         """The stored rows whose key, or as much of it as ``wanted`` has columns for, occurs there."""
         key = [name for name in self.key if name in wanted.columns]
-        nearby = self._load(self._visible(before)).where(in_range_of(wanted, key[0]))
+        nearby = self._load_near(self._visible(before), wanted, key[0])
         return self._live(self._newest(nearby.join(wanted.select(key).distinct(), key, "left_semi")))
 
     def written(self, *labels: str) -> DataFrame:
@@ -167,6 +221,9 @@ class KeyedTable(StoredTable):
         super().append(changes, label)
         self._fold_upserts()
 
+    def _load_near(self, commits: Sequence[Commit], wanted: DataFrame, key: str) -> DataFrame:
+        return self._load(commits).where(in_range_of(wanted, key))
+
     def _fold_upserts(self) -> None:
         """Merge piled-up upserts into one. The whole table is rewritten only once it has doubled."""
         commits = self._visible(None)
