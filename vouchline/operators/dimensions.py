@@ -1,5 +1,7 @@
 """Joining a very large table to a dimension that grows with it, where a few keys hold much of the large table."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,8 +19,30 @@ SAMPLED_SHARE = 0.01
 SALTS_PER_CORE = 16
 
 
+class KeyStatistics:
+    """The hot keys of one large table, sampled when a join first needs them and kept for all later ones.
+
+    They also serve for joins of a part of the table. A key that stands out only there is left to adaptive execution.
+    """
+
+    def __init__(self, open_table: Callable[[], DataFrame]):
+        self._open_table = open_table
+        self._hot: dict[str, list] = {}
+
+    def hot_keys(self, key: str) -> list:
+        if key not in self._hot:
+            self._hot[key] = hot_keys(self._open_table(), key)
+        return self._hot[key]
+
+
 def join_dimension(
-    facts: DataFrame, dimension: DataFrame, key: str, spread: Column, at_most_bytes: int, selective: bool = False
+    facts: DataFrame,
+    dimension: DataFrame,
+    key: str,
+    spread: Column,
+    at_most_bytes: int,
+    selective: bool = False,
+    statistics: KeyStatistics | None = None,
 ) -> DataFrame:
     """Inner join on ``key``: by broadcast if the dimension is small enough, else by ``salted_join``.
 
@@ -28,7 +52,8 @@ def join_dimension(
     limit = broadcast_limit(facts.sparkSession)
     if at_most_bytes <= limit or broadcast_bytes(dimension) <= limit:
         return facts.join(F.broadcast(dimension), key)
-    return salted_join(likely_matches(facts, dimension, key) if selective else facts, dimension, key, spread)
+    likely = likely_matches(facts, dimension, key) if selective else facts
+    return salted_join(likely, dimension, key, spread, statistics)
 
 
 def likely_matches(facts: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
@@ -49,6 +74,12 @@ def broadcast_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
 
 
+def require_broadcastable(spark: SparkSession, size: int, what: str) -> None:
+    """Refuse something of ``size`` bytes that every task needs whole, such as a model, if it exceeds that limit."""
+    if size > broadcast_limit(spark):
+        raise ValueError(f"{what} take {size} bytes, more than {BROADCAST_LIMIT_SETTING} allows")
+
+
 def broadcast_bytes(rows: DataFrame, further_columns: int = 0) -> int:
     """The memory that flat ``rows`` take as a hash table, with room for some more numbers or timestamps in each."""
     texts = (F.zeroifnull(F.octet_length(name)) for name, kind in rows.dtypes if kind == "string")
@@ -56,13 +87,16 @@ def broadcast_bytes(rows: DataFrame, further_columns: int = 0) -> int:
     return rows.agg(F.zeroifnull(F.sum(row_bytes))).first()[0]
 
 
-def salted_join(facts: DataFrame, dimension: DataFrame, key: str, spread: Column) -> DataFrame:
+def salted_join(
+    facts: DataFrame, dimension: DataFrame, key: str, spread: Column, statistics: KeyStatistics | None = None
+) -> DataFrame:
     """Inner join that scatters hot keys' facts by the hash ``spread``, and copies only those keys' dimension rows.
 
-    The salt is a function of the row, so a task that is run again sends every row where it went before.
+    The salt is a function of the row, so a task that is run again sends every row where it went before. Without the
+    ``statistics`` of the table that the facts come from, they are read once more to find the hot keys.
     """
     salts = facts.sparkSession.sparkContext.defaultParallelism * SALTS_PER_CORE
-    is_hot = F.col(key).isin(hot_keys(facts, key))
+    is_hot = F.col(key).isin(statistics.hot_keys(key) if statistics else hot_keys(facts, key))
     salt = free_name(facts, "salt")
     scattered = facts.withColumn(salt, F.when(is_hot, F.pmod(spread, salts).cast("int")).otherwise(0))
     copied = dimension.withColumn(salt, F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))

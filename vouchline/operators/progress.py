@@ -21,6 +21,8 @@ from vouchline.functions.clock import (
     moment,
     to_local,
 )
+from vouchline.operators.dimensions import KeyStatistics
+from vouchline.operators.prefilter import is_broadcast_anyway, possible_matches
 from vouchline.operators.relational import first_per_key, lookup, union_all
 from vouchline.operators.sequences import running_sums, time_block
 from vouchline.operators.trips import (
@@ -65,10 +67,12 @@ def deadline_spans(participants: DataFrame) -> DataFrame:
     )
 
 
-def qualifying_trips(trips: DataFrame, tables: Tables, spans: DataFrame) -> DataFrame:
+def qualifying_trips(
+    trips: DataFrame, tables: Tables, spans: DataFrame, statistics: KeyStatistics | None = None
+) -> DataFrame:
     """Completed trips whose ``local_start`` is before their applicant's last deadline, flagged ``is_alerted``."""
     flags = {"is_alerted": rules.has_short_trip_alert(), "has_id": F.col("id_journey").isNotNull()}
-    theirs = driven_by(completed(trips, tables.end_states).withColumns(flags), tables.drivers, spans)
+    theirs = driven_by(completed(trips, tables.end_states).withColumns(flags), tables.drivers, spans, statistics)
     placed = in_regions(theirs, tables.regions).where("time_zone IS NOT NULL")
     in_time = placed.where(is_locally_before("tm_start_utc_at", "time_zone", "last_deadline"))
     return in_time.withColumn("local_start", local_start())
@@ -76,17 +80,23 @@ def qualifying_trips(trips: DataFrame, tables: Tables, spans: DataFrame) -> Data
 
 def alert_tallies(tables: Tables, participants: DataFrame) -> DataFrame:
     """Version 1: active participants' trips, suspicious if they raised a short-trip alert."""
-    trips = qualifying_trips(tables.trips, tables, deadline_spans(participants.where(rules.is_active())))
+    spans = deadline_spans(participants.where(rules.is_active()))
+    trips = qualifying_trips(tables.trips, tables, spans, tables.statistics["trips"])
     return _tallies(trips, _first_deadline_after("tm_start_utc_at"), F.col("has_id"), F.lit(1), F.col("is_alerted"))
 
 
 def stage_trips(tables: Tables, participants: DataFrame) -> DataFrame:
     """Running participants' completed trips up to the end of their deadline's date in UTC, one row per price.
 
-    The rows carry their zone and deadlines, so counting them takes no further join.
+    The rows carry their zone and deadlines, so counting them takes no further join. These trips are a small and recent
+    share of all, so the prices of the others are dropped before they would be shuffled.
     """
+    theirs = _running_trips(tables, participants)
     totals = tables.trip_totals.select("fk_journey_id", "ds_pricing_source")
-    return _priced_trips(tables, participants, totals).select(STAGED_TRIPS.names)
+    if not is_broadcast_anyway(totals):
+        theirs = materialize(theirs.drop("fk_agency_id", "dt_start_local_at", "alerts", "tm_loaded_utc_at"))
+        totals = possible_matches(totals, "fk_journey_id", theirs.select("sk_journey"))
+    return flatten(theirs, totals, tables).select(STAGED_TRIPS.names)
 
 
 def staged_tallies(staged: DataFrame) -> DataFrame:
@@ -99,7 +109,8 @@ def pricing_tallies(tables: Tables, participants: DataFrame) -> DataFrame:
     totals = tables.trip_totals.groupBy("fk_journey_id").agg(
         F.count("*").alias("prices"), F.count_if(rules.is_priced_strange()).alias("strange_prices")
     )
-    return _pricing_tallies(_priced_trips(tables, participants, totals), F.col("prices"), F.col("strange_prices"))
+    priced = flatten(_running_trips(tables, participants), totals, tables)
+    return _pricing_tallies(priced, F.col("prices"), F.col("strange_prices"))
 
 
 def count_before_deadlines(deadlines: DataFrame, tallies: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -207,10 +218,11 @@ def progress_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     )
 
 
-def _priced_trips(tables: Tables, participants: DataFrame, totals: DataFrame) -> DataFrame:
+def _running_trips(tables: Tables, participants: DataFrame) -> DataFrame:
     finished = tables.trips.where(F.col("fk_end_state_id") == rules.COMPLETED_END_STATE_KEY)
-    theirs = driven_by(finished, tables.drivers, deadline_spans(participants.where(rules.is_running())))
-    return flatten(theirs.where(day_of("tm_start_utc_at") <= day_of("last_deadline")), totals, tables)
+    spans = deadline_spans(participants.where(rules.is_running()))
+    theirs = driven_by(finished, tables.drivers, spans, tables.statistics["trips"])
+    return theirs.where(day_of("tm_start_utc_at") <= day_of("last_deadline"))
 
 
 def _pricing_tallies(trips: DataFrame, weight: Column, suspicious: Column) -> DataFrame:

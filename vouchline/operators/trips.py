@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from vouchline.functions import rules
 from vouchline.functions.choices import first_true
 from vouchline.functions.clock import is_locally_before, known_zone, to_local
-from vouchline.operators.dimensions import broadcast_bytes, join_dimension
+from vouchline.operators.dimensions import KeyStatistics, broadcast_bytes, join_dimension
 from vouchline.operators.relational import first_per_key, lookup, union_all
 from vouchline.sources.schemas import TEXT, TIME, TRIPS, schema
 from vouchline.sources.scratch import materialize, materialize_and_measure
@@ -64,16 +64,18 @@ def driver_keys(drivers: DataFrame) -> DataFrame:
     return drivers.selectExpr("sk_driver AS fk_driver_id", "id_driver AS applicant_id")
 
 
-def driven_by(trips: DataFrame, drivers: DataFrame, people: DataFrame | None = None) -> DataFrame:
+def driven_by(
+    trips: DataFrame, drivers: DataFrame, people: DataFrame | None = None, statistics: KeyStatistics | None = None
+) -> DataFrame:
     """The trips of any known driver, or of ``people``, with ``applicant_id`` and the people's other columns added.
 
     People have one row per applicant and no other text column. They are resolved to driver keys first, so the trips,
-    by far the largest side, meet a single join.
+    by far the largest side, meet a single join. ``statistics`` are those of the table that the trips come from.
     """
     everyone = driver_keys(drivers)
     keyed = everyone if people is None else lookup(everyone, people, "applicant_id")
     bound = broadcast_bytes(everyone, further_columns=len(keyed.columns) - len(everyone.columns))
-    return join_dimension(trips, keyed, "fk_driver_id", F.xxhash64("sk_journey"), bound, selective=people is not None)
+    return join_dimension(trips, keyed, "fk_driver_id", F.xxhash64("sk_journey"), bound, people is not None, statistics)
 
 
 def pricing_verdicts(trip_totals: DataFrame) -> DataFrame:
@@ -99,7 +101,7 @@ def flag_strange(trips: DataFrame, trip_totals: DataFrame) -> DataFrame:
 
 def timed_trips(tables: Tables, people: DataFrame, before: Column | None = None) -> DataFrame:
     """The completed trips rows of ``people`` that have a ``local_start``, and if asked one ``before`` a local time."""
-    theirs = driven_by(completed(tables.trips, tables.end_states), tables.drivers, people)
+    theirs = driven_by(completed(tables.trips, tables.end_states), tables.drivers, people, tables.statistics["trips"])
     placed = in_regions(theirs, tables.regions).where("time_zone IS NOT NULL AND tm_start_utc_at IS NOT NULL")
     if before is not None:
         placed = placed.where(is_locally_before("tm_start_utc_at", "time_zone", before))
@@ -175,7 +177,7 @@ def flatten(trips: DataFrame, totals: DataFrame, tables: Tables) -> DataFrame:
 
 def flat_trips(tables: Tables) -> DataFrame:
     """Every trip that has a driver, an outcome, a region and a price, under its business ids."""
-    driven = driven_by(tables.trips, tables.drivers)
+    driven = driven_by(tables.trips, tables.drivers, statistics=tables.statistics["trips"])
     totals = tables.trip_totals.select("fk_journey_id", "ds_pricing_source")
     return flatten(driven, totals, tables).select(FLAT_TRIPS.names)
 

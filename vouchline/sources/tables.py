@@ -1,12 +1,15 @@
 """The input tables of a job, wherever they live."""
 
+import hashlib
 from collections.abc import Iterable, Mapping
 from functools import partial
 from os import PathLike
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
+from vouchline.operators.dimensions import KeyStatistics
 from vouchline.session import concurrently
+from vouchline.sources import folders
 from vouchline.sources.jdbc import DatabaseTable
 from vouchline.sources.schemas import INPUTS, conform
 
@@ -26,13 +29,15 @@ class Tables:
     """The input tables as attributes: ``tables.trips``, ``tables.participants`` and so on.
 
     ``source`` is a folder of Parquet tables or a mapping such as ``locations`` builds. Every table is checked against
-    its declared schema: the ``needed`` ones at once and side by side, the others on first use.
+    its declared schema: the ``needed`` ones at once and side by side, the others on first use. ``statistics`` holds
+    what the run has learned about each table's keys.
     """
 
     def __init__(self, spark: SparkSession, source: Source, *needed: str):
         self.spark = spark
         self._locations = dict(source) if isinstance(source, Mapping) else locations(source)
         self._opened: dict[str, DataFrame] = {}
+        self.statistics = {name: KeyStatistics(partial(getattr, self, name)) for name in INPUTS}
         self.require(needed)
 
     def __getattr__(self, name: str) -> DataFrame:
@@ -56,4 +61,22 @@ class Tables:
 
     def replacing(self, **tables: Location) -> "Tables":
         """The same inputs with some tables swapped."""
-        return Tables(self.spark, {**self._locations, **self._opened, **tables})
+        swapped = Tables(self.spark, {**self._locations, **tables})
+        swapped._opened |= {name: rows for name, rows in self._opened.items() if name not in tables}
+        swapped.statistics |= {name: known for name, known in self.statistics.items() if name not in tables}
+        return swapped
+
+    def filtered(self, **conditions: Column) -> "Tables":
+        """The same inputs with only some rows of some tables. What is known about the whole tables still applies."""
+        narrowed = self.replacing(**{name: getattr(self, name).where(holds) for name, holds in conditions.items()})
+        narrowed.statistics = self.statistics
+        return narrowed
+
+    def edition(self, *names: str) -> str | None:
+        """A name that changes whenever these tables' files do; None unless all of them were given as paths."""
+        paths = {name: self._locations[name] for name in names}
+        if not all(isinstance(path, str | PathLike) for path in paths.values()):
+            return None
+        files = [sorted(getattr(self, name).inputFiles()) for name in names]
+        changes = [sorted(folders.change_times(self.spark, str(path)).items()) for path in paths.values()]
+        return hashlib.sha256(repr((files, changes)).encode()).hexdigest()[:16]
