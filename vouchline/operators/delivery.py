@@ -1,15 +1,20 @@
 """Handing outbox messages to a caller-supplied sender, on the executors."""
 
+import math
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from vouchline.operators.sequences import number_rows
 from vouchline.sources.schemas import INT, TEXT, schema
+from vouchline.sources.scratch import materialize, materialize_and_measure
 
 Sender = Callable[[str, str, str], object]
 
 DELIVERY_STATUS = schema(event_key=TEXT, recipient_id=TEXT, status=TEXT, runs_tried=INT, last_error=TEXT, receipt=TEXT)
+WAVE_SIZE = 100_000
 
 
 def undelivered(outbox: DataFrame, statuses: DataFrame) -> DataFrame:
@@ -23,6 +28,24 @@ def undelivered(outbox: DataFrame, statuses: DataFrame) -> DataFrame:
     )
 
 
+def in_waves(messages: DataFrame, size: int) -> Iterator[DataFrame]:
+    """The messages in waves of exactly ``size``, and the rest. Each is stored apart, so none reads another's payloads.
+
+    They go by a hash of their keys, which gives every wave the same mix of kinds and recipients.
+    """
+    if size < 1:
+        raise ValueError("a wave holds at least one message")
+    pending, measured = materialize_and_measure(messages.withColumn("wave", F.lit(0)), count=F.count("*"))
+    waves = math.ceil(measured["count"] / size)
+    if waves > 1:
+        drawn = pending.withColumn("lot", F.md5("event_key"))
+        numbered = number_rows(drawn, [], ["lot", "event_key"], F.substring("lot", 1, 4), "place")
+        cut = numbered.withColumn("wave", F.expr(f"(place - 1) DIV {size}")).select(pending.columns)
+        pending = materialize(cut.hint("rebalance", "wave"), partition_by=["wave"])
+    for wave in range(waves):
+        yield pending.where(F.col("wave") == wave).drop("wave")
+
+
 def attempt_delivery(messages: DataFrame, send: Sender) -> DataFrame:
     """Call ``send(event_key, recipient_id, payload)`` for each of the ``undelivered`` messages and give its status.
 

@@ -5,13 +5,14 @@ from pyspark.sql import functions as F
 
 from vouchline.functions.clock import moment
 from vouchline.operators import bonuses, messages
-from vouchline.operators.delivery import Sender, attempt_delivery, undelivered
+from vouchline.operators.delivery import WAVE_SIZE, Sender, attempt_delivery, in_waves, undelivered
 from vouchline.operators.profiles import Role, for_both_roles, is_incomplete, profiles
 from vouchline.operators.relational import union_all
 from vouchline.plans.store import ProgramStore
 from vouchline.session import concurrently
 from vouchline.settings import DEFAULT_RUN, Run
-from vouchline.sources.scratch import materialize_and_measure
+from vouchline.sources.scratch import materialize_and_measure, scratch_scope
+from vouchline.sources.stored import KeyedTable
 from vouchline.sources.tables import Source, Tables
 
 PROFILES_JOB = "profiles"
@@ -22,6 +23,7 @@ def export_cohort(participants: DataFrame, store: ProgramStore, run: Run) -> Non
     store.cohort.replace(messages.cohort_documents(participants, run.cohort), run.label("cohort"))
 
 
+@scratch_scope()
 def export_profiles(participants: DataFrame, store: ProgramStore, run: Run) -> None:
     """Write this run's update for each complete profile, however long, set the others aside and report the counts."""
     store.pin_version(run)
@@ -44,15 +46,27 @@ def export_profiles(participants: DataFrame, store: ProgramStore, run: Run) -> N
     store.report(PROFILES_JOB, run, counts)
 
 
-def deliver(outbox: DataFrame, send: Sender, store: ProgramStore, senders: int | None = None) -> DataFrame:
+def deliver(
+    outbox: DataFrame, send: Sender, store: ProgramStore, senders: int | None = None, wave_size: int = WAVE_SIZE
+) -> DataFrame:
     """Send the messages not yet recorded as sent, record the outcomes and return all statuses.
 
-    ``senders`` is the number of tasks that call ``send`` at once, for services with a rate limit.
+    ``senders`` is the number of tasks that call ``send`` at once, for services with a rate limit. Outcomes are stored
+    after every ``wave_size`` messages, so a delivery that is stopped and started again repeats one wave at most.
     """
-    pending = undelivered(outbox, store.deliveries.read())
-    spread = pending.repartition(senders or store.spark.sparkContext.defaultParallelism, "event_key")
-    store.deliveries.append(attempt_delivery(spread, send), "attempt")
-    return store.deliveries.read()
+    return send_in_waves(outbox, send, store.deliveries, senders, wave_size)
+
+
+@scratch_scope()
+def send_in_waves(
+    outbox: DataFrame, send: Sender, statuses: KeyedTable, senders: int | None, wave_size: int
+) -> DataFrame:
+    """``deliver`` with any table of statuses. A second delivery at the same time is refused, as it would send twice."""
+    tasks = senders or statuses.spark.sparkContext.defaultParallelism
+    with statuses.claimed():
+        for wave in in_waves(undelivered(outbox, statuses.read()), wave_size):
+            statuses.append(attempt_delivery(wave.repartition(tasks, "event_key"), send), "attempt")
+    return statuses.read()
 
 
 def profile_outbox(
