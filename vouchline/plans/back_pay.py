@@ -15,7 +15,7 @@ from vouchline.operators.relational import lookup
 from vouchline.plans.pay import enter_in_ledger
 from vouchline.plans.store import ProgramStore
 from vouchline.settings import DEFAULT_RUN, Run, Version
-from vouchline.sources.scratch import materialize
+from vouchline.sources.scratch import materialize_result
 from vouchline.sources.tables import Source, Tables
 
 JOB = "back_pay"
@@ -38,21 +38,22 @@ def back_pay(tables: Tables, store: ProgramStore, run: Run) -> DataFrame:
     """
     tables.require(INPUTS)
     store.pin_version(run)
-    store.participants.initialize(tables.participants)
-    store.ledger.initialize(tables.bonus_requests)
-    label = run.label(JOB)
-    participants = store.participants.read(before=label)
-    claims = materialize(earned_claims(tables, participants))
-    if not store.participants.has(label):
-        as_if_due = {"state": F.lit(rules.ACHIEVED), "bonus_request_id": F.lit(None)}
-        owed = bonuses.owed_legs(claims.withColumns(as_if_due), run)
-        accepted = enter_in_ledger(owed, store, label)
-        settled = store.ledger.written(*(name for name in store.ledger.labels() if name.startswith(JOB)))
-        announced = accepted.join(settled, "referral_bonus_id", "left_semi")
-        store.bonus_outbox.append_new(bonus_triggers(announced, run.campaigns), "event_key", label)
-        store.participants.replace(bonuses.mark_paid(participants, run, late_legs=owed), label)
-    booked = store.ledger.written(label)
-    store.report(JOB, run, {"back_paid_legs": booked.count()})
+    with store.participants.claimed(), store.ledger.claimed():
+        store.participants.initialize(tables.participants)
+        store.ledger.initialize(tables.bonus_requests)
+        label = run.label(JOB)
+        participants = store.participants.read(before=label)
+        claims = materialize_result(lambda: earned_claims(tables, participants))
+        if not store.participants.has(label):
+            as_if_due = {"state": F.lit(rules.ACHIEVED), "bonus_request_id": F.lit(None)}
+            owed = bonuses.owed_legs(claims.withColumns(as_if_due), run)
+            accepted = enter_in_ledger(owed, store, label)
+            settled = store.ledger.written_by(JOB)
+            announced = accepted.join(settled, "referral_bonus_id", "left_semi")
+            store.bonus_outbox.append_new(bonus_triggers(announced, run.campaigns), "event_key", label)
+            store.participants.replace(bonuses.mark_paid(participants, run, late_legs=owed), label)
+        booked = store.ledger.written(label)
+        store.report(JOB, run, {"back_paid_legs": booked.count()})
     return _with_causes(booked, claims)
 
 

@@ -10,12 +10,13 @@ from vouchline.plans.exports import export_cohort
 from vouchline.plans.store import ProgramStore
 from vouchline.session import concurrently
 from vouchline.settings import DEFAULT_RUN, Run, Version
-from vouchline.sources.scratch import materialize
+from vouchline.sources.scratch import materialize, scratch_scope
 from vouchline.sources.tables import Source, Tables
 
 JOB = "enroll"
 
 
+@scratch_scope()
 def enroll(tables: Tables, store: ProgramStore, run: Run) -> DataFrame:
     """Append the new participants, notify their referrers, export the cohort and report. Returns the new rows.
 
@@ -26,22 +27,23 @@ def enroll(tables: Tables, store: ProgramStore, run: Run) -> DataFrame:
     tables.require(enrollment.INPUTS)
     store.pin_version(run)
     label = run.label(JOB)
-    referred, _ = concurrently(
-        store.spark,
-        lambda: materialize(enrollment.referrals(tables, run, rules.in_lookback(run))),
-        lambda: store.participants.initialize(tables.participants),
-    )
-    tables = tables.replacing(users=enrollment.accounts_of(referred, tables.users))
-    before = store.participants.read(before=label)
-    found = enrollment.new_participants(referred, tables.users, before, run)
-    store.participants.append_once(_with_streamed(found, before, store), label)
-    enrolled = store.participants.written(label)
-    concurrently(
-        store.spark,
-        lambda: notify_referrers(store, run),
-        lambda: export_cohort(store.participants.read(), store, run),
-        lambda: _report(store, run, enrollment.region_counts(tables, run, referred, before, enrolled), before),
-    )
+    with store.participants.claimed():
+        referred, _ = concurrently(
+            store.spark,
+            lambda: materialize(enrollment.referrals(tables, run, rules.in_lookback(run))),
+            lambda: store.participants.initialize(tables.participants),
+        )
+        tables = tables.replacing(users=enrollment.accounts_of(referred, tables.users))
+        before = store.participants.read(before=label)
+        found = enrollment.new_participants(referred, tables.users, before, run)
+        store.participants.append_once(_with_streamed(found, before, store), label)
+        enrolled = store.participants.written(label)
+        concurrently(
+            store.spark,
+            lambda: notify_referrers(store, run),
+            lambda: export_cohort(store.participants.read(), store, run),
+            lambda: _report(store, run, enrollment.region_counts(tables, run, referred, before, enrolled), before),
+        )
     return enrolled
 
 

@@ -8,7 +8,7 @@ from vouchline.operators.relational import not_among
 from vouchline.plans.store import ProgramStore
 from vouchline.session import concurrently
 from vouchline.settings import DEFAULT_RUN, Run, Version
-from vouchline.sources.scratch import materialize
+from vouchline.sources.scratch import materialize, scratch_scope
 from vouchline.sources.tables import Source, Tables
 
 JOB = "pay"
@@ -19,45 +19,49 @@ def pay(tables: Tables, store: ProgramStore, run: Run) -> DataFrame:
     """Book and announce the owed legs, then mark the participants paid. Returns the legs that this run booked.
 
     The mark comes last because it is what ends the debt. Until it is stored a restart finds the same legs, and
-    books or announces only those that are still missing.
+    books or announces only those that are still missing. No other job can write either table meanwhile.
     """
     tables.require(INPUTS)
     store.pin_version(run)
     label = run.label(JOB)
-    concurrently(
-        store.spark,
-        lambda: store.participants.initialize(tables.participants),
-        lambda: store.ledger.initialize(tables.bonus_requests),
-    )
-    participants = store.participants.read(before=label)
-    owed = bonuses.owed_legs(participants, run)
-    if not store.participants.has(label):
-        book(owed, store, run, label)
-        store.participants.replace(bonuses.mark_paid(participants, run), label)
-    booked = store.ledger.written(label)
-    store.report(JOB, run, {"new_legs": booked.count()})
+    with store.participants.claimed(), store.ledger.claimed():
+        concurrently(
+            store.spark,
+            lambda: store.participants.initialize(tables.participants),
+            lambda: store.ledger.initialize(tables.bonus_requests),
+        )
+        participants = store.participants.read(before=label)
+        owed = bonuses.owed_legs(participants, run)
+        if not store.participants.has(label):
+            book(owed, store, run, label)
+            store.participants.replace(bonuses.mark_paid(participants, run), label)
+        booked = store.ledger.written(label)
+        store.report(JOB, run, {"new_legs": booked.count()})
     return bonuses.accepted_legs(owed).join(booked, "referral_bonus_id", "left_semi")
 
 
+@scratch_scope()
 def book(owed: DataFrame, store: ProgramStore, run: Run, label: str) -> None:
     """Enter the legs in the ledger and then notify the payees of the accepted ones.
 
     Every step skips what its table already holds, so the same legs can be booked any number of times.
     """
-    accepted = enter_in_ledger(owed, store, label)
-    store.bonus_outbox.append_new(bonus_triggers(accepted, run.campaigns), "event_key", label)
+    with store.ledger.claimed():
+        accepted = enter_in_ledger(owed, store, label)
+        store.bonus_outbox.append_new(bonus_triggers(accepted, run.campaigns), "event_key", label)
 
 
 def enter_in_ledger(owed: DataFrame, store: ProgramStore, label: str) -> DataFrame:
     """Quarantine the legs that the ledger would refuse, append those it lacks and return all that it accepts."""
     accepted = materialize(bonuses.accepted_legs(owed))
-    ledger = store.ledger.read()
-    missing = not_among(accepted, ledger, "referral_bonus_id")
-    concurrently(
-        store.spark,
-        lambda: store.ledger.append(bonuses.ledger_rows(missing, ledger), label),
-        lambda: store.rejected_legs.append_new(bonuses.rejected_legs(owed), "referral_bonus_id", label),
-    )
+    with store.ledger.claimed():
+        ledger = store.ledger.read()
+        missing = not_among(accepted, ledger, "referral_bonus_id")
+        concurrently(
+            store.spark,
+            lambda: store.ledger.append(bonuses.ledger_rows(missing, ledger), label),
+            lambda: store.rejected_legs.append_new(bonuses.rejected_legs(owed), "referral_bonus_id", label),
+        )
     return accepted
 
 
@@ -74,6 +78,7 @@ def pay_v2(spark: SparkSession, source: Source, run: Run = DEFAULT_RUN, store_di
 def marked_paid(spark: SparkSession, source: Source, run: Run = DEFAULT_RUN, store_dir: str | None = None) -> DataFrame:
     """Only write bonus ids onto participants with an accepted leg, for payments that were booked but never marked."""
     table = ProgramStore(spark, store_dir).participants
-    table.initialize(Tables(spark, source).participants)
-    table.replace(bonuses.mark_paid(table.read(), run), run.label("mark"))
+    with table.claimed():
+        table.initialize(Tables(spark, source).participants)
+        table.replace(bonuses.mark_paid(table.read(), run), run.label("mark"))
     return table.read().select("applicant_id", "godfather_id", "state", "bonus_request_id", "updated_at_utc")

@@ -9,11 +9,13 @@ from vouchline.plans.exports import export_profiles
 from vouchline.plans.store import ProgramStore
 from vouchline.session import concurrently
 from vouchline.settings import DEFAULT_RUN, Run, Version
+from vouchline.sources.scratch import scratch_scope
 from vouchline.sources.tables import Source, Tables
 
 JOB = "refresh"
 
 
+@scratch_scope()
 def refresh(tables: Tables, store: ProgramStore, run: Run) -> DataFrame:
     """Replace the stored participants with refreshed ones, export both kinds of profile and return the table.
 
@@ -23,17 +25,19 @@ def refresh(tables: Tables, store: ProgramStore, run: Run) -> DataFrame:
     tables.require(progress.INPUTS[run.version])
     store.pin_version(run)
     label = run.label(JOB)
-    store.participants.initialize(tables.participants)
-    if not store.participants.has(label):
-        before = store.participants.read()
-        staged = stage(tables, before, store, run) if run.version == Version.V2 else None
-        counts = progress.count_trips(tables, before, run.version, staged)
-        store.participants.replace(progress.apply_progress(before, counts, run), label)
-    refreshed = store.participants.written(label)
-    export_profiles(refreshed, store, run)
+    with store.participants.claimed():
+        store.participants.initialize(tables.participants)
+        if not store.participants.has(label):
+            before = store.participants.read()
+            staged = stage(tables, before, store, run) if run.version == Version.V2 else None
+            counts = progress.count_trips(tables, before, run.version, staged)
+            store.participants.replace(progress.apply_progress(before, counts, run), label)
+        refreshed = store.participants.written(label)
+        export_profiles(refreshed, store, run)
     return refreshed
 
 
+@scratch_scope()
 def stage(tables: Tables, participants: DataFrame, store: ProgramStore, run: Run) -> DataFrame:
     """Replace the stored region zones and staged trips, report their size and return the staged trips."""
     running, *_ = concurrently(
