@@ -10,6 +10,9 @@ from pyspark.sql.types import StructType
 
 from vouchline.functions.clock import duration
 from vouchline.plans.store import ProgramStore
+from vouchline.sources import retention
+from vouchline.sources.scratch import scratch_scope
+from vouchline.sources.stored import StoredTable
 
 LATE_AFTER = timedelta(hours=48)
 # How far a feed may stray from the order of its load times before a trip stops waiting for its price.
@@ -27,16 +30,30 @@ def is_late() -> Column:
 
 
 def for_each_batch(
-    stream: DataFrame, store: ProgramStore, name: str, every: str | None, handle: Callable[[DataFrame, str], None]
+    stream: DataFrame,
+    store: ProgramStore,
+    name: str,
+    every: str | None,
+    handle: Callable[[DataFrame, str], None],
+    state: Sequence[StoredTable] = (),
 ) -> DataStreamWriter:
     """A writer that calls ``handle(rows, label)``. A batch that is run again after a failure keeps its label.
 
-    It runs a batch ``every`` so often, such as "1 minute", or else stops once it has caught up.
+    It runs a batch ``every`` so often, such as "1 minute", or else stops once it has caught up. A batch leaves no
+    intermediate results behind, and first expires the versions of the ``state`` tables that only earlier ones needed.
     """
+
+    @scratch_scope()
+    def run_batch(rows: DataFrame, number: int) -> None:
+        label = f"{name}-{number}"
+        for table in state:
+            retention.keep_for_replay(table, label)
+        handle(rows, label)
+
     return (
         stream.writeStream.option("checkpointLocation", f"{store.folder}/checkpoints/{name}")
         .trigger(**({"processingTime": every} if every else {"availableNow": True}))
-        .foreachBatch(lambda rows, number: handle(rows, f"{name}-{number}"))
+        .foreachBatch(run_batch)
     )
 
 

@@ -62,7 +62,7 @@ def start(
             "fk_journey_id AS sk_journey", "tm_loaded_utc_at AS loaded_at", "false AS is_trip", "ds_pricing_source"
         ),
     )
-    return [feeds.for_each_batch(arrivals, store, "pricing", every, pair).start()]
+    return [feeds.for_each_batch(arrivals, store, "pricing", every, pair, state=[waiting]).start()]
 
 
 def close(store: ProgramStore) -> None:

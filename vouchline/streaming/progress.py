@@ -24,7 +24,7 @@ LIVE_PROGRESS = schema(applicant_id=TEXT, dateline_dttm=TIME, valid_trips=LONG,
 
 
 def live_progress(store: ProgramStore) -> KeyedTable:
-    return store.keyed_table("live_progress", LIVE_PROGRESS, "applicant_id")
+    return store.bucketed_table("live_progress", LIVE_PROGRESS, "applicant_id")
 
 
 def counted_trips(store: ProgramStore) -> KeyedTable:
@@ -68,7 +68,7 @@ def start(trips: DataFrame, tables: Tables, store: ProgramStore, every: str | No
         touched = materialize(counts.read_keys(driver_keys(inputs.drivers)))
         counts.append_once(_summed(touched, _gains(changes, inputs, touched)), label)
 
-    return [feeds.for_each_batch(trips, store, STREAM, every, adjust).start()]
+    return [feeds.for_each_batch(trips, store, STREAM, every, adjust, state=[counts, counted]).start()]
 
 
 def backfill_progress(

@@ -86,7 +86,7 @@ def start(trips: DataFrame, tables: Tables, store: ProgramStore, every: str | No
         if not shifts.has(label):
             shifts.append(merge_shifts(reopened, new_starts, corrections), label, remove=reopened)
 
-    return [feeds.for_each_batch(trips.where(~feeds.is_late()), store, "shifts", every, regroup).start()]
+    return [feeds.for_each_batch(trips.where(~feeds.is_late()), store, "shifts", every, regroup, [shifts]).start()]
 
 
 def backfill_driver_shifts(
@@ -99,4 +99,4 @@ def backfill_driver_shifts(
 
 
 def _shifts(store: ProgramStore) -> KeyedTable:
-    return store.keyed_table("driver_shifts", SHIFTS, "applicant_id", "first_start")
+    return store.bucketed_table("driver_shifts", SHIFTS, "applicant_id", "first_start")
