@@ -85,29 +85,31 @@ def cohort_documents(participants: DataFrame, cohort: Cohort) -> DataFrame:
 def cohort_uploads(documents: DataFrame, export: str) -> DataFrame:
     """One message per document of the named export, addressed to the cohort that it fills."""
     members = F.struct(*(name for name in COHORT_DOCUMENTS.names if name != "document_no"))
-    return _messages(documents, "cohort", [F.lit(export), F.col("document_no")], F.col("existing_cohort_id"), members)
+    return as_messages(documents, "cohort", [F.lit(export), F.col("document_no")], F.col("existing_cohort_id"), members)
 
 
 def region_reports(per_region: DataFrame) -> DataFrame:
     """Tell the program's team how many applicants a run enrolled and skipped in each region."""
     counts = F.struct("new_applicants", "duplicates").alias("counts")
-    report = F.struct(_stamp().alias("as_of"), "region_id", counts)
-    return _messages(per_region, "region_report", [F.col("region_id"), _stamp()], F.lit(TEAM), report)
+    report = F.struct(run_stamp().alias("as_of"), "region_id", counts)
+    return as_messages(per_region, "region_report", [F.col("region_id"), run_stamp()], F.lit(TEAM), report)
 
 
 def job_reports(job_log: DataFrame) -> DataFrame:
     """Tell the team the counts of each job and run."""
     counts = F.map_from_entries(F.sort_array(F.collect_list(F.struct("measure", "value")))).alias("counts")
-    report = F.struct(_stamp().alias("as_of"), "job", "counts")
+    report = F.struct(run_stamp().alias("as_of"), "job", "counts")
     runs = job_log.groupBy("as_of", "job").agg(counts)
-    return _messages(runs, "run_report", [F.col("job"), _stamp()], F.lit(TEAM), report)
+    return as_messages(runs, "run_report", [F.col("job"), run_stamp()], F.lit(TEAM), report)
 
 
-def _stamp() -> Column:
+def run_stamp() -> Column:
+    """A row's ``as_of`` as event keys and reports spell it."""
     return F.translate(year_first_time("as_of"), " ", "T")
 
 
-def _messages(rows: DataFrame, kind: str, event: list[Column], recipient: Column, content: Column) -> DataFrame:
+def as_messages(rows: DataFrame, kind: str, event: list[Column], recipient: Column, content: Column) -> DataFrame:
+    """One message per row, keyed by its kind and the parts of ``event``, with ``content`` as JSON."""
     return rows.select(
         F.concat_ws(":", F.lit(kind), *event).alias("event_key"),
         F.lit(kind).alias("kind"),

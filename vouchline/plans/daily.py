@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 
 from vouchline.functions.clock import moment
 from vouchline.operators import enrollment, progress
+from vouchline.operators.delivery import Sender
 from vouchline.plans import pay
+from vouchline.plans.alerts import alerting
 from vouchline.plans.enroll import enroll
 from vouchline.plans.refresh import refresh
 from vouchline.plans.store import ProgramStore
@@ -26,36 +28,47 @@ def run_log(store: ProgramStore) -> StoredTable:
     return store.table("run_log", schema(as_of=TIME, **dict.fromkeys(MEASURES, LONG)))
 
 
-def run_day(tables: Tables, store: ProgramStore, run: Run) -> None:
+def run_day(tables: Tables, store: ProgramStore, run: Run, alert: Sender | None = None) -> None:
     """Enroll, refresh and pay, each job reading what the one before stored, and record the day as finished.
 
-    A failed job stops the later ones. Starting the day again finishes it; a finished day is left alone.
+    A failed job tells the team through ``alert`` and stops the later ones. Starting the day again finishes it; a
+    finished day is left alone.
     """
-    tables.require([*enrollment.INPUTS, *progress.INPUTS[run.version], *pay.INPUTS])
     finished = run_log(store)
-    if finished.has(run.label(JOB)):
-        store.pin_version(run)
-        return
-    if any(label > run.label(JOB) for label in finished.labels()):
-        raise ValueError(f"a later day is finished already, and running {run.as_of} would set its states back")
-    enroll(tables, store, run)
-    refresh(tables, store, run)
-    pay.pay(tables, store, run)
-    finished.append(store.counts(run, *MEASURES).withColumn("as_of", moment(run.as_of)), run.label(JOB))
-
-
-def catch_up(tables: Tables, store: ProgramStore, run: Run, first_day: date, last_day: date) -> None:
+    with alerting(JOB, run.as_of, store, alert):
+        tables.require([*enrollment.INPUTS, *progress.INPUTS[run.version], *pay.INPUTS])
+        with store.participants.claimed():
+            if finished.has(run.label(JOB)):
+                store.pin_version(run)
+                return
+            if any(label > run.label(JOB) for label in finished.labels()):
+                raise ValueError(f"a later day is finished already, and running {run.as_of} would set its states back")
+            for job in (enroll, refresh, pay.pay):
+                with alerting(job.__name__, run.as_of, store, alert):
+                    job(tables, store, run)
+            finished.append(store.counts(run, *MEASURES).withColumn("as_of", moment(run.as_of)), run.label(JOB))
+
+
+def catch_up(
+    tables: Tables, store: ProgramStore, run: Run, first_day: date, last_day: date, alert: Sender | None = None
+) -> None:
     """Run each day in order, at ``run``'s time of day, seeing only the trips that had been loaded by then."""
     for offset in range((last_day - first_day).days + 1):
         as_of = datetime.combine(first_day + timedelta(days=offset), run.as_of.time())
-        loaded = tables.trips.where(F.col("tm_loaded_utc_at") <= moment(as_of))
-        run_day(tables.replacing(trips=loaded), store, replace(run, as_of=as_of))
+        loaded = tables.filtered(trips=F.col("tm_loaded_utc_at") <= moment(as_of))
+        run_day(loaded, store, replace(run, as_of=as_of), alert)
 
 
-def daily_run(spark: SparkSession, source: Source, run: Run = DEFAULT_RUN, store_dir: str | None = None) -> DataFrame:
+def daily_run(
+    spark: SparkSession,
+    source: Source,
+    run: Run = DEFAULT_RUN,
+    store_dir: str | None = None,
+    alert: Sender | None = None,
+) -> DataFrame:
     """Run the whole program for one day and return the participants as it leaves them."""
     store = ProgramStore(spark, store_dir)
-    run_day(Tables(spark, source), store, run)
+    run_day(Tables(spark, source), store, run, alert)
     return store.participants.read()
 
 
