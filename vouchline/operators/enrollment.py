@@ -20,7 +20,7 @@ from vouchline.functions.text import full_name, normalize_email
 from vouchline.operators.relational import first_per_key, in_range_of, lookup, top_per_key, union_all
 from vouchline.operators.terms import FROZEN_AS, newest_terms
 from vouchline.settings import Run
-from vouchline.sources.schemas import PARTICIPANTS
+from vouchline.sources.schemas import LONG, PARTICIPANTS, TEXT, schema
 from vouchline.sources.scratch import materialize
 from vouchline.sources.tables import Tables
 
@@ -36,6 +36,16 @@ INPUTS = (
     "participants",
 )
 
+INVITATIONS = schema(
+    fk_driver_id=LONG,
+    applicant_id=TEXT,
+    applicant_email=TEXT,
+    applicant_fullname=TEXT,
+    applicant_code=TEXT,
+    godfather_id=TEXT,
+    godfather_fullname=TEXT,
+)
+
 # Which of an applicant's participants rows came first.
 ENROLLMENT_ORDER = list(dict.fromkeys(["created_at_utc", *PARTICIPANTS.names]))
 # Which of an applicant's candidates is enrolled.
@@ -89,10 +99,7 @@ def first_trips_by_region(tables: Tables, run: Run, dated: Column, order: Sequen
 
     Loads inside and outside the lookback are kept apart by ``is_recent``; ``loads`` counts those a row stands for.
     """
-    reported = tables.first_trips.select("sk_journey").distinct()
-    loads = lookup(_trip_loads(tables, dated), reported, "sk_journey", "left_semi")
-    loads = loads.withColumn("is_recent", rules.in_lookback(run))
-    return _sign_ups(tables, _best(loads, ["sk_journey", "first_do_region_id", "is_recent"], order, "loads"))
+    return _sign_ups(tables, _first_loads(tables, run, dated, order))
 
 
 def referrals(tables: Tables, run: Run, dated: Column, load_order: Sequence[str] = LOAD_PRECEDENCE) -> DataFrame:
@@ -101,8 +108,7 @@ def referrals(tables: Tables, run: Run, dated: Column, load_order: Sequence[str]
     ``combinations`` says how many loads, referrers and tied terms the row stands for. The applicant's own emails are
     still to be checked, by ``with_applicant_email`` or ``count_candidates``.
     """
-    referrers = _best(eligible_referrers(tables.users), ["applicant_code"], REFERRER_PRECEDENCE, "holders")
-    terms = _best(_offered_terms(tables, run), ["first_do_region_id"], list(FROZEN_AS.values()), "ties")
+    referrers, terms = _best_referrers(tables.users), _best_terms(tables, run)
     placed = lookup(first_trips_by_region(tables, run, dated, load_order), terms, "first_do_region_id")
     return (
         lookup(placed, referrers, "applicant_code")
@@ -123,6 +129,27 @@ def narrowed_to(first_trips: DataFrame, tables: Tables) -> Tables:
     )
 
 
+def open_invitations(tables: Tables, participants: DataFrame) -> DataFrame:
+    """The ``INVITATIONS``: each registration of someone never enrolled whose code names a referrer, with the best one.
+
+    That is all of a candidate that does not depend on the first trip.
+    """
+    forms = tables.drivers.join(tables.applications, F.expr("fk_applicant_id = sk_applicantdetail"))
+    applicants = exclude_enrolled(forms.select(F.col("sk_driver").alias("fk_driver_id"), *_applicant()), participants)
+    invited = with_applicant_email(lookup(applicants, _best_referrers(tables.users), "applicant_code"), tables.users)
+    return first_per_key(invited, "fk_driver_id", ["applicant_email"]).select(INVITATIONS.names)
+
+
+def invited_participants(first_trips: DataFrame, invitations: DataFrame, tables: Tables, run: Run) -> DataFrame:
+    """The ``new_participants`` that some first trips of any date make of ``open_invitations``."""
+    invited = materialize(lookup(first_trips, invitations, "fk_driver_id"))
+    nearby = tables.replacing(first_trips=invited).filtered(trips=in_range_of(invited, "sk_journey"))
+    driven = lookup(invited, _first_loads(nearby, run, F.lit(True), LOAD_PRECEDENCE), "sk_journey")
+    matches = lookup(driven, _best_terms(tables, run), "first_do_region_id")
+    rows = participant_rows(matches.withColumnRenamed("tm_start_local_at", "first_do_local_dttm"), run)
+    return first_per_key(rows, "applicant_id", PRECEDENCE)
+
+
 def accounts_of(referred: DataFrame, users: DataFrame) -> DataFrame:
     """The ``users`` rows of the applicants in ``referred``, which are all that the steps below look at."""
     return lookup(users, referred.selectExpr("applicant_id AS id_user").distinct(), "id_user", "left_semi")
@@ -194,6 +221,21 @@ def _best(rows: DataFrame, keys: Sequence[str], order: Sequence[str], count_as:
     return rows.groupBy(*keys).agg(*smallest(*order), F.count("*").alias(count_as))
 
 
+def _best_referrers(users: DataFrame) -> DataFrame:
+    return _best(eligible_referrers(users), ["applicant_code"], REFERRER_PRECEDENCE, "holders")
+
+
+def _best_terms(tables: Tables, run: Run) -> DataFrame:
+    return _best(_offered_terms(tables, run), ["first_do_region_id"], list(FROZEN_AS.values()), "ties")
+
+
+def _first_loads(tables: Tables, run: Run, dated: Column, order: Sequence[str]) -> DataFrame:
+    reported = tables.first_trips.select("sk_journey").distinct()
+    loads = lookup(_trip_loads(tables, dated), reported, "sk_journey", "left_semi")
+    loads = loads.withColumn("is_recent", rules.in_lookback(run))
+    return _best(loads, ["sk_journey", "first_do_region_id", "is_recent"], order, "loads")
+
+
 def _trip_loads(tables: Tables, dated: Column) -> DataFrame:
     return (
         tables.trips.where(dated)
@@ -216,16 +258,18 @@ def _sign_ups(tables: Tables, loads: DataFrame) -> DataFrame:
         tables.first_trips.join(loads, "sk_journey")
         .join(tables.drivers, F.expr("fk_driver_id = sk_driver"))
         .join(tables.applications, F.expr("fk_applicant_id = sk_applicantdetail"))
-        .select(
-            *loads.columns,
-            F.col("tm_start_local_at").alias("first_do_local_dttm"),
-            F.col("id_driver").alias("applicant_id"),
-            full_name().alias("applicant_fullname"),
-            normalize_email("ds_driver_invitation_code").alias("applicant_code"),
-        )
+        .select(*loads.columns, F.col("tm_start_local_at").alias("first_do_local_dttm"), *_applicant())
     )
 
 
+def _applicant() -> list[Column]:
+    return [
+        F.col("id_driver").alias("applicant_id"),
+        full_name().alias("applicant_fullname"),
+        normalize_email("ds_driver_invitation_code").alias("applicant_code"),
+    ]
+
+
 def _emails(users: DataFrame) -> DataFrame:
     return users.select(F.col("id_user").alias("applicant_id"), normalize_email("ds_email").alias("applicant_email"))
 

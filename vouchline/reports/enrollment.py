@@ -28,6 +28,12 @@ def current_terms(spark: SparkSession, source: Source) -> DataFrame:
     return union_all(*(newest_terms(config, each).select(F.lit(each.value).alias("variant"), "*") for each in Version))
 
 
+def open_invitations(spark: SparkSession, source: Source) -> DataFrame:
+    """Registered drivers who were invited by another and never enrolled, with the referrer who would be credited."""
+    tables = Tables(spark, source, "drivers", "users", "applications", "participants")
+    return enrollment.open_invitations(tables, tables.participants)
+
+
 def recent_first_trips(spark: SparkSession, source: Source, run: Run = DEFAULT_RUN) -> DataFrame:
     """The top of the enrollment funnel: first trips of the lookback in regions with terms, referred or not.
 

@@ -14,6 +14,7 @@ from vouchline.sources.scratch import materialize
 from vouchline.sources.tables import Source, Tables
 from vouchline.streaming import feeds
 from vouchline.streaming.backfill import BATCHES, Backfill
+from vouchline.streaming.invitations import InvitationIndex
 
 
 def start(
@@ -26,21 +27,21 @@ def start(
 
     The next enrollment job takes these rows into the participants, and from then on the stream leaves them alone.
     """
-    table = store.streamed_enrollments
+    table, index = store.streamed_enrollments, InvitationIndex(store, tables)
 
     def enroll(batch: DataFrame, label: str) -> None:
         inputs, stamped = (tables.reopened(), run.now()) if every else (tables, run)
-        referred = materialize(enrollment.referrals(enrollment.narrowed_to(batch, inputs), stamped, dated=F.lit(True)))
-        known = union_all(inputs.participants, store.participants.read()).join(referred, "applicant_id", "left_semi")
-        accounts = enrollment.accounts_of(referred, inputs.users)
-        contenders = enrollment.new_participants(referred, accounts, known, stamped)
+        if index.catch_up(inputs):
+            contenders = materialize(enrollment.invited_participants(batch, index.of_drivers(batch), inputs, stamped))
+        else:
+            contenders = materialize(_search_warehouse(batch, inputs, store, stamped))
         precedence = sort_key(*enrollment.PRECEDENCE)
-        held = table.read_keys(referred).select("applicant_id", precedence.alias("held"))
+        held = table.read_keys(contenders).select("applicant_id", precedence.alias("held"))
         winners = contenders.join(held, "applicant_id", "left").where(F.isnull("held") | (precedence < F.col("held")))
         table.append_once(winners, label)
         store.enrollment_outbox.append_new(enrollment_triggers(table.written(label), run.campaigns), "event_key", label)
 
-    return [feeds.for_each_batch(first_trips, store, "enrollment", every, enroll).start()]
+    return [feeds.for_each_batch(first_trips, store, "enrollment", every, enroll, state=[table]).start()]
 
 
 def backfill_enrollment(
@@ -63,3 +64,10 @@ def backfill_enrollment(
         "first_do_region_id",
         "conditions_required_do",
     )
+
+
+def _search_warehouse(first_trips: DataFrame, tables: Tables, store: ProgramStore, run: Run) -> DataFrame:
+    """The same rows as the index gives, by a scan of drivers, forms and users that regroups only the matches."""
+    referred = materialize(enrollment.referrals(enrollment.narrowed_to(first_trips, tables), run, dated=F.lit(True)))
+    known = union_all(tables.participants, store.participants.read()).join(referred, "applicant_id", "left_semi")
+    return enrollment.new_participants(referred, enrollment.accounts_of(referred, tables.users), known, run)
