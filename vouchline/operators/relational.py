@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 Keys = str | Sequence[str]
 Order = Sequence[Column | str]
 
+COPIES_AT_ONCE = 10_000
+
 
 def key_list(keys: Keys) -> list[str]:
     return [keys] if isinstance(keys, str) else list(keys)
@@ -77,6 +79,16 @@ def in_range_of(wanted: DataFrame, column: str) -> Column:
     return F.col(column).between(*wanted.agg(F.min(column), F.max(column)).first())
 
 
+def repeated(rows: DataFrame, times: str) -> DataFrame:
+    """Each row as often as its column ``times`` says. The copies of a much-repeated row are made by many tasks."""
+    done, count = free_name(rows, "done"), F.col(times)
+    few = rows.where(count.between(1, COPIES_AT_ONCE)).withColumn(done, F.lit(0))
+    starts = F.explode(F.sequence(F.lit(0), count - 1, F.lit(COPIES_AT_ONCE)))
+    many = rows.where(count > COPIES_AT_ONCE).withColumn(done, starts).repartition(*rows.columns, done)
+    copies = F.array_repeat(F.lit(0), F.least(count - F.col(done), F.lit(COPIES_AT_ONCE)).cast("int"))
+    return few.union(many).withColumn(done, F.explode(copies)).drop(done)
+
+
 def union_all(*tables: DataFrame) -> DataFrame:
     """All rows of all tables, repeats kept. Columns are matched by name and are null where a table lacks them."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tables)

@@ -1,21 +1,4 @@
-WITH all_trips AS MATERIALIZED (FROM trips),
-last_run AS MATERIALIZED (FROM run),
-first_day AS MATERIALIZED (
-    WITH run AS (SELECT as_of - INTERVAL 2 DAY AS as_of, version FROM last_run),
-    trips AS (FROM all_trips WHERE tm_loaded_utc_at <= (SELECT as_of FROM run))
-    SELECT * FROM $participants_after_day
-),
-second_day AS MATERIALIZED (
-    WITH run AS (SELECT as_of - INTERVAL 1 DAY AS as_of, version FROM last_run),
-    trips AS (FROM all_trips WHERE tm_loaded_utc_at <= (SELECT as_of FROM run)),
-    participants AS (FROM first_day)
-    SELECT * FROM $participants_after_day
-),
-third_day AS (
-    WITH trips AS (FROM all_trips WHERE tm_loaded_utc_at <= (SELECT as_of FROM run)),
-    participants AS (FROM second_day)
-    SELECT * FROM $participants_after_day
-)
 SELECT applicant_id, godfather_id, dateline_dttm, state, do_num, do_strange_num, bonus_request_id,
        created_at_utc, updated_at_utc
-FROM third_day
+FROM $versions_of_three_days
+WHERE version_no = 3
