@@ -5,6 +5,7 @@ import inspect
 import logging
 import pkgutil
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import AbstractContextManager, nullcontext
 from datetime import UTC, date, datetime
 from functools import partial
 from importlib import import_module
@@ -12,11 +13,14 @@ from importlib import import_module
 from pyspark.sql import SparkSession
 
 from vouchline import models, plans, reports, streaming
+from vouchline.plans.alerts import alerting, send_alerts
 from vouchline.plans.daily import catch_up
 from vouchline.plans.enroll import enroll
 from vouchline.plans.exports import deliver
+from vouchline.plans.history import archive, participants_as_of
 from vouchline.plans.migration import enroll_in_database, post_payments
 from vouchline.plans.pay import pay
+from vouchline.plans.purge import purge
 from vouchline.plans.refresh import refresh
 from vouchline.plans.store import ProgramStore
 from vouchline.plans.trip_tables import load_trip_extract
@@ -50,7 +54,11 @@ TABLE_OPTIONS = {
     "--jdbc-table": {**ASSIGNMENTS, "metavar": "NAME=TABLE", "help": "a table that lies in the database"},
     **DATABASE_OPTIONS,
 }
-STORE_OPTIONS = {"--store": {"required": True, "metavar": "FOLDER", "help": "holds the program's own tables"}}
+SENDER = {"type": pkgutil.resolve_name, "metavar": "MODULE:FUNCTION"}
+STORE_OPTIONS = {
+    "--store": {"required": True, "metavar": "FOLDER", "help": "holds the program's own tables"},
+    "--alert-sender": {**SENDER, "help": "tells the team what went wrong"},
+}
 # The standard parameters of the library's functions, and the options that make up each.
 OPTIONS = {
     "source": TABLE_OPTIONS,
@@ -62,9 +70,11 @@ OPTIONS = {
         "--version": {"type": Version, "choices": list(Version), "default": Version.V2, "help": "of the rules"},
         "--settings": {"metavar": "FILE", "help": "TOML file with day counts, campaigns and the cohort"},
     },
+    "as_of": {"--as-of": {"required": True, "type": utc_time, "help": "a past time in UTC"}},
     "database": DATABASE_OPTIONS,
     "target": {"--target": {"required": True, "metavar": "TABLE", "help": "the participants in the database"}},
 }
+JOBS = (enroll, refresh, pay, archive, purge, enroll_in_database, post_payments, progress.follow_active_participants)
 STREAMS = (activity, enrollment, ingest, ledger, pricing, progress, shifts)
 
 
@@ -72,12 +82,15 @@ def main(argv: Sequence[str] | None = None) -> None:
     arguments = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("vouchline").setLevel(logging.INFO)
-    arguments.action(SparkSession.getActiveSession() or build_session(), arguments)
+    spark = SparkSession.getActiveSession() or build_session()
+    with _alerting(spark, arguments):
+        arguments.action(spark, arguments)
 
 
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="vouchline", description=__doc__)
-    commands = parser.add_subparsers(required=True, metavar="COMMAND")
+    parser.set_defaults(alert_sender=None, as_of=None)
+    commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
 
     def add(name: str, function: Callable, action: Callable, described: object = None) -> argparse.ArgumentParser:
         """A command with the options that make up the standard parameters of ``function``."""
@@ -87,10 +100,13 @@ def build_parser() -> argparse.ArgumentParser:
         groups = (OPTIONS.get(parameter, {}) for parameter in inspect.signature(function).parameters)
         for flag, details in {flag: details for group in groups for flag, details in group.items()}.items():
             command.add_argument(flag, **details)
+        for parameter, default in _numeric_parameters(function).items():
+            command.add_argument(f"--{_dashed(parameter)}", type=type(default), default=default)
         return command
 
-    for job in (enroll, refresh, pay, enroll_in_database, post_payments, progress.follow_active_participants):
+    for job in JOBS:
         add(job.__name__, job, partial(_call, job))
+    add("leftovers", _list_leftovers, partial(_call, _list_leftovers), described=ProgramStore.leftovers)
     command = add("catch-up", catch_up, _catch_up)
     command.add_argument("--first-day", required=True, type=date.fromisoformat, help="the last is that of --as-of")
     command = add("deliver", deliver, _deliver)
@@ -106,11 +122,9 @@ def build_parser() -> argparse.ArgumentParser:
         for table in _feeds_of(module.start):
             command.add_argument(f"--{_dashed(table)}-feed", required=True, metavar="FOLDER")
 
-    for query in table_queries():
+    for query in (*table_queries(), participants_as_of):
         command = add(query.__name__, query, partial(_run_query, query))
         command.add_argument("--output", metavar="FOLDER", help="a new folder for the result, instead of a preview")
-        for name, default in _numeric_parameters(query).items():
-            command.add_argument(f"--{_dashed(name)}", type=type(default), default=default)
     return parser
 
 
@@ -154,19 +168,34 @@ def _run(arguments: Arguments) -> Run:
 
 
 def _call(function: Callable, spark: SparkSession, arguments: Arguments, **given):
-    """Call ``function`` with ``given`` and those of the standard parameters that it takes."""
+    """Call ``function`` with ``given``, its numbers and those of the standard parameters that it takes."""
     builders = {
         "spark": lambda: spark,
         "source": lambda: _source(spark, arguments),
         "tables": lambda: Tables(spark, _source(spark, arguments)),
         "run": lambda: _run(arguments),
         "store": lambda: ProgramStore(spark, arguments.store),
+        "as_of": lambda: arguments.as_of,
+        "alert": lambda: arguments.alert_sender,
         "store_dir": lambda: arguments.store,
         "database": lambda: _database(arguments),
         "target": lambda: DatabaseTable(_database(arguments), arguments.target),
     }
     standard = {name: builders[name]() for name in inspect.signature(function).parameters if name in builders}
-    return function(**standard, **given)
+    numbers = {name: getattr(arguments, name) for name in _numeric_parameters(function)}
+    return function(**standard, **numbers, **given)
+
+
+def _alerting(spark: SparkSession, arguments: Arguments) -> AbstractContextManager:
+    if arguments.alert_sender is None:
+        return nullcontext()
+    as_of = arguments.as_of or Run().now().as_of
+    return alerting(arguments.command, as_of, ProgramStore(spark, arguments.store), arguments.alert_sender)
+
+
+def _list_leftovers(store: ProgramStore) -> None:
+    for folder in store.leftovers():
+        print(folder)
 
 
 def _catch_up(spark: SparkSession, arguments: Arguments) -> None:
@@ -175,7 +204,10 @@ def _catch_up(spark: SparkSession, arguments: Arguments) -> None:
 
 def _deliver(spark: SparkSession, arguments: Arguments) -> None:
     store = ProgramStore(spark, arguments.store)
-    deliver(store.outbox(), arguments.sender, store, arguments.senders).groupBy("status").count().show()
+    limits = arguments.senders, arguments.wave_size
+    deliver(store.outbox(), arguments.sender, store, *limits).groupBy("status").count().show()
+    if arguments.alert_sender:
+        send_alerts(store, arguments.alert_sender, *limits)
 
 
 def _load_extract(spark: SparkSession, arguments: Arguments) -> None:
@@ -189,7 +221,7 @@ def _stream(start: Callable, spark: SparkSession, arguments: Arguments) -> None:
 
 
 def _run_query(query: Callable, spark: SparkSession, arguments: Arguments) -> None:
-    result = _call(query, spark, arguments, **{name: getattr(arguments, name) for name in _numeric_parameters(query)})
+    result = _call(query, spark, arguments)
     if arguments.output:
         result.write.parquet(arguments.output)
     else:
