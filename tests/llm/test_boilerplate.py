@@ -3,40 +3,20 @@ from collections import Counter
 
 import pytest
 
-from tests.llm.support import ODD_TEXTS, by_id, documents, plan_of, runs_python, stored_rows, with_clashes
+from tests.llm.support import ODD_TEXTS, by_id, documents, plan_of, prose, runs_python, stored_rows, with_clashes
 from tests.support import rows_of
-from vouchline.llm.boilerplate import drop_boilerplate
+from vouchline.llm.boilerplate import LARGE_SITE_RATIO, drop_boilerplate
 from vouchline.llm.queries import pages_without_boilerplate
 from vouchline.llm.tables import read_corpus
 from vouchline.llm.web import shown_lines
 from vouchline.operators.dimensions import BROADCAST_LIMIT_SETTING
 
 
-def weighed_by_hand(pages, min_pages) -> list[tuple]:
-    def ends(line):
-        return {line[:24], line[-24:]}
-
-    counts = Counter((site, end) for site, lines in set(pages) for end in set().union(*map(ends, lines)))
-    weighed = []
-    for site, lines in set(pages):
-        sharers = {line: max(counts[site, end] for end in ends(line)) for line in lines}
-        shared, size = [line for line in lines if sharers[line] >= min_pages], sum(map(len, lines))
-        is_copy = shared and sum(map(len, shared)) >= 0.9 * size
-        weighed.append((site, lines, sum(len(line) / size / sharers[line] for line in shared) if is_copy else 1))
-    return weighed
-
-
-def cleaned_by_hand(texts, sites, ratio=0.05, min_pages=3, count_copies=True) -> list[tuple]:
-    def lines(text):
-        return tuple(dict.fromkeys(filter(None, (line.strip(" \t\r") for line in (text or "").split("\n")))))
-
-    pages = [(site, lines(text)) for text, site in zip(texts, sites, strict=True)]
-    totals, counts = Counter(), Counter()
-    for site, own, weight in [(*page, 1) for page in pages] if count_copies else weighed_by_hand(pages, min_pages):
-        totals[site] += weight
-        counts.update({(site, line): weight for line in own})
-    counts = {key: round(count) for key, count in counts.items()}
-    common = {key for key, count in counts.items() if count >= min_pages and count / round(totals[key[0]]) > ratio}
+def cleaned_by_hand(texts, sites, ratio=0.05, min_pages=3) -> list[tuple]:
+    totals, counts = Counter(sites), Counter()
+    for text, site in zip(texts, sites, strict=True):
+        counts.update({(site, line.strip(" \t\r")) for line in (text or "").split("\n")} - {(site, "")})
+    common = {key for key, count in counts.items() if count >= min_pages and count / totals[key[0]] > ratio}
     cleaned = []
     for key, (text, site) in enumerate(zip(texts, sites, strict=True)):
         kept = [line for line in (text or "").split("\n") if (site, line.strip(" \t\r")) not in common]
@@ -60,6 +40,29 @@ def test_copies_can_count_as_one_page_of_a_line_and_of_the_site(spark):
     assert by_id(cleaned, "text") == ["first", "second", None, *["copied"] * 20, "\n copied"]
 
 
+@pytest.mark.parametrize(("own_words", "count_copies"), [(2, True), (30, False)])
+def test_a_template_goes_even_if_it_fills_most_of_every_page(spark, own_words, count_copies):
+    menu, own = "".join(f"Menu entry {number}\n" for number in range(30)), [prose(key, own_words) for key in range(200)]
+    docs = documents(spark, [menu + line for line in own])
+    cleaned = drop_boilerplate(docs, "source", LARGE_SITE_RATIO, count_copies=count_copies)
+    assert rows_of(cleaned, "doc_id", "text", "n_dropped_lines") == [(key, own[key], 30) for key in range(200)]
+
+
+@pytest.mark.parametrize("count_copies", [True, False])
+def test_texts_that_merely_open_alike_are_no_copies(spark, count_copies):
+    own = [f"Thank you for reading this {prose(key, 75)}" for key in range(200)]
+    docs = documents(spark, [f"We use cookies\n{text}" for text in own])
+    assert by_id(drop_boilerplate(docs, "source", LARGE_SITE_RATIO, count_copies=count_copies), "text") == own
+
+
+def test_pages_count_as_copies_from_a_similarity_of_four_fifths(spark):
+    # With one word of its own on each page, 12 shared words give 8 common shingles of 10, and 11 give 7 of 9.
+    shared = {words: " ".join(f"word{number}" for number in range(words)) for words in (12, 11)}
+    texts = [f"{line}\nown{key}" for line in shared.values() for key in range(4)]
+    cleaned = drop_boilerplate(documents(spark, texts, ["a"] * 4 + ["b"] * 4), "source", count_copies=False)
+    assert by_id(cleaned, "text") == [*texts[:4], *(f"own{key}" for key in range(4))]
+
+
 @pytest.mark.parametrize("limit", ["0", "100000000"], ids=["salted", "broadcast"])
 def test_result_equals_a_count_by_hand_with_a_hot_site_and_odd_rows(spark, configured, limit):
     configured({BROADCAST_LIMIT_SETTING: limit})
@@ -96,6 +99,6 @@ def test_report_cleans_every_page_by_its_host(spark, data_dir):
     folder = data_dir / "sf0.1"
     shown = by_id(read_corpus(spark, folder, "pages").withColumn("text", shown_lines("html")), "text", "page_id")
     hosts = [row["url"].split("/")[2] for row in stored_rows(folder, "pages")]
-    expected = cleaned_by_hand(shown, hosts, ratio=0.005, count_copies=False)
+    expected = cleaned_by_hand(shown, hosts, ratio=0.005)
     assert rows_of(pages_without_boilerplate(spark, folder), "page_id", "text", "n_dropped_lines") == expected
     assert sum(dropped > 0 for _, _, dropped in expected) > len(expected) / 2

@@ -8,17 +8,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vouchline.llm.columns import once
+from vouchline.llm.near_copies import near_copies, shingle_hashes
 from vouchline.operators.dimensions import broadcast_limit, salted_join
 from vouchline.operators.relational import free_name, lookup
-from vouchline.sources.scratch import materialize, materialize_and_measure
+from vouchline.sources.scratch import materialize, materialize_and_measure, materialize_result
 
 PADDING = " \t\r"
 SLOTS_PER_SITE = 256
 BYTES_PER_ENTRY = 64
 # A large site rotates its advertisements and notices, so each is on only a small share of its pages.
 LARGE_SITE_RATIO = 0.005
-NEAR_COPY_SHARE = 0.9
-END_CHARACTERS = 24
 
 
 def drop_boilerplate(
@@ -35,11 +34,11 @@ def drop_boilerplate(
     spaces, tabs and carriage returns, and blank ones always stay. All other lines keep their order and spelling.
 
     Every row is a page of its site, also a repeated one and one with a null text, which stays null. Rows with a null
-    site form one site. A page made of boilerplate alone is left with an empty text.
+    site form one site. A page made of boilerplate alone is left with an empty text. A column ``n_dropped_lines`` is
+    replaced, and an empty table stays empty.
 
-    Without ``count_copies``, a site's pages with the same lines in the same order count as one, so that a text is not
-    erased merely for having many copies. So does a group of near copies: pages with nine tenths of their text in lines
-    that start or end alike on ``min_pages`` pages of the site.
+    Without ``count_copies``, a text is not erased merely for having many copies. A site's equal texts are then one
+    page, and a line does not count on the pages that ``near_copies`` finds, though it is removed from them too.
     """
     key, known, kept = (free_name(pages, name) for name in ("site_key", "boilerplate", "kept_lines"))
     keyed = pages.withColumn(key, F.xxhash64(site))
@@ -70,21 +69,11 @@ def _boilerplate_by_site(pages: DataFrame, ratio: float, min_pages: int, count_c
     """Every site with the number of its boilerplate ``lines`` and their hashes by slot, both null if it has none."""
     if count_copies:
         lines = F.array_remove(F.array_distinct(F.transform(F.split("text", "\n"), _line_hash)), _line_hash(F.lit("")))
-        pages = pages.withColumn("weight", F.lit(1))
+        frequent = _frequent(pages.select("site", F.explode(lines).alias("line")), pages, ratio, min_pages)
     else:
-        pages, lines = _weighted_pages(pages, min_pages), F.col("lines")
-    count = F.round(F.sum("weight"))
-    totals = pages.groupBy("site").agg(count.alias("site_pages"))
-    repeated = (
-        pages.select("site", "weight", F.explode(lines).alias("line"))
-        .groupBy("site", "line")
-        .agg(count.alias("count"))
-        .where(F.col("count") >= min_pages)
-    )
+        frequent = materialize_result(lambda: _frequent_without_copies(pages, ratio, min_pages))
     boilerplate = (
-        lookup(repeated, totals, "site")
-        .where(F.col("count") / F.col("site_pages") > ratio)
-        .groupBy("site", _slot(F.col("line")).alias("slot"))
+        frequent.groupBy("site", _slot(F.col("line")).alias("slot"))
         .agg(F.collect_list("line").alias("hashes"))
         .groupBy("site")
         .agg(
@@ -92,54 +81,37 @@ def _boilerplate_by_site(pages: DataFrame, ratio: float, min_pages: int, count_c
             F.sum(F.size("hashes")).alias("lines"),
         )
     )
-    return totals.select("site").join(boilerplate, "site", "left")
-
+    return pages.select("site").distinct().join(boilerplate, "site", "left")
 
-def _weighted_pages(pages: DataFrame, min_pages: int) -> DataFrame:
-    """Each site's distinct pages as the hashes of their ``lines``, with the ``weight`` that they count for."""
-    trimmed = F.transform(F.split("text", "\n"), lambda line: F.btrim(line, F.lit(PADDING)))
-    lines = F.transform(F.array_distinct(F.array_remove(trimmed, "")), _outline)
-    distinct = pages.select("site", lines.alias("lines")).distinct()
-    outlines = materialize(distinct.withColumn("page", F.xxhash64("site", "lines")))
-    return outlines.join(materialize(_near_copies(outlines, min_pages)), ["site", "page"], "left").select(
-        "site", F.col("lines.line").alias("lines"), F.coalesce("weight", F.lit(1)).alias("weight")
-    )
 
+def _frequent(holders: DataFrame, pages: DataFrame, ratio: float, min_pages: int) -> DataFrame:
+    """Each ``(site, line)`` that has too many rows in ``holders`` for the number of its site's ``pages``."""
+    totals = pages.groupBy("site").agg(F.count("*").alias("site_pages"))
+    repeated = holders.groupBy("site", "line").count().where(F.col("count") >= min_pages)
+    return lookup(repeated, totals, "site").where(F.col("count") / F.col("site_pages") > ratio).select("site", "line")
 
-def _near_copies(outlines: DataFrame, min_pages: int) -> DataFrame:
-    """``(site, page, weight)`` of the near copies. Pages divide each line among them, so a group weighs about one.
 
-    Weights are decimals, whose sums do not depend on the order of the rows.
-    """
-    recurring = (
-        outlines.select("site", F.explode(F.array_distinct(F.flatten("lines.ends"))).alias("line_end"))
-        .groupBy("site", "line_end")
-        .count()
-        .where(F.col("count") >= min_pages)
+def _frequent_without_copies(pages: DataFrame, ratio: float, min_pages: int) -> DataFrame:
+    """Count the lines of distinct pages, then count the frequent ones again on those that are no near copies."""
+    trimmed = F.transform(F.split("text", "\n"), lambda line: F.btrim(line, F.lit(PADDING)))
+    lines = F.transform(
+        F.array_distinct(F.array_remove(trimmed, "")),
+        lambda line: F.struct(F.xxhash64(line).alias("line"), F.length(line).alias("size")),
     )
+    keyed = pages.withColumn("page", F.xxhash64("site", "text"))
+    outlines = keyed.select("site", "page", lines.alias("lines"), F.size(shingle_hashes("text")).alias("n_shingles"))
+    outlines = materialize(outlines.distinct())
+
     page_size = F.aggregate("lines.size", F.lit(0), lambda total, size: total + size)
-    ends = (
-        outlines.withColumn("page_size", page_size)
-        .select("site", "page", "page_size", F.inline("lines"))
-        .select("site", "page", "page_size", "line", "size", F.explode("ends").alias("line_end"))
-    )
-    portion = (F.col("size") / F.col("page_size") / F.col("count")).cast("decimal(18, 16)")
-    return (
-        lookup(ends, recurring, ["site", "line_end"])
-        .groupBy("site", "page", "page_size", "line", "size")
-        .agg(F.max("count").alias("count"))
-        .groupBy("site", "page", "page_size")
-        .agg(F.sum("size").alias("shared_size"), F.sum(portion).alias("weight"))
-        .where(F.col("shared_size") >= NEAR_COPY_SHARE * F.col("page_size"))
-        .select("site", "page", "weight")
+    page = ["site", "page", "n_shingles", "page_size"]
+    every_line = outlines.withColumn("page_size", page_size).select(*page, F.inline("lines"))
+    affected = materialize(
+        lookup(every_line, _frequent(every_line, outlines, ratio, min_pages), ["site", "line"])
+        .groupBy(page)
+        .agg(F.expr("sum(size) / page_size AS share"), F.collect_list("line").alias("lines"))
     )
-
-
-def _outline(line: Column) -> Column:
-    """A line's hash, its length and the hashes of its two ends, of which a small edit leaves at least one alone."""
-    width = F.lit(END_CHARACTERS)
-    ends = F.array(F.xxhash64(F.left(line, width)), F.xxhash64(F.right(line, width)))
-    return F.struct(F.xxhash64(line).alias("line"), F.length(line).alias("size"), ends.alias("ends"))
+    holders = affected.withColumn("line", F.explode("lines"))
+    return _frequent(holders.join(near_copies(holders, keyed), "page", "left_anti"), outlines, ratio, min_pages)
 
 
 def _line_hash(line: Column) -> Column:

@@ -63,7 +63,7 @@ def pages_without_boilerplate(spark: SparkSession, folder: str) -> DataFrame:
     """The lines that each page shows, less those that its host repeats. The markup is read only once."""
     pages = read_corpus(spark, folder, "pages")
     shown = pages.select("page_id", url_host("url").alias("host"), shown_lines("html").alias("text"))
-    return drop_boilerplate(materialize(shown), "host", LARGE_SITE_RATIO, count_copies=False)
+    return drop_boilerplate(materialize(shown), "host", LARGE_SITE_RATIO)
 
 
 def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
