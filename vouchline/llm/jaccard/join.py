@@ -14,7 +14,7 @@ from vouchline.llm.jaccard.verification import verified_links
 from vouchline.llm.workers import per_value
 from vouchline.operators.graphs import connected_components
 from vouchline.operators.relational import first_per_key, lookup
-from vouchline.sources.scratch import materialize, materialize_and_measure
+from vouchline.sources.scratch import materialize, materialize_and_measure, materialize_result
 
 
 def similarity_classes(docs: DataFrame, settings: JoinSettings = DEFAULT_SETTINGS) -> DataFrame:
@@ -26,7 +26,7 @@ def similarity_classes(docs: DataFrame, settings: JoinSettings = DEFAULT_SETTING
 
     Words are separated by ASCII white space and compared exactly. A text of fewer words than a shingle is linked only
     to those of the same words, and null, empty and blank texts to each other. Ids play no part but to name classes, so
-    they may be null or repeated. Further columns are ignored.
+    they may be null or repeated. Further columns are ignored, and an empty table gives no rows.
     """
     rows, classes = _classify(docs, settings, count_links=True)
     return lookup(rows.select("doc_id", "node"), classes, "node", "left").selectExpr(
@@ -43,9 +43,8 @@ def drop_near_duplicates(docs: DataFrame, settings: JoinSettings = DEFAULT_SETTI
     Rows that a Bloom filter shows to be alone in their class stay where they are, so most texts are never shuffled.
     Links need not be counted here, so the near copies of one text are compared with it rather than with each other.
     """
-    _, classes = _classify(docs, settings, count_links=False)
-    classes, measured = materialize_and_measure(classes.select("node", "leads"), count=F.count("*"))
-    bloom = BloomFilter.of(classes, "node", measured["count"])
+    classes = materialize_result(lambda: _classify(docs, settings, count_links=False)[1].select("node", "leads"))
+    bloom = BloomFilter.of(classes, "node", classes.count())
     keyed = docs.select(text_key("text").alias("node"), "doc_id", F.struct("*").alias("row"))
     contenders = bloom.possible_hits(keyed, "node").withColumn("tie", F.xxhash64(F.to_json("row")))
     firsts = first_per_key(contenders, "node", ["doc_id", "tie"])
