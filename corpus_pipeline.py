@@ -4,6 +4,8 @@ Each stage takes ``(spark, docs, sf_dir)`` and works on all that the one before
 columns that they were given, further ones included, and an empty table passes through every stage.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +18,7 @@ from vouchline.llm.queries import RANK_FILE, training_mix
 from vouchline.llm.tables import read_corpus
 from vouchline.llm.workers import tokenizer_file
 from vouchline.operators.relational import free_name
-from vouchline.sources.scratch import materialize
+from vouchline.sources.scratch import in_stages
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -27,7 +29,8 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove the lines that a source repeats, and correct ``n_chars`` where any went. Every document stays.
 
-    Copies and near copies count once, which leaves a much-copied text whole for the next stage to keep one of.
+    Copies and near copies, by the next stage's own measure, count once. That leaves a much-copied text whole for that
+    stage to keep one of. A null text stays null, and null sources form one source.
     """
     pages = docs.select(F.struct("*").alias("row"), "source", "text")
     cleaned = drop_boilerplate(pages, "source", LARGE_SITE_RATIO, count_copies=False)
@@ -42,9 +45,9 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Return each document as often as the training mix takes it: never, once or twice. One without words goes."""
+    """The stream of the training mix, in order: each document never, once or twice. One without words goes."""
     position = free_name(docs, "position")
-    return training_mix(docs).take(docs, position).drop(position)
+    return training_mix(docs).take(docs, position).sort(position).drop(position)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -67,7 +70,5 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's documents. Each one's result is written as Parquet and read by the next."""
-    docs = read_corpus(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    stages = [partial(stage, spark, sf_dir=sf_dir) for _, stage in STAGES]
+    return in_stages(read_corpus(spark, sf_dir, "documents"), stages)
