@@ -36,6 +36,15 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark):
     assert all(result.dtypes == docs.dtypes for result in list(results.values())[:-1])
 
 
+def test_every_stretch_of_the_mix_has_the_target_shares(spark):
+    docs = documents(spark, ["word " * 10] * 900, [f"source {key % 3}" for key in range(900)])
+    stream = corpus_pipeline.mix_sources(spark, docs, "").toArrow()["source"].to_pylist()
+    assert len(stream) == 1_350
+    for start in range(len(stream) - 45):
+        stretch = Counter(stream[start : start + 45])
+        assert all(abs(stretch[source] - count / 30) < 2 for source, count in Counter(stream).items())
+
+
 def test_a_text_that_fills_a_third_of_its_source_survives_once_and_whole(spark):
     distinct = [f"{prose(seed, 60)}\n{prose(seed + 100, 60)}" for seed in range(40)]
     docs = documents(spark, [f"{BANNER}\n{text}" for text in distinct + distinct[:1] * 20])
