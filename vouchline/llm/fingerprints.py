@@ -6,12 +6,14 @@ further signatures each see only a random subset of the lexicon: the thinner the
 """
 
 import random
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vouchline.llm.columns import once, or_empty, text_key
+from vouchline.llm.neighbours import following, in_overlapping_ranges
 from vouchline.operators.dimensions import broadcast_limit
 from vouchline.operators.relational import free_name, lookup, union_all
 from vouchline.sources.scratch import materialize_and_measure
@@ -63,31 +65,63 @@ def build_lexicon(
 
 
 def fingerprint(
-    docs: DataFrame,
-    lexicon: Lexicon,
-    subsets: Subsets = DEFAULT_SUBSETS,
-    min_terms: int = 5,
-    text: str = "text",
-    into: str = "signatures",
+    docs: DataFrame, lexicon: Lexicon, subsets: Subsets = DEFAULT_SUBSETS, text: str = "text", into: str = "fingerprint"
 ) -> DataFrame:
-    """Add the column ``into``: one 64-bit signature per subset, null where the text has no term of that subset.
+    """Add the struct ``into``: the text's ``n_terms`` in the lexicon, and its ``signatures``, 64 bits per subset.
 
-    A text with fewer than ``min_terms`` lexicon terms is signed by all of its terms, lest unrelated short texts
-    agree. A null text, or one without terms, has only null signatures. Equal texts get equal signatures.
+    A signature is null where the text has no term of that subset, so all are for a null or empty text. No term outside
+    the lexicon ever changes one, which means that texts with very few terms can agree by chance. Equal texts get equal
+    fingerprints. A column ``into`` is replaced, and an empty table stays empty.
     """
     known = free_name(docs, "known_terms")
     fits = lexicon.size * BYTES_PER_TERM <= broadcast_limit(docs.sparkSession)
     looked_up = (_look_up_in_place if fits else _look_up_by_join)(docs, lexicon, text, known)
-    chosen = once(F.col(known), lambda terms: F.when(F.size(terms) >= min_terms, terms).otherwise(_terms(text)))
-    signatures = once(F.sort_array(chosen), lambda terms: _sign(terms, subsets))
-    return looked_up.withColumn(into, signatures).drop(known)
 
+    def printed(terms: Column) -> Column:
+        return F.struct(F.size(terms).alias("n_terms"), _sign(terms, subsets).alias("signatures"))
 
-def likeness(left: Column | str, right: Column | str) -> Column:
-    """The share of equal signatures among the subsets in which either text has a term; 1 if neither has any."""
-    by_subset = F.zip_with(left, right, lambda a, b: F.when(a.isNotNull() | b.isNotNull(), a.eqNullSafe(b)))
+    return looked_up.withColumn(into, once(F.sort_array(known), printed)).drop(known)
+
+
+def likeness(left: str, right: str, same_text: Column) -> Column:
+    """The share of two fingerprints' signatures that are equal, among the subsets in which either has a term.
+
+    Where neither has any, they say nothing about the texts: then it is 1 if ``same_text`` holds and else 0.
+    """
+    signatures = F.col(left).signatures, F.col(right).signatures
+    by_subset = F.zip_with(*signatures, lambda a, b: F.when(a.isNotNull() | b.isNotNull(), a.eqNullSafe(b)))
     verdicts = F.array_compact(by_subset)
-    return F.coalesce(F.try_divide(F.size(F.array_remove(verdicts, False)), F.size(verdicts)), F.lit(1.0))
+    return F.coalesce(F.try_divide(F.size(F.array_remove(verdicts, False)), F.size(verdicts)), same_text.cast("double"))
+
+
+def compare_with_edits(
+    docs: DataFrame, lexicon: Lexicon, edit: Callable[[Column, Column], Column], subsets: Subsets = DEFAULT_SUBSETS
+) -> DataFrame:
+    """Measure how well fingerprints tell an edited text from an unrelated one, to choose subsets and a threshold.
+
+    ``edit`` takes a text and that of the next document by ``doc_id``, which serves as the unrelated one; the last
+    document is followed by the first. Each row of ``docs`` gives ``doc_id``, ``n_chars``, ``edited_sha256``,
+    ``fingerprint``, ``edited_fingerprint``, and the ``likeness`` to either as ``near_edited`` and ``near_next``.
+
+    A null text counts as empty. Null ids come first, and rows with the same id go by a digest of their text. Further
+    columns are ignored, and an empty table gives no rows. The texts are shuffled once.
+    """
+    texts = in_overlapping_ranges(docs.select("doc_id", or_empty("text").alias("text")), "doc_id")
+    texts = texts.withColumn("sha256", F.sha2("text", 256))
+    order = ["doc_id", "sha256"]
+    signed = fingerprint(texts.withColumn("edited", edit(F.col("text"), following("text", order))), lexicon, subsets)
+    signed = fingerprint(signed, lexicon, subsets, "edited", "edited_fingerprint")
+    return (
+        signed.withColumns({"n_chars": F.length("text").cast("long"), "edited_sha256": F.sha2("edited", 256)})
+        .drop("text", "edited")
+        .withColumns({f"next_{name}": following(name, order) for name in ("fingerprint", "sha256")})
+        .where("NOT is_guest")
+        .select(
+            *("doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint"),
+            likeness("fingerprint", "edited_fingerprint", F.expr("sha256 = edited_sha256")).alias("near_edited"),
+            likeness("fingerprint", "next_fingerprint", F.expr("sha256 = next_sha256")).alias("near_next"),
+        )
+    )
 
 
 def as_text(signatures: Column | str) -> Column:
