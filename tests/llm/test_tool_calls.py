@@ -2,6 +2,7 @@
 
 import json
 import random
+from decimal import Decimal
 from graphlib import CycleError, TopologicalSorter
 
 import pytest
@@ -11,7 +12,7 @@ from pyspark.sql.types import ArrayType
 from tests.llm.support import by_id, documents, runs_python, with_clashes
 from tests.support import rows_of
 from vouchline.llm import call_order
-from vouchline.llm.json_schema import conforms, parse_json
+from vouchline.llm.json_schema import conforms
 from vouchline.llm.tables import CORPUS
 from vouchline.llm.tool_calls import CALL, RESULT, format_chats
 from vouchline.sources.literals import few_rows
@@ -74,6 +75,73 @@ def test_messages_are_canonical_json(spark):
     ]
 
 
+def spelled_by_hand(number: Decimal) -> str:
+    mantissa, exponent = f"{number:e}".split("e")
+    digits, ending = (f"{number:f}", "") if -7 < int(exponent) < 21 else (mantissa, f"e{exponent}")
+    return (digits.rstrip("0").rstrip(".") if "." in digits else digits) + ending if number else "0"
+
+
+def formatted_by_hand(text: str) -> tuple[str, str | None]:
+    """The arguments as a message holds them, and their problem."""
+    numbers = []
+
+    def distinct_keys(pairs: list) -> dict:
+        if len(dict(pairs)) < len(pairs):
+            raise ValueError
+        return dict(pairs)
+
+    def written(value) -> str:
+        if isinstance(value, dict):
+            return "{" + ",".join(f"{written(key)}:{written(value[key])}" for key in sorted(value)) + "}"
+        if isinstance(value, list):
+            return "[" + ",".join(map(written, value)) + "]"
+        if isinstance(value, Decimal):
+            numbers.append(value)
+            return spelled_by_hand(value)
+        return json.dumps(value, ensure_ascii=False, allow_nan=False).encode().decode()
+
+    def is_portable(number: Decimal) -> bool:
+        digits = "".join(map(str, number.as_tuple().digits)).strip("0")
+        is_long = -(2**63) <= number < 2**63 and number == int(number)
+        return is_long or len(digits) <= 17 and abs(number.adjusted()) <= 307
+
+    try:
+        canonical = written(json.loads(text, parse_int=Decimal, parse_float=Decimal, object_pairs_hook=distinct_keys))
+    except ValueError:
+        return json.dumps(text, ensure_ascii=False), "malformed_arguments"
+    return canonical, None if all(map(is_portable, numbers)) else "unportable_number"
+
+
+def test_generated_and_damaged_arguments_come_out_as_a_plain_formatter_gives_them(spark):
+    chance = random.Random(0)
+    scalars = [
+        *"100 1e2 100.0 1E+2 0.1e3 -0 -0.0e5 0.000001 1e-7 12.50 1e20 1e21 2e23 0.30000000000000004 1e007".split(),
+        *"9223372036854775807 9223372036854775808 -9223372036854775808 1e307 1e400 1e-400 true null".split(),
+        *("1234567890" * 4 + "123", "7" * 2_000, '"1e2"', '"a\\"1.0"', '"\\\\"', '"\\u00e9\\ud83d\\ude42"', '""'),
+    ]
+
+    def value(depth: int) -> str:
+        items = [value(depth - 1) for _ in range(chance.randrange(4) if depth else 0)]
+        members = (f'"{chance.choice("abcdefg12")}" : {item}' for item in items)
+        return chance.choice([f"[{' , '.join(items)}]", f"{{{','.join(members)}}}"] if items else scalars)
+
+    def damaged(text: str) -> str:
+        place = chance.randrange(len(text) + 1)
+        return text[:place] + chance.choice(["", *'[]{},:".-0 ']) + text[place + chance.randrange(2) :]
+
+    texts = [*scalars, *(value(3) for _ in range(400))]
+    texts += [*map(damaged, texts), '{"a":1}] junk', '{"a":1},"x"]', "1,2", "{1:2}", "01", "NaN", '"\\ud800"', "", " "]
+    texts.append('{"arguments":null}')
+    events = [call(0, "k", arguments=text, conversation=key) for key, text in enumerate(texts)]
+    chat = formatted(spark, events + [result(1, "k", conversation=key) for key in range(len(texts))])
+    start = '{"role":"assistant","tool_calls":[{"function":{"arguments":'
+    end = ',"name":"anything"},"id":"k","type":"function"}]}'
+    found = rows_of(chat.where(F.col("role") == CALL), "conv_id", "message", "problem")
+    for text, (_, message, problem) in zip(texts, found, strict=True):
+        arguments, expected_problem = formatted_by_hand(text)
+        assert (message, problem) == (start + arguments + end, expected_problem), text
+
+
 def test_random_dependencies_are_ordered_or_found_unresolvable(spark):
     chance, events, graphs = random.Random(0), [], {}
     for conversation in range(150):
@@ -161,6 +229,7 @@ def test_empty_table(spark):
 
 def test_arguments_are_held_to_every_keyword_of_the_schema(spark):
     valid = [{}, {"days": None}, {"days": 7.0}, {"units": ["C", None]}, {"at": {"exact": True, "x": 1e30}}, {"at": 3}]
+    valid.append({"units": [1.0]})
     invalid = [
         *({"city": city} for city in (None, 12, "L", "lima")),
         *({"days": days} for days in (0, 8, 1.5, "3", True)),
@@ -169,7 +238,7 @@ def test_arguments_are_held_to_every_keyword_of_the_schema(spark):
         {"other": 1},
     ]
     texts = [json.dumps({"city": "Lima", **fields}) for fields in valid + invalid] + ["{}", "[]", "null"]
-    parsed = documents(spark, texts).withColumn("value", parse_json("text"))
+    parsed = documents(spark, texts).withColumn("value", F.parse_json("text"))
     verdicts = by_id(parsed.withColumn("verdict", conforms(F.col("value"), WEATHER)), "verdict")
     assert verdicts == [True] * len(valid) + [False] * (len(invalid) + 3)
     with pytest.raises(ValueError, match="oneOf"):

@@ -2,7 +2,7 @@
 
 The keywords are those that tool definitions use: ``type``, ``enum``, ``properties``, ``required``,
 ``additionalProperties``, ``items``, ``pattern`` and the bounds on numbers, lengths and items. Annotations are ignored.
-Any other keyword is refused, so that no constraint passes unchecked.
+Any other keyword is refused, so that no constraint passes unchecked. Numbers meet their bounds as doubles.
 """
 
 import json
@@ -13,6 +13,8 @@ from functools import reduce
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from vouchline.llm.canonical_json import canonical_json
+
 ANNOTATIONS = {"$comment", "$schema", "default", "description", "examples", "format", "title"}
 # How ``schema_of_variant`` begins for each JSON type.
 VARIANT_TYPES = {
@@ -35,12 +37,6 @@ BOUNDS = {
 }
 
 
-def parse_json(text: Column | str) -> Column:
-    """A variant; null if ``text`` is not one JSON value or repeats a key. Brackets make Spark read it to its end."""
-    values = _items(F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))))
-    return F.when(F.array_size(values) == 1, F.get(values, 0))
-
-
 def conforms(value: Column, schema: Mapping | bool) -> Column:
     """Whether the variant ``value``, which is not SQL's null, satisfies ``schema``."""
     if isinstance(schema, bool):
@@ -54,7 +50,7 @@ def _check(value: Column, keyword: str, schema: Mapping) -> Column:
     if keyword == "type":
         return reduce(operator.or_, (_is(value, kind) for kind in ([wanted] if isinstance(wanted, str) else wanted)))
     if keyword == "enum":
-        return F.to_json(value).isin([F.to_json(F.parse_json(F.lit(json.dumps(choice)))) for choice in wanted])
+        return reduce(operator.or_, (_equals(value, choice) for choice in wanted), F.lit(False))
     kind, holds = _constraint(value, keyword, schema)
     return ~_is(value, kind) | holds
 
@@ -81,6 +77,12 @@ def _constraint(value: Column, keyword: str, schema: Mapping) -> tuple[str, Colu
     raise ValueError(f"the schema keyword {keyword!r} is not supported")
 
 
+def _equals(value: Column, choice) -> Column:
+    if isinstance(choice, str):
+        return _is(value, "string") & (value.try_cast("string") == choice)
+    return canonical_json(F.to_json(value)) == canonical_json(F.lit(json.dumps(choice)))
+
+
 def _is(value: Column, kind: str) -> Column:
     if kind == "integer":
         return _is(value, "number") & (value.try_cast("double") % 1 == 0)

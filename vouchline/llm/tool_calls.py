@@ -10,8 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vouchline.llm.call_order import topological_order
+from vouchline.llm.canonical_json import canonical_json, has_portable_numbers, with_lower_case_escapes
 from vouchline.llm.columns import or_empty
-from vouchline.llm.json_schema import conforms, parse_json
+from vouchline.llm.json_schema import conforms
 from vouchline.operators.relational import lookup, union_all
 from vouchline.operators.sequences import number_rows
 from vouchline.sources.scratch import materialize
@@ -20,6 +21,7 @@ CALL, RESULT = "tool_call", "tool_result"
 SPEAKERS = ("system", "user", "assistant")
 LAST_TURN = 2**63 - 1
 TURNS_PER_BLOCK_BITS = 8
+ARGUMENTS_KEY = '{"arguments":'
 
 
 def format_chats(events: DataFrame, tools: Mapping[str, Mapping]) -> DataFrame:
@@ -32,12 +34,13 @@ def format_chats(events: DataFrame, tools: Mapping[str, Mapping]) -> DataFrame:
 
     Events keep the order of their turns, except that a result moves to its call, and a call behind what it depends
     on. Null turns come last; ties go by call id and then by message. Events with a null ``conv_id`` form one
-    conversation. ``message`` has sorted keys at every depth and no spare white space; a null text counts as empty.
+    conversation. ``message`` is ``canonical_json``; a null text counts as empty. An empty table gives no rows.
 
     No event is dropped, repeated ones included. ``problem`` is null or the first that applies of ``unknown_role``,
     ``missing_id``, ``repeated_id``, ``orphan_result``, ``unanswered_call``, ``unresolved_dependency`` (on an unknown
     call or a circle of calls; such a call keeps its turn), ``unknown_tool``, ``malformed_arguments`` (which are then
-    kept as a string) and ``invalid_arguments``.
+    kept as a string), ``unportable_number`` (one that most readers would round; the message has all of its digits) and
+    ``invalid_arguments``.
     """
     events = events.select("conv_id", "turn", "role", "text", "call_id", "tool", "depends_on").withColumns(
         {"link": _link(F.col("call_id")), "logged_at": F.coalesce(F.col("turn").cast("long"), F.lit(LAST_TURN))}
@@ -51,10 +54,11 @@ def format_chats(events: DataFrame, tools: Mapping[str, Mapping]) -> DataFrame:
     step = F.when(is_call | is_result, 2 * F.zeroifnull("depth") + F.when(is_call, 1).otherwise(2)).otherwise(0)
     messages = (
         union_all(events.where(~is_call & ~is_result), linked)
-        .withColumn("arguments", F.when(is_call, parse_json("text")))
+        .withColumn("canonical", F.when(is_call, canonical_json("text")))
+        .withColumn("arguments", F.try_parse_json("canonical"))
         .select(
             *("conv_id", "turn", "role", "call_id"),
-            _message(is_call, is_result).alias("message"),
+            with_lower_case_escapes(_message(is_call, is_result)).alias("message"),
             _problem(is_call, is_result, tools).alias("problem"),
             F.to_json(F.array("conv_id")).alias("conversation"),
             F.coalesce("slot", "logged_at").alias("slot"),
@@ -81,14 +85,16 @@ def _ordered_calls(calls: DataFrame) -> DataFrame:
 
 
 def _message(is_call: Column, is_result: Column) -> Column:
-    """A variant holds an object's keys in sorted order, which makes the arguments canonical too."""
+    """Canonical arguments are JSON text already, so they replace a null in the finished message."""
     text, call_id = or_empty("text"), F.col("call_id")
-    function = _sorted(name=F.col("tool"), arguments=F.coalesce("arguments", text.cast("variant")))
+    function = _sorted(name=F.col("tool"), arguments=F.when(F.isnull("canonical"), text))
     call = _sorted(id=call_id, type=F.lit("function"), function=function)
     result = _sorted(role=F.lit("tool"), tool_call_id=call_id, name=F.col("called"), content=text)
     keep_nulls = {"ignoreNullFields": "false"}
+    calling = F.to_json(_sorted(role=F.lit("assistant"), tool_calls=F.array(call)), keep_nulls)
+    arguments = F.concat_ws("", F.lit(ARGUMENTS_KEY), "canonical")
     return (
-        F.when(is_call, F.to_json(_sorted(role=F.lit("assistant"), tool_calls=F.array(call)), keep_nulls))
+        F.when(is_call, F.replace(calling, F.lit(f"{ARGUMENTS_KEY}null"), arguments))
         .when(is_result, F.to_json(result, keep_nulls))
         .otherwise(F.to_json(_sorted(role=F.col("role"), content=text), keep_nulls))
     )
@@ -109,6 +115,7 @@ def _problem(is_call: Column, is_result: Column, tools: Mapping[str, Mapping]) -
         .when(F.col("results").isNull(), "unanswered_call")
         .when(F.col("unresolved"), "unresolved_dependency")
         .when(~F.col("tool").isin(list(tools)).eqNullSafe(True), "unknown_tool")
-        .when(F.col("arguments").isNull(), "malformed_arguments")
+        .when(F.col("canonical").isNull(), "malformed_arguments")
+        .when(~has_portable_numbers("canonical"), "unportable_number")
         .when(~F.coalesce(*checks, F.lit(False)), "invalid_arguments")
     )
