@@ -1,13 +1,15 @@
 """The corpus tables, each at ``<folder>/<name>.parquet``."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import ArrayType, FloatType
 
-from vouchline.sources.schemas import LONG, TEXT, conform, schema
+from vouchline.sources.schemas import INT, LONG, TEXT, conform, schema
 
 CORPUS = {
     "documents": schema(doc_id=LONG, text=TEXT, lang=TEXT, source=TEXT, n_chars=LONG),
     "pages": schema(page_id=LONG, url=TEXT, html=TEXT),
     "conversations": schema(conv_id=LONG, turn=LONG, role=TEXT, text=TEXT),
+    "embeddings": schema(vec_id=LONG, embedding=ArrayType(FloatType()), label=INT),
 }
 
 

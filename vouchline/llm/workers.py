@@ -2,6 +2,7 @@
 
 import os
 from collections.abc import Callable, Iterable
+from functools import cached_property
 from operator import itemgetter
 from pathlib import Path
 
@@ -41,6 +42,20 @@ class Memo(dict):
         return result
 
 
+class PerTask:
+    """Builds its ``value`` on first use. Each task unpickles one of its own, so the value is freed with the task.
+
+    Spark reuses its Python workers, and whatever they cache for good burdens every later stage of a job.
+    """
+
+    def __init__(self, build: Callable):
+        self._build = build
+
+    @cached_property
+    def value(self):
+        return self._build()
+
+
 def matches_in(text: str, pattern) -> Iterable[str]:
     """The whole matches of a compiled ``pattern``. A list is faster, but takes many times the size of a long text."""
     if len(text) > LONG_TEXT or pattern.groups:
