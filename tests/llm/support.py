@@ -1,14 +1,17 @@
 """Small corpora. All texts, addresses and ids in these tests are made up."""
 
+import math
 import random
 import re
 import tracemalloc
 from collections.abc import Callable, Sequence
 from pathlib import Path
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from vouchline.llm.columns import WORD
 from vouchline.llm.tables import CORPUS
@@ -60,6 +63,21 @@ def documents(
     return few_rows(spark, rows, CORPUS["documents"]).repartition(3)
 
 
+def embeddings(spark: SparkSession, vectors: Sequence, ids: Sequence | None = None) -> DataFrame:
+    rows = [(key, vector, None) for key, vector in zip(ids or range(len(vectors)), vectors, strict=True)]
+    return few_rows(spark, rows, CORPUS["embeddings"]).repartition(3)
+
+
+def unusable_vectors(dimensions: int) -> list:
+    flawed = ([0.5] * (dimensions - 1) + [last] for last in (None, math.nan, math.inf, -math.inf))
+    return [None, [], [0.5] * (dimensions + 1), *flawed]
+
+
+def write_corpus(folder: Path, table: str, rows: list[dict]) -> Path:
+    pq.write_table(pa.Table.from_pylist(rows, to_arrow_schema(CORPUS[table])), folder / f"{table}.parquet")
+    return folder
+
+
 def with_clashes(rows: DataFrame, *names: str) -> DataFrame:
     """``rows`` with further columns under names that an operator might use for itself."""
     return rows.withColumns({name: F.lit("mine") for name in (*names, "row", "count", "with.dot")})

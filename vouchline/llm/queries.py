@@ -1,18 +1,23 @@
-"""The operators applied to a folder's whole corpus tables, as reports of one row per document or page."""
+"""The operators applied to a folder's whole corpus tables, as reports of one row per document, page or vector."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vouchline.llm import bpe
 from vouchline.llm.boilerplate import LARGE_SITE_RATIO, drop_boilerplate
+from vouchline.llm.clustering import cluster_vectors
 from vouchline.llm.jaccard import similarity_classes
+from vouchline.llm.language import identify_language, train_language_model
 from vouchline.llm.mixing import Mix, cycled_weights, plan_mix
 from vouchline.llm.quality import judge_quality
 from vouchline.llm.secret_scan import BASE_RULES, find_secrets
 from vouchline.llm.tables import read_corpus
 from vouchline.llm.token_counts import count_tokens
+from vouchline.llm.vector_codes import compress, train_codebooks
+from vouchline.llm.vectors import digest
 from vouchline.llm.web import shown_lines, url_host
 from vouchline.llm.workers import tokenizer_file
+from vouchline.operators.dimensions import broadcast_bytes, join_dimension
 from vouchline.sources.scratch import materialize
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -79,6 +84,45 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def embedding_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Each 64-dimensional vector's cluster, one of eight, with the inertia of that cluster and of all."""
+    found = cluster_vectors(read_corpus(spark, folder, "embeddings"), dimensions=64, clusters=8, iterations=10, seed=3)
+    members = materialize(found.members.select("vec_id", "cluster", "distance", "n_compared"))
+    digests = F.lit([digest(centroid) for centroid in found.centroids]).cast("array<string>")
+    return _with_group_sum(members, "cluster", "distance", "cluster_inertia").select(
+        *("vec_id", "cluster", "distance", "cluster_inertia"),
+        members.agg(F.sum("distance")).scalar().alias("inertia"),
+        F.get(digests, "cluster").alias("centroid_sha256"),
+        "n_compared",
+    )
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's likeliest language. A quarter of them are ``held_out`` from training, to measure accuracy on."""
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
+    docs = read_corpus(spark, folder, "documents").withColumn("held_out", held_out)
+    model = train_language_model(docs.where("NOT held_out"))
+    return identify_language(docs, model).select("doc_id", "held_out", "lang_pred", "score")
+
+
+def embedding_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Each vector's code of sixteen parts and its error, with that of its label and a digest of the codebooks."""
+    embeddings = read_corpus(spark, folder, "embeddings")
+    codebooks = train_codebooks(embeddings, parts=16, entries=64, iterations=2)
+    codes = materialize(compress(embeddings, codebooks).drop("embedding"))
+    return _with_group_sum(codes, "label", "error", "label_error").select(
+        *("vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error"),
+        F.lit(digest(codebooks.entries)).alias("codebooks_sha256"),
+    )
+
+
+def _with_group_sum(vectors: DataFrame, group: str, value: str, name: str) -> DataFrame:
+    """Add the sum of ``value`` over each row's group, nulls together. A window would give a group to one task."""
+    keyed = vectors.withColumn("group_key", F.to_json(F.array(group)))
+    sums = materialize(keyed.groupBy("group_key").agg(F.sum(value).alias(name)))
+    return join_dimension(keyed, sums, "group_key", F.xxhash64("vec_id"), broadcast_bytes(sums))
+
+
 def _secrets_of(*kinds: str) -> Column:
     return F.filter("secrets", lambda span: span["kind"].isin(*kinds))
 
