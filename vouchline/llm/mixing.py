@@ -62,7 +62,7 @@ def plan_mix(
 
     A null source is a source like any other. One without a positive weight gets nothing, and repeated weights add up.
     A document whose size is null or 0 is never taken. Rows that agree in ``doc_id`` and ``source``, null or not, are
-    parts of one document and are taken together.
+    parts of one document and are taken together. Further columns play no part, and an empty table gives an empty plan.
     """
     tokens = F.greatest(word_count("text") if size is None else size.cast("long"), F.lit(0))
     sized = docs.select("doc_id", "source", _source_key(), tokens.alias("size"))

@@ -67,7 +67,8 @@ def find_secrets(docs: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES, text: s
     """Add ``secrets``: a list of ``(kind, start, value_start, end)``, by start and then in the order of the rules.
 
     Offsets count code points and the end is exclusive. Each rule takes its leftmost, longest matches that do not
-    overlap; matches of different rules may. A null or empty text gets an empty list.
+    overlap; matches of different rules may. A null or empty text gets an empty list. A column ``secrets`` is replaced,
+    and an empty table stays empty.
     """
     scanner = Scanner(rules)
     return docs.withColumn("secrets", per_value(docs, ArrayType(SPAN), lambda: scanner.spans)(readable(text)))

@@ -31,6 +31,7 @@ def count_tokens(docs: DataFrame, model_file: str | PathLike, text: str = "text"
 
     Pieces, scores and normalization come from a SentencePiece model. For a unigram model the count is its encoder's.
     Any other model is read as if it were one, so the count need not be that of, say, its merges.
+    A column ``n_tokens`` is replaced, and an empty table stays empty.
     """
     model = Path(model_file).read_bytes()
     return docs.withColumn("n_tokens", per_value(docs, LONG, lambda: _counter(model).count)(readable(text)))

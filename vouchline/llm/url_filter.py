@@ -43,7 +43,8 @@ def judge_urls(pages: DataFrame, blocklist: DataFrame, rules: Sequence[SiteRule]
 
     The longest rule that fits decides, of equally long ones the first. Without one, ``rule`` is null and a page is
     blocked exactly if its canonical address is that of some ``url`` in ``blocklist``, which may repeat itself. An
-    address that is null or lacks ``://`` has an empty host and path, is never listed and is allowed.
+    address that is null or lacks ``://`` has an empty host and path, is never listed and is allowed. Columns with the
+    names of the added ones are replaced, and an empty table stays empty.
     """
     addresses = blocklist.select(canonical_url("url").alias("canonical_url")).distinct().dropna()
     listed, measured = materialize_and_measure(addresses, count=F.count("*"))
