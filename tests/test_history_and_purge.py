@@ -114,7 +114,7 @@ def test_archiving_keeps_the_newest_days_and_what_an_unfinished_day_needs(spark,
         main(["archive", "--store", store.folder, "--keep", "0"])
     assert copies_in(store.participants) == days[2:]
     assert len(copies_in(store.cohort)) == 1
-    assert len(copies_in(history_table(store))) == 4
+    assert len(history_table(store).commits()) == 4
     assert rows_of(participants_as_of(store, AS_OF)) == rows_of(store.participants.read(), *RECORD)
     assert values_of(participants_as_of(store, at("01-01")), "applicant_id") == ["cy"]
     main(["participants-as-of", "--store", store.folder, "--as-of", "2024-04-03T12:00"])
