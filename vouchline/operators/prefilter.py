@@ -20,10 +20,14 @@ BITS_PER_BLOCK = 64 * WORDS_PER_BLOCK
 BYTES_PER_BLOCK = 8 * WORDS_PER_BLOCK + 80
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The size that Spark plans with, which for a table of files takes no job to find."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
 def is_broadcast_anyway(rows: DataFrame) -> bool:
     """Whether Spark knows ``rows`` to be so small that no join will shuffle them."""
-    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return size <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 def possible_matches(rows: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
