@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import ArrayType, FloatType
 
+from vouchline.operators.prefilter import estimated_bytes
 from vouchline.sources.schemas import INT, LONG, TEXT, conform, schema
 
 CORPUS = {
@@ -11,8 +12,16 @@ CORPUS = {
     "conversations": schema(conv_id=LONG, turn=LONG, role=TEXT, text=TEXT),
     "embeddings": schema(vec_id=LONG, embedding=ArrayType(FloatType()), label=INT),
 }
+ROW_GROUP_BYTES = 128 * 2**20
+LEAST_BYTES_PER_TASK = 3 * 2**20
 
 
 def read_corpus(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The declared columns of a table; ``SchemaMismatch`` if it lacks one."""
-    return conform(spark.read.parquet(f"{folder}/{name}.parquet"), CORPUS[name], name)
+    stored = spark.read.parquet(f"{folder}/{name}.parquet")
+    rows = conform(stored, CORPUS[name], name)
+    # A lone file of one row group is read by a single task, which would then do all the work on its texts.
+    size = estimated_bytes(stored)
+    tasks = min(spark.sparkContext.defaultParallelism, size // LEAST_BYTES_PER_TASK)
+    is_lone = size <= ROW_GROUP_BYTES and len(stored.inputFiles()) == 1
+    return rows.repartition(tasks, rows.columns[0]) if is_lone and tasks > 1 else rows
