@@ -39,9 +39,15 @@ def numbered(start: int, stop: int) -> str:
 @pytest.fixture
 def attendance(monkeypatch):
     """Counts the texts that the last join sent to its exact comparisons."""
-    plans, meetings = [], verification._meetings
-    monkeypatch.setattr(verification, "_meetings", lambda *given: plans.append(meetings(*given)) or plans[-1])
-    return lambda: plans[-1].count()
+    counts, meetings = [], verification._meetings
+
+    def counted(*given):
+        planned = meetings(*given)
+        counts.append(planned.count())
+        return planned
+
+    monkeypatch.setattr(verification, "_meetings", counted)
+    return lambda: counts[-1]
 
 
 def test_threshold_is_inclusive_links_chain_and_odd_rows_have_classes(spark):
