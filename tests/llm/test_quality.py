@@ -2,14 +2,26 @@
 
 import base64
 import random
+from itertools import pairwise
 
 from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from zstandard import ZstdCompressor
 
-from tests.llm.support import ODD_TEXTS, by_id, documents, edited, prose, stored_rows, with_clashes, words_of
+from tests.llm.support import (
+    ODD_TEXTS,
+    by_id,
+    documents,
+    edited,
+    prose,
+    runs_python,
+    stored_rows,
+    with_clashes,
+    words_of,
+)
 from tests.support import rows_of
+from vouchline.llm import quality
 from vouchline.llm.quality import DEFAULT_RULES, judge_quality, keep_prose, measure
 from vouchline.llm.queries import document_quality
 
@@ -107,3 +119,29 @@ def test_neither_many_copies_nor_a_larger_language_set_the_limits_for_others(spa
     assert by_id(judge_quality(docs), "kept") == [True] * 100 + [False] * 400 + [True] * 30
     assert keep_prose(docs).count() == 130
     assert keep_prose(docs.where("lang = 'en'").drop("lang")).count() == 100
+
+
+def test_limits_narrow_gradually_as_a_language_gains_texts(spark):
+    junk, sizes = prose(100, 130).replace(" ", "### "), range(1, 41)
+    rows = [(junk if seed == size else prose(seed, 200), str(size)) for size in sizes for seed in range(size + 1)]
+    judged = judge_quality(documents(spark, *zip(*rows, strict=True)), language="source").where(F.col("text") == junk)
+    _, lowest, kept = zip(*rows_of(judged.selectExpr("int(source)", "lowest_ratio", "kept")), strict=True)
+    assert lowest[0] < lowest[5] < lowest[-1]
+    assert max(abs(after - before) for before, after in pairwise(lowest[9:])) < 0.01
+    assert not any(kept[14:])
+
+
+def test_each_text_is_measured_once(spark, monkeypatch):
+    calls = spark.sparkContext.accumulator(0)
+    monkeypatch.setattr(quality, "ZstdCompressor", lambda level: Counting(level))
+
+    class Counting:
+        def __init__(self, level: int):
+            self._compressor = ZstdCompressor(level)
+
+        def compress(self, data: bytes) -> bytes:
+            calls.add(1)
+            return self._compressor.compress(data)
+
+    kept = keep_prose(documents(spark, [prose(seed, 100) for seed in range(30)]))
+    assert (kept.count(), calls.value, runs_python(kept)) == (30, 30, False)

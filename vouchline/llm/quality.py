@@ -2,85 +2,61 @@
 
 Prose compresses to a share of its size that depends mostly on its length. Templates and loops compress far better,
 and encoded or random data far worse. A text is measured as a whole, which finds repeats at any distance, and in fixed
-chunks, which finds bad stretches that average out. What is usual at each length is learned from the texts themselves,
-language by language.
+chunks, which finds bad stretches that average out. Python sees each text once. What is usual at each length is then
+fitted to the stored measures, language by language, and the verdicts are plain SQL.
 """
 
-from collections import Counter, defaultdict
-from dataclasses import dataclass, replace
+from collections import Counter
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 from zstandard import ZstdCompressor
 
-from vouchline.llm.columns import readable
+from vouchline.functions.choices import first_true
+from vouchline.llm.bloom import BloomFilter
+from vouchline.llm.columns import readable, text_key
+from vouchline.llm.compression_bands import BandRules, with_fitted_limits
 from vouchline.llm.jaccard.shingles import shingles
 from vouchline.llm.workers import per_value
 from vouchline.sources.schemas import DOUBLE, LONG, schema
+from vouchline.sources.scratch import materialize, materialize_result
 
 SYMBOLS = b"#*$%&|<>"
 WHITE_SPACE = b" \t\n\v\f\r"
 REPEAT_WINDOW = 3
 COMPRESSION_LEVEL = 3
-BINS_PER_DOUBLING = 2
 FAMILY_WINDOW = 5
-QUARTILE_RANGE_IN_DEVIATIONS = 1.349
-OBSERVATION = schema(script=LONG, family=LONG, length=LONG, ratio=DOUBLE)
 MEASURES = schema(
     n_words=LONG,
     word_chars=LONG,
     n_symbols=LONG,
     n_dup_lines=LONG,
     n_repeat_words=LONG,
+    n_bytes=LONG,
+    bytes_per_character=LONG,
+    least_shingle=LONG,
     compression_ratio=DOUBLE,
-    lowest_ratio=DOUBLE,
-    highest_ratio=DOUBLE,
-    n_chunks=LONG,
-    n_repetitive_chunks=LONG,
-    n_incompressible_chunks=LONG,
-)
-# Length in bytes, with the lowest and the highest compressed share that prose in any script has at that length.
-PROSE_BANDS = (
-    (64, 0.60, 1.30),
-    (256, 0.35, 1.00),
-    (1024, 0.27, 0.76),
-    (4096, 0.22, 0.68),
-    (16384, 0.18, 0.62),
-    (65536, 0.15, 0.58),
+    chunk_ratios=ArrayType(DOUBLE),
 )
 
 
 @dataclass(frozen=True)
-class QualityRules:
-    """Limits for a text that is kept.
+class QualityRules(BandRules):
+    """Limits for a text that is kept, besides those on its compression ratios.
 
     Attributes:
         min_words: It has at least this many words.
         max_repeat_percent: At most this share of them lie in three-word windows that occur twice or more.
-        bands: Rows of length, lowest and highest ratio, by length. Between them limits follow the length's logarithm.
-            Fitted limits lie within these.
-        chunk_bytes: The size of the chunks. The last one ends with the text, and so may overlap the one before.
-        max_bad_chunk_share: At most this share of the chunks lie outside the band for their size.
-        max_deviations: A fitted band reaches this many standard deviations from the median, as the quartiles give them.
-        min_deviation: The least standard deviation, as a share of the median.
-        min_bin_texts: A length bin with fewer texts takes its limits from the language's other bins.
+        max_bad_chunk_share: At most this share of its chunks lie outside the band for their size.
     """
 
     min_words: int = 50
     max_repeat_percent: int = 50
-    bands: tuple[tuple[int, float, float], ...] = PROSE_BANDS
-    chunk_bytes: int = 2048
     max_bad_chunk_share: float = 0.25
-    max_deviations: float = 3.5
-    min_deviation: float = 0.01
-    min_bin_texts: int = 20
-
-    def band(self, length: int) -> tuple[float, float]:
-        lengths, *limits = zip(*self.bands, strict=True)
-        lowest, highest = (float(np.interp(np.log(max(length, 1)), np.log(lengths), limit)) for limit in limits)
-        return lowest, highest
 
 
 DEFAULT_RULES = QualityRules()
@@ -89,129 +65,94 @@ DEFAULT_RULES = QualityRules()
 def judge_quality(
     docs: DataFrame, rules: QualityRules = DEFAULT_RULES, text: str = "text", language: str = "lang"
 ) -> DataFrame:
-    """Add the ``MEASURES``, ``base_failed`` (by the word rules alone), ``kept`` and the first ``reason`` against it.
+    """``measure_quality`` and then ``judge_measured``. Drop the text between the two if it need not be stored."""
+    return judge_measured(measure_quality(docs, rules, text), rules, language)
 
-    Words are separated by ASCII white space. A null text counts as empty: it has no words, no ratio and is too short.
-    A text shorter than a chunk has no chunks.
 
-    ``docs`` are read twice, first to fit the bands of each language and script. Null languages form one language, as
-    do all rows if there is no such column. A language with too few texts of any length is judged by ``rules.bands``.
+def measure_quality(docs: DataFrame, rules: QualityRules = DEFAULT_RULES, text: str = "text") -> DataFrame:
+    """Add the ``MEASURES`` of each whole text, in place of any columns of those names. An empty table stays empty.
+
+    Words are separated by ASCII white space. A null text counts as empty: it has no words and no ratio. A text shorter
+    than a chunk has no chunks.
     """
-    texts = F.struct(readable(text).alias("text"), _language(docs, language).alias("language"))
-    fitted = _fitted_rules(docs.select(texts.alias("texts")).select("texts.*"), rules)
+    measured = per_value(docs, MEASURES, lambda: partial(measure, rules, ZstdCompressor(COMPRESSION_LEVEL)))
+    measures = measured(readable(text))
+    return docs.withColumns({name: measures[name] for name in MEASURES.names})
+
 
-    def measure_by_language(compressor: ZstdCompressor, row: dict) -> dict:
-        return measure(fitted.get((row["language"], _script(row["text"])), rules), compressor, row["text"])
+def judge_measured(measured: DataFrame, rules: QualityRules = DEFAULT_RULES, language: str = "lang") -> DataFrame:
+    """Add ``base_failed`` (by the word rules alone), ``kept``, the first ``reason`` against it and what decided that.
 
-    measured = per_value(docs, MEASURES, lambda: partial(measure_by_language, ZstdCompressor(COMPRESSION_LEVEL)))(texts)
+    These replace any columns of their names: ``lowest_ratio``, ``highest_ratio``, ``n_chunks``,
+    ``n_repetitive_chunks`` and ``n_incompressible_chunks``. A null or empty text is too short, and a ratio right at a
+    limit passes. Repeated rows get the same verdict, and an empty table stays empty.
+
+    The bands of each language and script are fitted to all its texts that pass the word rules. Null languages form one
+    language, as do all rows if there is no such column. Near copies mostly share their least shingle and count once.
+    """
     failures = _failures(rules)
-    reason = F.coalesce(*(F.when(failed, name) for name, failed in failures.items()))
-    verdict = {"base_failed": failures["too_short"] | failures["repeated_words"], "kept": reason.isNull()}
-    return docs.withColumns({name: measured[name] for name in MEASURES.names}).withColumns(verdict | {"reason": reason})
+    base_failed = failures["too_short"] | failures["repeated_words"]
+    observed = materialize(measured).select(
+        F.struct("*").alias("row"),
+        F.xxhash64(_language(measured, language), "bytes_per_character").alias("kind"),
+        F.col("least_shingle").alias("family"),
+        "n_bytes",
+        F.when(~base_failed, F.col("compression_ratio")).alias("ratio"),
+    )
+    chunks = F.col("row.chunk_ratios")
+    findings = {
+        "lowest_ratio": F.col("lowest"),
+        "highest_ratio": F.col("highest"),
+        "n_chunks": F.size(chunks).cast("long"),
+        "n_repetitive_chunks": F.size(F.filter(chunks, lambda ratio: ratio < F.col("chunk_lowest"))).cast("long"),
+        "n_incompressible_chunks": F.size(F.filter(chunks, lambda ratio: ratio > F.col("chunk_highest"))).cast("long"),
+    }
+    row = F.col("row")
+    for name, finding in findings.items():
+        row = row.withField(name, finding)
+    limited = with_fitted_limits(observed, rules).select(F.inline(F.array(row)))
+    reason = first_true(failures)
+    return limited.withColumns({"base_failed": base_failed, "kept": reason.isNull(), "reason": reason})
 
 
 def keep_prose(
     docs: DataFrame, rules: QualityRules = DEFAULT_RULES, text: str = "text", language: str = "lang"
 ) -> DataFrame:
-    """The rows that ``judge_quality`` keeps, unchanged."""
-    rows = docs.select(F.struct("*").alias("row"), F.col(text).alias("text"), _language(docs, language).alias("lang"))
-    judged = judge_quality(rows, rules)
-    return judged.where("kept").select("row.*")
+    """The rows that ``judge_quality`` keeps, unchanged. No text is stored, and hardly any kept one is shuffled."""
+    lang = _language(docs, language)
+    key = text_key(F.concat_ws(" ", lang, text))
+    keyed = docs.select(F.struct("*").alias("row"), key.alias("key"), F.col(text).alias("text"), lang.alias("lang"))
+    measured = measure_quality(keyed.drop("row"), rules).drop("text")
+    rejected = materialize_result(lambda: judge_measured(measured, rules).where("NOT kept").select("key").distinct())
+    bloom, rows = BloomFilter.of(rejected, "key", rejected.count()), keyed.select("key", "row")
+    cleared = bloom.possible_hits(rows, "key").join(rejected, "key", "left_anti")
+    return bloom.sure_misses(rows, "key").union(cleared).select("row.*")
 
 
 def measure(rules: QualityRules, compressor: ZstdCompressor, text: str) -> dict:
-    """The ``MEASURES`` of one text."""
+    """The ``MEASURES`` of one text. Bytes per character tell Latin from Cyrillic or Arabic, and those from Chinese."""
     data = text.encode()
     words = data.split()
     lines = [line for line in data.split(b"\n") if line.strip()]
     size = rules.chunk_bytes
     starts = [min(start, len(data) - size) for start in range(0, len(data), size)] if len(data) >= size else []
-    chunk_ratios = [len(compressor.compress(data[start : start + size])) / size for start in starts]
-    lowest, highest = rules.band(len(data))
-    lowest_in_chunk, highest_in_chunk = rules.band(size)
     return {
         "n_words": len(words),
         "word_chars": len(text) - _occurrences(data, WHITE_SPACE),
         "n_symbols": _occurrences(data, SYMBOLS),
         "n_dup_lines": len(lines) - len(set(lines)),
         "n_repeat_words": _repeated_words(words),
+        "n_bytes": len(data),
+        "bytes_per_character": round(len(data) / max(len(text), 1)),
+        "least_shingle": int(shingles(data, FAMILY_WINDOW)[0]) >> 1,
         "compression_ratio": len(compressor.compress(data)) / len(data) if data else None,
-        "lowest_ratio": lowest,
-        "highest_ratio": highest,
-        "n_chunks": len(chunk_ratios),
-        "n_repetitive_chunks": sum(ratio < lowest_in_chunk for ratio in chunk_ratios),
-        "n_incompressible_chunks": sum(ratio > highest_in_chunk for ratio in chunk_ratios),
+        "chunk_ratios": [len(compressor.compress(data[start : start + size])) / size for start in starts],
     }
 
 
 def _language(docs: DataFrame, language: str) -> Column:
-    return (F.col(language) if language in docs.columns else F.lit(None)).cast("string")
-
-
-def _script(text: str) -> int:
-    """Bytes per character, which tell Latin from Cyrillic or Arabic, and those from the scripts of Asia."""
-    return round(len(text.encode()) / max(len(text), 1))
-
-
-def _fitted_rules(texts: DataFrame, rules: QualityRules) -> dict[tuple, QualityRules]:
-    """The rules by language and script, from the quartiles of the ratio of all texts that pass the word rules.
-
-    A family of copies counts once, or a much-copied text would become the norm for its length. Rounding bounds the
-    memory that exact quartiles take.
-    """
-    observe = per_value(texts, OBSERVATION, lambda: partial(_observe, rules, ZstdCompressor(COMPRESSION_LEVEL)))
-    point = F.struct(F.round(F.log2("length"), 3).alias("log_length"), F.round("ratio", 4).alias("ratio"))
-    bins = (
-        texts.select("language", observe("text").alias("observed"))
-        .select("language", "observed.*")
-        .groupBy("language", "script", F.floor(BINS_PER_DOUBLING * F.log2("length")).alias("bin"), "family")
-        .agg(F.min(point).alias("point"))
-        .groupBy("language", "script", "bin")
-        .agg(
-            F.count("point.ratio").alias("texts"),
-            F.median("point.log_length").alias("log_length"),
-            F.percentile("point.ratio", [0.25, 0.5, 0.75]).alias("quartiles"),
-        )
-        .where(F.col("texts") >= max(rules.min_bin_texts, 1))
-    )
-    bands = defaultdict(list)
-    for row in bins.collect():
-        lower, median, upper = row.quartiles
-        reach = rules.max_deviations * max((upper - lower) / QUARTILE_RANGE_IN_DEVIATIONS, rules.min_deviation * median)
-        bands[row.language, row.script].append((round(2**row.log_length), median - reach, median + reach))
-    return {key: _narrowed(rules, sorted(fitted)) for key, fitted in bands.items()}
-
-
-def _observe(rules: QualityRules, compressor: ZstdCompressor, text: str) -> dict:
-    """The ``OBSERVATION`` of one text, all null if the word rules reject it. Near copies mostly share a ``family``."""
-    data = text.encode()
-    words = data.split()
-    if len(words) < max(rules.min_words, 1) or 100 * _repeated_words(words) > rules.max_repeat_percent * len(words):
-        return {}
-    return {
-        "script": _script(text),
-        "family": int(shingles(data, FAMILY_WINDOW)[0]) >> 1,
-        "length": len(data),
-        "ratio": len(compressor.compress(data)) / len(data),
-    }
-
-
-def _narrowed(rules: QualityRules, bands: list[tuple[int, float, float]]) -> QualityRules:
-    """``rules`` with their own bands narrowed to the fitted ``bands``.
-
-    Longer texts compress better. So above the fitted lengths the lowest ratio falls, and below them the highest rises,
-    both in proportion to the rules' own.
-    """
-    fitted, shortest, longest = replace(rules, bands=tuple(bands)), bands[0][0], bands[-1][0]
-    narrowed = []
-    for length in sorted({length for length, _, _ in (*bands, *rules.bands)}):
-        (lowest, highest), (floor, ceiling) = fitted.band(length), rules.band(length)
-        if length > longest and floor < rules.band(longest)[0]:
-            lowest *= floor / rules.band(longest)[0]
-        if length < shortest and ceiling > rules.band(shortest)[1]:
-            highest *= ceiling / rules.band(shortest)[1]
-        narrowed.append((length, max(lowest, floor), min(highest, ceiling)))
-    return replace(rules, bands=tuple(narrowed))
+    """The language as JSON, in which null differs from every name."""
+    return F.to_json(F.array((F.col(language) if language in docs.columns else F.lit(None)).cast("string")))
 
 
 def _failures(rules: QualityRules) -> dict[str, Column]:

@@ -9,7 +9,7 @@ from vouchline.llm.clustering import cluster_vectors
 from vouchline.llm.jaccard import similarity_classes
 from vouchline.llm.language import identify_language, train_language_model
 from vouchline.llm.mixing import Mix, cycled_weights, plan_mix
-from vouchline.llm.quality import judge_quality
+from vouchline.llm.quality import judge_measured, measure_quality
 from vouchline.llm.secret_scan import BASE_RULES, find_secrets
 from vouchline.llm.tables import read_corpus
 from vouchline.llm.token_counts import count_tokens
@@ -78,7 +78,8 @@ def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's word and compression measures, and whether it is kept."""
-    return judge_quality(read_corpus(spark, folder, "documents")).select(
+    measured = measure_quality(read_corpus(spark, folder, "documents"))
+    return judge_measured(measured.drop("text", "source", "n_chars")).select(
         *("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"),
         *("reason", "compression_ratio", "n_chunks", "n_repetitive_chunks", "n_incompressible_chunks"),
     )
