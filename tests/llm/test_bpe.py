@@ -1,7 +1,10 @@
 import base64
+import gc
 import hashlib
+import random
 import struct
 import time
+from string import ascii_lowercase
 
 import pytest
 import tiktoken
@@ -21,7 +24,8 @@ from tests.llm.support import (
 from tests.support import rows_of
 from vouchline.llm import bpe
 from vouchline.llm.queries import RANK_FILE, encoded_documents
-from vouchline.llm.workers import tokenizer_file
+from vouchline.llm.workers import per_value, tokenizer_file
+from vouchline.sources.schemas import INT
 
 SINGLE_BYTES = {bytes([byte]): byte for byte in range(256)}
 
@@ -75,6 +79,23 @@ def test_a_long_text_takes_little_more_memory_than_its_ids(encoder):
     assert peak_bytes_per_character(encoder.encode, "one more word " * 30_000) < 3
 
 
+def test_memory_stays_within_its_budget_over_many_distinct_words(rank_file, merging):
+    budget, chance = 2**20, random.Random(0)
+    encoder = bpe.Encoder(bpe.read_ranks(rank_file.read_bytes()), memo_bytes=budget)
+    lines = [" ".join("".join(chance.choices(ascii_lowercase, k=6)) for _ in range(100)) for _ in range(300)]
+    text = "\n".join(lines)
+    peak = peak_bytes_per_character(lambda _: [len(encoder.encode(line)) for line in lines], text) * len(text)
+    assert peak < 1.2 * budget
+    assert encoder.encode(text).tolist() == merging.encode_ordinary(text)
+
+
+def test_no_worker_keeps_an_encoder_after_its_task(spark, rank_file):
+    docs = documents(spark, [prose(seed, 20) for seed in range(24)]).repartition(12)
+    assert all(by_id(bpe.encode(docs, rank_file), "token_ids"))
+    encoders = per_value(docs, INT, lambda: lambda _: sum(type(held) is bpe.Encoder for held in gc.get_objects()))
+    assert set(rows_of(docs.select(encoders("text")))) == {(0,)}
+
+
 def test_odd_texts_encode_exactly_and_come_back(spark, rank_file, merging):
     texts = [*ODD_TEXTS, prose(0, 200_000)]
     docs = with_clashes(documents(spark, texts), "token_ids", "decoded")
@@ -86,13 +107,15 @@ def test_odd_texts_encode_exactly_and_come_back(spark, rank_file, merging):
     assert plan_of(at_once).count("coalesce(text") == 1
     assert rows_of(at_once) == rows_of(result)
     assert by_id(bpe.round_trip(docs, rank_file, packed=True), "packed_ids") == by_id(bpe.pack(result), "packed_ids")
+    verified = bpe.encode_and_verify(docs, rank_file)
+    assert rows_of(verified, "token_ids", "round_trips") == rows_of(result.selectExpr("token_ids", "true"))
 
 
 def test_lists_that_are_no_token_ids_decode_to_null(spark, rank_file):
     lists = "(0, array(64, 65)), (1, array()), (2, NULL), (3, array(64, NULL)), (4, array(-1)), (5, array(999999))"
     rows = spark.sql(f"SELECT * FROM VALUES {lists} AS t(doc_id, token_ids)").coalesce(1)
     assert by_id(bpe.decode(rows, rank_file), "decoded") == [b"ab", b"", None, None, None, None]
-    assert by_id(bpe.pack(rows.where("doc_id < 3")), "packed_ids") == [struct.pack("<2I", 64, 65), b"", None]
+    assert by_id(bpe.pack(rows.where("doc_id < 4")), "packed_ids") == [struct.pack("<2I", 64, 65), b"", None, None]
 
 
 def test_empty_table(spark, rank_file):

@@ -8,7 +8,6 @@ that proved a dead end is never tried again and the work is linear in the length
 
 import base64
 from collections import defaultdict
-from functools import lru_cache, partial
 from io import BytesIO
 from itertools import pairwise
 from math import inf
@@ -21,32 +20,38 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType
 
-from vouchline.llm.columns import readable
-from vouchline.llm.workers import Memo, matches_in, per_batch, per_value
-from vouchline.sources.schemas import INT, schema
+from vouchline.llm.columns import or_empty, readable
+from vouchline.llm.workers import Memo, PerTask, matches_in, per_batch
+from vouchline.sources.schemas import BOOLEAN, INT, schema
 
 # Cuts a text into the pieces that are encoded separately, as the public 50k byte-level vocabularies expect.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-REMEMBERED_PAIRS = 2**20
+MEMO_BYTES = 48 * 2**20
+BYTES_PER_PAIR = 64
 
 
 def encode(docs: DataFrame, rank_file: str | PathLike, pattern: str = SPLIT_PATTERN, text: str = "text") -> DataFrame:
-    """Add ``token_ids``, those of the whole text without special tokens. A null or empty text has none."""
-    ranks = Path(rank_file).read_bytes()
-    token_ids = per_value(docs, ArrayType(INT), lambda: _encoder(ranks, pattern).encode)
+    """Add ``token_ids``, those of the whole text without special tokens. A null or empty text has none.
+
+    Like all functions here, it replaces a column with the name of one that it adds, and leaves an empty table empty.
+    """
+    encoder = _encoder(rank_file, pattern)
+    token_ids = per_batch(docs, ArrayType(INT), lambda texts: _encoded(texts, encoder.value))
     # Otherwise Spark would encode a text again for every Python function that reads its ids.
     return docs.withColumn("token_ids", token_ids.asNondeterministic()(readable(text)))
 
 
 def decode(docs: DataFrame, rank_file: str | PathLike, token_ids: str = "token_ids") -> DataFrame:
-    """Add ``decoded``: the ids' bytes, which are UTF-8 only if the ids begin and end at whole characters.
+    """Add or replace ``decoded``: the ids' bytes, which are UTF-8 only if the ids begin and end at whole characters.
 
     It is null if the list is null or holds a null or an id that the vocabulary lacks.
     """
-    to_bytes = partial(_decoded, rank_file=Path(rank_file).read_bytes())
-    return docs.withColumn("decoded", per_batch(docs, BinaryType(), to_bytes)(token_ids))
+    tokens = _tokens_by_id(rank_file)
+    to_bytes = per_batch(docs, BinaryType(), lambda lists: _decoded(lists, tokens))
+    return docs.withColumn("decoded", to_bytes(token_ids))
 
 
 def round_trip(
@@ -57,25 +62,51 @@ def round_trip(
     With ``packed``, the ids come only as the ``packed_ids`` that ``pack`` would add.
     """
     ids = {"packed_ids": BinaryType()} if packed else {"token_ids": ArrayType(INT)}
-    ranks, columns = Path(rank_file).read_bytes(), schema(**ids, decoded=BinaryType())
+    encoder, tokens = _encoder(rank_file, pattern), _tokens_by_id(rank_file)
+    columns = schema(**ids, decoded=BinaryType())
 
     def there_and_back(texts: pa.Array) -> pa.Array:
-        lists = pa.array(list(map(_encoder(ranks, pattern).encode, texts.to_pylist())), pa.list_(pa.int32()))
-        return pa.StructArray.from_arrays([_packed(lists) if packed else lists, _decoded(lists, ranks)], columns.names)
+        lists = _encoded(texts, encoder.value)
+        return pa.StructArray.from_arrays([_packed(lists) if packed else lists, _decoded(lists, tokens)], columns.names)
 
     both = per_batch(docs, columns, there_and_back)(readable(text))
     return docs.withColumns({name: both[name] for name in columns.names})
 
 
+def encode_and_verify(
+    docs: DataFrame, rank_file: str | PathLike, pattern: str = SPLIT_PATTERN, text: str = "text"
+) -> DataFrame:
+    """``encode``, and add or replace ``round_trips``: whether the ids decode to the very bytes of the text.
+
+    The worker compares them, so that no text travels back to the JVM.
+    """
+    encoder, tokens = _encoder(rank_file, pattern), _tokens_by_id(rank_file)
+    columns = schema(token_ids=ArrayType(INT), same=BOOLEAN)
+
+    def verified(texts: pa.Array) -> pa.Array:
+        lists = _encoded(texts, encoder.value)
+        same = pc.equal(_decoded(lists, tokens), texts.cast(pa.binary()))
+        return pa.StructArray.from_arrays([lists, same], columns.names)
+
+    both = per_batch(docs, columns, verified)(readable(text))
+    return docs.withColumns({"token_ids": both.token_ids, "round_trips": both.same & F.is_valid_utf8(or_empty(text))})
+
+
 def pack(docs: DataFrame, token_ids: str = "token_ids") -> DataFrame:
-    """Add ``packed_ids``: the ids as little-endian unsigned 32-bit integers, the way training shards hold them."""
+    """Add or replace ``packed_ids``: the ids as little-endian unsigned 32-bit integers, as training shards hold them.
+
+    It is null if the list is null or holds a null.
+    """
     return docs.withColumn("packed_ids", per_batch(docs, BinaryType(), _packed)(token_ids))
 
 
 class Encoder:
-    """Encodes one text at a time. Bytes are held as Latin-1 text, which is what the matcher searches."""
+    """Encodes one text at a time. Bytes are held as Latin-1 text, which is what the matcher searches.
+
+    What it remembers of pieces and of neighbouring tokens takes at most ``memo_bytes`` together.
+    """
 
-    def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN):
+    def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN, memo_bytes: int = MEMO_BYTES):
         if any(bytes([byte]) not in ranks for byte in range(256)):
             raise ValueError("a byte-level vocabulary has a token for every byte")
         self._ranks = {token.decode("latin-1"): rank for token, rank in ranks.items() if token}
@@ -87,8 +118,8 @@ class Encoder:
         self._shorter = {token: self._longest_prefix(token[:-1]) for token in self._ranks}
         self._packed = {token: rank.to_bytes(4, "little") for token, rank in self._ranks.items()}
         self._may_follow: dict[str, dict[str, bool]] = defaultdict(dict)
-        self._pairs_known = 0
-        self._piece_ids = Memo(self._encode_piece)
+        self._pairs_known, self._most_pairs = 0, memo_bytes // 3 // BYTES_PER_PAIR + 1
+        self._piece_ids = Memo(self._encode_piece, 2 * memo_bytes // 3)
 
     def encode(self, text: str) -> np.ndarray:
         packed = BytesIO()
@@ -124,20 +155,23 @@ class Encoder:
 
     def _learn(self, left: str, right: str) -> bool:
         self._pairs_known += 1
-        if self._pairs_known % REMEMBERED_PAIRS == 0:
+        if self._pairs_known % self._most_pairs == 0:
             self._may_follow.clear()
         fits = self._may_follow[left][right] = self._stay_apart(left, right)
         return fits
 
     def _stay_apart(self, left: str, right: str) -> bool:
         """Whether merging the bytes of both, lowest rank first, ends in just these tokens. ``left`` may be empty."""
-        parts = list(left + right)
-        while len(parts) > 1:
-            ranks = [self._ranks.get(first + second, inf) for first, second in pairwise(parts)]
-            if min(ranks) == inf:
-                break
-            place = ranks.index(min(ranks))
-            parts[place : place + 2] = [parts[place] + parts[place + 1]]
+        parts, rank_of = list(left + right), self._ranks.get
+        ranks = [rank_of(first + second, inf) for first, second in pairwise(parts)]
+        while (lowest := min(ranks, default=inf)) < inf:
+            place = ranks.index(lowest)
+            parts[place] += parts.pop(place + 1)
+            del ranks[place]
+            if place > 0:
+                ranks[place - 1] = rank_of(parts[place - 1] + parts[place], inf)
+            if place < len(ranks):
+                ranks[place] = rank_of(parts[place] + parts[place + 1], inf)
         return parts == ([left, right] if left else [right])
 
     def _longest_prefix(self, data: str) -> str:
@@ -152,24 +186,26 @@ def read_ranks(rank_file: bytes) -> dict[bytes, int]:
     return dict(zip(map(base64.b64decode, fields[::2]), map(int, fields[1::2]), strict=True))
 
 
+def _encoded(texts: pa.Array, encoder: Encoder) -> pa.ListArray:
+    return pa.array(list(map(encoder.encode, texts.to_pylist())), pa.list_(pa.int32()))
+
+
 def _packed(lists: pa.ListArray) -> pa.Array:
-    packed = [ids.values.to_numpy().astype("<u4").tobytes() if ids.is_valid else None for ids in lists]
-    return pa.array(packed, pa.binary())
+    whole = (ids.values if ids.is_valid and not ids.values.null_count else None for ids in lists)
+    return pa.array([None if ids is None else ids.to_numpy().astype("<u4").tobytes() for ids in whole], pa.binary())
 
 
-def _decoded(lists: pa.ListArray, rank_file: bytes) -> pa.Array:
-    tokens = _tokens_by_id(rank_file)
+def _decoded(lists: pa.ListArray, tokens: pa.Array) -> pa.Array:
     known = pc.and_(pc.greater_equal(lists.values, 0), pc.less(lists.values, len(tokens)))
     parts = tokens.take(pc.if_else(known, lists.values, None))
     return pc.binary_join(pa.ListArray.from_arrays(lists.offsets, parts, mask=lists.is_null()), b"")
 
 
-@lru_cache(1)
-def _encoder(rank_file: bytes, pattern: str) -> Encoder:
-    return Encoder(read_ranks(rank_file), pattern)
+def _encoder(rank_file: str | PathLike, pattern: str) -> PerTask:
+    contents = Path(rank_file).read_bytes()
+    return PerTask(lambda: Encoder(read_ranks(contents), pattern))
 
 
-@lru_cache(1)
-def _tokens_by_id(rank_file: bytes) -> pa.Array:
-    tokens = {rank: token for token, rank in read_ranks(rank_file).items()}
+def _tokens_by_id(rank_file: str | PathLike) -> pa.Array:
+    tokens = {rank: token for token, rank in read_ranks(Path(rank_file).read_bytes()).items()}
     return pa.array([tokens.get(rank) for rank in range(max(tokens) + 1)], pa.binary())

@@ -15,7 +15,7 @@ from pyspark.sql.types import DataType
 import vouchline
 
 BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-BATCH_BYTES = 4 * 2**20
+BATCH_BYTES = 2**20
 LONG_TEXT = 2**18
 MEMO_BYTES = 96 * 2**20
 BYTES_PER_ENTRY = 128
@@ -77,11 +77,13 @@ def prepare_workers(spark: SparkSession) -> None:
 
 
 def per_batch(rows: DataFrame, result: DataType, convert: Callable[[pa.Array], pa.Array]) -> Callable[..., Column]:
-    """A column function for ``rows`` that applies ``convert`` to each batch of values."""
+    """A column function for ``rows`` that applies ``convert`` to each batch of values, and hoards no Arrow memory."""
     prepare_workers(rows.sparkSession)
 
     def in_batches(batch: pa.Array) -> pa.Array:
-        return convert(batch)
+        converted = convert(batch)
+        pa.default_memory_pool().release_unused()
+        return converted
 
     return F.arrow_udf(in_batches, result)
 
