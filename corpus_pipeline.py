@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from vouchline.llm import bpe
 from vouchline.llm.boilerplate import LARGE_SITE_RATIO, drop_boilerplate
-from vouchline.llm.columns import or_empty
 from vouchline.llm.jaccard import drop_near_duplicates
 from vouchline.llm.quality import keep_prose
 from vouchline.llm.queries import RANK_FILE, training_mix
@@ -52,10 +51,10 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's ``token_ids``, none for a null text, and whether decoding them gives the text back."""
-    return bpe.round_trip(docs, tokenizer_file(RANK_FILE)).select(
+    return bpe.encode_and_verify(docs, tokenizer_file(RANK_FILE)).select(
         *("doc_id", "lang", "source", "token_ids"),
         F.size("token_ids").cast("long").alias("n_tokens"),
-        (F.col("decoded") == or_empty("text").cast("binary")).alias("round_trips"),
+        "round_trips",
     )
 
 
