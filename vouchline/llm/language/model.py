@@ -17,10 +17,9 @@ from vouchline.llm.language.ftrl import RESOLUTION, Ftrl, examples_of, log_softm
 from vouchline.llm.totals import total_over_groups
 from vouchline.llm.workers import per_value
 from vouchline.operators.dimensions import broadcast_bytes, require_broadcastable
-from vouchline.operators.relational import first_per_key
-from vouchline.operators.sequences import hash_block, number_first_rows
+from vouchline.operators.relational import first_per_key, top_per_key
 from vouchline.sources.schemas import DOUBLE, INT, TEXT, schema
-from vouchline.sources.scratch import materialize, scratch_scope
+from vouchline.sources.scratch import materialize, materialize_and_measure, scratch_scope
 
 UNDETERMINED = "und"
 LETTER = regex.compile(r"\p{L}")
@@ -28,6 +27,7 @@ PREDICTION = schema(lang_pred=TEXT, score=DOUBLE)
 SPARSE_VECTOR = schema(features=ArrayType(INT), values=ArrayType(FloatType()))
 TEMPERATURES = 2.0 ** np.linspace(-5, 5, 161)
 BYTES_PER_WEIGHT = 8
+SPARE_LOTS = 50
 
 
 @dataclass(frozen=True)
@@ -83,15 +83,15 @@ def train_language_model(
     labelled = docs.select(readable(text).alias("text"), F.col(language).cast("string").alias("language"))
     labelled = labelled.where(F.isnotnull("language") & F.col("text").rlike(LETTER.pattern))
     labelled = labelled.withColumn("lot", F.xxhash64("language", "text"))
-    lots = labelled.select("language", "lot").distinct()
-    drawn = materialize(number_first_rows(lots, "language", ["lot"], hash_block("lot"), training.texts_per_language))
-
-    sampled, classes = drawn.agg(F.count("*"), F.count_distinct("language")).first()
-    features, shards = training.ngrams.size, sampled // training.texts_per_shard + 1
+    lots = materialize(labelled.select("language", "lot").distinct())
+    sizes, measured = materialize_and_measure(lots.groupBy("language").count(), classes=F.count("*"))
+    features, classes = training.ngrams.size, measured["classes"]
     require_broadcastable(docs.sparkSession, BYTES_PER_WEIGHT * features * classes, f"{classes} languages' weights")
-    languages = tuple(sorted(row.language for row in drawn.select("language").distinct().collect()))
+    languages = tuple(sorted(row.language for row in sizes.collect()))
 
     tf_idf = TfIdf.of(labelled, training.ngrams)
+    drawn, measured = materialize_and_measure(_drawn(lots, sizes, training.texts_per_language), texts=F.count("*"))
+    shards = measured["texts"] // training.texts_per_shard + 1
     examples = _examples(labelled, drawn, languages, tf_idf).withColumn("shard", F.pmod("lot", F.lit(shards)))
     calibrates = F.col("number") % training.calibrate_on_every == 0
     weights = training.learner.fit(examples.where(~calibrates), shards, features, classes)
@@ -109,6 +109,13 @@ def identify_language(docs: DataFrame, model: LanguageModel, text: str = "text")
     return docs.withColumns({name: predicted[name] for name in PREDICTION.names})
 
 
+def _drawn(lots: DataFrame, sizes: DataFrame, wanted: int) -> DataFrame:
+    """Each language's least lots. They are spread evenly, so only the lowest end of their range needs to be ranked."""
+    rank_if_even = (F.col("lot") / 2.0**64 + 0.5) * F.col("count")
+    lowest = lots.join(F.broadcast(sizes), "language").where(rank_if_even <= 2 * wanted + SPARE_LOTS)
+    return top_per_key(lowest, "language", ["lot"], wanted)
+
+
 def _examples(labelled: DataFrame, drawn: DataFrame, languages: tuple[str, ...], tf_idf: TfIdf) -> DataFrame:
     """The drawn texts as stored vectors, each with its ``label`` and its ``number`` among those of its language."""
     numbers = drawn.selectExpr("lot", "place AS number")
