@@ -13,7 +13,7 @@ from vouchline.llm.jaccard.shingles import SAMPLES, samples
 from vouchline.llm.jaccard.verification import verified_links
 from vouchline.llm.workers import per_value
 from vouchline.operators.graphs import connected_components
-from vouchline.operators.relational import first_per_key, lookup
+from vouchline.operators.relational import first_per_key, lookup, union_all
 from vouchline.sources.scratch import materialize, materialize_and_measure, materialize_result
 
 
@@ -71,12 +71,16 @@ def _classify(docs: DataFrame, settings: JoinSettings, count_links: bool) -> tup
 
 def _classes(texts: DataFrame, links: DataFrame) -> DataFrame:
     """``(node, class_id, class_size, n_links, leads)``, where the text with a class's least id ``leads`` it."""
+    components = connected_components(links.selectExpr("node AS a", "root AS b"))
     members = materialize(
-        texts.select("node", "first_id", "copies")
-        .join(links.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
+        union_all(texts.select("node", "first_id", "copies"), links.select("node", "links"), components)
+        .groupBy("node")
+        .agg(
+            F.min("first_id").alias("first_id"),
+            *(F.sum(name).alias(name) for name in ("copies", "links")),
+            F.coalesce(F.min("component"), "node").alias("component"),
+        )
         .where("copies > 1 OR links > 0")
-        .join(connected_components(links.selectExpr("node AS a", "root AS b")), "node", "left")
-        .withColumn("component", F.coalesce("component", "node"))
     )
     leader = F.min(F.struct(F.col("first_id").isNull(), "first_id", "node"))
     classes = members.groupBy("component").agg(leader.alias("leader"), F.sum("copies").alias("class_size"))
