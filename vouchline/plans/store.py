@@ -19,6 +19,7 @@ from vouchline.operators.trips import REGION_ZONES
 from vouchline.settings import Run
 from vouchline.sources import folders, retention
 from vouchline.sources.bucketed import BucketedTable
+from vouchline.sources.indexed import IndexedTable
 from vouchline.sources.literals import few_rows
 from vouchline.sources.schemas import BONUS_REQUESTS, LONG, PARTICIPANTS, TEXT, TIME, schema
 from vouchline.sources.scratch import new_folder
@@ -47,8 +48,8 @@ class ProgramStore:
         self.ledger = self.table("ledger", BONUS_REQUESTS, exclusive=True)
         self.region_zones = self.table("region_zones", REGION_ZONES)
         self.staged_trips = self.table("staged_trips", STAGED_TRIPS)
-        self.enrollment_outbox = self.table("enrollment_outbox", TRIGGERS)
-        self.bonus_outbox = self.table("bonus_outbox", TRIGGERS)
+        self.enrollment_outbox = self.indexed_table("enrollment_outbox", TRIGGERS)
+        self.bonus_outbox = self.indexed_table("bonus_outbox", TRIGGERS)
         self.profile_outbox = self.table("profile_outbox", MESSAGES)
         self.deliveries = self.keyed_table("deliveries", DELIVERY_STATUS, "event_key", exclusive=True)
         self.cohort = StoredTable(spark, f"{self.folder}/cohort", COHORT_DOCUMENTS, "json", ["document_no"])
@@ -66,6 +67,9 @@ class ProgramStore:
     def bucketed_table(self, name: str, columns: StructType, *key: str) -> BucketedTable:
         return BucketedTable(self.spark, f"{self.folder}/{name}", columns, key)
 
+    def indexed_table(self, name: str, columns: StructType) -> IndexedTable:
+        return IndexedTable(self.spark, f"{self.folder}/{name}", columns)
+
     def leftovers(self) -> list[str]:
         """List the folders of expired and abandoned writes that earlier processes left, for you to remove."""
         names = sorted(folders.children(self.spark, self.folder))
