@@ -10,25 +10,23 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vouchline.llm.columns import once
-from vouchline.sources.scratch import materialize_and_measure
+from vouchline.sources.scratch import materialize
 
-RANGES_PER_PARTITION = 16
+DRAWS_PER_RANGE = 256
+MOST_DRAWS = 2**21
 LEAST_KEY = -(2**63)
 
 
 def in_overlapping_ranges(rows: DataFrame, key: str) -> DataFrame:
     """The rows and their guests, with ``range_no`` and ``is_guest``. Drop the guests after using ``following``.
 
-    Ranges begin at the least key and at keys drawn by their hash, so they are even however the keys are spread, and
+    Each shuffle partition holds one range. They have nearly equal numbers of rows however the keys are spread, and are
     the same for a task that is run again. A row finds its range by bisection. Null keys come first.
     """
     value = F.coalesce(F.col(key).cast("long"), F.lit(LEAST_KEY))
-    least, count = rows.agg(F.min(value), F.count("*")).first()
-    ranges = RANGES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    is_start = (value == least) | (F.pmod(F.xxhash64(value), F.lit(count // ranges + 1)) == 0)
-    starts = rows.where(is_start).select(value.alias("start")).distinct()
-    starts, measured = materialize_and_measure(starts, count=F.count("*"))
-    strides = F.lit([2**bit for bit in range(measured["count"].bit_length(), -1, -1)])
+    ranges = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    starts = materialize(_range_starts(rows.select(value.alias("key")), ranges))
+    strides = F.lit([2**bit for bit in range(ranges.bit_length(), -1, -1)])
 
     def places(listed: Column) -> Column:
         def advance(reached: Column, stride: Column) -> Column:
@@ -40,10 +38,20 @@ def in_overlapping_ranges(rows: DataFrame, key: str) -> DataFrame:
         return F.when(F.get(listed, own) == value, F.array(home, visit)).otherwise(F.array(home))
 
     # Named only once, the list stays a single value for each task instead of being copied into every row.
-    with_list = rows.withColumn("places", starts.agg(F.sort_array(F.collect_list("start"))).scalar())
-    return with_list.withColumn("places", once(F.col("places"), places)).select(*rows.columns, F.inline("places"))
+    placed = rows.withColumn("places", starts.scalar()).withColumn("places", once(F.col("places"), places))
+    return placed.select(*rows.columns, F.inline("places")).repartitionById(ranges, "range_no")
 
 
 def following(column: str, order: Sequence[str]) -> Column:
     """The next row's value, after ``in_overlapping_ranges``. ``order`` is the key and whatever breaks its ties."""
     return F.lead(column).over(Window.partitionBy("range_no").orderBy("is_guest", *order))
+
+
+def _range_starts(keys: DataFrame, ranges: int) -> DataFrame:
+    """One row with at most ``ranges`` ascending keys: the least, and the quantiles of a bounded draw by hash."""
+    least, count = keys.agg(F.min("key"), F.count("*")).first()
+    one_in = count // min(DRAWS_PER_RANGE * ranges, MOST_DRAWS) + 1
+    drawn = keys.where((F.col("key") == least) | (F.pmod(F.xxhash64("key"), F.lit(one_in)) == 0))
+    quantiles = f"transform(sequence(0L, {ranges - 1}L), number -> get(keys, int(number * size(keys) DIV {ranges})))"
+    listed = drawn.agg(F.sort_array(F.collect_set("key")).alias("keys"))
+    return listed.selectExpr(f"array_distinct({quantiles}) AS starts")
