@@ -8,13 +8,14 @@ from threading import Barrier
 
 import pytest
 
-from tests.support import AS_OF, MINUTE, V2, participant, values_of
+from tests.support import AS_OF, MINUTE, V2, frame, participant, payment, values_of
 from vouchline.operators.bonuses import owed_legs
 from vouchline.plans.back_pay import back_pay
 from vouchline.plans.exports import deliver
 from vouchline.plans.pay import book, pay
 from vouchline.plans.store import ProgramStore
 from vouchline.sources.claims import LEASE_SETTING, WAIT_SETTING, AlreadyClaimed, Claim, ClaimLost, claimed
+from vouchline.sources.indexed import UNINDEXED_BYTES_SETTING
 from vouchline.sources.schemas import LONG, schema
 
 BOTH_LEGS = ["gil_ana_referred", "gil_ana_referrer"]
@@ -111,3 +112,17 @@ def test_a_stalled_payment_is_taken_over_and_cannot_complete_its_write(spark, co
     with pytest.raises(ClaimLost):
         pay(achieved, store, V2)
     assert values_of(store.ledger.read(), "referral_bonus_id") == BOTH_LEGS
+
+
+def test_a_writer_that_has_lost_the_ledger_cannot_change_its_summaries(spark, configured, store, monkeypatch):
+    configured({LEASE_SETTING: "0.5", UNINDEXED_BYTES_SETTING: "0"})
+    monkeypatch.setattr(Claim, "_keep_alive", lambda claim: None)
+    payments = frame(spark, "bonus_requests", [payment(1, BOTH_LEGS[0])])
+    with store.ledger.claimed():
+        time.sleep(1)
+        elsewhere(store.ledger.initialize, payments)
+        with pytest.raises(ClaimLost):
+            store.ledger.lacking(payments, "referral_bonus_id")
+        with pytest.raises(ClaimLost):
+            store.ledger.greatest("id")
+    assert not store.ledger.index("referral_bonus_id").labels()

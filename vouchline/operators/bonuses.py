@@ -93,7 +93,7 @@ def program_payments(ledger: DataFrame) -> DataFrame:
 
 
 def ledger_rows(legs: DataFrame, ledger: DataFrame) -> DataFrame:
-    """Give legs with distinct bonus ids the ids that follow the ledger's highest.
+    """Give legs with distinct bonus ids the ids that follow the highest ``id`` in ``ledger``, which may hold no more.
 
     The numbering depends on the bonus ids alone, so a task that is run again hands out the same ids.
     """

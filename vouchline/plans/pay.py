@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from vouchline.operators import bonuses
 from vouchline.operators.messages import bonus_triggers
-from vouchline.operators.relational import not_among
 from vouchline.plans.store import ProgramStore
 from vouchline.session import concurrently
 from vouchline.settings import DEFAULT_RUN, Run, Version
@@ -55,11 +54,10 @@ def enter_in_ledger(owed: DataFrame, store: ProgramStore, label: str) -> DataFra
     """Quarantine the legs that the ledger would refuse, append those it lacks and return all that it accepts."""
     accepted = materialize(bonuses.accepted_legs(owed))
     with store.ledger.claimed():
-        ledger = store.ledger.read()
-        missing = not_among(accepted, ledger, "referral_bonus_id")
+        missing = store.ledger.lacking(accepted, "referral_bonus_id")
         concurrently(
             store.spark,
-            lambda: store.ledger.append(bonuses.ledger_rows(missing, ledger), label),
+            lambda: store.ledger.append(bonuses.ledger_rows(missing, store.ledger.greatest("id")), label),
             lambda: store.rejected_legs.append_new(bonuses.rejected_legs(owed), "referral_bonus_id", label),
         )
     return accepted

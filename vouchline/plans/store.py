@@ -45,7 +45,7 @@ class ProgramStore:
         self.folder = str(folder or new_folder(spark, "store"))
         self.participants = self.table("participants", PARTICIPANTS, exclusive=True)
         self.streamed_enrollments = self.bucketed_table("enrollments", PARTICIPANTS, "applicant_id")
-        self.ledger = self.table("ledger", BONUS_REQUESTS, exclusive=True)
+        self.ledger = self.indexed_table("ledger", BONUS_REQUESTS, exclusive=True)
         self.region_zones = self.table("region_zones", REGION_ZONES)
         self.staged_trips = self.table("staged_trips", STAGED_TRIPS)
         self.enrollment_outbox = self.indexed_table("enrollment_outbox", TRIGGERS)
@@ -53,7 +53,7 @@ class ProgramStore:
         self.profile_outbox = self.table("profile_outbox", MESSAGES)
         self.deliveries = self.keyed_table("deliveries", DELIVERY_STATUS, "event_key", exclusive=True)
         self.cohort = StoredTable(spark, f"{self.folder}/cohort", COHORT_DOCUMENTS, "json", ["document_no"])
-        self.rejected_legs = self.table("rejected_legs", REJECTED_LEGS)
+        self.rejected_legs = self.indexed_table("rejected_legs", REJECTED_LEGS)
         self.rejected_profiles = self.table("rejected_profiles", REJECTED_PROFILES)
         self.region_reports = self.table("region_reports", REGION_REPORTS)
         self.job_log = self.table("job_log", JOB_LOG)
@@ -67,8 +67,8 @@ class ProgramStore:
     def bucketed_table(self, name: str, columns: StructType, *key: str) -> BucketedTable:
         return BucketedTable(self.spark, f"{self.folder}/{name}", columns, key)
 
-    def indexed_table(self, name: str, columns: StructType) -> IndexedTable:
-        return IndexedTable(self.spark, f"{self.folder}/{name}", columns)
+    def indexed_table(self, name: str, columns: StructType, exclusive: bool = False) -> IndexedTable:
+        return IndexedTable(self.spark, f"{self.folder}/{name}", columns, exclusive=exclusive)
 
     def leftovers(self) -> list[str]:
         """List the folders of expired and abandoned writes that earlier processes left, for you to remove."""

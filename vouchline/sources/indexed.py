@@ -1,17 +1,19 @@
-"""A growing table that can tell which of a few keys it lacks without scanning its whole past.
+"""A growing table that can tell which of a few keys it lacks, and its highest id, without scanning its whole past.
 
-An outbox must never take a message twice, yet a stream asks that of it in every batch. The keys of its older writes are
-therefore copied into hash buckets, of which a batch opens only its own, and just the writes since are scanned.
+An outbox must never take a message twice, nor the ledger a payment, yet a stream asks that of them in every batch. The
+older writes are therefore *summarised*: their keys in hash buckets, of which a batch opens only its own, and their
+highest id in a single row. Just the writes since are scanned.
 
-The index's labels name the writes that it covers. It counts only while the table still begins with exactly those, so
+A summary's labels name the writes that it covers. It counts only while the table still begins with exactly those, so
 neither a stopped update nor a replaced table can make it answer wrongly.
 """
 
 import hashlib
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from vouchline.operators.prefilter import estimated_bytes
@@ -27,33 +29,57 @@ COVERAGE = re.compile(r"first-(\d+)-[0-9a-f]+")
 
 
 class IndexedTable(StoredTable):
-    """A stored table whose ``append_new`` reads a bounded tail and the buckets of the keys that it is given."""
+    """A stored table whose lookups read a bounded tail of its writes and a little of a summary of the rest."""
 
     def append_new(self, rows: DataFrame, key: str, label: str) -> None:
         with self._guarded():
             self.append(self.lacking(rows, key), label)
 
     def lacking(self, rows: DataFrame, key: str) -> DataFrame:
-        """The rows whose ``key`` is null or not in the table. A tail that has grown too long is indexed first."""
-        index, commits = self.index(key), in_force(self.commits())
-        covered = _covered(index, commits)
-        if self._is_long(commits[covered:]):
-            self._extend(index, commits, covered)
-            covered = len(commits)
-        recent = self._load(commits[covered:]).select(key)
-        return not_among(rows, recent.union(index.read_keys(rows)) if covered else recent, key)
+        """The rows whose ``key`` is null or not in the table."""
+        index = self.index(key)
+        return not_among(rows, self._with_tail(index, lambda: index.read_keys(rows)), key)
 
-    def index(self, key: str) -> BucketedTable:
-        return BucketedTable(self.spark, f"{self.folder}_by_{key}", StructType([self.schema[key]]), [key])
+    def greatest(self, column: str) -> DataFrame:
+        """One row with the greatest value of ``column``, which is null if there is none."""
+        summary = _Greatest(self.spark, f"{self.folder}_greatest_{column}", StructType([self.schema[column]]))
+        return _greatest(self._with_tail(summary.claimed_with(self), summary.read))
 
-    def _is_long(self, tail: Sequence[Commit]) -> bool:
+    def index(self, key: str) -> BucketedTable:
+        index = BucketedTable(self.spark, f"{self.folder}_by_{key}", StructType([self.schema[key]]), [key])
+        return index.claimed_with(self)
+
+    def _with_tail(self, summary: StoredTable, read_summary: Callable[[], DataFrame]) -> DataFrame:
+        """What the summary gives, if it counts, and the values written since. Too many of those are added to it."""
+        commits = in_force(self.commits())
+        covered = _covered(summary, commits)
+        tail = self._load(commits[covered:])
+        values = tail.select(summary.schema.names)
+        if not self._is_long(tail, len(commits) - covered):
+            return values.union(read_summary()) if covered else values
+        write = summary.append if covered else summary.replace
+        write(values.dropna().distinct(), _coverage(commits))
+        retention.keep_only(summary, [summary.last_label()])
+        return read_summary()
+
+    def _is_long(self, tail: DataFrame, writes: int) -> bool:
         most_bytes = int(self.spark.conf.get(UNINDEXED_BYTES_SETTING, str(DEFAULT_UNINDEXED_BYTES)))
-        return len(tail) > MOST_UNINDEXED_WRITES or (bool(tail) and estimated_bytes(self._load(tail)) > most_bytes)
+        return writes > MOST_UNINDEXED_WRITES or (writes > 0 and estimated_bytes(tail) > most_bytes)
+
+
+class _Greatest(StoredTable):
+    """Of the values written to its one column, it holds only the greatest."""
+
+    def replace(self, rows: DataFrame, label: str = "full") -> None:
+        super().replace(_greatest(rows), label)
+
+    def append(self, rows: DataFrame, label: str) -> None:
+        self.replace(rows.union(self.read()), label)
+
 
-    def _extend(self, index: BucketedTable, commits: Sequence[Commit], covered: int) -> None:
-        write = index.append if covered else index.replace
-        write(self._load(commits[covered:]).select(index.key).dropna().distinct(), _coverage(commits))
-        retention.keep_only(index, [index.last_label()])
+def _greatest(values: DataFrame) -> DataFrame:
+    (column,) = values.columns
+    return values.agg(F.max(column).alias(column))
 
 
 def _coverage(commits: Sequence[Commit]) -> str:
@@ -61,9 +87,9 @@ def _coverage(commits: Sequence[Commit]) -> str:
     return f"first-{len(commits)}-{hashlib.sha256(names.encode()).hexdigest()[:16]}"
 
 
-def _covered(index: BucketedTable, commits: Sequence[Commit]) -> int:
-    """How many of the table's writes, from the oldest on, the index stands for."""
-    claims = (COVERAGE.fullmatch(update.label) for update in reversed(index.commits()))
+def _covered(summary: StoredTable, commits: Sequence[Commit]) -> int:
+    """How many of the table's writes, from the oldest on, the summary stands for."""
+    claims = (COVERAGE.fullmatch(update.label) for update in reversed(summary.commits()))
     newest = next(filter(None, claims), None)
     count = int(newest[1]) if newest else 0
     return count if count and newest[0] == _coverage(commits[:count]) else 0

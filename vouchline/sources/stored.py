@@ -11,7 +11,7 @@ import re
 from collections.abc import Iterable, Sequence
 from contextlib import AbstractContextManager, nullcontext
 from itertools import takewhile
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -81,12 +81,17 @@ class StoredTable:
         self._file_schema = columns
         self._file_format = file_format
         self._partition_by = list(partition_by)
-        self._exclusive = exclusive
+        self._exclusive, self._claimed_folder = exclusive, folder
         self._complete: set[str] = set()
 
     def claimed(self) -> AbstractContextManager[Claim]:
         """Keep other writers out of an exclusive table, from the reading that decides on a write until that is done."""
-        return claimed(self.spark, self.folder)
+        return claimed(self.spark, self._claimed_folder)
+
+    def claimed_with(self, owner: "StoredTable") -> Self:
+        """Put this table under ``owner``'s claim, so that a writer holds, and loses, both at once."""
+        self._exclusive, self._claimed_folder = owner._exclusive, owner._claimed_folder
+        return self
 
     def labels(self) -> set[str]:
         return {commit.label for commit in self.commits()}
