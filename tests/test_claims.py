@@ -1,24 +1,38 @@
-"""Two writers at once. Each thread stands for another process: all that they share is the store's folder."""
+"""Two writers at once. Mostly a thread stands for another process: all that they share is the store's folder."""
 
+import sys
 import time
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 from pathlib import Path
+from subprocess import PIPE, Popen
 from threading import Barrier
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
-from tests.support import AS_OF, MINUTE, V2, frame, participant, payment, values_of
+from tests.support import AS_OF, MINUTE, V2, at, frame, newcomers, participant, payment, values_of, write_rows
 from vouchline.operators.bonuses import owed_legs
 from vouchline.plans.back_pay import back_pay
+from vouchline.plans.enroll import enroll
 from vouchline.plans.exports import deliver
 from vouchline.plans.pay import book, pay
 from vouchline.plans.store import ProgramStore
 from vouchline.sources.claims import LEASE_SETTING, WAIT_SETTING, AlreadyClaimed, Claim, ClaimLost, claimed
 from vouchline.sources.indexed import UNINDEXED_BYTES_SETTING
-from vouchline.sources.schemas import LONG, schema
+from vouchline.sources.schemas import INPUTS, LONG, schema
+from vouchline.streaming import enrollment, feeds
 
 BOTH_LEGS = ["gil_ana_referred", "gil_ana_referrer"]
+HOLDING_PROGRAM = """
+import sys
+from vouchline.session import build_session
+from vouchline.sources.claims import LEASE_SETTING, claimed
+
+with claimed(build_session("local[1]", {LEASE_SETTING: "5"}), sys.argv[1]):
+    print("claimed", flush=True)
+    sys.stdin.read()
+"""
 
 
 def elsewhere(action, *arguments):
@@ -126,3 +140,42 @@ def test_a_writer_that_has_lost_the_ledger_cannot_change_its_summaries(spark, co
         with pytest.raises(ClaimLost):
             store.ledger.greatest("id")
     assert not store.ledger.index("referral_bonus_id").labels()
+
+
+def test_another_process_holds_its_claim_until_it_is_killed_and_its_lease_ends(spark, configured, numbers):
+    configured({LEASE_SETTING: "5"})
+    command = [sys.executable, "-c", HOLDING_PROGRAM, numbers.folder]
+    with Popen(command, stdin=PIPE, stdout=PIPE, text=True, cwd=Path(__file__).parents[1]) as holder:
+        assert "claimed\n" in holder.stdout
+        with pytest.raises(AlreadyClaimed):
+            numbers.append(spark.range(1), "rival")
+        holder.kill()
+    configured({WAIT_SETTING: "60"})
+    numbers.append(spark.range(1), "successor")
+    assert numbers.labels() == {"successor"}
+    assert len(list(Path(numbers.folder, "_claims").glob("*.revoked"))) == 1
+
+
+def test_the_enrollment_job_and_its_stream_take_turns_and_enroll_nobody_twice(spark, tables, store, tmp_path):
+    # Only Bob's first trip is recent enough for the job.
+    people = newcomers(("ana", "gil@example.com", at("03-01")), ("bob", "gil@example.com", at("04-03")))
+    inputs, write = tables(**people), store.participants._write
+    write_rows(tmp_path / "feed" / "0.parquet", "first_trips", people["first_trips"])
+    store.participants.initialize(inputs.participants)
+
+    def stream():
+        feed = feeds.read_feed(spark, tmp_path / "feed", INPUTS["first_trips"])
+        feeds.finish(enrollment.start(feed, inputs, ProgramStore(spark, store.folder), V2))
+
+    def write_after_a_batch(rows, folder):
+        with pytest.raises(StreamingQueryException, match="AlreadyClaimed"):
+            stream()
+        write(rows, folder)
+
+    with store.streamed_enrollments.claimed(), pytest.raises(AlreadyClaimed, match="enrollments"):
+        elsewhere(enroll, inputs, store, V2)
+    store.participants._write = write_after_a_batch
+    assert values_of(enroll(inputs, store, V2), "applicant_id") == ["bob"]
+    stream()
+    assert values_of(store.streamed_enrollments.read(), "applicant_id") == ["ana"]
+    assert values_of(store.enrollment_outbox.read(), "event_key") == ["enrollment:ana", "enrollment:bob"]

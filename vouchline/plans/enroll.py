@@ -22,12 +22,12 @@ def enroll(tables: Tables, store: ProgramStore, run: Run) -> DataFrame:
 
     New are those whom the lookback finds and those whom the enrollment stream has signed up since the last run. They
     are stored first and everything else is derived from what was stored. A run that stopped at any point is finished
-    by starting it again.
+    by starting it again. No batch of the stream can run meanwhile, so the two never enroll the same applicant.
     """
     tables.require(enrollment.INPUTS)
     store.pin_version(run)
     label = run.label(JOB)
-    with store.participants.claimed():
+    with store.participants.claimed(), store.streamed_enrollments.claimed():
         referred, _ = concurrently(
             store.spark,
             lambda: materialize(enrollment.referrals(tables, run, rules.in_lookback(run))),

@@ -44,11 +44,12 @@ class ProgramStore:
         self.spark = spark
         self.folder = str(folder or new_folder(spark, "store"))
         self.participants = self.table("participants", PARTICIPANTS, exclusive=True)
-        self.streamed_enrollments = self.bucketed_table("enrollments", PARTICIPANTS, "applicant_id")
+        self.streamed_enrollments = self.bucketed_table("enrollments", PARTICIPANTS, "applicant_id", exclusive=True)
         self.ledger = self.indexed_table("ledger", BONUS_REQUESTS, exclusive=True)
         self.region_zones = self.table("region_zones", REGION_ZONES)
         self.staged_trips = self.table("staged_trips", STAGED_TRIPS)
         self.enrollment_outbox = self.indexed_table("enrollment_outbox", TRIGGERS)
+        self.enrollment_outbox.claimed_with(self.streamed_enrollments)
         self.bonus_outbox = self.indexed_table("bonus_outbox", TRIGGERS)
         self.profile_outbox = self.table("profile_outbox", MESSAGES)
         self.deliveries = self.keyed_table("deliveries", DELIVERY_STATUS, "event_key", exclusive=True)
@@ -64,8 +65,8 @@ class ProgramStore:
     def keyed_table(self, name: str, columns: StructType, *key: str, exclusive: bool = False) -> KeyedTable:
         return KeyedTable(self.spark, f"{self.folder}/{name}", columns, key, exclusive)
 
-    def bucketed_table(self, name: str, columns: StructType, *key: str) -> BucketedTable:
-        return BucketedTable(self.spark, f"{self.folder}/{name}", columns, key)
+    def bucketed_table(self, name: str, columns: StructType, *key: str, exclusive: bool = False) -> BucketedTable:
+        return BucketedTable(self.spark, f"{self.folder}/{name}", columns, key, exclusive)
 
     def indexed_table(self, name: str, columns: StructType, exclusive: bool = False) -> IndexedTable:
         return IndexedTable(self.spark, f"{self.folder}/{name}", columns, exclusive=exclusive)

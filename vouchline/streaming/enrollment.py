@@ -25,7 +25,8 @@ def start(
     A candidate replaces the stored one only if it takes precedence, so the order of arrival does not matter. A stream
     that keeps running reads the other tables anew for each batch and stamps rows with the present time.
 
-    The next enrollment job takes these rows into the participants, and from then on the stream leaves them alone.
+    The next enrollment job takes these rows into the participants, and from then on the stream leaves them alone. That
+    job and a batch each claim the stream's table, so they take turns if both are told to wait for claims.
     """
     table, index = store.streamed_enrollments, InvitationIndex(store, tables)
 
@@ -41,7 +42,11 @@ def start(
         table.append_once(winners, label)
         store.enrollment_outbox.append_new(enrollment_triggers(table.written(label), run.campaigns), "event_key", label)
 
-    return [feeds.for_each_batch(first_trips, store, "enrollment", every, enroll, state=[table]).start()]
+    def enroll_in_turn(batch: DataFrame, label: str) -> None:
+        with table.claimed():
+            enroll(batch, label)
+
+    return [feeds.for_each_batch(first_trips, store, "enrollment", every, enroll_in_turn, state=[table]).start()]
 
 
 def backfill_enrollment(
