@@ -4,7 +4,7 @@ from fractions import Fraction
 
 import pytest
 
-from tests.llm.support import ODD_TEXTS, documents, edited, prose, stored_rows, with_clashes, words_of
+from tests.llm.support import ODD_TEXTS, documents, edited, plan_of, prose, stored_rows, with_clashes, words_of
 from tests.support import in_order, rows_of, values_of
 from vouchline.llm.jaccard import JoinSettings, chosen_path, drop_near_duplicates, similarity_classes, verification
 from vouchline.llm.jaccard.chosen_path import close_groups
@@ -78,6 +78,16 @@ def test_blocks_too_small_for_one_text_lose_no_link_of_a_core_or_its_rest(spark)
     assert joined(spark, texts, JoinSettings(block_bytes=2_000)) == classes_by_hand(texts)
 
 
+def test_each_earlier_block_is_visited_once_without_a_list_of_a_clusters_families(spark):
+    homes = spark.range(40).selectExpr(
+        *("id AS node", "id AS block", "false AS in_core", "1L AS copies", "1L AS weight", "1D AS capacity"),
+        "named_struct('first', id - id % 2, 'last', id - id % 2 + 1) AS family",
+    )
+    visits = verification._visits(spark.range(40).selectExpr("explode(array(0, 1)) AS cluster", "id AS node"), homes)
+    assert rows_of(visits, "node", "block") == [(node, block) for node in range(40) for block in range(node)]
+    assert "collect_" not in plan_of(visits)
+
+
 def test_a_huge_tight_group_is_linked_without_comparing_its_pairs(spark, attendance):
     size = 20_000
     texts = [f"{numbered(0, 104)} serial{number}" for number in range(size)] + [numbered(0, 90), numbered(0, 84)]

@@ -141,14 +141,15 @@ def _meetings(clusters: DataFrame, homes: DataFrame) -> DataFrame:
 
 
 def _visits(clusters: DataFrame, homes: DataFrame) -> DataFrame:
+    """A row for each text and earlier block of its clusters' families, which are joined as rows, however many."""
     members = clusters.select("cluster", "node").join(homes, "node")
-    reached = members.groupBy("cluster").agg(F.collect_set("family").alias("families"))
+    reached = members.selectExpr("cluster", "family AS hosts").distinct()
     own = F.when(F.col("in_core"), F.col("family.first")).otherwise(F.col("block"))
-    earlier = F.explode(F.filter("families", lambda family: family["first"] < own))
     visitor = ["node", "copies", "weight", "capacity"]
     return (
         lookup(members, reached, "cluster")
-        .select(*visitor, own.alias("own"), earlier.alias("hosts"))
+        .select(*visitor, own.alias("own"), "hosts")
+        .where("hosts.first < own")
         .distinct()
         .selectExpr(*visitor, "explode(sequence(hosts.first, least(hosts.last, own - 1))) AS block")
         .withColumn("is_visitor", F.lit(True))
