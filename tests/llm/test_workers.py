@@ -18,6 +18,14 @@ def test_memo_holds_many_short_words_but_few_long_ones():
     assert most_held(10_000) == 3
 
 
+@pytest.mark.parametrize("kept_share", [0, 0.5])
+def test_a_full_memo_keeps_its_first_words_only_if_told_to(kept_share):
+    memo = Memo(str.upper, limit=20_000, kept_share=kept_share)
+    for word in ["the", *map(str, range(1_000))]:
+        assert memo[word] == word.upper() and len(memo) < 150
+    assert ("the" in memo) == (kept_share > 0)
+
+
 @pytest.mark.parametrize("pattern", [r"\w+", r"(a)(b)?"])
 @pytest.mark.parametrize("repeats", [0, 2, LONG_TEXT])
 def test_matches_are_whole_in_short_and_long_texts(pattern, repeats):

@@ -31,6 +31,7 @@ from vouchline.sources.schemas import BOOLEAN, INT, schema
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 MEMO_BYTES = 48 * 2**20
 BYTES_PER_PAIR = 64
+KEPT_SHARE_OF_PIECES = 7 / 8
 
 
 def encode(docs: DataFrame, rank_file: str | PathLike, pattern: str = SPLIT_PATTERN, text: str = "text") -> DataFrame:
@@ -119,11 +120,12 @@ class Encoder:
         self._packed = {token: rank.to_bytes(4, "little") for token, rank in self._ranks.items()}
         self._may_follow: dict[str, dict[str, bool]] = defaultdict(dict)
         self._pairs_known, self._most_pairs = 0, memo_bytes // 3 // BYTES_PER_PAIR + 1
-        self._piece_ids = Memo(self._encode_piece, 2 * memo_bytes // 3)
+        self._piece_ids = Memo(self._encode_piece, 2 * memo_bytes // 3, KEPT_SHARE_OF_PIECES)
 
     def encode(self, text: str) -> np.ndarray:
-        packed = BytesIO()
-        packed.writelines(map(self._piece_ids.__getitem__, matches_in(text, self._pattern)))
+        # By default the pattern gives up the interpreter's lock for every match, which takes a third of its time.
+        pieces, packed = matches_in(text, self._pattern, concurrent=False), BytesIO()
+        packed.writelines(map(self._piece_ids.__getitem__, pieces))
         return np.frombuffer(packed.getvalue(), "<i4")
 
     def _encode_piece(self, piece: str) -> bytes:

@@ -23,20 +23,21 @@ BYTES_PER_CHARACTER = 8
 
 
 class Memo(dict):
-    """The results of ``compute`` by word, all forgotten at once when they take about ``limit`` bytes.
+    """The results of ``compute`` by word. At about ``limit`` bytes, all but the oldest ``kept_share`` are forgotten.
 
-    That is much faster and smaller than tracking which was used last. Words are weighed rather than counted, because
-    in a script without spaces one may be a whole paragraph.
+    Frequent words tend to be met first, and keeping those is much faster and smaller than tracking which was used last.
+    A memo that outlives its task should keep none, since later texts may be in another language. Words are weighed
+    rather than counted, because in a script without spaces one may be a whole paragraph.
     """
 
-    def __init__(self, compute: Callable, limit: int = MEMO_BYTES):
+    def __init__(self, compute: Callable, limit: int = MEMO_BYTES, kept_share: float = 0.0):
         super().__init__()
-        self._compute, self._limit, self._held = compute, limit, 0
+        self._compute, self._limit, self._kept, self._held = compute, limit, kept_share * limit, 0
 
     def __missing__(self, word: str):
         if self._held >= self._limit:
-            self.clear()
-            self._held = 0
+            while self._held > self._kept:
+                self._held -= BYTES_PER_ENTRY + BYTES_PER_CHARACTER * len(self.popitem()[0])
         self._held += BYTES_PER_ENTRY + BYTES_PER_CHARACTER * len(word)
         result = self[word] = self._compute(word)
         return result
@@ -56,11 +57,11 @@ class PerTask:
         return self._build()
 
 
-def matches_in(text: str, pattern) -> Iterable[str]:
+def matches_in(text: str, pattern, **options) -> Iterable[str]:
     """The whole matches of a compiled ``pattern``. A list is faster, but takes many times the size of a long text."""
     if len(text) > LONG_TEXT or pattern.groups:
-        return map(itemgetter(0), pattern.finditer(text))
-    return pattern.findall(text)
+        return map(itemgetter(0), pattern.finditer(text, **options))
+    return pattern.findall(text, **options)
 
 
 def prepare_workers(spark: SparkSession) -> None:
