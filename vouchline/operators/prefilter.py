@@ -7,11 +7,11 @@ keys rather than their range.
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vouchline.operators.dimensions import broadcast_limit
-from vouchline.operators.relational import free_name
+from vouchline.operators.relational import Keys, free_name, key_list
 
 BITS_PER_KEY = 16
 MOST_BITS_SET = 5
@@ -35,6 +35,23 @@ def possible_matches(rows: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
 
     The filter never outgrows the broadcast limit. With more keys than fit, it only lets more others pass.
     """
+    in_range, bloom, is_hit = _key_filter(rows, key, wanted)
+    return rows.where(in_range).join(bloom, is_hit, "left_semi")
+
+
+def without_matches(rows: DataFrame, keys: Keys, unwanted: DataFrame) -> DataFrame:
+    """The exact anti join of two stored tables, which shuffles only those ``rows`` that may have a match."""
+    keys = key_list(keys)
+    unwanted = unwanted.select(keys)
+    if is_broadcast_anyway(unwanted) or is_broadcast_anyway(rows):
+        return rows.join(unwanted, keys, "left_anti").select(rows.columns)
+    _, bloom, is_hit = _key_filter(rows, keys[0], unwanted)
+    in_doubt = rows.join(bloom, is_hit, "left_semi")
+    return rows.join(bloom, is_hit, "left_anti").unionByName(in_doubt.join(unwanted, keys, "left_anti"))
+
+
+def _key_filter(rows: DataFrame, key: str, wanted: DataFrame) -> tuple[Column, DataFrame, Column]:
+    """The range of the values in ``wanted``'s first column, their Bloom filter and the condition for joining it."""
     keys = wanted.select(wanted[0].cast(rows.schema[key].dataType).alias(key))
     count, least, greatest = keys.agg(F.approx_count_distinct(key), F.min(key), F.max(key)).first()
     most_blocks = max(broadcast_limit(rows.sparkSession) // BYTES_PER_BLOCK, 1)
@@ -49,5 +66,4 @@ def possible_matches(rows: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
 
     number, bits = free_name(rows, "filter_block"), free_name(rows, "filter_words")
     is_hit = F.expr(f"{number} = {block} AND (~{bits}[{word}] & ({mask})) = 0")
-    in_range = rows.where(F.col(key).between(least, greatest))
-    return in_range.join(F.broadcast(table.toDF(number, bits)), is_hit, "left_semi")
+    return F.col(key).between(least, greatest), F.broadcast(table.toDF(number, bits)), is_hit

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from vouchline.operators.prefilter import is_broadcast_anyway, possible_matches, without_matches
 from vouchline.operators.relational import first_per_key, in_range_of, not_among
 from vouchline.sources import folders
 from vouchline.sources.claims import Claim, claimed
@@ -203,7 +204,7 @@ class KeyedTable(StoredTable):
         commits = self._visible(before)
         base = self._load([commit for commit in commits if commit.kind == "replace"])
         changes = self._load([commit for commit in commits if commit.kind != "replace"])
-        untouched = base.join(changes, self.key, "left_anti")
+        untouched = without_matches(base, self.key, changes)
         return self._live(untouched.unionByName(self._newest(changes)))
 
     def read_keys(self, wanted: DataFrame, before: str | None = None) -> DataFrame:
@@ -227,7 +228,11 @@ class KeyedTable(StoredTable):
         self._fold_upserts()
 
     def _load_near(self, commits: Sequence[Commit], wanted: DataFrame, key: str) -> DataFrame:
-        return self._load(commits).where(in_range_of(wanted, key))
+        """One old key stretches a batch's range over the whole table, so a large one is also filtered key by key."""
+        stored = self._load(commits)
+        if is_broadcast_anyway(stored):
+            return stored.where(in_range_of(wanted, key))
+        return possible_matches(stored, key, wanted.select(key))
 
     def _fold_upserts(self) -> None:
         """Merge piled-up upserts into one. The whole table is rewritten only once it has doubled."""
