@@ -1,5 +1,6 @@
 """General table operators that stay balanced when one key holds a large share of the rows."""
 
+import math
 from collections.abc import Sequence
 from functools import reduce
 
@@ -10,6 +11,9 @@ Keys = str | Sequence[str]
 Order = Sequence[Column | str]
 
 COPIES_AT_ONCE = 10_000
+ROWS_PER_TASK_SETTING = "spark.vouchline.rowsPerTask"
+DEFAULT_ROWS_PER_TASK = 400_000
+MOST_TASKS = 2**17
 
 
 def key_list(keys: Keys) -> list[str]:
@@ -29,6 +33,16 @@ def sort_order(order: Order) -> list[Column]:
     return [F.asc_nulls_last(term) if isinstance(term, str) else term for term in order]
 
 
+def tasks_for(table: DataFrame) -> int | None:
+    """How many tasks hold a bounded number of the table's rows each; None if one per core is enough.
+
+    Adaptive execution sizes tasks by compressed bytes. Narrow rows take some forty times that in sorts and hash tables.
+    """
+    spark = table.sparkSession
+    tasks = math.ceil(table.count() / int(spark.conf.get(ROWS_PER_TASK_SETTING, str(DEFAULT_ROWS_PER_TASK))))
+    return min(tasks, MOST_TASKS) if tasks > spark.sparkContext.defaultParallelism else None
+
+
 def top_per_key(rows: DataFrame, keys: Keys, order: Order, places: int) -> DataFrame:
     """The first ``places`` rows of each key, numbered from 1 in ``place``.
 

@@ -11,7 +11,7 @@ from vouchline.functions import rules
 from vouchline.functions.choices import first_true
 from vouchline.functions.clock import is_locally_before, known_zone, to_local
 from vouchline.operators.dimensions import KeyStatistics, broadcast_bytes, join_dimension
-from vouchline.operators.relational import first_per_key, lookup, union_all
+from vouchline.operators.relational import first_per_key, lookup, tasks_for, union_all
 from vouchline.sources.schemas import TEXT, TIME, TRIPS, schema
 from vouchline.sources.scratch import materialize, materialize_and_measure
 from vouchline.sources.tables import Tables
@@ -90,12 +90,15 @@ def strange_trips(trip_totals: DataFrame) -> DataFrame:
     return trip_totals.where(rules.is_priced_strange()).selectExpr("fk_journey_id AS sk_journey").distinct()
 
 
-def flag_strange(trips: DataFrame, trip_totals: DataFrame) -> DataFrame:
+def flag_strange(trips: DataFrame, trip_totals: DataFrame, tasks: int | None = None) -> DataFrame:
     """Add ``is_strange``, leaving the rows partitioned so that grouping them by trip takes no further shuffle.
 
     Filter on the flag rather than use an anti join, which Spark would move below the joins that reduce the trips.
+    With ``tasks``, that many share the join and such a grouping.
     """
     marks = strange_trips(trip_totals).withColumn("is_strange", F.lit(True))
+    if tasks:
+        trips, marks = (side.repartition(tasks, "sk_journey") for side in (trips, marks))
     return trips.join(marks, "sk_journey", "left").withColumn("is_strange", F.col("is_strange").isNotNull())
 
 
@@ -111,7 +114,7 @@ def timed_trips(tables: Tables, people: DataFrame, before: Column | None = None)
 def valid_trips(tables: Tables, people: DataFrame, before: Column | None = None) -> DataFrame:
     """Each normally priced trip among the ``timed_trips`` once, with its earliest ``local_start``."""
     return (
-        flag_strange(timed_trips(tables, people, before), tables.trip_totals)
+        flag_strange(timed_trips(tables, people, before), tables.trip_totals, tasks_for(tables.trips))
         .where("NOT is_strange")
         .groupBy("sk_journey", *people.columns)
         .agg(F.min("local_start").alias("local_start"))

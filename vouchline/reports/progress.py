@@ -156,7 +156,10 @@ def time_to_target(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def daily_progress(spark: SparkSession, source: Source, run: Run = DEFAULT_RUN) -> DataFrame:
-    """Each applicant's valid trips per day and so far, from first trip to deadline or today, idle days included."""
+    """Each applicant's valid trips per day and so far, from first trip to deadline or today, idle days included.
+
+    Only the first day and the days with trips are grouped and sorted. The idle days after each are spelled out last.
+    """
     tables = Tables(spark, source, *progress.INPUTS[Version.V2])
     spans = (
         tables.participants.groupBy("applicant_id")
@@ -164,16 +167,28 @@ def daily_progress(spark: SparkSession, source: Source, run: Run = DEFAULT_RUN)
         .where("first_day IS NOT NULL AND deadline IS NOT NULL")
     )
     last_day = F.least(day_of("deadline"), F.lit(run.today))
-    calendar = spans.where(F.col("first_day") <= last_day).select(
-        "applicant_id",
-        F.explode(F.sequence("first_day", last_day)).alias("progress_date"),
-        F.lit(True).alias("is_shown"),
+    openings = spans.where(F.col("first_day") <= last_day).select(
+        "applicant_id", F.col("first_day").alias("day"), last_day.alias("last_day")
     )
     trips = valid_trips(tables, spans.drop("first_day"), before=F.col("deadline"))
+    in_order = Window.partitionBy("applicant_id").orderBy("day")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
     days = (
-        union_all(calendar, trips.select("applicant_id", day_of("local_start").alias("progress_date"), "sk_journey"))
-        .groupBy("applicant_id", "progress_date")
-        .agg(F.count("sk_journey").alias("trips_that_day"), F.max("is_shown").alias("is_shown"))
+        union_all(openings, trips.select("applicant_id", day_of("local_start").alias("day"), "sk_journey"))
+        .groupBy("applicant_id", "day")
+        .agg(F.count("sk_journey").alias("trips"), F.max("last_day").alias("last_day"))
+        .select(
+            "applicant_id",
+            "day",
+            "trips",
+            F.sum("trips").over(so_far).alias("trips_so_far"),
+            F.max("last_day").over(so_far).alias("shown_until"),
+            F.date_sub(F.lead("day").over(in_order), 1).alias("idle_until"),
+        )
+    )
+    return (
+        days.where("day <= shown_until")
+        .withColumn("progress_date", F.explode(F.sequence("day", F.least("idle_until", "shown_until"))))
+        .withColumn("trips_that_day", F.expr("if(progress_date = day, trips, 0L)"))
+        .select("applicant_id", "progress_date", "trips_that_day", "trips_so_far")
     )
-    so_far = F.sum("trips_that_day").over(Window.partitionBy("applicant_id").orderBy("progress_date"))
-    return days.withColumn("trips_so_far", so_far).where("is_shown").drop("is_shown")
