@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from vouchline.functions import rules
 from vouchline.operators.enrollment import enrolled_ids
+from vouchline.operators.relational import tasks_for
 from vouchline.operators.sequences import summarize_runs
 from vouchline.operators.trips import completed, distinct_trips_per_group, driven_by, flag_strange, in_regions
 from vouchline.sources.tables import Source, Tables
@@ -19,8 +20,9 @@ def suspicious_rule_agreement(spark: SparkSession, source: Source) -> DataFrame:
     """How far short-trip alerts and strange pricing flag the same completed trips, per region."""
     tables = Tables(spark, source, "trips", "trip_totals", "end_states", "regions")
     trips = in_regions(completed(tables.trips, tables.end_states), tables.regions)
+    flagged = trips.select("region_id", "sk_journey", rules.has_short_trip_alert().alias("alerted"))
     return (
-        flag_strange(trips.withColumn("alerted", rules.has_short_trip_alert()), tables.trip_totals)
+        flag_strange(flagged, tables.trip_totals, tasks_for(tables.trips))
         .groupBy("region_id", "sk_journey")
         .agg(F.bool_or("alerted").alias("alerted"), F.bool_or("is_strange").alias("strange"))
         .groupBy("region_id")
