@@ -155,6 +155,12 @@ def accounts_of(referred: DataFrame, users: DataFrame) -> DataFrame:
     return lookup(users, referred.selectExpr("applicant_id AS id_user").distinct(), "id_user", "left_semi")
 
 
+def enrollments_of(referred: DataFrame, participants: DataFrame) -> DataFrame:
+    """The ``enrolled_ids`` of the applicants in ``referred``, which are all that the steps below look for."""
+    applicants = referred.select("applicant_id").distinct()
+    return enrolled_ids(lookup(participants.select("applicant_id"), applicants, "applicant_id", "left_semi"))
+
+
 def with_applicant_email(referred: DataFrame, users: DataFrame) -> DataFrame:
     """Add the applicant's email and drop self-referrals.
 

@@ -33,16 +33,21 @@ def enroll(tables: Tables, store: ProgramStore, run: Run) -> DataFrame:
             lambda: materialize(enrollment.referrals(tables, run, rules.in_lookback(run))),
             lambda: store.participants.initialize(tables.participants),
         )
-        tables = tables.replacing(users=enrollment.accounts_of(referred, tables.users))
         before = store.participants.read(before=label)
-        found = enrollment.new_participants(referred, tables.users, before, run)
+        accounts, known = concurrently(
+            store.spark,
+            lambda: materialize(enrollment.accounts_of(referred, tables.users)),
+            lambda: materialize(enrollment.enrollments_of(referred, before)),
+        )
+        tables = tables.replacing(users=accounts)
+        found = enrollment.new_participants(referred, tables.users, known, run)
         store.participants.append_once(_with_streamed(found, before, store), label)
         enrolled = store.participants.written(label)
         concurrently(
             store.spark,
             lambda: notify_referrers(store, run),
             lambda: export_cohort(store.participants.read(), store, run),
-            lambda: _report(store, run, enrollment.region_counts(tables, run, referred, before, enrolled), before),
+            lambda: _report(store, run, enrollment.region_counts(tables, run, referred, known, enrolled), before),
         )
     return enrolled
 
