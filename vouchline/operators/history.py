@@ -23,13 +23,17 @@ def changed_periods(periods: DataFrame, version: DataFrame, as_of: datetime | No
     """The open periods that ``version`` ends, and those that it begins. Unchanged records give no row.
 
     One grouping compares both tables, so nulls equal each other and a record's copies are counted before the shuffle.
+    The record travels as one struct, which Spark copies and compares as a block instead of column by column. Only a
+    record's latest period counts, so ``periods`` may hold an ended period a second time, as it stood while open.
     """
     now = F.lit(None).cast(TIME) if as_of is None else moment(as_of)
+    start = F.when(F.isnotnull("copies"), F.coalesce("valid_from", moment(datetime.min)))
+    is_open = F.isnull(F.max("valid_to")) | (F.max("valid_to") <= F.max("valid_from"))
     compared = (
-        union_all(periods.where("valid_to IS NULL"), version.select(*RECORD, F.lit(True).alias("is_present")))
-        .groupBy(RECORD)
+        union_all(periods, version.select(*RECORD, F.lit(True).alias("is_present")))
+        .groupBy(F.struct(*RECORD).alias("record"))
         .agg(
-            F.zeroifnull(F.max("copies")).alias("held"),
+            F.zeroifnull(F.when(is_open, F.max_by("copies", start))).alias("held"),
             F.max("valid_from").alias("since"),
             F.count("is_present").alias("present"),
         )
@@ -37,7 +41,8 @@ def changed_periods(periods: DataFrame, version: DataFrame, as_of: datetime | No
     )
     ended = _period(F.col("held"), F.col("since"), now)
     begun = _period(F.col("present"), now, F.lit(None).cast(TIME))
-    return compared.select(*RECORD, F.inline(F.array(ended, begun))).where("copies > 0")
+    changes = compared.select("record", F.inline(F.array(ended, begun)))
+    return changes.where("copies > 0").select("record.*", "copies", "valid_from", "valid_to")
 
 
 def version_at(periods: DataFrame, as_of: datetime) -> DataFrame:

@@ -32,7 +32,7 @@ def record_version(store: ProgramStore, participants: DataFrame, as_of: datetime
             return
         if label < max(recorded, default=""):
             raise ValueError(f"the history already goes beyond {as_of}")
-        history.append(with_period_ids(changed_periods(history.read(), participants, as_of)), label)
+        history.append(with_period_ids(changed_periods(history.read_unmerged(), participants, as_of)), label)
 
 
 def record_finished_days(store: ProgramStore) -> list[str]:

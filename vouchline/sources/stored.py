@@ -207,6 +207,10 @@ class KeyedTable(StoredTable):
         untouched = without_matches(base, self.key, changes)
         return self._live(untouched.unionByName(self._newest(changes)))
 
+    def read_unmerged(self) -> DataFrame:
+        """The rows of all writes in force, without a shuffle: also those that a later upsert replaced or removed."""
+        return self._live(self._load(self._visible(None)))
+
     def read_keys(self, wanted: DataFrame, before: str | None = None) -> DataFrame:
         """The stored rows whose key, or as much of it as ``wanted`` has columns for, occurs there."""
         key = [name for name in self.key if name in wanted.columns]
