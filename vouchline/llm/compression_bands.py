@@ -27,6 +27,8 @@ WEIGHT_PER_BIN = 0.25
 DRIFT_PER_BIN = 0.01
 # The number of texts that the fixed bands count for.
 FIXED_BANDS_WEIGHT = 1
+# The compressor's choice of coding tables moves a text's compressed size by some tens of bytes, whatever it says.
+CODING_SLACK_BYTES = 32
 SEGMENTS = schema(
     kind=LONG,
     bin=LONG,
@@ -112,7 +114,8 @@ def _segments(bins: list[Row], rules: BandRules) -> Iterator[tuple]:
 
 def _shrunk_limits(bins: list[Row], rules: BandRules) -> tuple[np.ndarray, np.ndarray]:
     """The limits at every bin. Taking ratios as shares of the fixed band's middle makes the bins comparable."""
-    floor, ceiling = np.transpose([rules.band(length) for length in 2 ** (MIDDLES / BINS_PER_DOUBLING)])
+    lengths = 2 ** (MIDDLES / BINS_PER_DOUBLING)
+    floor, ceiling = np.transpose([rules.band(length) for length in lengths])
     middle = (floor + ceiling) / 2
     texts, medians, spreads = np.zeros((3, len(BINS)))
     for row in (row for row in bins if row.texts):
@@ -134,4 +137,5 @@ def _shrunk_limits(bins: list[Row], rules: BandRules) -> tuple[np.ndarray, np.nd
     median = own * medians + (1 - own) * pooled_median
     spread = own * spreads + (1 - own) * pooled_spread
     reach = rules.max_deviations * np.maximum(spread, rules.min_deviation * median)
+    reach = np.maximum(reach, CODING_SLACK_BYTES / (lengths * middle))
     return np.maximum((median - reach) * middle, floor), np.minimum((median + reach) * middle, ceiling)
