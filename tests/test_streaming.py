@@ -7,6 +7,7 @@ from pathlib import Path
 
 import pytest
 
+from tests.scans import count_scans, record_scans
 from tests.support import (
     DAY,
     HOUR,
@@ -215,6 +216,31 @@ def test_trip_out_of_order_merges_two_shifts(deliver, ana, store):
     ]
 
 
+def test_shifts_read_a_batch_and_the_stored_shifts_once(deliver, ana, store, monkeypatch):
+    start = partial(shifts.start, tables=ana, store=store)
+    deliver(start, trips=[trip(1, 1, NOON)])
+    scans = record_scans(monkeypatch)
+    deliver(start, twice=True, trips=[trip(1, 1, NOON), trip(2, 1, NOON + HOUR)])
+    assert count_scans(scans, "LogicalRDD") == 1
+    assert count_scans(scans, "/driver_shifts/") == 1
+    assert rows_of(shifts.driver_shifts(store)) == [("ana", NOON, NOON + HOUR, 2)]
+
+
+def test_shifts_pass_over_unusable_rows_and_count_a_corrected_trip_once(deliver, ana, store):
+    start = partial(shifts.start, tables=ana, store=store)
+    unusable = [trip(7, None, NOON), trip(8, 9, NOON), trip(9, 1, NOON, tm_start_utc_at=None)]
+    deliver(start, trips=unusable)
+    assert shifts.driver_shifts(store).isEmpty()
+    deliver(start, trips=[*unusable, trip(1, 1, NOON), trip(1, 1, NOON), trip(2, 1, NOON + HOUR), trip(3, 2, NOON)])
+    deliver(start, trips=[trip(1, 1, NOON + 3 * HOUR), trip(2, 9, NOON), trip(3, 1, NOON + 5 * HOUR + SECOND)])
+    deliver(start, trips=[])
+    assert rows_of(shifts.driver_shifts(store)) == [
+        ("ana", NOON, NOON + 3 * HOUR, 2),
+        ("ana", NOON + 5 * HOUR + SECOND, NOON + 5 * HOUR + SECOND, 1),
+        ("bob", NOON, NOON, 1),
+    ]
+
+
 def test_backfill_can_be_run_again(spark, source, store):
     inputs = source(trips=[trip(key, 1, NOON + key * DAY) for key in range(4)])
     for _ in range(2):

@@ -1,14 +1,21 @@
 """A whole day of the program, and catching up on several."""
 
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import replace
 from datetime import date, datetime, timedelta
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vouchline.functions import rules
 from vouchline.functions.clock import moment
 from vouchline.operators import enrollment, progress
 from vouchline.operators.delivery import Sender
+from vouchline.operators.narrowing import narrowed_inputs
+from vouchline.operators.relational import union_all
 from vouchline.plans import pay
 from vouchline.plans.alerts import alerting
 from vouchline.plans.enroll import enroll
@@ -16,6 +23,7 @@ from vouchline.plans.refresh import refresh
 from vouchline.plans.store import ProgramStore
 from vouchline.settings import DEFAULT_RUN, Run, Version
 from vouchline.sources.schemas import LONG, TIME, schema
+from vouchline.sources.scratch import scratch_scope
 from vouchline.sources.stored import StoredTable
 from vouchline.sources.tables import Source, Tables
 
@@ -59,6 +67,24 @@ def catch_up(
         run_day(loaded, store, replace(run, as_of=as_of), alert)
 
 
+@contextmanager
+def shared_inputs(tables: Tables, store: ProgramStore, runs: Sequence[Run]) -> Iterator[Tables]:
+    """Inputs for a block that makes these runs, cut from the warehouse once if several of them are still to do.
+
+    No other writer can add participants meanwhile, as their trips would be missing.
+    """
+    finished = run_log(store).labels()
+    lookbacks = [rules.in_lookback(run) for run in runs if run.label(JOB) not in finished]
+    if len(lookbacks) < 2:
+        yield tables
+        return
+    tables.require(enrollment.INPUTS)
+    with store.participants.claimed(), store.streamed_enrollments.claimed(), scratch_scope():
+        enrolled = store.participants.read() if store.participants.labels() else tables.participants
+        participants = union_all(enrolled, store.streamed_enrollments.read_unmerged())
+        yield narrowed_inputs(tables, participants, reduce(or_, lookbacks))
+
+
 def daily_run(
     spark: SparkSession,
     source: Source,

@@ -3,6 +3,7 @@
 Every refresh and every payment stores the whole table anew. The history stores only what a day changed.
 """
 
+from dataclasses import replace
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -77,8 +78,9 @@ def participant_history(
 ) -> DataFrame:
     """Run the version 1 jobs for the last ``days`` days, archive each, and return the periods of every record."""
     tables, store = Tables(spark, source), ProgramStore(spark, store_dir)
-    for days_ago in reversed(range(days)):
-        day = run.today - timedelta(days=days_ago)
-        daily.catch_up(tables, store, run.under(Version.V1), day, day)
-        archive(store, keep)
+    runs = [replace(run, as_of=run.as_of - timedelta(days=days_ago)) for days_ago in reversed(range(days))]
+    with daily.shared_inputs(tables, store, runs) as inputs:
+        for day in (each.today for each in runs):
+            daily.catch_up(inputs, store, run.under(Version.V1), day, day)
+            archive(store, keep)
     return history_table(store).read().select(PERIODS.names)

@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from vouchline.functions.clock import duration
 from vouchline.operators.enrollment import enrolled_ids
 from vouchline.operators.relational import in_range_of, lookup, union_all
-from vouchline.operators.sequences import label_runs, summarize_slots
+from vouchline.operators.sequences import label_runs, summarize_runs
 from vouchline.operators.trips import driven_by
 from vouchline.plans.store import ProgramStore
 from vouchline.sources.schemas import BOOLEAN, LONG, TEXT, TIME, schema
@@ -44,13 +44,13 @@ def distinct_starts(trips: DataFrame, known: DataFrame) -> DataFrame:
 
 
 def corrected_starts(starts: DataFrame) -> DataFrame:
-    """Of distinct trip starts, those whose trip has another."""
-    return lookup(starts, starts.groupBy(TRIP).count().where("count > 1"), TRIP, "left_semi")
+    """Of distinct trip starts, those whose trip has another. Such trips are stored first, as they are few or none."""
+    corrected_trips = materialize(starts.groupBy(TRIP).count().where("count > 1").select(TRIP))
+    return lookup(starts, corrected_trips, TRIP, "left_semi")
 
 
-def merge_shifts(shifts: DataFrame, new_starts: DataFrame, corrected: DataFrame) -> DataFrame:
-    """The shifts that result from adding ``new_starts`` to ``shifts``, given all ``corrected_starts`` so far."""
-    added = summarize_slots(new_starts, "applicant_id", "start", LONGEST_BREAK, start_count=F.lit(1))
+def merge_shifts(shifts: DataFrame, added: DataFrame, corrected: DataFrame) -> DataFrame:
+    """The shifts that result from ``shifts`` and the ``added`` runs of new starts, given all ``corrected_starts``."""
     marks = corrected.selectExpr(*TRIP, "start AS first_start", "start AS last_start").distinct()
     return (
         label_runs(union_all(shifts, added, marks), "applicant_id", "first_start", "last_start", LONGEST_BREAK)
@@ -70,21 +70,29 @@ def start(trips: DataFrame, tables: Tables, store: ProgramStore, every: str | No
     starts = store.table("trip_starts", schema(TRIP_STARTS, is_new=BOOLEAN))
     corrected, shifts = store.table("corrected_trip_starts", TRIP_STARTS), _shifts(store)
 
-    def regroup(batch: DataFrame, label: str) -> None:
+    def record_starts(batch: DataFrame, label: str) -> None:
         inputs = tables.reopened() if every else tables
-        theirs = driven_by(batch, inputs.drivers, enrolled_ids(inputs.participants))
-        recent = starts.read(before=label).where(in_range_of(batch, "sk_journey"))
-        known = lookup(recent, batch.select("sk_journey").distinct(), "sk_journey", "left_semi")
-        starts.append_once(distinct_starts(theirs, known), label)
-        corrected.append_once(corrected_starts(starts.written(label)), label)
-
-        new_starts = starts.written(label).where("is_new")
-        earliest = materialize(new_starts.groupBy("applicant_id").agg(F.min("start").alias("since")))
+        driven = driven_by(batch, inputs.drivers, enrolled_ids(inputs.participants))
+        theirs = materialize(driven.select(*TRIP, "tm_start_utc_at"))
+        recent = starts.read(before=label).where(in_range_of(theirs, "sk_journey"))
+        known = lookup(recent, theirs.select("sk_journey").distinct(), "sk_journey", "left_semi")
+        starts.append(distinct_starts(theirs, known), label)
+
+    def extend_shifts(new_starts: DataFrame, label: str) -> None:
+        added = materialize(summarize_runs(new_starts, "applicant_id", "start", LONGEST_BREAK, start_count=F.lit(1)))
+        earliest = materialize(added.groupBy("applicant_id").agg(F.min("first_start").alias("since")))
         within_reach = F.col("last_start") >= F.col("since") - duration(LONGEST_BREAK)
-        reopened = lookup(shifts.read_keys(earliest), earliest, "applicant_id").where(within_reach)
+        reopened = materialize(lookup(shifts.read_keys(earliest), earliest, "applicant_id").where(within_reach))
         corrections = lookup(corrected.read(), earliest, "applicant_id", "left_semi")
+        shifts.append(merge_shifts(reopened, added, corrections), label, remove=reopened)
+
+    def regroup(batch: DataFrame, label: str) -> None:
+        if not starts.has(label):
+            record_starts(batch, label)
+        if not corrected.has(label):
+            corrected.append(corrected_starts(starts.written(label)), label)
         if not shifts.has(label):
-            shifts.append(merge_shifts(reopened, new_starts, corrections), label, remove=reopened)
+            extend_shifts(starts.written(label).where("is_new"), label)
 
     return [feeds.for_each_batch(trips.where(~feeds.is_late()), store, "shifts", every, regroup, [shifts]).start()]
 
