@@ -103,13 +103,19 @@ def ledger_rows(legs: DataFrame, ledger: DataFrame) -> DataFrame:
     return numbered.withColumn("id", F.col("id") + highest).select(BONUS_REQUESTS.names)
 
 
-def mark_paid(participants: DataFrame, run: Run, late_legs: DataFrame | None = None) -> DataFrame:
+def mark_paid(
+    participants: DataFrame, run: Run, late_legs: DataFrame | None = None, owed: DataFrame | None = None
+) -> DataFrame:
     """Write a bonus id onto every row of each applicant with an accepted leg: the applicant's own leg, if any.
 
     Whether the ledger already held the leg does not matter, so this also finishes the work of a stopped run. With
-    ``late_legs``, those take the place of the legs owed now, and rows that are marked already keep their mark.
+    ``late_legs``, those take the place of the legs owed now, and rows that are marked already keep their mark. A
+    caller that has stored the participants' ``owed_legs`` passes them as ``owed``, which spares a scan.
     """
-    owed = owed_legs(participants, run) if late_legs is None else late_legs
+    if late_legs is not None:
+        owed = late_legs
+    elif owed is None:
+        owed = owed_legs(participants, run)
     own_leg = F.when(F.col("type") == APPLICANT_LEG, F.col("referral_bonus_id"))
     marks = (
         owed.where("reject_reason IS NULL")

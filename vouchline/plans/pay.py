@@ -19,6 +19,8 @@ def pay(tables: Tables, store: ProgramStore, run: Run) -> DataFrame:
 
     The mark comes last because it is what ends the debt. Until it is stored a restart finds the same legs, and
     books or announces only those that are still missing. No other job can write either table meanwhile.
+
+    Few participants are owed anything on one day, so their legs are picked out once for all of these steps.
     """
     tables.require(INPUTS)
     store.pin_version(run)
@@ -32,8 +34,10 @@ def pay(tables: Tables, store: ProgramStore, run: Run) -> DataFrame:
         participants = store.participants.read(before=label)
         owed = bonuses.owed_legs(participants, run)
         if not store.participants.has(label):
-            book(owed, store, run, label)
-            store.participants.replace(bonuses.mark_paid(participants, run), label)
+            with scratch_scope():
+                legs = materialize(owed)
+                book(legs, store, run, label)
+                store.participants.replace(bonuses.mark_paid(participants, run, owed=legs), label)
         booked = store.ledger.written(label)
         store.report(JOB, run, {"new_legs": booked.count()})
     return bonuses.accepted_legs(owed).join(booked, "referral_bonus_id", "left_semi")
