failure_alerts: search the warehouse once for a day that is restarted

Symptom: A day started four times matched its referrals four times and scanned all trips for staging twice, and kept one result of each.
Evidence: On 0.11 GB each match read 988,398 rows and shuffled 50 MB, and each staging scan read 2,162,088. Two matches followed a finished enrollment; one match and one scan ran beside a write that had already failed.
Fix: An enrollment whose report and cohort are stored only writes any missing triggers. Enrollment and staging make their first write before they search, so a store that is down stops them at once.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1417 -> 1036 s, shuffle 4.03 -> 2.33 GB, spill 0.00 -> 0.00 GB, read 5.14 -> 3.28 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 170 -> 170 MB; at 6 GB of input CPU 4007 -> 2665 s, shuffle 29.16 -> 17.23 GB, spill 0.00 -> 0.00 GB, read 31.23 -> 19.86 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 311 -> 311 MB; with hot keys, at 1 GB of input CPU 1180 -> 982 s, shuffle 4.08 -> 2.30 GB, spill 0.00 -> 0.00 GB, read 5.04 -> 3.18 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 170 -> 170 MB.

@@ -6,7 +6,7 @@ from vouchline.functions import rules
 from vouchline.functions.clock import moment
 from vouchline.operators import enrollment
 from vouchline.operators.messages import enrollment_triggers
-from vouchline.plans.exports import export_cohort
+from vouchline.plans.exports import export_cohort, has_cohort
 from vouchline.plans.store import ProgramStore
 from vouchline.session import concurrently
 from vouchline.settings import DEFAULT_RUN, Run, Version
@@ -22,17 +22,19 @@ def enroll(tables: Tables, store: ProgramStore, run: Run) -> DataFrame:
 
     New are those whom the lookback finds and those whom the enrollment stream has signed up since the last run. They
     are stored first and everything else is derived from what was stored. A run that stopped at any point is finished
-    by starting it again. No batch of the stream can run meanwhile, so the two never enroll the same applicant.
+    by starting it again, and once its report and cohort are stored that takes no second search of the warehouse. No
+    batch of the stream can run meanwhile, so the two never enroll the same applicant.
     """
     tables.require(enrollment.INPUTS)
     store.pin_version(run)
     label = run.label(JOB)
     with store.participants.claimed(), store.streamed_enrollments.claimed():
-        referred, _ = concurrently(
-            store.spark,
-            lambda: materialize(enrollment.referrals(tables, run, rules.in_lookback(run))),
-            lambda: store.participants.initialize(tables.participants),
-        )
+        if store.job_log.has(label) and has_cohort(store, run):
+            notify_referrers(store, run)
+            return store.participants.written(label)
+        # Before the search, so that a store that takes no writes costs no scan of the warehouse.
+        store.participants.initialize(tables.participants)
+        referred = materialize(enrollment.referrals(tables, run, rules.in_lookback(run)))
         before = store.participants.read(before=label)
         accounts, known = concurrently(
             store.spark,

@@ -23,6 +23,12 @@ def export_cohort(participants: DataFrame, store: ProgramStore, run: Run) -> Non
     store.cohort.replace(messages.cohort_documents(participants, run.cohort), run.label("cohort"))
 
 
+def has_cohort(store: ProgramStore, run: Run) -> bool:
+    """Whether the last export of the cohort that was begun is complete, and is this run's."""
+    cohort = store.cohort
+    return cohort.last_label() == run.label("cohort") and cohort.attempts()[-1] in cohort.commits()
+
+
 @scratch_scope()
 def export_profiles(participants: DataFrame, store: ProgramStore, run: Run) -> None:
     """Write this run's update for each complete profile, however long, set the others aside and report the counts."""

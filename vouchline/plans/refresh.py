@@ -40,10 +40,11 @@ def refresh(tables: Tables, store: ProgramStore, run: Run) -> DataFrame:
 @scratch_scope()
 def stage(tables: Tables, participants: DataFrame, store: ProgramStore, run: Run) -> DataFrame:
     """Replace the stored region zones and staged trips, report their size and return the staged trips."""
-    running, *_ = concurrently(
+    # The small write goes first, so that a store that takes no writes costs no scan of the trips.
+    store.region_zones.replace(region_zones(tables.regions), run.label(JOB))
+    running, _ = concurrently(
         store.spark,
         lambda: participants.where(rules.is_running()).count(),
-        lambda: store.region_zones.replace(region_zones(tables.regions), run.label(JOB)),
         lambda: store.staged_trips.replace(progress.stage_trips(tables, participants), run.label(JOB)),
     )
     staged = store.staged_trips.read()
