@@ -241,6 +241,47 @@ def test_shifts_pass_over_unusable_rows_and_count_a_corrected_trip_once(deliver,
     ]
 
 
+def test_shifts_take_a_batchs_range_of_trips_without_a_scan(deliver, ana, store, monkeypatch):
+    frame, fetched = type(ana.drivers), []
+    first = frame.first
+    monkeypatch.setattr(frame, "first", lambda rows: fetched.extend(rows.columns) or first(rows))
+    start = partial(shifts.start, tables=ana, store=store)
+    deliver(start, trips=[trip(1, 1, NOON), trip(3, 1, NOON)])
+    deliver(start, trips=[trip(1, 1, NOON), trip(2, 1, NOON), trip(3, 1, NOON)])
+    assert fetched and "min(sk_journey)" not in fetched
+    assert rows_of(shifts.driver_shifts(store)) == [("ana", NOON, NOON, 3)]
+
+
+def test_only_shifts_within_a_batchs_reach_are_looked_up_and_merged_ones_stay_gone(deliver, ana, store, monkeypatch):
+    def record_lookup(*arguments, **options):
+        found = read_keys(*arguments, **options)
+        looked_up.extend(rows_of(found, "first_start", "last_start"))
+        return found
+
+    start, read_keys, looked_up = partial(shifts.start, tables=ana, store=store), KeyedTable.read_keys, []
+    deliver(start, trips=[trip(1, 1, NOON - DAY), trip(2, 1, NOON), trip(3, 1, NOON + 4 * HOUR)])
+    deliver(start, trips=[trip(4, 1, NOON + 2 * HOUR)])
+    monkeypatch.setattr(KeyedTable, "read_keys", record_lookup)
+    deliver(start, trips=[trip(5, 1, NOON + 6 * HOUR)])
+    assert rows_of(shifts.driver_shifts(store)) == [
+        ("ana", NOON - DAY, NOON - DAY, 1),
+        ("ana", NOON, NOON + 6 * HOUR, 4),
+    ]
+    assert looked_up == [(NOON, NOON + 4 * HOUR)]
+
+
+def test_shifts_take_trips_without_a_key_and_a_start_that_local_clocks_skip(deliver, ana, store):
+    start, skipped = partial(shifts.start, tables=ana, store=store), at("03-10 02:30:00.000001")
+    deliver(start, trips=[trip(1, 1, skipped - 2 * HOUR)])
+    deliver(start, trips=[trip(None, 1, skipped)] * 2)
+    assert rows_of(shifts.driver_shifts(store)) == [("ana", skipped - 2 * HOUR, skipped, 2)]
+
+
+def test_without_participants_there_are_no_shifts(spark, source):
+    inputs = source(trips=[trip(1, 1, NOON)], drivers=[driver(1, "ana")])
+    assert shifts.backfill_driver_shifts(spark, inputs, batches=2).isEmpty()
+
+
 def test_backfill_can_be_run_again(spark, source, store):
     inputs = source(trips=[trip(key, 1, NOON + key * DAY) for key in range(4)])
     for _ in range(2):

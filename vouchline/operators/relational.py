@@ -84,13 +84,14 @@ def not_among(rows: DataFrame, history: DataFrame, key: str) -> DataFrame:
     return rows.join(seen.distinct(), key, "left_anti")
 
 
-def in_range_of(wanted: DataFrame, column: str) -> Column:
+def in_range_of(wanted: DataFrame, column: str, bounds: Sequence | None = None) -> Column:
     """``column`` lies between its least and greatest value in ``wanted``.
 
     The two bounds are fetched at once, because Parquet skips data only for literals. Where keys grow with time, as
-    warehouse keys do, looking up a recent batch then passes over all older history.
+    warehouse keys do, looking up a recent batch then passes over all older history. A caller that measured the
+    ``bounds`` while writing ``wanted`` passes them, which spares the scan.
     """
-    return F.col(column).between(*wanted.agg(F.min(column), F.max(column)).first())
+    return F.col(column).between(*(bounds or wanted.agg(F.min(column), F.max(column)).first()))
 
 
 def repeated(rows: DataFrame, times: str) -> DataFrame:

@@ -13,7 +13,7 @@ from contextlib import AbstractContextManager, nullcontext
 from itertools import takewhile
 from typing import NamedTuple, Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -211,10 +211,16 @@ class KeyedTable(StoredTable):
         """The rows of all writes in force, without a shuffle: also those that a later upsert replaced or removed."""
         return self._live(self._load(self._visible(None)))
 
-    def read_keys(self, wanted: DataFrame, before: str | None = None) -> DataFrame:
-        """The stored rows whose key, or as much of it as ``wanted`` has columns for, occurs there."""
+    def read_keys(self, wanted: DataFrame, before: str | None = None, only: Column | None = None) -> DataFrame:
+        """The stored rows whose key, or as much of it as ``wanted`` has columns for, occurs there.
+
+        The condition ``only`` drops rows before they are shuffled. No upsert may turn it from true to false for a key,
+        or the replaced row would come back.
+        """
         key = [name for name in self.key if name in wanted.columns]
         nearby = self._load_near(self._visible(before), wanted, key[0])
+        if only is not None:
+            nearby = nearby.where(only | F.col("is_removed"))
         return self._live(self._newest(nearby.join(wanted.select(key).distinct(), key, "left_semi")))
 
     def written(self, *labels: str) -> DataFrame:

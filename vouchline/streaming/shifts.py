@@ -8,7 +8,7 @@ their own and counted once in each shift that they fall in.
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -19,7 +19,7 @@ from vouchline.operators.sequences import label_runs, summarize_runs
 from vouchline.operators.trips import driven_by
 from vouchline.plans.store import ProgramStore
 from vouchline.sources.schemas import BOOLEAN, LONG, TEXT, TIME, schema
-from vouchline.sources.scratch import materialize
+from vouchline.sources.scratch import materialize, materialize_and_measure
 from vouchline.sources.stored import KeyedTable
 from vouchline.sources.tables import Source, Tables
 from vouchline.streaming import feeds
@@ -73,16 +73,21 @@ def start(trips: DataFrame, tables: Tables, store: ProgramStore, every: str | No
     def record_starts(batch: DataFrame, label: str) -> None:
         inputs = tables.reopened() if every else tables
         driven = driven_by(batch, inputs.drivers, enrolled_ids(inputs.participants))
-        theirs = materialize(driven.select(*TRIP, "tm_start_utc_at"))
-        recent = starts.read(before=label).where(in_range_of(theirs, "sk_journey"))
+        theirs, keys = materialize_and_measure(
+            driven.select(*TRIP, "tm_start_utc_at"), least=F.min("sk_journey"), greatest=F.max("sk_journey")
+        )
+        recent = starts.read(before=label).where(in_range_of(theirs, "sk_journey", (keys["least"], keys["greatest"])))
         known = lookup(recent, theirs.select("sk_journey").distinct(), "sk_journey", "left_semi")
         starts.append(distinct_starts(theirs, known), label)
 
     def extend_shifts(new_starts: DataFrame, label: str) -> None:
         added = materialize(summarize_runs(new_starts, "applicant_id", "start", LONGEST_BREAK, start_count=F.lit(1)))
-        earliest = materialize(added.groupBy("applicant_id").agg(F.min("first_start").alias("since")))
-        within_reach = F.col("last_start") >= F.col("since") - duration(LONGEST_BREAK)
-        reopened = materialize(lookup(shifts.read_keys(earliest), earliest, "applicant_id").where(within_reach))
+        earliest, of_all = materialize_and_measure(
+            added.groupBy("applicant_id").agg(F.min("first_start").alias("since")), since=F.min("since").cast(TEXT)
+        )
+        # A stored shift only ever grows, so if it ends too early for the whole batch, so did its earlier versions.
+        recent = shifts.read_keys(earliest, only=_within_reach(F.lit(of_all["since"]).cast(TIME)))
+        reopened = materialize(lookup(recent, earliest, "applicant_id").where(_within_reach(F.col("since"))))
         corrections = lookup(corrected.read(), earliest, "applicant_id", "left_semi")
         shifts.append(merge_shifts(reopened, added, corrections), label, remove=reopened)
 
@@ -106,5 +111,9 @@ def backfill_driver_shifts(
     return driver_shifts(store)
 
 
+def _within_reach(since: Column) -> Column:
+    return F.col("last_start") >= since - duration(LONGEST_BREAK)
+
+
 def _shifts(store: ProgramStore) -> KeyedTable:
     return store.bucketed_table("driver_shifts", SHIFTS, "applicant_id", "first_start")
